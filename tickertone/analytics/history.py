@@ -34,7 +34,8 @@ def _exit_day(days: int) -> Column:
     """The first day on which a row is stored and yet outside the window; null if it never is."""
     deadline = F.col("published_time") + times.days(days)
     overtaken = F.array_min(F.filter(f"exits_{days}d", lambda day: day.newest > deadline)).as_of
-    return F.when(overtaken < F.col("as_of"), F.col("as_of")).otherwise(overtaken)
+    never_inside = deadline.isNull() | (overtaken < F.col("as_of"))
+    return F.when(never_inside, F.col("as_of")).otherwise(overtaken)
 
 
 def _bookings(cohorts: DataFrame, window_days: Sequence[int]) -> DataFrame:

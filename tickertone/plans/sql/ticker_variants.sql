@@ -1,0 +1,2 @@
+SELECT DISTINCT ticker, unnest([ticker, replace(ticker, '.', ''), split_part(ticker, '.', 1)]) AS variant
+FROM (SELECT upper(symbol) AS ticker FROM watchlist)
