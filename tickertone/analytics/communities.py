@@ -21,9 +21,8 @@ _RESTLESS_SHARE = 0.03
 
 def _move_nodes(links: DataFrame, total_weight: float, resolution: float, passes: int) -> DataFrame | None:
     """Assign each ``node`` a ``community``; None if no node gains by joining another."""
-    nodes, small = measure_lookup(links.groupBy("node").agg(F.sum("weight").alias("strength")))
+    nodes, lookup = measure_lookup(links.groupBy("node").agg(F.sum("weight").alias("strength")))
     nodes = nodes.withColumn("community", F.col("node"))
-    lookup = F.broadcast if small else lambda table: table
     candidate, own = F.col("candidate"), F.col("community")
 
     for step in range(passes):

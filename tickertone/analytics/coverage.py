@@ -13,7 +13,7 @@ from tickertone.operators.matching import alias_phrases, match_aliases, mentions
 from tickertone.operators.responses import SEARCH_KEY, classify_responses
 from tickertone.operators.scaling import number_rows
 from tickertone.operators.search import SearchPeriod, filter_language_dates, in_language
-from tickertone.operators.sentiment import Lexicon, with_sentiment
+from tickertone.operators.sentiment import Lexicon, score_sentiment
 from tickertone.scratch import materialize, stage
 from tickertone.sources.schemas import CORPUS_TEXT
 
@@ -61,7 +61,7 @@ def unwatched_companies_in_news(
     aliases = aliases_of(known.join(watched_tickers(watchlist), "ticker", "left_anti"), companies)
     matches = stage(match_aliases(filter_language_dates(corpus, period), aliases, keep=["source_name"]))
     matched = corpus.select("article_id", *CORPUS_TEXT).join(matches, "article_id", "left_semi")
-    scores = with_sentiment(matched, lexicon, ["article_id"], CORPUS_TEXT)
+    scores = score_sentiment(matched, lexicon, ["article_id"], CORPUS_TEXT)
     totals = (
         matches.join(scores, "article_id")
         .groupBy(F.col("ticker").alias("symbol"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickertone.functions.scores import LABEL_THRESHOLD, known_score, label_of
 from tickertone.functions.text import folded
 from tickertone.operators.dating import filter_trailing, with_published_time
-from tickertone.operators.scaling import first_per_key, spread, top_per_key
-from tickertone.operators.sentiment import Lexicon, standard_rules, with_sentiment, with_text
+from tickertone.operators.scaling import first_per_key, top_per_key
+from tickertone.operators.sentiment import Lexicon, score_sentiment, standard_rules, texts_of
 from tickertone.sources.schemas import STORE_TEXT
 
 
@@ -27,10 +27,10 @@ def top_headlines(news: DataFrame, days: int = 7, limit: int = 3) -> DataFrame:
 
 def sentiment_drivers(news: DataFrame, lexicon: Lexicon, limit: int = 10) -> DataFrame:
     """The lexicon words that contribute most, either way, to the scores of each ticker's articles."""
-    texts = spread(news.where(F.col("ticker").isNotNull()).select("ingest_seq", "ticker", *STORE_TEXT), "ingest_seq")
-    uses = standard_rules(with_text(texts, STORE_TEXT), ["ingest_seq", "ticker"], lexicon)
+    texts = texts_of(news.where(F.col("ticker").isNotNull()), ["ingest_seq", "ticker"], STORE_TEXT)
     per_article = (
-        uses.where(F.col("_valence").isNotNull())
+        standard_rules(texts, lexicon)
+        .where(F.col("_valence").isNotNull())
         .groupBy("ingest_seq", "ticker", F.col("_token").alias("token"))
         .agg(F.count("*").alias("occurrences"), F.sum("_contribution").alias("contribution"))
     )
@@ -46,7 +46,7 @@ def headline_body_conflicts(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The articles whose title and body, each scored on its own, point opposite ways."""
     halves = F.posexplode(F.array("title", F.concat_ws(" ", "description", "content"))).alias("half", "text")
     texts = articles.select("article_id", "source_name", halves)
-    scored = with_sentiment(texts, lexicon, ["article_id", "source_name", "half"], ["text"])
+    scored = score_sentiment(texts, lexicon, ["article_id", "source_name", "half"], ["text"])
     names = ("title_score", "body_score")
     paired = scored.groupBy("article_id", "source_name").agg(
         *[F.max(F.when(F.col("half") == half, F.col("sentiment_score"))).alias(name) for half, name in enumerate(names)]

@@ -22,13 +22,13 @@ def solve_symmetric(equations: DataFrame, links: DataFrame, max_steps: int = 500
     residual, zero = F.col("residual"), F.lit(0.0)
     scaled = residual / F.col("diagonal")
     start = equations.select("node", "diagonal", "tolerance", F.col("target").cast("double").alias("residual"))
-    state, small = measure_lookup(start)
+    state, lookup = measure_lookup(start)
     state = state.withColumns({"value": zero, "direction": zero, "image": zero})
     last_norm = last_length = float("inf")
 
     for _ in range(max_steps):
         offered = state.select(F.col("node").alias("other"), scaled.alias("scaled"))
-        received = links.join(F.broadcast(offered) if small else offered, "other").select(
+        received = links.join(lookup(offered), "other").select(
             "node", (F.col("weight") * F.col("scaled")).alias("product")
         )
         terms = state.withColumn("product", residual).unionByName(received, allowMissingColumns=True)

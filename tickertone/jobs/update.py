@@ -21,12 +21,12 @@ from tickertone.operators.aliases import company_aliases, watched_tickers
 from tickertone.operators.columns import order_columns
 from tickertone.operators.dedup import dedup_by_url, deduplicate, with_keys
 from tickertone.operators.matching import match_aliases
-from tickertone.operators.merge import ingest_stats, merge_runs
+from tickertone.operators.merge import ingest_stats, merge_runs, run_counts
 from tickertone.operators.responses import FETCH_ORDER, fetched_batches, run_outcomes
 from tickertone.operators.scaling import number_rows
 from tickertone.operators.search import SearchPeriod, in_language, news_for_tickers, with_article_fields
 from tickertone.operators.sentiment import Lexicon, with_sentiment
-from tickertone.scratch import materialize, measure, stage
+from tickertone.scratch import materialize, measure
 from tickertone.sources.schemas import KEY_COLUMNS, STORE_TYPES
 from tickertone.sources.store import empty_store, open_store, store_extent
 from tickertone.sources.tables import read_pages
@@ -36,17 +36,22 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Update:
-    """What an update did: the saved ``store``, the ``audit`` table with a row per run, and its totals."""
+    """What an update did: the saved ``store``, its ``runs`` with their counts, and the totals."""
 
     store: DataFrame
-    audit: DataFrame
+    runs: DataFrame
     existing_count: int
     final_count: int
     fetched_count: int
     new_count: int
     failed_runs: int
+    first_failed_run: int | None
     rate_limited_runs: int
 
+    def audit(self) -> DataFrame:
+        """Each run's outcome and the size of the store before and after it."""
+        return ingest_stats(self.runs, self.existing_count)
+
 
 def update_store(
     spark: SparkSession,
@@ -99,21 +104,23 @@ def _merge_and_save(
     stored = store.read() if store.current else empty_store(spark)
     existing_count, next_seq = store_extent(stored)
 
-    merge = merge_runs(stored, stage(batch), order)
+    merge = merge_runs(stored, batch, order)
     if merge.added_count:
         numbered = number_rows(merge.added, ["run_id", *order], "ingest_seq", next_seq).drop(*order)
         scored = with_sentiment(numbered, lexicon, ["ingest_seq"]).withColumn("stored_at", _now())
         store.append(order_columns(scored, list(STORE_TYPES)), maintained=True)
         stored = store.read()
 
-    audit, totals = measure(
-        ingest_stats(runs, merge, existing_count),
+    failed = F.col("run_outcome") == "failed"
+    counted, totals = measure(
+        run_counts(runs, merge),
         fetched_count=F.zeroifnull(F.sum("fetched_count")),
         new_count=F.zeroifnull(F.sum("new_count")),
-        failed_runs=F.count_if(F.col("outcome") == "failed"),
-        rate_limited_runs=F.count_if(F.col("outcome") == "rate_limited"),
+        failed_runs=F.count_if(failed),
+        first_failed_run=F.min(F.when(failed, F.col("run_id"))),
+        rate_limited_runs=F.count_if(F.col("run_outcome") == "rate_limited"),
     )
-    update = Update(stored, audit, existing_count, existing_count + merge.added_count, **totals)
+    update = Update(stored, counted, existing_count, existing_count + merge.added_count, **totals)
     _log(update, store_path)
     return update
 
@@ -124,7 +131,7 @@ def _log(update: Update, store_path: str) -> None:
     if update.rate_limited_runs:
         logger.warning("%d runs were rate-limited; only their earlier tickers count", update.rate_limited_runs)
     if update.failed_runs:
-        logger.warning("%d runs failed and added nothing; the audit table names them", update.failed_runs)
+        logger.warning("%d runs failed and added nothing, first run %d", update.failed_runs, update.first_failed_run)
 
 
 def backfill_history(corpus: DataFrame, aliases: DataFrame, store_path: str, lexicon: Lexicon) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.scores import LABELS, score_units
 from tickertone.functions.times import moment
 from tickertone.operators.search import in_language
-from tickertone.operators.sentiment import Lexicon, with_sentiment
+from tickertone.operators.sentiment import Lexicon, score_sentiment
 from tickertone.scratch import materialize
 from tickertone.sources.schemas import CORPUS_TEXT
 
@@ -40,7 +40,8 @@ def toned_articles(corpus: DataFrame, reviews: DataFrame, cutoff: datetime) -> D
 
 def scorer_agreement(corpus: DataFrame, reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The confusion table of human tones and rule-based labels, empty cells included."""
-    scored = with_sentiment(corpus.join(human_tones(reviews), "article_id"), lexicon, ["article_id"], CORPUS_TEXT)
+    judged = corpus.join(human_tones(reviews), "article_id")
+    scored = score_sentiment(judged, lexicon, ["article_id", "human_tone"], CORPUS_TEXT)
     outcomes = scored.select("human_tone", F.coalesce("sentiment_label", F.lit("unscored")), F.lit(1))
     cells = (
         corpus.sparkSession.range(1)
@@ -58,7 +59,8 @@ def tune_label_thresholds(toned: DataFrame, lexicon: Lexicon, step: int = 5) ->
     Scores are first counted in bands between neighbouring thresholds, so the grid is searched on a few
     hundred counts rather than on the articles.
     """
-    scored = with_sentiment(toned.where(F.col("human_tone").isNotNull()), lexicon, ["article_id"], CORPUS_TEXT)
+    judged = toned.where(F.col("human_tone").isNotNull())
+    scored = score_sentiment(judged, lexicon, ["article_id", "data_split", "human_tone"], CORPUS_TEXT)
     # Division towards zero gives the furthest threshold that a score reaches, on its own side.
     band = (score_units(F.col("sentiment_score")) / (100 * step)).cast("int") * step
     bands = scored.groupBy("data_split", "human_tone", band.alias("band")).count()

@@ -1,6 +1,6 @@
 """The fuller rule set of the published VADER analyser: emoji, idioms and special negations.
 
-Use it with :func:`~tickertone.operators.sentiment.with_sentiment` where new scores are to be compared
+Use it with :func:`~tickertone.operators.sentiment.score_sentiment` where new scores are to be compared
 with scores from that analyser. Idioms count wherever they stand, and so do lexicon entries of two or three
 words. Emoji are read by their Unicode names.
 """
@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.operators.scaling import broadcast_if_small
+from tickertone.operators.scaling import broadcast_if_small, join_by_hash
 from tickertone.operators.sentiment import (
     CAPITALS_GAIN,
     DEGREE_GAIN,
@@ -117,17 +116,15 @@ def _emphasis(piece: Column) -> Column:
     return F.when(F.col("_mixed_case") & is_shouted(piece), CAPITALS_GAIN).otherwise(0)
 
 
-def extended_rules(texts: DataFrame, key: Sequence[str], lexicon: Lexicon) -> DataFrame:
+def extended_rules(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each token's ``_contribution``, with modifiers applied one after another, nearest first."""
     tokens = explode_tokens(
         texts.withColumn("_text", spell_emoji(F.col("_text"))),
-        key,
         (-3, -2, -1, 1, 2),
-        _mixed_case=F.exists("_pieces", lambda piece: ~is_shouted(piece)),
+        mixed_case=F.exists("_pieces", lambda piece: ~is_shouted(piece)),
     )
     kept = (
-        with_valence(tokens, lexicon)
-        .join(_phrases_by_word(lexicon), "_token", "left")
+        join_by_hash(with_valence(tokens, lexicon), _phrases_by_word(lexicon), "_token", "left")
         .where(F.col("_valence").isNotNull() | F.col("_phrases").isNotNull() | F.col("_opens"))
         .join(lexicon.modifiers.toDF("_token", "_effect"), "_token", "left")
         .withColumn("_following", lookup_form(neighbour(1)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import words
-from tickertone.operators.scaling import broadcast_if_small, spread
+from tickertone.operators.scaling import broadcast_if_small, join_by_hash, spread
 from tickertone.sources.schemas import CORPUS_TEXT
 
 
@@ -41,7 +41,8 @@ def mentions(articles: DataFrame, phrases: DataFrame, keep: Sequence[str] = ())
         .withColumn("words", F.slice("words", F.col("word_no") + 1, longest))
     )
     phrase = F.concat_ws(" ", F.slice("words", 1, F.col("word_count")))
-    found = places.join(openings, "word").withColumn("phrase", phrase).join(phrases, ["phrase", "word_count"])
+    candidates = join_by_hash(places, openings, "word", "inner").withColumn("phrase", phrase)
+    found = candidates.join(phrases, ["phrase", "word_count"])
     return found.select("ticker", *carried, "phrase", "word_count", "field_no", "word_no")
 
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.operators.columns import union_batches
-from tickertone.operators.scaling import BROADCAST_LIMIT_BYTES, with_running_total
-from tickertone.scratch import materialize, measure
+from tickertone.operators.scaling import BROADCAST_LIMIT_BYTES, Lookup, broadcast_when, with_running_total
+from tickertone.scratch import materialize, measure, stage
 
 # A generous bound on one 64-digit key in a broadcast table.
 _KEY_BYTES = 128
@@ -39,68 +39,82 @@ def new_articles_only(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.join(stored.select("news_id").distinct(), "news_id", "left_anti")
 
 
-def _unstored(offers: DataFrame, offer_count: int, stored: DataFrame, key: str) -> DataFrame:
-    """The offers whose ``key`` is not stored. Few offers filter the store in place, sparing it a shuffle."""
-    known = stored.select(key)
-    if offer_count * _KEY_BYTES <= BROADCAST_LIMIT_BYTES:
-        known = known.join(F.broadcast(offers.select(key)), key, "left_semi")
-    return offers.join(known, key, "left_anti")
-
-
-def _settle(claims: DataFrame) -> tuple[DataFrame, int]:
+def _settle(claims: DataFrame, lookup: Lookup) -> tuple[DataFrame, int]:
     """Grant the claims that would succeed if taken in ``turn``, each needing both of its keys free.
 
-    A claim that is the earliest for both keys succeeds and defeats the others on them. Each pass settles
-    at least the earliest open run, and in practice nearly everything.
+    The earliest claim to an ``article_key`` succeeds if it is also the earliest to its ``news_id``.
+    Otherwise that key waits for the next pass. Each pass settles at least the earliest open run, and in
+    practice nearly everything.
     """
-    claims, left = measure(claims, rows=F.count("*"))
-    granted, granted_count = [claims.limit(0)], 0
-    while left["rows"]:
-        first_for_id = claims.groupBy("news_id").agg(F.min("turn").alias("turn"))
-        first_for_key = claims.groupBy("article_key").agg(F.min("turn").alias("turn"))
-        winners, won = measure(first_for_id.join(first_for_key, "turn"), rows=F.count("*"))
-        granted.append(winners)
-        granted_count += won["rows"]
-        if won == left:
-            break
-        still_open = claims.join(winners, "news_id", "left_anti").join(winners, "article_key", "left_anti")
-        claims, left = measure(still_open, rows=F.count("*"))
-    return union_batches(*granted), granted_count
+    # A news_id has at most one claim per run.
+    first_to_id = F.col("turn") == F.min("turn").over(Window.partitionBy("news_id"))
+    granted, granted_count, undecided = [], 0, claims
+    while True:
+        earliest = undecided.withColumn("wins", first_to_id).groupBy("article_key")
+        leaders, found = measure(
+            earliest.agg(F.min(F.struct("turn", "news_id", "wins")).alias("claim")).select("article_key", "claim.*"),
+            won=F.count_if("wins"),
+            waiting=F.count_if(~F.col("wins")),
+        )
+        granted.append(leaders.where("wins").select("news_id", "turn"))
+        granted_count += found["won"]
+        if not found["waiting"]:
+            return union_batches(*granted), granted_count
+        waiting = claims.join(lookup(leaders.where(~F.col("wins"))), "article_key", "left_semi")
+        undecided = waiting.join(lookup(union_batches(*granted)), "news_id", "left_anti")
 
 
 def merge_runs(stored: DataFrame, batch: DataFrame, order: Sequence[str]) -> Merge:
     """Decide which rows of ``batch`` enter a store in which both keys are unique.
 
     Runs apply in ``run_id`` order, and the columns ``order`` place each row within its run, without ties.
-    ``batch`` is read again for ``added``, so stage it first if it is costly.
     """
-    turn = F.struct("run_id", *order).alias("turn")
-    grouped = batch.groupBy("run_id", "news_id").agg(
-        F.min(F.struct(turn, "article_key")).alias("first"), F.count("*").alias("copies")
+    batch, size = measure(batch, stage, rows=F.count("*"))
+    small = size["rows"] * _KEY_BYTES <= BROADCAST_LIMIT_BYTES
+    lookup = broadcast_when(small)
+
+    def taken(key: str) -> DataFrame:
+        """The stored values of a key. A small batch filters them in place, sparing the store a shuffle."""
+        values = stored.join(lookup(batch.select(key)), key, "left_semi") if small else stored
+        return lookup(values.select(key, F.lit(True).alias(f"{key}_taken")))
+
+    first = F.min(F.struct(F.struct("run_id", *order).alias("turn"), "article_key")).alias("first")
+    offers = materialize(
+        batch.groupBy("run_id", "news_id")
+        .agg(first, F.count("*").alias("copies"))
+        .select("run_id", "news_id", "first.*", "copies")
+        .join(taken("news_id"), "news_id", "left")
+        .join(taken("article_key"), "article_key", "left")
     )
-    offers, size = measure(grouped.select("run_id", "news_id", "first.*", "copies"), rows=F.count("*"))
-    unseen = materialize(_unstored(offers, size["rows"], stored, "news_id"))
-    # Whatever stops the first offer of a pair of keys also stops its later ones.
-    claims = unseen.groupBy("news_id", "article_key").agg(F.min("turn").alias("turn"))
-    granted, granted_count = _settle(_unstored(claims, size["rows"], stored, "article_key"))
+    unseen = F.col("news_id_taken").isNull()
+    granted, granted_count = _settle(offers.where(unseen & F.col("article_key_taken").isNull()), lookup)
 
     entries = granted.select("news_id", F.col("turn.run_id").alias("entry_run"))
-    new = unseen.join(entries, "news_id", "left").where(F.col("run_id") <= F.coalesce("entry_run", "run_id"))
-    tallies = union_batches(
-        offers.select("run_id", F.col("copies").alias("fetched_count")),
-        new.select("run_id", F.col("copies").alias("new_count")),
-        entries.select(F.col("entry_run").alias("run_id"), F.lit(1).alias("added_count")),
-    ).fillna(0)
-    counts = tallies.groupBy("run_id").agg(*[F.sum(name).alias(name) for name in tallies.columns[1:]])
-    added = batch.join(granted.select("turn.*"), ["run_id", *order], "left_semi")
+    is_new = unseen & (F.col("run_id") <= F.coalesce("entry_run", "run_id"))
+    counts = (
+        offers.join(lookup(entries), "news_id", "left")
+        .groupBy("run_id")
+        .agg(
+            F.sum("copies").alias("fetched_count"),
+            F.sum(F.when(is_new, F.col("copies")).otherwise(0)).alias("new_count"),
+            F.count_if(F.col("run_id") == F.col("entry_run")).alias("added_count"),
+        )
+    )
+    added = batch.join(lookup(granted.select("turn.*")), ["run_id", *order], "left_semi")
     return Merge(added, granted_count, counts)
 
 
-def ingest_stats(runs: DataFrame, merge: Merge, stored_count: int) -> DataFrame:
-    """The audit table of a merge: each run's outcome and its existing, fetched, new and final row counts."""
-    counted = merge.counts.join(runs.select("run_id", "run_outcome"), "run_id", "right").fillna(0)
+def run_counts(runs: DataFrame, merge: Merge) -> DataFrame:
+    """The counts of a merge for every run, with its ``run_outcome``; zero for runs without articles."""
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in merge.counts.columns[1:]]
+    every_run = union_batches(runs.select("run_id", "run_outcome"), merge.counts)
+    return every_run.groupBy("run_id").agg(F.max("run_outcome").alias("run_outcome"), *counts)
+
+
+def ingest_stats(counted_runs: DataFrame, stored_count: int) -> DataFrame:
+    """The audit table of :func:`run_counts`: each run's outcome and its existing, fetched, new and final rows."""
     final = F.col("added_so_far") + stored_count
-    return with_running_total(materialize(counted), ["run_id"], "added_count", "added_so_far").select(
+    return with_running_total(counted_runs, ["run_id"], "added_count", "added_so_far").select(
         "run_id",
         F.col("run_outcome").alias("outcome"),
         (final - F.col("added_count")).alias("existing_count"),

@@ -21,6 +21,7 @@ _LEAST_TASK_BYTES = 64 << 10
 _ROW_BITS = 33
 
 Ordering = Sequence[Column | str]
+Lookup = Callable[[DataFrame], DataFrame]
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -31,22 +32,39 @@ def _salt(rows: DataFrame, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(4 * _shuffle_partitions(rows)))
 
 
-def measure_lookup(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute a lookup table once, and tell whether its measured size allows a broadcast."""
+def broadcast_when(small: bool) -> Lookup:
+    """How to pass a table to a join: marked for broadcast if it is known to be small, else left to a shuffle."""
+    return F.broadcast if small else lambda table: table
+
+
+def measure_lookup(table: DataFrame) -> tuple[DataFrame, Lookup]:
+    """Compute a table once, and decide by its measured size how tables of that size are joined."""
     kept, found = measure(table, size=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
-    return kept, (found["size"] or 0) <= BROADCAST_LIMIT_BYTES
+    return kept, broadcast_when((found["size"] or 0) <= BROADCAST_LIMIT_BYTES)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a lookup table once and mark it for broadcast if it is small; otherwise joins shuffle it."""
-    kept, small = measure_lookup(table)
-    return F.broadcast(kept) if small else kept
+    kept, lookup = measure_lookup(table)
+    return lookup(kept)
+
+
+def join_by_hash(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on the text column ``key`` by way of its hash, for lookups made once per word of a corpus.
+
+    Spark probes a table of numbers several times faster than one of strings. Matches are confirmed on the
+    text, in a form that Spark does not take for a second join key.
+    """
+    entries = table.withColumnRenamed(key, "_entry")
+    confirmed = F.coalesce(F.col(key) == F.col("_entry"), F.lit(False))
+    return rows.join(entries, (F.xxhash64(key) == F.xxhash64("_entry")) & confirmed, how).drop("_entry")
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share a small input among the cores before costly per-row work. Large inputs are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = max(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.scores import UNITS_PER_POINT, known_score, label_of
 from tickertone.functions.text import split_on_space
 from tickertone.operators.columns import quoted, require_columns, with_absent_columns
-from tickertone.operators.scaling import broadcast_if_small, spread
+from tickertone.operators.scaling import broadcast_if_small, join_by_hash, spread
 from tickertone.sources.schemas import STORE_TEXT
 
 # The published strengths of the rules.
@@ -50,18 +50,20 @@ class Lexicon:
         return cls(entries.select("token", "valence").dropna(), entries.select("token", "effect").dropna())
 
 
-Rules = Callable[[DataFrame, Sequence[str], Lexicon], DataFrame]
+Rules = Callable[[DataFrame, Lexicon], DataFrame]
 
 
-def bare_token(piece: Column) -> Column:
-    """A piece of text without outer punctuation, unless little would remain, which spares emoticons."""
-    bare = F.btrim(piece, F.lit(string.punctuation))
-    return F.when(F.length(bare) >= _SHORTEST_BARE_TOKEN, bare).otherwise(piece)
+def _bare(piece: Column) -> Column:
+    return F.btrim(piece, F.lit(string.punctuation))
+
+
+def _token(piece: Column, bare: Column) -> Column:
+    return F.lower(F.when(F.length(bare) >= _SHORTEST_BARE_TOKEN, bare).otherwise(piece))
 
 
 def lookup_form(piece: Column) -> Column:
-    """The token under which a piece of text is looked up."""
-    return F.lower(bare_token(piece))
+    """A piece of text in lower case and, unless little would remain as with emoticons, without outer punctuation."""
+    return _token(piece, _bare(piece))
 
 
 def is_shouted(piece: Column) -> Column:
@@ -69,10 +71,10 @@ def is_shouted(piece: Column) -> Column:
     return ~piece.rlike(r"\p{Ll}") & piece.rlike(r"\p{Lu}")
 
 
-def with_text(rows: DataFrame, text_columns: Iterable[str]) -> DataFrame:
-    """Add the text to be scored, joined from ``text_columns``, which must all exist."""
+def texts_of(rows: DataFrame, key: Sequence[str], text_columns: Sequence[str]) -> DataFrame:
+    """Each row's ``key`` and its ``_text``, joined from ``text_columns``, which must all exist."""
     require_columns(rows, text_columns)
-    return rows.withColumn("_text", F.concat_ws(" ", *[F.col(quoted(name)) for name in text_columns]))
+    return spread(rows.select(*key, F.concat_ws(" ", *map(quoted, text_columns)).alias("_text")), *key)
 
 
 def _punctuation_gain(text: Column) -> Column:
@@ -84,36 +86,40 @@ def _punctuation_gain(text: Column) -> Column:
     return F.least(occurrences("!"), F.lit(MOST_EXCLAMATIONS)) * EXCLAMATION_GAIN + asking.otherwise(0.0)
 
 
-def explode_tokens(texts: DataFrame, key: Sequence[str], neighbours: Iterable[int], **facts: Column) -> DataFrame:
-    """One row per token of ``_text``, and one with a null ``_place`` for a blank text.
+def _place_of_contrast(text: Column, pieces: Column) -> Column:
+    """The place of the first contrast word, or -1. The cheap tests in front spare most pieces the full one."""
+
+    def hints_at_it(part: Column) -> Column:
+        return F.lower(part).contains(CONTRAST_WORD)
+
+    tokens = F.transform(pieces, lambda piece: F.when(hints_at_it(piece), lookup_form(piece)))
+    return F.when(hints_at_it(text), F.array_position(tokens, CONTRAST_WORD)).otherwise(0) - 1
+
+
+def explode_tokens(texts: DataFrame, neighbours: Iterable[int], mixed_case: Column) -> DataFrame:
+    """One row per ``_token`` of ``_text``, and one with a null ``_place`` for a blank text.
 
-    Each token has its ``_piece`` of text, the pieces at the offsets ``neighbours`` (see :func:`neighbour`),
-    its ``_contrast`` weight and the given ``facts`` about its text. Columns outside ``key`` ride on a text's
-    first token only, so the rows stay small however long the text is.
+    Each has its ``_piece`` of text, the pieces at the offsets ``neighbours`` (see :func:`neighbour`), its
+    ``_contrast`` weight and two facts about the whole text, ``_mixed_case`` and the punctuation ``_gain``.
+    The text itself is left behind, so the rows stay small however long it is.
     """
-    text, pieces, place = F.col("_text"), F.col("_pieces"), F.col("_place")
-    pivot = F.when(
-        F.lower(text).contains(CONTRAST_WORD), F.array_position(F.transform(pieces, lookup_form), CONTRAST_WORD) - 1
-    )
-    exploded = (
+    text, pieces, place, pivot = F.col("_text"), F.col("_pieces"), F.col("_place"), F.col("_pivot")
+    facts = {"_pivot": _place_of_contrast(text, pieces), "_gain": _punctuation_gain(text), "_mixed_case": mixed_case}
+    contrast = F.when(place < pivot, BEFORE_CONTRAST).when((pivot >= 0) & (place > pivot), AFTER_CONTRAST)
+    return (
         texts.withColumn("_pieces", split_on_space(text))
-        .withColumns({"_pivot": F.coalesce(pivot, F.lit(-1)), "_gain": _punctuation_gain(text), **facts})
+        .withColumns(facts)
         .select("*", F.posexplode_outer(pieces).alias("_place", "_piece"))
-        .withColumn("_opens", F.coalesce(place, F.lit(0)) == 0)
-    )
-    contrast = (
-        F.when((F.col("_pivot") < 0) | (place == F.col("_pivot")), Decimal(1))
-        .when(place < F.col("_pivot"), BEFORE_CONTRAST)
-        .otherwise(AFTER_CONTRAST)
-    )
-    riders = [name for name in texts.columns if name not in (*key, "_text")]
-    return exploded.select(
-        *key,
-        *[F.when(F.col("_opens"), F.col(quoted(name))).alias(name) for name in riders],
-        *["_opens", "_place", "_piece", "_gain", *facts],
-        *[F.get(pieces, place + offset).alias(f"_piece{offset:+d}") for offset in neighbours],
-        lookup_form(F.col("_piece")).alias("_token"),
-        contrast.alias("_contrast"),
+        .withColumn("_bare", _bare(F.col("_piece")))
+        .withColumns(
+            {
+                "_token": _token(F.col("_piece"), F.col("_bare")),
+                "_opens": F.zeroifnull(place) == 0,
+                "_contrast": contrast.otherwise(Decimal(1)),
+                **{f"_piece{offset:+d}": F.get(pieces, place + offset) for offset in neighbours},
+            }
+        )
+        .drop("_text", "_pieces", "_pivot", "_bare")
     )
 
 
@@ -124,7 +130,7 @@ def neighbour(offset: int) -> Column:
 
 def with_valence(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``_valence``, null for tokens outside the lexicon."""
-    return tokens.join(lexicon.valences.toDF("_token", "_valence"), "_token", "left")
+    return join_by_hash(tokens, lexicon.valences.toDF("_token", "_valence"), "_token", "left")
 
 
 def with_preceding_modifiers(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -146,13 +152,13 @@ def strengthened(valence: Column, gain: Column) -> Column:
     return valence + F.signum(valence).cast("decimal(1, 0)") * gain
 
 
-def standard_rules(texts: DataFrame, key: Sequence[str], lexicon: Lexicon) -> DataFrame:
+def standard_rules(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each lexicon token's ``_contribution`` under capitals, degree words, negation and contrast.
 
     A text's first token is always kept, with a null contribution if it has none.
     """
     offsets = [-distance for distance in DEGREE_WEIGHTS]
-    tokens = explode_tokens(texts, key, offsets, _mixed_case=F.col("_text").rlike(r"\p{Ll}"))
+    tokens = explode_tokens(texts, offsets, mixed_case=F.col("_text").rlike(r"\p{Ll}"))
     kept = with_valence(tokens, lexicon).where(F.col("_valence").isNotNull() | F.col("_opens"))
 
     gain = F.when(F.col("_mixed_case") & is_shouted(F.col("_piece")), CAPITALS_GAIN).otherwise(Decimal(0))
@@ -166,34 +172,42 @@ def standard_rules(texts: DataFrame, key: Sequence[str], lexicon: Lexicon) -> Da
     return with_preceding_modifiers(kept, lexicon).withColumn("_contribution", contribution)
 
 
-def with_sentiment(
+def score_sentiment(
     rows: DataFrame,
     lexicon: Lexicon,
     key: Sequence[str],
     text_columns: Sequence[str] = STORE_TEXT,
-    score_column: str = "sentiment_score",
-    label_column: str = "sentiment_label",
     rules: Rules = standard_rules,
 ) -> DataFrame:
-    """Score and label every row; blank text gives nulls. ``key`` must identify a row.
+    """Each row's ``key``, which must identify it, with ``sentiment_score`` and ``sentiment_label``.
 
-    The input is read once, and at most one row per text is shuffled.
+    Blank text gives nulls. Tokens are added up before the shuffle, which moves one short row per text.
     """
-    carried = [name for name in rows.columns if name not in (*key, score_column, label_column)]
-    texts = with_text(spread(rows, *key), text_columns).drop(score_column, label_column)
     sums = (
-        rules(texts, key, lexicon)
+        rules(texts_of(rows, key, text_columns), lexicon)
         .groupBy(*key)
         .agg(
-            *[F.first(quoted(name), ignorenulls=True).alias(name) for name in carried],
-            F.coalesce(F.sum("_contribution").cast("double"), F.lit(0.0)).alias("_sum"),
+            F.zeroifnull(F.sum("_contribution").cast("double")).alias("_sum"),
             F.max(F.when(F.col("_place").isNotNull(), F.col("_gain"))).alias("_gain"),
         )
     )
     strength = F.col("_sum") + F.signum("_sum") * F.col("_gain")
     score = F.rint(strength / F.sqrt(strength * strength + NORMALISER) * UNITS_PER_POINT) / UNITS_PER_POINT + 0.0
-    labelled = label_sentiment(sums.withColumn(score_column, score), score_column, label_column)
-    return labelled.select(*map(quoted, dict.fromkeys([*rows.columns, score_column, label_column])))
+    return label_sentiment(sums.select(*key, score.alias("sentiment_score")))
+
+
+def with_sentiment(
+    rows: DataFrame,
+    lexicon: Lexicon,
+    key: Sequence[str],
+    text_columns: Sequence[str] = STORE_TEXT,
+    score_column: str = "sentiment_score",
+    label_column: str = "sentiment_label",
+) -> DataFrame:
+    """Set every row's score and label to those of :func:`score_sentiment`. ``key`` must not be null."""
+    scores = score_sentiment(rows, lexicon, key, text_columns).toDF(*key, score_column, label_column)
+    scored = rows.drop(score_column, label_column).join(scores, list(key), "left")
+    return scored.select(*map(quoted, dict.fromkeys([*rows.columns, score_column, label_column])))
 
 
 def label_sentiment(

@@ -5,27 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.analytics import explain
+from tickertone.operators import sentiment
 from tickertone.operators.idioms import extended_rules
 from tickertone.operators.search import in_language
-from tickertone.operators.sentiment import with_sentiment
-from tickertone.sources.schemas import CORPUS_TEXT, SENTIMENT_TYPES
+from tickertone.sources.schemas import CORPUS_TEXT
 from tickertone.sources.tables import Tables
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and label of every corpus article."""
     tables = Tables(spark, data_dir)
-    scored = with_sentiment(tables.corpus(), tables.lexicon(), ["article_id"], CORPUS_TEXT)
-    return scored.select("article_id", *SENTIMENT_TYPES)
+    return sentiment.score_sentiment(tables.corpus(), tables.lexicon(), ["article_id"], CORPUS_TEXT)
 
 
 def score_idioms_and_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article scored with idioms, emoji and special negations, beside its standard score and label."""
     tables = Tables(spark, data_dir)
-    corpus, lexicon, compared = tables.corpus(), tables.lexicon(), ("standard_score", "standard_label")
-    extended = with_sentiment(corpus, lexicon, ["article_id"], CORPUS_TEXT, rules=extended_rules)
-    standard = with_sentiment(corpus, lexicon, ["article_id"], CORPUS_TEXT, *compared)
-    return extended.join(standard, "article_id").select("article_id", *SENTIMENT_TYPES, *compared)
+    corpus, lexicon = tables.corpus(), tables.lexicon()
+    extended = sentiment.score_sentiment(corpus, lexicon, ["article_id"], CORPUS_TEXT, extended_rules)
+    standard = sentiment.score_sentiment(corpus, lexicon, ["article_id"], CORPUS_TEXT)
+    return extended.join(standard.toDF("article_id", "standard_score", "standard_label"), "article_id")
 
 
 def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def merge_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insert-only merge of all runs into the store, before scoring and saving."""
     tables = Tables(spark, data_dir)
     stored = stage(dedup_by_article_key(spark, data_dir))
-    merged = merge_runs(stored, stage(responses.fetched_batches(tables.pages())), responses.FETCH_ORDER)
+    merged = merge_runs(stored, responses.fetched_batches(tables.pages()), responses.FETCH_ORDER)
     return columns.union_batches(stored, merged.added).select(*ARTICLE_COLUMNS, *KEY_COLUMNS, "run_id")
 
 

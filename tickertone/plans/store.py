@@ -10,7 +10,7 @@ from tickertone.jobs import interchange, maintenance, update
 from tickertone.operators import dedup, merge, responses, sentiment
 from tickertone.operators.columns import with_absent_columns
 from tickertone.plans import SEARCH_PERIOD
-from tickertone.scratch import measure, scratch_path
+from tickertone.scratch import materialize, measure, scratch_path
 from tickertone.sources.schemas import ARTICLE_COLUMNS, KEY_COLUMNS, SENTIMENT_TYPES
 from tickertone.sources.store import adopt_store
 from tickertone.sources.tables import Tables
@@ -111,7 +111,7 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, size = measure(keys, rows=F.count("*"))
     runs = responses.run_outcomes(tables.pages())
     merged = merge.merge_runs(stored, responses.fetched_batches(tables.pages(), runs=runs), responses.FETCH_ORDER)
-    return merge.ingest_stats(runs, merged, size["rows"])
+    return merge.ingest_stats(materialize(merge.run_counts(runs, merged)), size["rows"])
 
 
 def import_csv_stores(spark: SparkSession, data_dir: str) -> DataFrame:
