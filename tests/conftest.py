@@ -1,12 +1,17 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from tests.builders import write_tables
+from tests.odd_data import odd_tables
 from tickertone.operators.sentiment import Lexicon
 from tickertone.session import build_session
+from tickertone.sources.files import Files
+from tickertone.sources.tables import Tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -17,6 +22,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -37,3 +43,39 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Small tables full of nulls, repeats, ties and boundary values."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def lexicon(spark, odd_dir) -> Lexicon:
+    return Tables(spark, odd_dir).lexicon()
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A context in which a job is stopped after writing its files to ``path`` but before they take effect."""
+
+    @contextmanager
+    def stopping(path: Path | str):
+        create_text = Files.create_text
+
+        def create_or_stop(files: Files, target: str, text: str) -> None:
+            if Path(target).parents[1] == Path(path):
+                raise OSError("stopped by the test")
+            create_text(files, target, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Files, "create_text", create_or_stop)
+            yield
+
+    return stopping

@@ -11,63 +11,66 @@ from pyspark.sql import functions as F
 
 from tickertone.analytics.network import both_directions, shared_coverage
 from tickertone.functions.scores import mean_of_units
-from tickertone.operators.scaling import broadcast_if_small, measure_lookup, with_group_totals
+from tickertone.operators.scaling import Lookup, broadcast_if_small, measure_lookup, with_group_totals
 from tickertone.operators.summary import SCORE_TALLIES, sums_of, tallied_mean, with_tallies
 from tickertone.scratch import materialize, measure, stage
 
-# Moving stops once fewer than this share of the nodes would still gain by it.
-_RESTLESS_SHARE = 0.03
 
+def _move(nodes: DataFrame, links: DataFrame, chance: float, lookup: Lookup) -> tuple[DataFrame, int]:
+    """Move all nodes at once to the ``community`` that suits each best, and count the moves.
 
-def _move_nodes(links: DataFrame, total_weight: float, resolution: float, passes: int) -> DataFrame | None:
-    """Assign each ``node`` a ``community``; None if no node gains by joining another."""
-    nodes, lookup = measure_lookup(links.groupBy("node").agg(F.sum("weight").alias("strength")))
-    nodes = nodes.withColumn("community", F.col("node"))
-    candidate, own = F.col("candidate"), F.col("community")
-
-    for step in range(passes):
-        homes = nodes.select(F.col("node").alias("other"), own.alias("candidate"), "strength")
-        ties = links.where(F.col("node") != F.col("other")).join(lookup(homes), "other")
-        options = (
-            ties.select("node", candidate, "weight")
-            .union(nodes.select("node", own, F.lit(0)))
-            .groupBy("node", "candidate")
-            .agg(F.sum("weight").alias("weight"))
-            .join(lookup(homes.groupBy("candidate").agg(F.sum("strength").alias("mass"))), "candidate")
-            .join(lookup(nodes), "node")
-        )
-        others = F.col("mass") - F.when(candidate == own, F.col("strength")).otherwise(0)
-        gain = F.col("weight") - others.cast("double") * F.col("strength") * (resolution / total_weight)
-        best = F.max(F.struct(gain, candidate == own, candidate)).candidate
-        # Only half of the nodes move at a time, or neighbours would keep swapping places.
-        may_move = F.xxhash64("node", F.lit(step)) > 0
-        chosen = options.groupBy("node", "strength", "community").agg(best.alias("best"))
-        moved = chosen.withColumns(
-            {"restless": F.col("best") != own, "community": F.when(may_move, F.col("best")).otherwise(own)}
-        )
-        nodes, found = measure(moved, stage, restless=F.avg(F.col("restless").cast("int")))
-        if not found["restless"] and not step:
-            return None
-        if found["restless"] < _RESTLESS_SHARE:
-            break
-    return lookup(nodes.select("node", "community"))
+    ``chance`` times the strengths of two sides is the link weight to be expected between them.
+    """
+    candidate, stays = F.col("candidate"), F.col("candidate") == F.col("community")
+    homes = nodes.select(F.col("node").alias("other"), F.col("community").alias("candidate"), "strength")
+    masses = homes.groupBy(candidate).agg(F.sum("strength").alias("mass"), F.count("*").alias("size"))
+    ties = links.where(F.col("node") != F.col("other")).join(lookup(homes), "other")
+    options = (
+        ties.select("node", candidate, "weight")
+        .union(nodes.select("node", "community", F.lit(0)))
+        .groupBy("node", candidate)
+        .agg(F.sum("weight").alias("weight"))
+        .join(lookup(masses), "candidate")
+        .join(lookup(nodes), "node")
+    )
+    others = F.col("mass") - F.when(stays, F.col("strength")).otherwise(0)
+    gain = F.col("weight") - others * (F.col("strength") * chance)
+    chosen = options.groupBy("node", "strength", "community").agg(
+        F.max(F.struct(gain, stays, candidate, "mass", "size")).alias("best"),
+        F.bool_or(stays & (F.col("size") == 1)).alias("alone"),
+    )
+    # Of two lone nodes only the lighter may join the other, or they would swap places.
+    is_heavier = F.struct("strength", "community") > F.struct("best.mass", "best.candidate")
+    waits = F.col("alone") & (F.col("best.size") == 1) & is_heavier
+    home = F.when(waits, F.col("community")).otherwise(F.col("best.candidate"))
+    placed = chosen.select("node", "strength", home.alias("community"), (home != F.col("community")).alias("moved"))
+    placed, found = measure(placed, moves=F.count_if("moved"))
+    return placed.drop("moved"), found["moves"]
 
 
-def find_communities(links: DataFrame, resolution: float = 1.0, levels: int = 3, passes: int = 6) -> DataFrame:
+def find_communities(links: DataFrame, resolution: float = 1.0, most_levels: int = 8) -> DataFrame:
     """Assign a ``community`` to each ``node`` of ``links`` (``node``, ``other``, ``weight``, both ways).
 
     A higher ``resolution`` gives smaller communities.
     """
-    links, found = measure(links, weight=F.sum("weight").cast("double"))
-    members = links.select("node", F.col("node").alias("community")).distinct()
-    for _ in range(levels if found["weight"] else 0):
-        moves = _move_nodes(links, found["weight"], resolution, passes)
-        if moves is None:
+
+    def each_alone(graph: DataFrame) -> DataFrame:
+        return graph.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("community", F.col("node"))
+
+    links, found = measure(links, stage, weight=F.sum("weight").cast("double"))
+    chance = resolution / (found["weight"] or 1)
+    nodes, lookup = measure_lookup(each_alone(links))
+    members = nodes.select("node", "community")
+    for _ in range(most_levels):
+        nodes, moves = _move(nodes, links, chance, lookup)
+        if not moves:
             break
-        members = members.join(moves.toDF("community", "merged"), "community").select("node", "merged")
-        members = members.toDF("node", "community")
-        ends = links.join(moves.toDF("node", "start"), "node").join(moves.toDF("other", "end"), "other")
-        links = materialize(ends.groupBy("start", "end").agg(F.sum("weight")).toDF("node", "other", "weight"))
+        # A second pass lets nodes follow, or leave, the groups that the first has formed.
+        homes = lookup(_move(nodes, links, chance, lookup)[0].select("node", "community"))
+        members = members.toDF("node", "earlier").join(homes.toDF("earlier", "community"), "earlier").drop("earlier")
+        ends = links.join(homes.toDF("node", "start"), "node").join(homes.toDF("other", "end"), "other")
+        links = stage(ends.groupBy("start", "end").agg(F.sum("weight")).toDF("node", "other", "weight"))
+        nodes = each_alone(links)
     return members
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def now() -> Column:
+    """The present time as a literal, so that it is the same however often a plan is evaluated."""
+    return moment(datetime.now(UTC).replace(tzinfo=None))
+
+
 def days(count: int) -> Column:
     """An interval of ``count`` times 24 hours."""
     return F.make_dt_interval(F.lit(count))

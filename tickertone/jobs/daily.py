@@ -1,7 +1,8 @@
 """A table of daily sentiment per ticker, kept current batch by batch.
 
 The table holds tallies rather than means, so a late article corrects its day by addition, and only the
-months that a batch touches are rewritten.
+months that a batch touches are rewritten. It follows added rows only: after stored rows have been dropped or
+rescored, build it anew at another location.
 """
 
 from __future__ import annotations

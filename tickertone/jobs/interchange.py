@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.functions.scores import known_score
+from tickertone.functions.times import now
 from tickertone.operators.columns import union_batches
 from tickertone.operators.dedup import backfill_keys, deduplicate
 from tickertone.operators.scaling import number_rows
-from tickertone.sources.csv_files import WRITE_OPTIONS, parse_csv_texts, read_csv, write_csv
+from tickertone.scratch import stage
+from tickertone.sources.csv_files import parse_csv_texts, read_csv, write_csv
 from tickertone.sources.store import empty_store, open_store, store_extent
 from tickertone.sources.versions import VersionedFolder, VersionedTable
 
@@ -22,7 +24,7 @@ def export_csv(news: DataFrame, export_path: str) -> str:
 
 def read_export(spark: SparkSession, export_path: str) -> DataFrame:
     """The rows of the current export, with every text as it was written."""
-    return read_csv(spark, VersionedFolder(spark, export_path).require().path, WRITE_OPTIONS["lineSep"])
+    return read_csv(spark, VersionedFolder(spark, export_path).require().path)
 
 
 def import_csv_stores(files: DataFrame, table_path: str) -> DataFrame:
@@ -40,7 +42,8 @@ def consolidate_csv_stores(files: DataFrame, store_path: str) -> DataFrame:
     store = open_store(files.sparkSession, store_path)
     stored = store.read() if store.current else empty_store(files.sparkSession)
     _, next_seq = store_extent(stored)
-    imported = number_rows(parse_csv_texts(files), ["file_id", "record_no"], "ingest_seq", next_seq)
+    records = stage(parse_csv_texts(files)).withColumn("stored_at", now())
+    imported = number_rows(records, ["file_id", "record_no"], "ingest_seq", next_seq)
     merged = deduplicate(union_batches(backfill_keys(stored), backfill_keys(imported)))
     store.replace(merged.withColumn("sentiment_score", known_score()))
     return store.read()

@@ -48,6 +48,10 @@ class Validation:
     sound: DataFrame
     quarantine: DataFrame
 
+    def problem_counts(self) -> DataFrame:
+        """How many rows have each problem."""
+        return self.quarantine.select(F.explode("problems").alias("problem")).groupBy("problem").count()
+
 
 def validate_store(news: DataFrame, output_path: str) -> Validation:
     """Publish the sound rows, unchanged, and the rest with their problems, as one version."""

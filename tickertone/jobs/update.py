@@ -10,12 +10,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import moment, month_name, parse_time
+from tickertone.functions.times import month_name, now, parse_time
 from tickertone.jobs.maintenance import maintain_store
 from tickertone.operators.aliases import company_aliases, watched_tickers
 from tickertone.operators.columns import order_columns
@@ -90,10 +89,6 @@ def update_store_from_corpus(
     return _merge_and_save(runs, batch, ["ticker_ord", "interval_idx", "newest_rank"], store_path, lexicon)
 
 
-def _now() -> Column:
-    return moment(datetime.now(UTC).replace(tzinfo=None))
-
-
 def _merge_and_save(
     runs: DataFrame, batch: DataFrame, order: Sequence[str], store_path: str, lexicon: Lexicon
 ) -> Update:
@@ -107,7 +102,7 @@ def _merge_and_save(
     merge = merge_runs(stored, batch, order)
     if merge.added_count:
         numbered = number_rows(merge.added, ["run_id", *order], "ingest_seq", next_seq).drop(*order)
-        scored = with_sentiment(numbered, lexicon, ["ingest_seq"]).withColumn("stored_at", _now())
+        scored = with_sentiment(numbered, lexicon, ["ingest_seq"]).withColumn("stored_at", now())
         store.append(order_columns(scored, list(STORE_TYPES)), maintained=True)
         stored = store.read()
 
@@ -148,7 +143,7 @@ def backfill_history(corpus: DataFrame, aliases: DataFrame, store_path: str, lex
 
     articles = with_sentiment(english.withColumnRenamed("content", "content_snippet"), lexicon, ["article_id"])
     month = F.trunc(parse_time("published_at").cast("date"), "month").alias("published_month")
-    rows = articles.join(identities, "article_id").withColumn("stored_at", _now())
+    rows = articles.join(identities, "article_id").withColumn("stored_at", now())
     by_month = rows.select(*STORE_TYPES, "article_id", month).hint("rebalance", "published_month")
     store = open_store(corpus.sparkSession, store_path)
     store.replace(by_month, month_name(F.col("published_month")), maintained=True)

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Reading per-ticker extracts would otherwise start one listing task for each folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # The iterative jobs run many small plans, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

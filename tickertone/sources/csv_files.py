@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.scores import known_score
+from tickertone.operators.columns import quoted
 from tickertone.operators.scaling import number_rows, spread
 
 # Store column and its name in a CSV header, in header order.
@@ -58,13 +59,22 @@ def write_csv(news: DataFrame, path: str) -> None:
     news.withColumnsRenamed(HEADER_NAMES).write.options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def _without_carriage_returns(raw: DataFrame) -> DataFrame:
+    """Undo what splitting CRLF records at LF leaves behind: a CR on each one's last field, and blank rows."""
+    fields = [F.nullif(F.regexp_replace(quoted(name), r"\r\z", ""), F.lit("")) for name in raw.columns]
+    return raw.select(*fields).toDF(*[name.removesuffix("\r") for name in raw.columns]).dropna("all")
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that share one header, under the store's column names and types.
 
-    Without ``line_end`` it is detected, and line breaks inside fields may be normalised. Files that do
-    not record ``ingest_seq`` get one that follows the order of their records.
+    Files that do not record ``ingest_seq`` get one that follows the order of their records.
     """
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False, lineSep=line_end)
+    # Told of CRLF line ends, or left to detect them, the reader would also rewrite those inside fields.
+    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False, lineSep="\n")
+    header = spark.read.text(path, lineSep="\n").first()
+    if header and header.value.endswith("\r"):
+        raw = _without_carriage_returns(raw)
     news = raw.withColumnsRenamed({header: name for name, header in HEADER_NAMES.items()})
     typed = {name: F.col(name).cast(kind) for name, kind in _TYPED_COLUMNS.items() if name in news.columns}
     if "sentiment_score" in news.columns:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import month_name, parse_time
+from tickertone.functions.times import month_name, now, parse_time
 from tickertone.sources import schemas
 from tickertone.sources.csv_files import read_csv
 from tickertone.sources.versions import UNDIVIDED, VersionedTable
@@ -53,14 +53,20 @@ def open_store(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def adopt_store(spark: SparkSession, source: str, path: str) -> VersionedTable:
-    """Start a store at ``path`` from plain Parquet or CSV files, which are never changed."""
+    """Start a store at ``path`` from plain Parquet or CSV files, which are never changed.
+
+    Rows get their order and arrival time if the files do not record them. Parquet that does is not copied.
+    """
     table, origin = open_store(spark, path), VersionedTable(spark, source)
     if table.current:
         raise FileExistsError(f"There is already a store at {path}")
-    if origin.holds_other_files() and not _is_csv(origin):
-        table.adopt(source)
+    news = read_store(spark, source)
+    stamps = {"ingest_seq": F.monotonically_increasing_id(), "stored_at": now()}
+    absent = {name: stamp for name, stamp in stamps.items() if name not in news.columns}
+    if absent or origin.current or _is_csv(origin):
+        table.replace(news.withColumns(absent))
     else:
-        table.replace(read_store(spark, source))
+        table.adopt(source)
     return table
 
 

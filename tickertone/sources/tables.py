@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.operators.aliases import company_aliases
 from tickertone.operators.sentiment import Lexicon
@@ -17,8 +18,22 @@ def read_pages(spark: SparkSession, landing: str, file_format: str = "json") ->
     return reader.options(recursiveFileLookup="true", mode="FAILFAST").load(landing)
 
 
+def read_valence_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a lexicon published as text, with a token and its valence in the first two tab-separated fields.
+
+    Tokens are lower-cased, and one that is listed more than once gets the mean of its valences.
+    """
+    fields = F.split("value", "\t")
+    entries = spark.read.text(path).select(
+        F.lower(F.get(fields, 0)).alias("token"), F.get(fields, 1).try_cast("double").alias("valence")
+    )
+    return entries.dropna().groupBy("token").agg(F.avg("valence").alias("valence"))
+
+
 @dataclass(frozen=True)
 class Tables:
+    """Opens the tables in ``folder`` on demand, so a job needs only those that it reads."""
+
     spark: SparkSession
     folder: str
 
