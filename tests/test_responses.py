@@ -1,5 +1,8 @@
 """Judging landed pages. The broken bodies are made up for these tests."""
 
+import json
+from random import Random
+
 import pytest
 
 from tests.builders import RATE_LIMITED, SERVER_ERROR, frame, page, returned
@@ -30,6 +33,25 @@ def test_outcomes(spark):
     assert_same_rows(found.select("run_id", "outcome", "error_code", "article_count"), expected)
 
 
+def test_a_damaged_body_is_readable_exactly_if_it_is_still_json(spark):
+    random = Random(1)
+    whole = page(1, [returned("u\\1", 'a "b" é\n'), None, {"other": [1, {"deep": 2.5}]}])["body"]
+    bodies = [whole[:length] for length in range(len(whole) + 1)]
+    for place in random.choices(range(len(whole)), k=3000):
+        bodies.append(whole[:place] + random.choice(["", *'{}[]",:\\ \n0x/']) + whole[place + random.randrange(2) :])
+
+    def article_count(body):
+        try:
+            return len(json.loads(body).get("articles", []))
+        except ValueError:
+            return None
+
+    pages = frame(spark, RESPONSE_PAGES, [page(run, body=body) for run, body in enumerate(bodies)])
+    counts = list(enumerate(map(article_count, bodies)))
+    assert_same_rows(classify_responses(pages).select("run_id", "article_count"), counts)
+    assert_same_rows(scan_article_pages(pages).groupBy("run_id").count(), [row for row in counts if row[1]])
+
+
 @pytest.mark.parametrize(("max_pages", "accepted"), [(1, [1]), (2, [1, 2]), (5, [1, 2, 3])])
 def test_paging_ends_after_the_first_short_page(spark, max_pages, accepted):
     sizes = {1: 100, 2: 100, 3: 40, 4: 100}

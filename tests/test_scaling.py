@@ -22,12 +22,24 @@ def skewed(spark):
 
 
 @pytest.fixture
-def nothing_is_small(spark, monkeypatch):
+def configure(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(setting, value):
+        changed.append(setting)
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting in changed:
+        spark.conf.unset(setting)
+
+
+@pytest.fixture
+def nothing_is_small(configure, monkeypatch):
     monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(merge, "BROADCAST_LIMIT_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def plan_of(rows, capsys) -> str:
@@ -61,7 +73,8 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(scaling.salted_join(skewed, lookup, ["key"], "id", how), skewed.join(lookup, "key", how))
 
 
-def test_rows_are_numbered_in_order_with_a_hot_key_spread_out(skewed):
+def test_rows_are_numbered_in_order_with_a_hot_key_spread_out(skewed, configure):
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
     numbered = scaling.number_rows(skewed, ["key", "id"], "place", start=10)
     ordered = sorted(ROWS, key=lambda row: (row[1] or "", row[0]))
     assert [tuple(row) for row in numbered.collect()] == [(*row, place) for place, row in enumerate(ordered, 10)]

@@ -5,10 +5,12 @@ yet compares few titles:
 
 1. Rows with one ticker, UTC day and title are merged into a *headline*, so copies cost nothing.
 2. Words are ordered rarest first. Similar titles must share three words near the front of both (prefix
-   filtering; Xiao et al., WWW 2008), so only headlines that agree in such a signature are candidates.
-3. Each headline is first compared with the earliest one of each of its signatures. That settles whole
-   families of rewordings at one comparison per member.
-4. Only the headlines still without a match are compared with all of their candidates.
+   filtering; Xiao et al., WWW 2008), so only headlines that agree in such a signature meet.
+3. Of those, only the ones whose 64-bit fingerprints differ in few bits become candidates (the bitmap filter
+   of Sandes et al., 2020).
+4. Where many headlines share a signature, each is first compared with the earliest. That settles a whole
+   family of rewordings at one comparison per member.
+5. Only the headlines still without a match are compared with all of their candidates.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from tickertone.functions import times
 from tickertone.functions.text import folded, words
 from tickertone.operators.dating import with_published_time
-from tickertone.operators.scaling import salted_join, spread, with_group_totals
-from tickertone.scratch import materialize
+from tickertone.operators.scaling import broadcast_if_small, number_rows, salted_join
+from tickertone.scratch import materialize, stage
 
 # Words beyond this many commonest ones count as equally rare. The order affects speed, not the result.
 _RANKED_WORDS = 500_000
@@ -30,21 +32,41 @@ _RANKED_WORDS = 500_000
 # single words, as must every title long enough to be similar to them.
 _LONGEST_FOR_TRIPLES = 30
 _SHORTEST_FOR_SINGLES = 25
+_CROWD = 4
+
+_HEADLINE_KEY = ["ticker", "day", "title"]
 
 
 def _headlines(rows: DataFrame) -> DataFrame:
-    """One row per ticker, day and title, with its ``first`` and ``last`` row and its words, rarest first."""
+    """One row per ticker, day and title, numbered by the ``turn`` of its first row.
+
+    ``codes`` stand for its words, rarest first. Each word flips one bit of the ``fingerprint``.
+    """
     merged = materialize(
-        rows.groupBy("ticker", "day", "title")
-        .agg(F.min("stamp").alias("first"), F.max("stamp").alias("last"))
-        .withColumn("headline", F.col("first.ingest_seq"))
+        rows.groupBy(*_HEADLINE_KEY).agg(
+            F.min("turn").alias("headline"),
+            F.min("published_time").alias("first_time"),
+            F.min_by("ingest_seq", "turn").alias("first_seq"),
+            F.max("turn").alias("last_turn"),
+            F.max("published_time").alias("last_time"),
+            F.max_by("ingest_seq", "turn").alias("last_seq"),
+        )
     )
     uses = merged.select("headline", F.explode(F.array_distinct(words("title"))).alias("word"))
-    uses = uses.withColumn("word_id", F.xxhash64("word"))
-    commonest = uses.groupBy("word_id").count().orderBy(F.desc("count"), "word_id").limit(_RANKED_WORDS)
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word"))).word
-    ordered = uses.join(F.broadcast(commonest), "word_id", "left").groupBy("headline").agg(by_rarity.alias("words"))
-    return materialize(merged.join(ordered, "headline"))
+    uses = uses.withColumn("word", F.xxhash64("word"))
+    commonest = uses.groupBy("word").count().orderBy(F.desc("count"), "word").limit(_RANKED_WORDS)
+    # The high bits of a code grow with the word's frequency, and the others come from its hash.
+    frequency = F.zeroifnull(F.floor(F.log2("count") * 4))
+    code = F.shiftleft(frequency, 55) + F.shiftrightunsigned("word", 9)
+    coded = (
+        uses.join(F.broadcast(commonest), "word", "left")
+        .groupBy("headline")
+        .agg(
+            F.sort_array(F.collect_list(code)).alias("codes"),
+            F.bit_xor(F.expr("shiftleft(1L, int(word & 63))")).alias("fingerprint"),
+        )
+    )
+    return stage(merged.join(coded, "headline"))
 
 
 def _signatures(headlines: DataFrame) -> DataFrame:
@@ -53,54 +75,57 @@ def _signatures(headlines: DataFrame) -> DataFrame:
     The longer title of a similar pair can leave a fifth of its words unshared, the shorter only a ninth.
     Signatures that allow for no more than that are ``tight``; one side of a pair must be.
     """
-    size = F.size("words")
+    size = F.size("codes")
     spare = F.floor(size / 5).cast("int")
-    reach = _LONGEST_FOR_TRIPLES // 5 + 3
-    triples = sorted(map(list, combinations(range(reach), 3)), key=max)
-    triple_count = ((spare + 1) * (spare + 2) * (spare + 3) / 6).cast("int")
-    choices = F.concat(
-        F.slice(
-            F.from_json(F.lit(str(triples)), "array<array<int>>"),
-            1,
-            F.when(size <= _LONGEST_FOR_TRIPLES, triple_count).otherwise(0),
-        ),
-        F.when(size >= _SHORTEST_FOR_SINGLES, F.transform(F.sequence(F.lit(0), spare), lambda at: F.array(at)))
-        .otherwise(F.array()),
-    )
+    all_triples = sorted(map(list, combinations(range(_LONGEST_FOR_TRIPLES // 5 + 3), 3)), key=max)
+    triple_count = F.when(size <= _LONGEST_FOR_TRIPLES, (spare + 1) * (spare + 2) * (spare + 3) / 6).otherwise(0)
+    triples = F.slice(F.from_json(F.lit(str(all_triples)), "array<array<int>>"), 1, triple_count.cast("int"))
+    singles = F.transform(F.sequence(F.lit(0), spare), lambda place: F.array(place))
+    choices = F.when(size >= _SHORTEST_FOR_SINGLES, F.concat(triples, singles)).otherwise(triples)
+
     skipped = F.array_max("places") + 1 - F.size("places")
     return headlines.withColumn("places", F.explode(choices)).select(
-        F.xxhash64("ticker", *[F.get("words", F.get("places", index)) for index in range(3)]).alias("signature"),
+        F.xxhash64("ticker", *[F.get("codes", F.get("places", index)) for index in range(3)]).alias("signature"),
         (skipped * 9 <= size).alias("tight"),
         size.alias("size"),
-        *["day", "headline", "first", "last"],
+        *["day", "headline", "fingerprint", "first_time", "last_time", "last_turn"],
     )
 
 
+def _could_be_similar() -> Column:
+    """Similar titles differ in a ninth of their words at most, and each such word flips at most one bit."""
+    flipped = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("partner_fingerprint")))
+    return flipped * 9 <= F.col("size") + F.col("partner_size")
+
+
 def _earliest_candidates(signatures: DataFrame) -> DataFrame:
-    """Pair each headline with the day's earliest headline of its length under each of its signatures."""
-    tight = signatures.where("tight")
-    led = with_group_totals(tight, ["signature", "day", "size"], "headline", leader=(F.min, F.col("first")))
-    return led.where(F.col("leader") < F.col("first")).select("headline", F.col("leader.ingest_seq").alias("partner"))
+    """Pair the headlines of a crowd, those with one signature, day and length, with its earliest."""
+    tight, crowd = signatures.where("tight"), ["signature", "day", "size"]
+    leaders = tight.groupBy(*crowd).agg(
+        F.count("*").alias("members"),
+        F.min("headline").alias("partner"),
+        F.min_by("fingerprint", "headline").alias("partner_fingerprint"),
+    )
+    led = tight.join(broadcast_if_small(leaders.where(F.col("members") >= _CROWD)), crowd)
+    return led.withColumn("partner_size", F.col("size")).where(_could_be_similar())
 
 
 def _all_candidates(seeking: DataFrame, signatures: DataFrame) -> DataFrame:
     """Pair the ``seeking`` headlines with those that share a signature and have a row early enough."""
     # A tight signature may meet any other; a loose one looks only among the tight ones.
     probes = seeking.withColumns(
-        {"on_day": F.explode(F.array("day", F.date_sub("day", 1))), "among_tight": ~F.col("tight")}
+        {"partner_day": F.explode(F.array("day", F.date_sub("day", 1))), "among_tight": ~F.col("tight")}
     )
     listed = signatures.select(
         "signature",
-        F.col("day").alias("on_day"),
         F.explode(F.array_distinct(F.array(F.lit(False), "tight"))).alias("among_tight"),
-        F.struct("headline", "size", "first", "last").alias("other"),
-    )
-    in_time = F.when(F.col("on_day") == F.col("day"), F.col("other.first") < F.col("last")).otherwise(
-        F.col("other.last.published_time") >= F.col("first.published_time") - times.days(1)
+        F.col("headline").alias("partner"),
+        *[F.col(name).alias(f"partner_{name}") for name in ("day", "size", "fingerprint", "last_time")],
     )
-    alike_in_size = F.least("size", "other.size") * 5 >= F.greatest("size", "other.size") * 4
-    pairs = probes.join(listed, ["signature", "on_day", "among_tight"]).where(in_time & alike_in_size)
-    return pairs.select("headline", F.col("other.headline").alias("partner"))
+    early_enough = F.col("partner") < F.col("last_turn")
+    recent_enough = F.col("partner_last_time") >= F.col("first_time") - times.days(1)
+    meetings = probes.join(listed, ["signature", "partner_day", "among_tight"])
+    return meetings.where(_could_be_similar() & early_enough & recent_enough)
 
 
 def _similar(candidates: DataFrame, headlines: DataFrame) -> DataFrame:
@@ -108,52 +133,42 @@ def _similar(candidates: DataFrame, headlines: DataFrame) -> DataFrame:
 
     That is its first row if it is of the same day, and its last row if it is of the day before.
     """
-    partners = headlines.select(
-        F.col("headline").alias("partner"), F.struct("day", "title", "words", "first", "last").alias("other")
-    )
-    distinct = materialize(candidates.where(F.col("headline") != F.col("partner")).distinct())
+    distinct = materialize(candidates.select("headline", "partner").where("headline <> partner").distinct())
+    facts = F.struct("day", "title", "first_seq", "last_time", "last_seq").alias("other")
+    partners = headlines.select(F.col("headline").alias("partner"), facts)
     pairs = salted_join(distinct, partners, ["partner"], "headline", "inner").join(headlines, "headline")
-    shared = F.size(F.array_intersect("words", "other.words"))
-    either = F.size("words") + F.size("other.words") - shared
+
+    shared, either = (F.size(merge(words("title"), words("other.title"))) for merge in (F.array_intersect, F.array_union))
+    similar = pairs.where((F.col("title") != F.col("other.title")) & (shared * 5 >= either * 4))
+
+    def source(reach: str, seq: str) -> Column:
+        return F.struct(F.col(reach).alias("reach"), F.struct(F.col(seq).alias("earlier_seq"), "similarity").alias("row"))
+
     same_day = F.col("day") == F.col("other.day")
-    source = F.struct(
-        F.when(same_day, F.col("other.first")).otherwise(F.col("other.last")).alias("stamp"),
-        (shared / either).alias("similarity"),
-    )
-    return pairs.where((shared * 5 >= either * 4) & (F.col("title") != F.col("other.title"))).select(
-        *["headline", "ticker", "day", "title"],
-        F.when(same_day, source).alias("today"),
-        F.when(~same_day, source).alias("yesterday"),
+    return similar.withColumn("similarity", shared / either).select(
+        "headline",
+        *_HEADLINE_KEY,
+        F.when(same_day, source("partner", "other.first_seq")).alias("today"),
+        F.when(~same_day, source("other.last_time", "other.last_seq")).alias("yesterday"),
     )
 
 
 def reworded_reprints(news: DataFrame) -> DataFrame:
     """Every row whose title is similar, but not equal, to one of its ticker in the 24 hours before."""
-    dated = with_published_time(spread(news.select("ingest_seq", "ticker", "title", "published_at"), "ingest_seq"))
-    rows = materialize(
-        dated.select(
-            "ingest_seq",
-            "ticker",
-            F.col("published_time").cast("date").alias("day"),
-            folded("title").alias("title"),
-            F.struct("published_time", "ingest_seq").alias("stamp"),
-        )
-    ).dropna()
+    time = F.col("published_time")
+    dated = with_published_time(news).select("ingest_seq", "ticker", folded("title").alias("title"), time)
+    rows = number_rows(dated, [time, "ingest_seq"], "turn").dropna().withColumn("day", time.cast("date"))
     headlines = _headlines(rows)
     signatures = _signatures(headlines)
 
     settled = materialize(_similar(_earliest_candidates(signatures), headlines))
     seeking = _signatures(headlines.join(settled.select("headline"), "headline", "left_anti"))
     matches = settled.union(_similar(_all_candidates(seeking, signatures), headlines))
-    sources = matches.groupBy("ticker", "day", "title").agg(
-        F.min("today").alias("today"), F.max("yesterday").alias("yesterday")
-    )
+    sources = matches.groupBy(*_HEADLINE_KEY).agg(F.min("today").alias("today"), F.max("yesterday").alias("yesterday"))
 
-    within_a_day = F.col("yesterday.stamp.published_time") >= F.col("stamp.published_time") - times.days(1)
-    source = F.when(F.col("today.stamp") < F.col("stamp"), F.col("today")).when(within_a_day, F.col("yesterday"))
-    return (
-        salted_join(rows, sources, ["ticker", "day", "title"], "ingest_seq", "inner")
-        .withColumn("source", source)
-        .where(F.col("source").isNotNull())
-        .select("ingest_seq", "ticker", F.col("source.stamp.ingest_seq").alias("earlier_seq"), "source.similarity")
+    source = F.coalesce(
+        F.when(F.col("today.reach") < F.col("turn"), F.col("today.row")),
+        F.when(F.col("yesterday.reach") >= time - times.days(1), F.col("yesterday.row")),
     )
+    reprints = salted_join(rows, sources, _HEADLINE_KEY, "ingest_seq", "inner").withColumn("source", source)
+    return reprints.dropna(subset="source").select("ingest_seq", "ticker", "source.earlier_seq", "source.similarity")

@@ -44,7 +44,7 @@ def describe_matches(articles: DataFrame, aliases: DataFrame) -> DataFrame:
     matches = mentions(articles, alias_phrases(aliases)).groupBy("ticker", "article_id").agg(places)
     first = F.array_min("places")
     spots = F.size(F.array_distinct(F.transform("places", lambda place: F.struct(place.field_no, place.word_no))))
-    in_lower_case = F.regexp_like(F.concat_ws(" ", *CORPUS_TEXT), F.concat(F.lit(r"\b"), first.phrase, F.lit(r"\b")))
+    in_lower_case = F.concat_ws(" ", *CORPUS_TEXT).contains(first.phrase)
     overall = F.array(
         _term("first", first.field_no, F.floor(F.log2(first.word_no + 1))),
         _term("mentions", F.least(spots, F.lit(4))),

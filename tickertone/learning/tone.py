@@ -17,12 +17,12 @@ from tickertone.sources.schemas import CORPUS_TEXT
 logger = logging.getLogger(__name__)
 
 # A negation and any adverb after it, up to the word that it reverses.
-_NEGATION = r"\b(?:no|not|never|without|hardly|neither|nor|cannot|\w+n't)\s+(?:(?:\w+ly|very|somewhat)\s+)?"
+_NEGATION = r"(?:\b(?:no|not|never|without|hardly|neither|nor|cannot)|n't)\s+(?:(?:\w+ly|very|somewhat)\s+)?"
 
 
 def _terms() -> Column:
     """The distinct words of the text, a negated one standing as ``~word``."""
-    marked = F.regexp_replace(F.lower(F.concat_ws(" ", *CORPUS_TEXT)), _NEGATION, "~")
+    marked = F.regexp_replace(F.lower(F.concat_ws(" ", *CORPUS_TEXT)), _NEGATION, " ~")
     return F.array_distinct(F.regexp_extract_all(marked, F.lit(r"~?\p{L}+"), 0))
 
 

@@ -37,24 +37,26 @@ _FULL_REPLY = (
     "description: string, url: string, publishedAt: string, content: string>>"
 )
 # Enough to judge a page and count its articles, without decoding their text.
-_BRIEF_REPLY = "code: variant, message: variant, totalResults: bigint, articles: array<struct<>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BRIEF_REPLY = "code: variant, message: variant, totalResults: variant, articles: array<struct<>>"
 
 
 def _with_reply(pages: DataFrame, fields: str) -> DataFrame:
     """Replace ``body`` by ``reply``, which is null unless the body is one complete JSON object.
 
-    The body is parsed inside an envelope whose last field is reached only if the body is well formed and
-    nothing trails it. Going through a generator keeps Spark from parsing again for every filter.
+    ``from_json`` would recover from some syntax errors, so the body is parsed strictly as a variant and
+    then cast to the declared fields. It sits in an envelope whose last field is reached only if nothing
+    trails it. Going through a generator keeps Spark from parsing again for every filter.
     """
-    envelope = F.concat(F.lit('{"reply":'), "body", F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"reply struct<{fields}>, complete boolean", _STRICT_JSON)
+    envelope = F.try_parse_json(F.concat(F.lit('{"reply":'), "body", F.lit(',"complete":true}')))
+    parsed = F.try_variant_get(envelope, "$", f"struct<reply: struct<{fields}>, complete: boolean>")
     opened = pages.select("*", F.inline(F.array(parsed)))
     return opened.withColumn("reply", F.when(F.col("complete"), F.col("reply"))).drop("body", "complete")
 
 
-def _json_string(field: str) -> Column:
-    return F.when(F.schema_of_variant(field) == "STRING", F.col(field).cast("string"))
+def _reply_field(name: str, kind: str) -> Column:
+    """A field of the reply, if it has exactly this type."""
+    field = F.col("reply")[name]
+    return F.when(F.schema_of_variant(field) == kind, field.cast(kind))
 
 
 def describe_pages(pages: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def describe_pages(pages: DataFrame) -> DataFrame:
     Works row by row, so also on a stream. ``readable`` tells whether the body is a complete JSON object.
     """
     status, readable = F.col("http_status"), F.col("reply").isNotNull()
-    code, message = _json_string("reply.code"), _json_string("reply.message")
+    code, message = _reply_field("code", "STRING"), _reply_field("message", "STRING")
     ok = readable & status.eqNullSafe(200)
     limited = (status == _RATE_LIMIT_STATUS) | code.contains(_RATE_LIMIT_CODE) | message.contains(_RATE_LIMIT_CODE)
     findings = {
@@ -71,7 +73,7 @@ def describe_pages(pages: DataFrame) -> DataFrame:
         "outcome": F.when(ok, "ok").when(readable & status.isNotNull() & limited, "rate_limited").otherwise("error"),
         "error_code": F.when(~ok, code),
         "article_count": F.when(ok, F.coalesce(F.array_size("reply.articles"), F.lit(0))),
-        "total_results": F.when(ok, F.col("reply.totalResults")),
+        "total_results": F.when(ok, _reply_field("totalResults", "BIGINT")),
     }
     return _with_reply(pages, _BRIEF_REPLY).withColumns(findings).drop("reply")
 

@@ -24,12 +24,10 @@ Ordering = Sequence[Column | str]
 Lookup = Callable[[DataFrame], DataFrame]
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salt(rows: DataFrame, *columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(4 * _shuffle_partitions(rows)))
+    """A number that spreads the rows of one key evenly over all shuffle partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*columns), F.lit(4 * partitions))
 
 
 def broadcast_when(small: bool) -> Lookup:
@@ -98,11 +96,13 @@ def with_group_totals(
     Each total is a pair of ``F.sum``, ``F.min`` or ``F.max`` and its argument. Groups are split by a salt
     of ``row_id``, and only their partial results meet. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_slice", F.struct(*keys, _salt(rows, row_id).alias("_salt")))
-    partial = salted.groupBy("_slice").agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
-    group = Window.partitionBy(*[F.col("_slice")[key] for key in keys])
+    salted, slice_key = rows.withColumn("_salt", _salt(rows, row_id)), [*keys, "_salt"]
+    slices = salted.groupBy(*[F.col(key).alias(f"_of_{key}") for key in slice_key])
+    partial = slices.agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
+    group = Window.partitionBy(*[f"_of_{key}" for key in keys])
     whole = partial.withColumns({name: fold(F.col(name)).over(group) for name, (fold, _) in totals.items()})
-    return salted.join(whole, "_slice").drop("_slice")
+    same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in slice_key]
+    return salted.join(whole, same_slice).select(*rows.columns, *totals)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str, how: str) -> DataFrame:
@@ -117,7 +117,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: s
 
 def _sorted_ranges(rows: DataFrame, order: Ordering) -> DataFrame:
     """Sort into ranges and freeze them, because Spark draws new range bounds on every evaluation."""
-    ranged = rows.repartitionByRange(_shuffle_partitions(rows), *order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     frozen = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
     return frozen.withColumn("_range", F.shiftright("_place", _ROW_BITS).cast("int"))
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickertone.functions import keys, names, text
+from tickertone.functions import keys, text
 from tickertone.jobs.report import write_extracts
-from tickertone.operators import aliases, columns, dating, dedup, listing, responses, search, sentiment, summary
+from tickertone.operators import columns, dating, dedup, listing, responses, search, sentiment, summary
 from tickertone.operators.merge import merge_runs
 from tickertone.plans import SEARCH_PERIOD
 from tickertone.scratch import scratch_path, stage
@@ -28,24 +27,6 @@ def write_news_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def attach_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each watched ticker with the names of its company, if it has one."""
-    tables = Tables(spark, data_dir)
-    return aliases.attach_company_names(aliases.watched_tickers(tables.watchlist()), tables.companies())
-
-
-def ticker_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings of each watched symbol."""
-    variants = F.explode(F.array_distinct(names.symbol_variants("ticker"))).alias("variant")
-    return aliases.watched_tickers(Tables(spark, data_dir).watchlist()).select("ticker", variants)
-
-
-def search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The OR query of each watch-list entry."""
-    tables = Tables(spark, data_dir)
-    return aliases.search_queries(tables.watchlist(), tables.companies())
-
-
 def filter_language_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English articles of the search period."""
     return search.filter_language_dates(Tables(spark, data_dir).corpus(), SEARCH_PERIOD)
