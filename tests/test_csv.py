@@ -16,7 +16,8 @@ from tickertone.sources.csv_files import HEADER_NAMES, parse_csv_texts, read_csv
 from tickertone.sources.store import adopt_store
 from tickertone.sources.tables import Tables
 
-AWKWARD_TEXTS = ["a\r\nb", "a\rb", "\n", " x ", "\\", 'a\\"b', '"', '""', '"a"', "NA", "null", "007", ",", "ñ\N{ROCKET}"]
+AWKWARD_TEXTS = ["a\r\nb", "a\rb", "\n", " x ", "\\", 'a\\"b', '"', '""', '"a"', "NA", "null", "007", ","]
+AWKWARD_TEXTS += ["ñ\N{ROCKET}"]
 
 
 def finite_number(text):
@@ -74,7 +75,8 @@ def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path):
     news = store_of(spark, *[stored(seq, title=text, ticker=text) for seq, text in enumerate(AWKWARD_TEXTS)])
     interchange.export_csv(store_of(spark, stored(99)), str(tmp_path))
     folder = interchange.export_csv(news.repartition(3), str(tmp_path))
-    titles = [record["title"] for file in Path(folder).glob("*.csv") for record in records_of(file.read_bytes().decode())]
+    files = [file.read_bytes().decode() for file in Path(folder).glob("*.csv")]
+    titles = [record["title"] for text in files for record in records_of(text)]
     assert sorted(titles) == sorted(AWKWARD_TEXTS)
     assert_same_rows(interchange.read_export(spark, str(tmp_path)), news)
 
@@ -82,7 +84,8 @@ def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_csv_store_is_adopted_in_record_order_with_its_text_intact(spark, tmp_path, line_end):
     with (tmp_path / "news.csv").open("w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file, lineterminator=line_end).writerows([("Ticker", "title"), *[("007", text) for text in AWKWARD_TEXTS]])
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerows([("Ticker", "title"), *[("007", text) for text in AWKWARD_TEXTS]])
     news = adopt_store(spark, str(tmp_path / "news.csv"), str(tmp_path / "store")).read().orderBy("ingest_seq")
     assert [(row.ticker, row.title) for row in news.collect()] == [("007", text) for text in AWKWARD_TEXTS]
 

@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows
 from tickertone.functions import keys, names, scores, text, times
 
 FEW_BATCHES = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+LOCAL_TIMES = st.datetimes(datetime(1600, 1, 1), datetime(2200, 1, 1))
 
 
 def test_white_space_is_that_of_python(spark):
@@ -45,7 +46,7 @@ def test_keys_are_digests_of_the_normalised_fields(spark, rows):
 
 
 @FEW_BATCHES
-@given(st.lists(st.tuples(st.datetimes(datetime(1600, 1, 1), datetime(2200, 1, 1)), st.integers(-1080, 1080)), min_size=40))
+@given(st.lists(st.tuples(LOCAL_TIMES, st.integers(-18 * 60, 18 * 60)), min_size=40))
 def test_times_with_any_offset_are_read_as_utc(spark, cases):
     moments = [local.replace(tzinfo=timezone(timedelta(minutes=offset))) for local, offset in cases]
     parsed = evaluate(spark, times.parse_time("x"), [moment.isoformat() for moment in moments])
@@ -95,7 +96,8 @@ def test_labels_include_the_thresholds_and_colours_do_not(spark):
     values, score = [0.0501, 0.05, 0.0499, -0.05, -0.0501, float("nan"), None], scores.known_score("x")
     labels = ["positive", "positive", "neutral", "negative", "negative", None, None]
     assert evaluate(spark, scores.label_of(score), values, "double") == labels
-    assert evaluate(spark, scores.highlight_of(score), values, "double") == ["green", None, None, None, "red", None, None]
+    colours = ["green", None, None, None, "red", None, None]
+    assert evaluate(spark, scores.highlight_of(score), values, "double") == colours
 
 
 def test_means_are_exact_and_half_to_even(spark):

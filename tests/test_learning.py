@@ -94,14 +94,15 @@ def check_lexicon_additions(spark, data_dir):
     """Check the learned entries against counts, and return the summed valences of held-out articles by tone."""
     tables = Tables(spark, data_dir)
     known = {row.token for row in tables.valences().collect() + tables.modifiers().collect()}
-    articles = reviews.toned_articles(tables.corpus(), tables.reviews(), TRAINING_CUTOFF).dropna(subset="human_tone").collect()
+    articles = reviews.toned_articles(tables.corpus(), tables.reviews(), TRAINING_CUTOFF).collect()
     tones = defaultdict(Counter)
     for row in articles:
         for token in tokens_of(row) - known if row.data_split == "train" else ():
             tones[token][row.human_tone] += 1
 
     found = models.learn_lexicon_additions(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in found], [(token, seen.total()) for token, seen in tones.items() if seen.total() >= 10])
+    frequent = [(token, seen.total()) for token, seen in tones.items() if seen.total() >= 10]
+    assert_same_rows([row[:2] for row in found], frequent)
     for token, _, valence in found:
         positive, negative = tones[token]["positive"], tones[token]["negative"]
         assert abs(valence) <= 4
@@ -151,10 +152,11 @@ def test_the_forecast_beats_the_week_before_using_history_alone(spark, any_dir):
 
 def test_planted_themes_are_found_among_stock_phrases(spark):
     random = Random(4)
-    subjects = ["drilling refinery pipeline barrel", "lawsuit verdict appeal judge", "firmware device launch prototype"]
+    subjects = ["drilling refinery tanker barrel", "lawsuit verdict appeal hearing", "firmware device launch prototype"]
     rows = [stored(-1, title=None), stored(-2, title="The company said")]
     for seq in range(300):
-        words, name = random.sample(subjects[seq % 3].split(), 3), random.choice(["Alpha", "Beta", "Gamma", "Delta", "Zeta"])
+        words = random.sample(subjects[seq % 3].split(), 3)
+        name = random.choice(["Alpha", "Beta", "Gamma", "Delta", "Zeta"])
         title, body = f"The {name} {words[0]} today", f"The company {name} said {' '.join(words)} today"
         rows.append(stored(seq, ticker=name, title=title, description=body))
 

@@ -19,8 +19,15 @@ def test_complete_keys_are_kept_and_one_gap_replaces_them_all(spark):
 
 def test_the_two_steps_are_sequential_and_not_transitive(spark):
     pairs = ["aX", "aY", "bY", "cx", "cZ"]
-    keyed = backfill_keys(store_of(spark, *[stored(seq, url=url, title=title) for seq, (url, title) in enumerate(pairs)]))
-    verdicts = [(0, "kept", None), (1, "same_news_id", 0), (2, "kept", None), (3, "same_article_key", 0), (4, "same_news_id", 3)]
+    rows = [stored(seq, url=url, title=title) for seq, (url, title) in enumerate(pairs)]
+    keyed = backfill_keys(store_of(spark, *rows))
+    verdicts = [
+        (0, "kept", None),
+        (1, "same_news_id", 0),
+        (2, "kept", None),
+        (3, "same_article_key", 0),
+        (4, "same_news_id", 3),
+    ]
     assert_same_rows(dedup_verdicts(keyed), verdicts)
     assert sorted(column(deduplicate(keyed), "ingest_seq")) == [0, 2]
 

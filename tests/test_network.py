@@ -48,16 +48,22 @@ def test_adjusted_effects_solve_the_ridge_regression(spark, any_dir):
 
 def test_planted_sectors_become_peer_sets(spark):
     random = Random(2)
-    sectors = {score: [f"{name}{number}" for number in range(8)] for name, score in zip("ABC", (0.5, -0.25, 0.0), strict=True)}
+    tones = {"A": 0.5, "B": -0.25, "C": 0.0}
+    sectors = {score: [f"{name}{number}" for number in range(8)] for name, score in tones.items()}
     scores = {ticker: score for score, tickers in sectors.items() for ticker in tickers} | {"ALONE": 0.1}
     articles = [random.sample(tickers, 2) for tickers in sectors.values() for _ in range(40)]
     articles += [["A0", "B0"], ["B1", "C1"], list(scores)[:-1], ["ALONE"]]
     postings = [(f"u{number}", ticker) for number, tickers in enumerate(articles) for ticker in tickers]
-    rows = [stored(seq, url=url, ticker=ticker, sentiment_score=scores[ticker]) for seq, (url, ticker) in enumerate(postings)]
+    rows = [
+        stored(seq, url=url, ticker=ticker, sentiment_score=scores[ticker])
+        for seq, (url, ticker) in enumerate(postings)
+    ]
 
     found = ticker_communities(store_of(spark, *rows, stored(-1, ticker=None, url="u0"))).collect()
     expected = {ticker: (tickers[0], 8, score, 0.0) for score, tickers in sectors.items() for ticker in tickers}
-    figures = {row.ticker: (row.community, row.community_size, row.peer_avg_sentiment, row.sentiment_gap) for row in found}
+    figures = {
+        row.ticker: (row.community, row.community_size, row.peer_avg_sentiment, row.sentiment_gap) for row in found
+    }
     assert figures == expected | {"ALONE": ("ALONE", 1, None, None)}
 
 

@@ -85,7 +85,8 @@ def test_an_empty_store_writes_nothing_and_a_missing_one_fails(spark, tmp_path):
 
 
 def test_the_report_can_run_alone_after_a_stop_behind_the_update(spark, tmp_path, lexicon, stop_before_publishing):
-    landing = land_json(tmp_path / "landing", "run", page(1, [returned("a", "good")]), page(1, ticker_ord=2, **RATE_LIMITED))
+    pages = [page(1, [returned("a", "good")]), page(1, ticker_ord=2, **RATE_LIMITED)]
+    landing = land_json(tmp_path / "landing", "run", *pages)
     store_path, report_path = str(tmp_path / "store"), str(tmp_path / "report")
     with stop_before_publishing(report_path):
         report.update_and_report(spark, landing, store_path, report_path, lexicon)

@@ -64,7 +64,8 @@ def test_paging_ends_after_the_first_short_page(spark, max_pages, accepted):
 def test_a_rate_limit_keeps_earlier_tickers_and_an_error_keeps_none(spark):
     def run(run_id, first_failure, second_failure):
         fine = [page(run_id, ticker_ord=place) for place in (1, 2, 4)]
-        return [*fine, page(run_id, ticker_ord=2, interval_idx=1, **first_failure), page(run_id, ticker_ord=3, **second_failure)]
+        stop = page(run_id, ticker_ord=2, interval_idx=1, **first_failure)
+        return [*fine, stop, page(run_id, ticker_ord=3, **second_failure)]
 
     pages = frame(spark, RESPONSE_PAGES, run(1, RATE_LIMITED, SERVER_ERROR) + run(2, SERVER_ERROR, RATE_LIMITED))
     assert_same_rows(accept_pages(pages).select("run_id", "ticker_ord"), [(1, 1)])
@@ -73,5 +74,9 @@ def test_a_rate_limit_keeps_earlier_tickers_and_an_error_keeps_none(spark):
 def test_null_elements_and_sources_keep_their_rows(spark):
     landed = page(1, [returned("", 'A "quoted"\nline'), None, {"source": None, "title": "B"}], symbol="aaa ")
     found = scan_article_pages(frame(spark, RESPONSE_PAGES, [landed, landed]))
-    expected = [(0, "AAA ", "Daily Example", 'A "quoted"\nline', ""), (1, "AAA ", None, None, None), (2, "AAA ", None, "B", None)]
+    expected = [
+        (0, "AAA ", "Daily Example", 'A "quoted"\nline', ""),
+        (1, "AAA ", None, None, None),
+        (2, "AAA ", None, "B", None),
+    ]
     assert_same_rows(found.select("pos", "ticker", "source_name", "title", "url"), expected)

@@ -13,7 +13,7 @@ from tickertone import scratch
 from tickertone.operators import merge, scaling
 from tickertone.plans.catalog import all_queries
 
-ROWS = [(number, "hot" if number % 3 == 0 else None if number % 7 == 0 else f"k{number % 500}") for number in range(6000)]
+ROWS = [(n, "hot" if n % 3 == 0 else None if n % 7 == 0 else f"k{n % 500}") for n in range(6000)]
 
 
 @pytest.fixture

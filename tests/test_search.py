@@ -42,7 +42,8 @@ def test_articles_fall_in_the_intervals_that_enclose_them(spark, days, step):
     period = SearchPeriod(END, days, step)
     intervals = date_intervals(spark.range(1), period).drop("id").collect()
     assert (intervals[0].from_date, intervals[-1].to_date) == (period.start, END)
-    assert all(left.to_date == right.from_date == left.from_date + timedelta(step) for left, right in pairwise(intervals))
+    for left, right in pairwise(intervals):
+        assert left.to_date == right.from_date == left.from_date + timedelta(step)
 
     moments = [datetime(2025, 3, 31, 23, 59) - timedelta(days=back) for back in range(days + 1)]
     expected = [(at, *span) for at in moments for span in intervals if span.from_date <= at.date() <= span.to_date]
@@ -56,7 +57,8 @@ def test_a_period_needs_positive_lengths():
 
 def test_the_page_limit_applies_before_repeated_urls_are_dropped(spark):
     common = {"title": "Alpha", "lang": "en", "published_at": NOON}
-    corpus = frame(spark, schemas.ARTICLE_CORPUS, [common | {"article_id": n, "url": url} for n, url in enumerate("aabcd")])
+    articles = [common | {"article_id": number, "url": url} for number, url in enumerate("aabcd")]
+    corpus = frame(spark, schemas.ARTICLE_CORPUS, articles)
     aliases = frame(spark, ALIASES, [("A", "Alpha")])
     for max_pages, expected in {1: [0], 2: [0, 2, 3]}.items():
         found = news_for_tickers(corpus, aliases, SearchPeriod(END), page_size=2, max_pages=max_pages)
@@ -75,4 +77,5 @@ def test_full_windows_are_halved_until_they_fit(spark):
 
     moments = [("A", start + timedelta(seconds=offset + 0.5)) for offset in [-1, *offsets, 259_200]]
     matches = frame(spark, "ticker string, published_time timestamp_ntz", moments)
-    assert_same_rows(split_windows(matches, SearchPeriod(END, 3, 2), limit), halved(0, 172_800) + halved(172_800, 259_200))
+    expected = halved(0, 172_800) + halved(172_800, 259_200)
+    assert_same_rows(split_windows(matches, SearchPeriod(END, 3, 2), limit), expected)

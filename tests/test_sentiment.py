@@ -73,7 +73,8 @@ def test_standard_rules(spark, lexicon):
 
 
 def test_extended_rules(spark):
-    valences = frame(spark, schemas.SENTIMENT_LEXICON, (VALENCES | {"kind": 2.4, "smiling": 1.5, "red flag": -2.1}).items())
+    entries = VALENCES | {"kind": 2.4, "smiling": 1.5, "red flag": -2.1}
+    valences = frame(spark, schemas.SENTIMENT_LEXICON, entries.items())
     modifiers = frame(spark, schemas.MODIFIER_WORDS, (MODIFIERS | {"without": "negator"}).items())
     assert_scores(spark, Lexicon.of(valences, modifiers), extended_rules, COMMON_CASES | EXTENDED_CASES)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOON
-from tests.comparing import stated
+from tests.comparing import assert_same_rows, stated
 from tickertone.analytics import sketches
 from tickertone.operators.dating import with_published_time
 from tickertone.plans import analyses
@@ -52,7 +52,7 @@ def test_arrival_delay(spark, any_dir):
     for row in with_published_time(Tables(spark, any_dir).corpus()).dropna(subset="published_time").collect():
         groups[row.source_name].append((row.indexed_at - row.published_time) // timedelta(seconds=1))
     found = analyses.approx_arrival_delay(spark, any_dir).collect()
-    assert {row.source_name: row.article_count for row in found} == {name: len(delays) for name, delays in groups.items()}
+    assert_same_rows([row[:2] for row in found], [(name, len(delays)) for name, delays in groups.items()])
     for row in found:
         delays = groups[row.source_name]
         assert row.beyond_lookback_count == sum(delay > 30 * 86_400 for delay in delays)

@@ -48,7 +48,8 @@ def test_an_update_appends_in_fetch_order_and_reports_its_runs(spark, landing, s
     done = update.update_store(spark, landing, store_path, lexicon)
     assert contents(spark, store_path) == UPDATED
     assert (done.existing_count, done.fetched_count, done.new_count, done.final_count) == (2, 6, 4, 5)
-    assert_same_rows(done.audit(), [(1, "complete", 2, 4, 3, 4), (2, "failed", 4, 0, 0, 4), (3, "rate_limited", 4, 2, 1, 5)])
+    audit = [(1, "complete", 2, 4, 3, 4), (2, "failed", 4, 0, 0, 4), (3, "rate_limited", 4, 2, 1, 5)]
+    assert_same_rows(done.audit(), audit)
     assert "1 runs failed and added nothing, first run 2" in caplog.text
 
     version = VersionedTable(spark, store_path).current

@@ -45,7 +45,8 @@ def test_story_clusters(spark, any_dir):
     edges = [edge for group in groups.values() for edge in pairwise(group)]
     stories = least_connected([row["ingest_seq"] for row in rows], edges)
     sizes = Counter(stories.values())
-    assert_same_rows(analyses.story_clusters(spark, any_dir), [(seq, story, sizes[story]) for seq, story in stories.items()])
+    expected = [(seq, story, sizes[story]) for seq, story in stories.items()]
+    assert_same_rows(analyses.story_clusters(spark, any_dir), expected)
 
 
 def assert_finds_every_reprint(spark, data_dir):

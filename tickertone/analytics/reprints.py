@@ -138,11 +138,13 @@ def _similar(candidates: DataFrame, headlines: DataFrame) -> DataFrame:
     partners = headlines.select(F.col("headline").alias("partner"), facts)
     pairs = salted_join(distinct, partners, ["partner"], "headline", "inner").join(headlines, "headline")
 
-    shared, either = (F.size(merge(words("title"), words("other.title"))) for merge in (F.array_intersect, F.array_union))
+    own, others = words("title"), words("other.title")
+    shared, either = F.size(F.array_intersect(own, others)), F.size(F.array_union(own, others))
     similar = pairs.where((F.col("title") != F.col("other.title")) & (shared * 5 >= either * 4))
 
     def source(reach: str, seq: str) -> Column:
-        return F.struct(F.col(reach).alias("reach"), F.struct(F.col(seq).alias("earlier_seq"), "similarity").alias("row"))
+        row = F.struct(F.col(seq).alias("earlier_seq"), "similarity")
+        return F.struct(F.col(reach).alias("reach"), row.alias("row"))
 
     same_day = F.col("day") == F.col("other.day")
     return similar.withColumn("similarity", shared / either).select(

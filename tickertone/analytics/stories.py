@@ -37,9 +37,10 @@ def article_revisions(keyed: DataFrame, batches: DataFrame) -> DataFrame:
 
 def syndicated_stories(keyed: DataFrame) -> DataFrame:
     """The article keys stored under several URLs, with their spread and the row stored first."""
-    first = F.struct(F.col("ingest_seq").alias("first_seq"), "ticker", "title", F.col("source_name").alias("first_source"))
+    first = F.struct("first_seq", "ticker", "title", "first_source")
     stories = (
         keyed.where(~is_blank("title"))
+        .withColumns({"first_seq": F.col("ingest_seq"), "first_source": F.col("source_name")})
         .groupBy("article_key")
         .agg(
             F.min(first).alias("first"),
@@ -49,7 +50,8 @@ def syndicated_stories(keyed: DataFrame) -> DataFrame:
         )
     )
     origin = [f"first.{name}" for name in ("ticker", "title", "first_seq", "first_source")]
-    return stories.where(F.col("url_count") > 1).select("article_key", *origin, "row_count", "url_count", "source_count")
+    syndicated = stories.where(F.col("url_count") > 1)
+    return syndicated.select("article_key", *origin, "row_count", "url_count", "source_count")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -78,7 +78,10 @@ def split_windows(matches: DataFrame, period: SearchPeriod, limit: int = PAGE_SI
         crowded.select("ticker", second, count, enclosing)
         .select("ticker", second, count, "depth", "window.*")
         .groupBy("ticker", "depth", "low", "high")
-        .agg(F.sum(count).alias("article_count"), F.sum(F.when(second < middle, count).otherwise(0)).alias("early_count"))
+        .agg(
+            F.sum(count).alias("article_count"),
+            F.sum(F.when(second < middle, count).otherwise(0)).alias("early_count"),
+        )
         .where(is_full)
     )
     both = F.array(

@@ -116,7 +116,8 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 def _update(spark: SparkSession, args: Namespace) -> int:
     """Merge landed search runs into the store and score them."""
     lexicon = _lexicon(spark, args)
-    return _show_audit(update.update_store(spark, args.landing, args.store, lexicon, args.landing_format, args.max_pages))
+    done = update.update_store(spark, args.landing, args.store, lexicon, args.landing_format, args.max_pages)
+    return _show_audit(done)
 
 
 @_command("update-from-corpus", "--store", *_SCORING, *_PERIOD)

@@ -35,7 +35,7 @@ def rescore_store(spark: SparkSession, store_path: str, lexicon: Lexicon) -> Dat
     store = open_store(spark, store_path)
     before = with_absent_columns(store.read(), SENTIMENT_TYPES)
     store.replace(with_sentiment(before, lexicon, ["ingest_seq"]), **store.notes)
-    old = before.select("ingest_seq", "ticker", known_score().alias("old_score"), F.col("sentiment_label").alias("old_label"))
+    old = before.withColumns({"old_score": known_score(), "old_label": F.col("sentiment_label")})
     new = store.read().select("ingest_seq", *SENTIMENT_TYPES).toDF("ingest_seq", "new_score", "new_label")
     changed = old.join(new, "ingest_seq").where(~F.col("old_label").eqNullSafe(F.col("new_label")))
     return changed.select("ingest_seq", "ticker", "old_score", "new_score", "old_label", "new_label")

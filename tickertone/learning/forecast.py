@@ -82,5 +82,5 @@ def forecast_news_volume(news: DataFrame, cutoff: date, history_days: int = 56,
         squared_error=F.zeroifnull(F.sum((F.col("forecast") - F.col("actual_count")) ** 2)),
         baseline_squared_error=F.zeroifnull(F.sum((F.col("known") - F.col("actual_count")) ** 2)),
     )
-    logger.info("Squared error of the forecast: %(squared_error).1f; of the week before: %(baseline_squared_error).1f", errors)
+    logger.info("Squared error: %(squared_error).1f, against %(baseline_squared_error).1f for the week before", errors)
     return Forecast(rows.select("ticker", "news_day", "forecast", "actual_count"), **errors)

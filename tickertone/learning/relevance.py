@@ -79,7 +79,9 @@ def learn_mention_relevance(
     judged = describe_matches(in_language(corpus), aliases).join(verdicts, ["ticker", "article_id"], "left")
     split, relevant = F.col("data_split"), F.col("human_relevant")
     matches = materialize(
-        judged.select("ticker", "article_id", data_split("human_relevant", cutoff).alias("data_split"), relevant, "terms")
+        judged.withColumn("data_split", data_split("human_relevant", cutoff)).select(
+            "ticker", "article_id", split, relevant, "terms"
+        )
     )
     examples = matches.where(split == TRAIN).withColumn("label", relevant.cast("int"))
     TermClassifier.fit(examples, 2, penalty).save(corpus.sparkSession, model_path)

@@ -29,7 +29,8 @@ def human_tones(reviews: DataFrame) -> DataFrame:
 
 def data_split(verdict: str, cutoff: datetime) -> Column:
     """Judged rows indexed before ``cutoff`` are for training and later ones are held out."""
-    return F.when(F.col(verdict).isNull(), UNREVIEWED).when(F.col("indexed_at") < moment(cutoff), TRAIN).otherwise(HELD_OUT)
+    is_early = F.col("indexed_at") < moment(cutoff)
+    return F.when(F.col(verdict).isNull(), UNREVIEWED).when(is_early, TRAIN).otherwise(HELD_OUT)
 
 
 def toned_articles(corpus: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:

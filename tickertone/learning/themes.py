@@ -61,7 +61,8 @@ def assign_themes(news: DataFrame, themes: int = 12, seed: int = 1) -> DataFrame
         _distinct_terms(F.coalesce("title", F.lit(""))).alias("title_terms"),
         _distinct_terms(F.concat_ws(" ", "description", "content_snippet")).alias("body_terms"),
     )
-    articles, found = measure(described.withColumn("terms", F.array_union("title_terms", "body_terms")), rows=F.count("*"))
+    with_terms = described.withColumn("terms", F.array_union("title_terms", "body_terms"))
+    articles, found = measure(with_terms, rows=F.count("*"))
     kept = ["ingest_seq", "ticker", "sentiment_score"]
     unthemed = [F.lit(NO_THEME).alias("theme_id"), F.lit("").alias("theme_terms")]
     vocabulary = _topical_terms(articles, found["rows"])
@@ -70,7 +71,8 @@ def assign_themes(news: DataFrame, themes: int = 12, seed: int = 1) -> DataFrame
 
     has_topic = F.exists("terms", lambda term: term.isin(vocabulary))
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(articles.where(has_topic)))
+    counted = counter.transform(articles.where(has_topic))
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
     model = KMeans(k=themes, seed=seed, maxIter=15, predictionCol="theme_id").fit(vectors)
     names = [
         ", ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_NAMING_TERMS] if centre[index])

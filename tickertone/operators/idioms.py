@@ -72,7 +72,8 @@ def _phrases_by_word(lexicon: Lexicon) -> DataFrame:
     idioms = F.explode(F.from_json(F.lit(json.dumps(IDIOMS)), "map<string, double>")).alias("token", "valence")
     own = lexicon.valences.where(F.size(F.split("token", " ")).between(2, _LONGEST_PHRASE))
     phrases = own.union(spark.range(1).select(idioms).join(own, "token", "left_anti"))
-    members = phrases.withColumn("words", F.split("token", " ")).select("*", F.posexplode("words").alias("place", "word"))
+    worded = phrases.withColumn("words", F.split("token", " "))
+    members = worded.select("*", F.posexplode("words").alias("place", "word"))
     memberships = F.sort_array(F.collect_list(F.struct("place", "words", "valence")), asc=False)
     return broadcast_if_small(members.groupBy(F.col("word").alias("_token")).agg(memberships.alias("_phrases")))
 
@@ -149,7 +150,8 @@ def extended_rules(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             .drop("_own")
         )
     pairs = F.array(F.concat_ws(" ", _earlier(2), _earlier(1)), F.concat_ws(" ", _earlier(3), _earlier(2)))
-    dampened = strengthened(value, F.when(F.arrays_overlap(pairs, F.lit(list(DAMPENING_PHRASES))), -DEGREE_GAIN).otherwise(0))
+    hedged = F.arrays_overlap(pairs, F.lit(list(DAMPENING_PHRASES)))
+    dampened = strengthened(value, F.when(hedged, -DEGREE_GAIN).otherwise(0))
     after_least = (_earlier(1) == "least") & ~F.coalesce(_earlier(2), F.lit("")).isin("at", "very")
     contribution = dampened * F.when(after_least, negation).otherwise(1.0) * F.col("_contrast")
     return weighed.withColumn("_contribution", contribution.cast("decimal(18, 12)"))

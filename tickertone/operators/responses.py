@@ -36,7 +36,7 @@ _FULL_REPLY = (
     "articles: array<struct<source: struct<name: string>, author: string, title: string, "
     "description: string, url: string, publishedAt: string, content: string>>"
 )
-# Enough to judge a page and count its articles, without decoding their text.
+# Enough to classify a page and count its articles.
 _BRIEF_REPLY = "code: variant, message: variant, totalResults: variant, articles: array<struct<>>"
 
 

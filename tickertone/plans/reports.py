@@ -26,7 +26,8 @@ def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles behind the summary's windows."""
     rows = summary.trailing_news(Tables(spark, data_dir).store())
-    return rows.select("ingest_seq", "ticker", "title", "sentiment_score", "published_time", "anchor_time", "window_days")
+    timing = ["published_time", "anchor_time", "window_days"]
+    return rows.select("ingest_seq", "ticker", "title", "sentiment_score", *timing)
 
 
 def all_news_listing(spark: SparkSession, data_dir: str) -> DataFrame:

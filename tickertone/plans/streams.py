@@ -17,7 +17,9 @@ from tickertone.streaming import ingest, news, responses
 from tickertone.streaming.runtime import Feed
 
 
-def replay(rows: DataFrame, arrival: str, start: Callable[[Feed], StreamingQuery], file_format: str = "parquet") -> None:
+def replay(
+    rows: DataFrame, arrival: str, start: Callable[[Feed], StreamingQuery], file_format: str = "parquet"
+) -> None:
     """Land the earlier and then the later half of ``rows``, running the stream from its checkpoint after each."""
     folder = scratch_path(rows.sparkSession, "stream")
     feed = Feed(rows.sparkSession, f"{folder}/landing", f"{folder}/checkpoint", file_format)

@@ -70,6 +70,7 @@ def stream_article_sightings(feed: Feed, table_path: str) -> StreamingQuery:
             runs.upsert(_per_run(increment.rows), month, _per_run, **increment.notes)
         if increment.is_new_to(table):
             articles = runs.read(runs.notes["touched"]).groupBy("news_id", month)
-            table.replace_parts(articles.agg(*_sighting_totals(), F.count("*").alias("run_count")), month, **increment.notes)
+            totals = articles.agg(*_sighting_totals(), F.count("*").alias("run_count"))
+            table.replace_parts(totals, month, **increment.notes)
 
     return feed.start_stateful(sightings, apply)
