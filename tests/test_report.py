@@ -52,7 +52,7 @@ def test_report_files_are_in_order_with_one_folder_per_ticker(spark, odd_dir, tm
     assert in_file_order(folder / report.SUMMARY, "ticker") == tickers
     assert in_file_order(folder / report.ALL_NEWS, "ingest_seq") == [row["ingest_seq"] for row in listing]
 
-    extracts = list((folder / report.BY_TICKER).glob("part=*"))
+    extracts = list((folder / report.BY_TICKER).glob("part_name=*"))
     expected = [[row["ingest_seq"] for row in listing if row["ticker"] == ticker] for ticker in tickers]
     assert len({extract.name.lower() for extract in extracts}) == len(tickers)
     assert sorted(in_file_order(extract, "ingest_seq") for extract in extracts) == sorted(expected)

@@ -1,16 +1,19 @@
 """The jobs that write the store: what they save, and what a stop or a repeat does to it."""
 
+import hashlib
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import RATE_LIMITED, SERVER_ERROR, column, land_json, page, returned, store_of, stored
+from tests.builders import NOON, RATE_LIMITED, SERVER_ERROR, column, land_json, page, returned, store_of, stored
 from tests.comparing import assert_matches_statement, assert_same_rows
+from tickertone.functions.times import parse_time
 from tickertone.jobs import daily, maintenance, update
 from tickertone.operators.columns import MissingColumnsError
 from tickertone.plans import SEARCH_PERIOD
-from tickertone.sources.store import open_store, read_month, read_store
+from tickertone.sources.store import NewsStore, read_store
 from tickertone.sources.tables import Tables
 from tickertone.sources.versions import VersionedTable
 
@@ -20,9 +23,9 @@ UPDATED = [("old", None, 0.5), ("weak", None, -0.4588), ("good", 1, 0.4588), ("p
 @pytest.fixture
 def store_path(spark, tmp_path):
     rows = [stored(5, url="a", title="old"), stored(7, url="a"), stored(9, title="weak", sentiment_score=None)]
-    store = open_store(spark, str(tmp_path / "store"))
-    store.replace(store_of(spark, *rows).withColumn("desk.note", F.lit("kept")))
-    return store.path
+    store = NewsStore(spark, str(tmp_path / "store"))
+    store.replace(store_of(spark, *rows).withColumn("desk.note", F.lit("kept")), maintained=False)
+    return store.table.path
 
 
 @pytest.fixture
@@ -64,7 +67,7 @@ def test_a_stopped_update_leaves_the_store_readable_and_can_run_again(
         maintenance.maintain_store(spark, store_path, lexicon)
     assert read_store(spark, store_path).count() == 3
 
-    folders = maintenance.maintain_store(spark, store_path, lexicon).folders()
+    folders = maintenance.maintain_store(spark, store_path, lexicon).table.folders()
     with stop_before_publishing(store_path):
         update.update_store(spark, landing, store_path, lexicon)
     assert column(read_store(spark, store_path), "`desk.note`") == ["kept", "kept"]
@@ -74,6 +77,24 @@ def test_a_stopped_update_leaves_the_store_readable_and_can_run_again(
     assert set(folders) < set(VersionedTable(spark, store_path).folders())
 
 
+def test_an_update_opens_only_the_months_of_its_batch(spark, tmp_path, lexicon):
+    path = str(tmp_path / "store")
+    first = land_json(tmp_path / "first", "run", page(1, [returned("a", "old", "2020-01-05"), returned("b", "recent")]))
+    update.update_store(spark, first, path, lexicon)
+    # Deliberately damaged for the test: any read of that month would fail.
+    for file in Path(*NewsStore(spark, path).table.folders(["2020-01"])).glob("*.parquet"):
+        file.write_bytes(b"damaged")
+    second = land_json(tmp_path / "second", "run", page(2, [returned("b", "recent"), returned("c", "new")]))
+    assert update.update_store(spark, second, path, lexicon).final_count == 3
+
+
+def test_a_kept_key_blocks_an_article_whatever_the_month_of_its_row(spark, tmp_path, lexicon):
+    path, taken = str(tmp_path / "store"), hashlib.sha256(f"AAA|a|{NOON}".encode()).hexdigest()
+    NewsStore(spark, path).replace(store_of(spark, stored(1, news_id=taken, published_at=None)), maintained=False)
+    landing = land_json(tmp_path / "landing", "run", page(1, [returned("a", "fetched again")]))
+    assert update.update_store(spark, landing, path, lexicon).final_count == 1
+
+
 def test_no_store_is_created_when_nothing_was_fetched(spark, tmp_path, lexicon):
     landing = land_json(tmp_path / "landing", "run", page(1, **RATE_LIMITED))
     assert update.update_store(spark, landing, str(tmp_path / "new"), lexicon).store.isEmpty()
@@ -94,10 +115,11 @@ def test_a_backfill_is_readable_by_month_and_survives_a_stop(spark, odd_dir, tmp
     saved = update.backfill_history(tables.corpus(), tables.aliases(), path, lexicon)
     assert sorted(column(saved, "ingest_seq")) == list(range(1, saved.count() + 1))
 
-    february = read_month(spark, path, "2025-02")
-    assert february.inputFiles() and all("part=2025-02" in file for file in february.inputFiles())
-    assert_same_rows(february, saved.where("published_month = DATE '2025-02-01'"))
-    assert_same_rows(read_month(spark, path, "undated"), saved.where("published_month IS NULL"))
+    february = NewsStore(spark, path).read_month("2025-02")
+    assert february.inputFiles() and all("=2025-02/" in file for file in february.inputFiles())
+    day = parse_time("published_at").cast("date")
+    assert_same_rows(february, saved.where(day.between("2025-02-01", "2025-02-28")))
+    assert_same_rows(NewsStore(spark, path).read_month("undated"), saved.where(day.isNull()))
 
 
 def test_rescoring_saves_a_new_version_and_then_finds_no_change(spark, store_path, lexicon):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import OLD_STORE, column, frame, stored, write_file
 from tests.comparing import assert_same_rows
-from tickertone.sources.store import StoreNotFoundError, adopt_store, open_store, read_store
-from tickertone.sources.versions import ConcurrentWriteError, VersionedTable
+from tickertone.sources.store import NewsStore, StoreNotFoundError, adopt_store, read_store
+from tickertone.sources.versions import ConcurrentWriteError, Division, VersionedTable
 
 SCHEMA = "name string, amount bigint"
 
@@ -17,7 +17,7 @@ SCHEMA = "name string, amount bigint"
 @pytest.fixture
 def table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
-    table.replace(frame(spark, SCHEMA, [("a", 1), ("b", 2)]), F.col("name"), step=1)
+    table.replace(frame(spark, SCHEMA, [("a", 1), ("b", 2)]), Division(F.col("name")), step=1)
     return table
 
 
@@ -53,10 +53,18 @@ def test_an_upsert_touches_only_its_parts_and_can_empty_one(spark, table):
     def net(rows):
         return rows.groupBy("name").agg(F.sum("amount").alias("amount")).where("amount <> 0")
 
-    table.upsert(frame(spark, SCHEMA, [("b", -2), ("c", 5)]), F.col("name"), net)
+    table.upsert(frame(spark, SCHEMA, [("b", -2), ("c", 5)]), Division(F.col("name")), net)
     assert_same_rows(table.read(version_column="version"), [("a", 1, 1), ("c", 5, 2)])
 
 
+def test_a_version_is_obsolete_once_none_of_its_parts_is_current(spark, table):
+    first = table.current.path
+    table.replace_parts(frame(spark, SCHEMA, [("a", 5)]), Division(F.col("name")))
+    assert table.obsolete_folders() == []
+    table.replace_parts(frame(spark, SCHEMA, [("b", 6)]), Division(F.col("name")))
+    assert table.obsolete_folders() == [first]
+
+
 def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
     copy = VersionedTable(spark, str(shutil.copytree(table.path, tmp_path / "copy")))
     assert all(folder.startswith(copy.path) for folder in copy.folders())
@@ -74,9 +82,9 @@ def test_plain_files_are_read_and_adopted_but_never_written_to(spark, tmp_path):
     before = Path(source).read_bytes()
     assert column(read_store(spark, source), "ingest_seq") == [1]
     with pytest.raises(FileExistsError):
-        open_store(spark, str(tmp_path / "old"))
+        NewsStore(spark, str(tmp_path / "old"))
 
-    store = adopt_store(spark, source, str(tmp_path / "store"))
+    store = adopt_store(spark, source, str(tmp_path / "store")).table
     store.append(frame(spark, OLD_STORE, [stored(2)]))
     assert sorted(column(read_store(spark, store.path), "ingest_seq")) == [1, 2]
     assert Path(source).read_bytes() == before

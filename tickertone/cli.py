@@ -21,7 +21,7 @@ from tickertone.session import build_session
 from tickertone.sources.csv_files import read_csv_texts
 from tickertone.sources.store import adopt_store, read_store
 from tickertone.sources.tables import Tables, read_valence_file
-from tickertone.sources.versions import ConcurrentWriteError
+from tickertone.sources.versions import ConcurrentWriteError, VersionedFolder
 from tickertone.streaming import ingest, news, responses
 from tickertone.streaming.runtime import Feed
 
@@ -40,6 +40,7 @@ _MONITORS = {
 _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "monitor": {"choices": list(_MONITORS)},
+    "location": {"help": "a store, report or other published output"},
     "--tables": {"required": True, "help": "folder of the input tables, such as watchlist.parquet"},
     "--lexicon-file": {"help": "tab-separated valences to use in place of the sentiment_lexicon table"},
     "--store": {"required": True, "help": "location of the news store"},
@@ -184,6 +185,13 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
     interchange.consolidate_csv_stores(read_csv_texts(spark, args.source), args.store)
 
 
+@_command("obsolete", "location")
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the version folders that a location no longer needs, for you to archive or delete."""
+    for folder in VersionedFolder(spark, args.location).obsolete_folders():
+        print(folder)
+
+
 @_command("stream-update", *_STREAM, "--store", *_SCORING, "--max-pages")
 def _stream_update(spark: SparkSession, args: Namespace) -> None:
     """Merge each newly landed search run into the store."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import strip
+from tickertone.functions.times import month_name, parse_time
 
 
 def _digest(*parts: Column) -> Column:
@@ -23,3 +24,8 @@ def news_id() -> Column:
 def article_key() -> Column:
     """Identity by ``ticker``, ``title`` and ``published_at``: the same for syndicated copies."""
     return _digest(strip(F.upper("ticker")), F.lower(strip("title")), strip("published_at"))
+
+
+def key_month() -> Column:
+    """The month of the time in which the hashed texts end. Rows that share a key share this month."""
+    return month_name(parse_time(F.substring_index("published_at", "|", -1)))

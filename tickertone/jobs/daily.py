@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.times import moment, month_name
 from tickertone.operators.summary import LABEL_TALLIES, daily_tallies, sums_of, tallied_mean
-from tickertone.sources.versions import VersionedTable
+from tickertone.sources.versions import Division, VersionedTable
 
 
 def _add_up(days: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def apply_daily_batch(news: DataFrame, through: datetime, table_path: str) -> bo
             return False
         batch = batch.where(F.col("stored_at") > moment(reached))
     changes = daily_tallies(batch, F.max("stored_at").alias("last_stored_at"))
-    table.upsert(changes, month_name(F.col("news_day")), _add_up, through=through.isoformat())
+    table.upsert(changes, Division(month_name(F.col("news_day"))), _add_up, through=through.isoformat())
     return True
 
 

@@ -11,7 +11,7 @@ from tickertone.operators.dedup import backfill_keys, deduplicate
 from tickertone.operators.scaling import number_rows
 from tickertone.scratch import stage
 from tickertone.sources.csv_files import parse_csv_texts, read_csv, write_csv
-from tickertone.sources.store import empty_store, open_store, store_extent
+from tickertone.sources.store import NewsStore
 from tickertone.sources.versions import VersionedFolder, VersionedTable
 
 
@@ -39,11 +39,10 @@ def consolidate_csv_stores(files: DataFrame, store_path: str) -> DataFrame:
 
     Imported rows keep their ``file_id`` and ``record_no``. Nothing is scored; the next update does that.
     """
-    store = open_store(files.sparkSession, store_path)
-    stored = store.read() if store.current else empty_store(files.sparkSession)
-    _, next_seq = store_extent(stored)
+    store = NewsStore(files.sparkSession, store_path)
+    _, next_seq = store.extent()
     records = stage(parse_csv_texts(files)).withColumn("stored_at", now())
     imported = number_rows(records, ["file_id", "record_no"], "ingest_seq", next_seq)
-    merged = deduplicate(union_batches(backfill_keys(stored), backfill_keys(imported)))
-    store.replace(merged.withColumn("sentiment_score", known_score()))
+    merged = deduplicate(union_batches(backfill_keys(store.read(must_exist=False)), backfill_keys(imported)))
+    store.replace(merged.withColumn("sentiment_score", known_score()), maintained=False)
     return store.read()

@@ -13,8 +13,8 @@ from tickertone.operators.dedup import backfill_keys, deduplicate
 from tickertone.operators.sentiment import Lexicon, fill_sentiment, with_sentiment
 from tickertone.operators.validation import with_problems
 from tickertone.sources.schemas import SENTIMENT_TYPES
-from tickertone.sources.store import open_store
-from tickertone.sources.versions import VersionedFolder, VersionedTable
+from tickertone.sources.store import NewsStore
+from tickertone.sources.versions import VersionedFolder
 
 
 def maintained(news: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -23,18 +23,18 @@ def maintained(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     return deduplicate(fill_sentiment(backfill_keys(news), lexicon))
 
 
-def maintain_store(spark: SparkSession, store_path: str, lexicon: Lexicon) -> VersionedTable:
-    """Publish the :func:`maintained` store as a new version, which also compacts it into one folder."""
-    store = open_store(spark, store_path)
+def maintain_store(spark: SparkSession, store_path: str, lexicon: Lexicon) -> NewsStore:
+    """Publish the :func:`maintained` store as a new version, which also compacts its files."""
+    store = NewsStore(spark, store_path)
     store.replace(maintained(store.read(), lexicon), maintained=True)
     return store
 
 
 def rescore_store(spark: SparkSession, store_path: str, lexicon: Lexicon) -> DataFrame:
     """Score every row again as a new version of the store, and return the rows whose label changed."""
-    store = open_store(spark, store_path)
+    store = NewsStore(spark, store_path)
     before = with_absent_columns(store.read(), SENTIMENT_TYPES)
-    store.replace(with_sentiment(before, lexicon, ["ingest_seq"]), **store.notes)
+    store.replace(with_sentiment(before, lexicon, ["ingest_seq"]), store.is_maintained)
     old = before.withColumns({"old_score": known_score(), "old_label": F.col("sentiment_label")})
     new = store.read().select("ingest_seq", *SENTIMENT_TYPES).toDF("ingest_seq", "new_score", "new_label")
     changed = old.join(new, "ingest_seq").where(~F.col("old_label").eqNullSafe(F.col("new_label")))

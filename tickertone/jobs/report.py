@@ -16,7 +16,7 @@ from tickertone.operators.sentiment import Lexicon
 from tickertone.operators.summary import ticker_summary
 from tickertone.sources import csv_files
 from tickertone.sources.store import read_store
-from tickertone.sources.versions import VersionedFolder, VersionedTable, write_in_parts
+from tickertone.sources.versions import Division, VersionedFolder, VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +29,10 @@ _INVENTORY = (
 )
 
 
+def _by_ticker() -> Division:
+    return Division(extract_name(), in_order=True)
+
+
 def export_report(
     spark: SparkSession, store_path: str, report_path: str, include_all: bool = True, file_format: str = "parquet"
 ) -> str | None:
@@ -61,7 +65,7 @@ def write_report(
     with VersionedFolder(news.sparkSession, report_path).publishing() as draft:
         for name, rows in datasets.items():
             if name == BY_TICKER:
-                write_in_parts(rows, extract_name(), f"{draft.path}/{name}", file_format, **options)
+                _by_ticker().write(rows, f"{draft.path}/{name}", file_format, **options)
             else:
                 rows.write.save(f"{draft.path}/{name}", file_format, **options)
         schemas = {name: rows.schema.jsonValue() for name, rows in datasets.items()}
@@ -111,7 +115,7 @@ def update_and_report(
 def write_extracts(news: DataFrame, extracts_path: str) -> VersionedTable:
     """Publish one folder per ticker, newest first, in a table that :func:`refresh_extracts` keeps current."""
     extracts = VersionedTable(news.sparkSession, extracts_path)
-    extracts.replace(ticker_extracts(news), extract_name())
+    extracts.replace(ticker_extracts(news), _by_ticker())
     return extracts
 
 
@@ -119,5 +123,5 @@ def refresh_extracts(news: DataFrame, added: DataFrame, extracts_path: str) -> V
     """Rewrite from the store ``news`` only the extracts of the tickers that occur in ``added``."""
     tickers = broadcast_if_small(added.select("ticker").distinct())
     extracts = VersionedTable(news.sparkSession, extracts_path)
-    extracts.replace_parts(ticker_extracts(news.join(tickers, "ticker", "left_semi")), extract_name())
+    extracts.replace_parts(ticker_extracts(news.join(tickers, "ticker", "left_semi")), _by_ticker())
     return extracts

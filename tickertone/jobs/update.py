@@ -1,8 +1,8 @@
 """The update job: merge fetched articles into the store, score them and save.
 
-A store is rewritten only the first time, to bring it into maintained form. After that an update reads its
-two key columns and appends the new rows. The append is published in one step and the merge is insert-only,
-so a stopped job can simply be run again.
+A store is rewritten only the first time, to bring it into maintained form. After that an update reads the
+keys of the months that it fetched and appends the new rows. The append is published in one step and the
+merge is insert-only, so a stopped job can simply be run again.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import month_name, now, parse_time
+from tickertone.functions.keys import key_month
+from tickertone.functions.times import now
 from tickertone.jobs.maintenance import maintain_store
 from tickertone.operators.aliases import company_aliases, watched_tickers
 from tickertone.operators.columns import order_columns
@@ -25,9 +26,9 @@ from tickertone.operators.responses import FETCH_ORDER, fetched_batches, run_out
 from tickertone.operators.scaling import number_rows
 from tickertone.operators.search import SearchPeriod, in_language, news_for_tickers, with_article_fields
 from tickertone.operators.sentiment import Lexicon, with_sentiment
-from tickertone.scratch import materialize, measure
+from tickertone.scratch import materialize, measure, stage
 from tickertone.sources.schemas import KEY_COLUMNS, STORE_TYPES
-from tickertone.sources.store import empty_store, open_store, store_extent
+from tickertone.sources.store import NewsStore
 from tickertone.sources.tables import read_pages
 
 logger = logging.getLogger(__name__)
@@ -93,18 +94,18 @@ def _merge_and_save(
     runs: DataFrame, batch: DataFrame, order: Sequence[str], store_path: str, lexicon: Lexicon
 ) -> Update:
     spark = batch.sparkSession
-    store = open_store(spark, store_path)
-    if store.current and not store.notes.get("maintained"):
+    store = NewsStore(spark, store_path)
+    if not store.is_maintained:
         store = maintain_store(spark, store_path, lexicon)
-    stored = store.read() if store.current else empty_store(spark)
-    existing_count, next_seq = store_extent(stored)
+    existing_count, next_seq = store.extent()
 
-    merge = merge_runs(stored, batch, order)
+    batch, found = measure(batch, stage, months=F.collect_set(key_month()))
+    merge = merge_runs(store.read_around(found["months"]), batch, order)
+    final_count = existing_count + merge.added_count
     if merge.added_count:
         numbered = number_rows(merge.added, ["run_id", *order], "ingest_seq", next_seq).drop(*order)
         scored = with_sentiment(numbered, lexicon, ["ingest_seq"]).withColumn("stored_at", now())
-        store.append(order_columns(scored, list(STORE_TYPES)), maintained=True)
-        stored = store.read()
+        store.append(order_columns(scored, list(STORE_TYPES)), (final_count, next_seq + merge.added_count))
 
     failed = F.col("run_outcome") == "failed"
     counted, totals = measure(
@@ -115,7 +116,7 @@ def _merge_and_save(
         first_failed_run=F.min(F.when(failed, F.col("run_id"))),
         rate_limited_runs=F.count_if(F.col("run_outcome") == "rate_limited"),
     )
-    update = Update(stored, counted, existing_count, existing_count + merge.added_count, **totals)
+    update = Update(store.read(must_exist=False), counted, existing_count, final_count, **totals)
     _log(update, store_path)
     return update
 
@@ -142,9 +143,7 @@ def backfill_history(corpus: DataFrame, aliases: DataFrame, store_path: str, lex
     identities = number_rows(materialize(distinct.select(*order, *KEY_COLUMNS)), order, "ingest_seq")
 
     articles = with_sentiment(english.withColumnRenamed("content", "content_snippet"), lexicon, ["article_id"])
-    month = F.trunc(parse_time("published_at").cast("date"), "month").alias("published_month")
     rows = articles.join(identities, "article_id").withColumn("stored_at", now())
-    by_month = rows.select(*STORE_TYPES, "article_id", month).hint("rebalance", "published_month")
-    store = open_store(corpus.sparkSession, store_path)
-    store.replace(by_month, month_name(F.col("published_month")), maintained=True)
+    store = NewsStore(corpus.sparkSession, store_path)
+    store.replace(rows.select(*STORE_TYPES, "article_id"), maintained=True)
     return store.read()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.columns import union_batches
 from tickertone.operators.scaling import BROADCAST_LIMIT_BYTES, Lookup, broadcast_when, with_running_total
-from tickertone.scratch import materialize, measure, stage
+from tickertone.scratch import materialize, measure
 
 # A generous bound on one 64-digit key in a broadcast table.
 _KEY_BYTES = 128
@@ -68,9 +68,9 @@ def merge_runs(stored: DataFrame, batch: DataFrame, order: Sequence[str]) -> Mer
     """Decide which rows of ``batch`` enter a store in which both keys are unique.
 
     Runs apply in ``run_id`` order, and the columns ``order`` place each row within its run, without ties.
+    ``batch`` is read several times, mostly by column, so it should be a staged table.
     """
-    batch, size = measure(batch, stage, rows=F.count("*"))
-    small = size["rows"] * _KEY_BYTES <= BROADCAST_LIMIT_BYTES
+    small = batch.count() * _KEY_BYTES <= BROADCAST_LIMIT_BYTES
     lookup = broadcast_when(small)
 
     def taken(key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tickertone.operators.merge import merge_runs
 from tickertone.plans import SEARCH_PERIOD
 from tickertone.scratch import scratch_path, stage
 from tickertone.sources.schemas import ARTICLE_COLUMNS, KEY_COLUMNS, STORE_TEXT
-from tickertone.sources.store import open_store, read_store
+from tickertone.sources.store import NewsStore, read_store
 from tickertone.sources.tables import Tables
 
 
@@ -22,8 +22,8 @@ def read_news_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_news_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after being published at a new location."""
-    store = open_store(spark, scratch_path(spark, "store"))
-    store.replace(Tables(spark, data_dir).store())
+    store = NewsStore(spark, scratch_path(spark, "store"))
+    store.replace(Tables(spark, data_dir).store(), maintained=False)
     return store.read()
 
 
@@ -68,7 +68,7 @@ def merge_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insert-only merge of all runs into the store, before scoring and saving."""
     tables = Tables(spark, data_dir)
     stored = stage(dedup_by_article_key(spark, data_dir))
-    merged = merge_runs(stored, responses.fetched_batches(tables.pages()), responses.FETCH_ORDER)
+    merged = merge_runs(stored, stage(responses.fetched_batches(tables.pages())), responses.FETCH_ORDER)
     return columns.union_batches(stored, merged.added).select(*ARTICLE_COLUMNS, *KEY_COLUMNS, "run_id")
 
 

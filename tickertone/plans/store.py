@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.scores import known_score
+from tickertone.functions.times import parse_time
 from tickertone.jobs import interchange, maintenance, update
 from tickertone.operators import dedup, merge, responses, sentiment
 from tickertone.operators.columns import with_absent_columns
 from tickertone.plans import SEARCH_PERIOD
-from tickertone.scratch import materialize, measure, scratch_path
+from tickertone.scratch import materialize, measure, scratch_path, stage
 from tickertone.sources.schemas import ARTICLE_COLUMNS, KEY_COLUMNS, SENTIMENT_TYPES
 from tickertone.sources.store import adopt_store
 from tickertone.sources.tables import Tables
@@ -20,7 +21,9 @@ STORED_COLUMNS = (*ARTICLE_COLUMNS, *KEY_COLUMNS, *SENTIMENT_TYPES)
 
 def working_store(tables: Tables) -> str:
     """The location of a new store that starts out as the given ``news_store`` table."""
-    return adopt_store(tables.spark, tables.path("news_store"), scratch_path(tables.spark, "store")).path
+    store_path = scratch_path(tables.spark, "store")
+    adopt_store(tables.spark, tables.path("news_store"), store_path)
+    return store_path
 
 
 def with_origin(store: DataFrame, origin: str) -> DataFrame:
@@ -62,7 +65,8 @@ def backfill_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store built from the whole English corpus, without the limits of a search run."""
     tables = Tables(spark, data_dir)
     saved = update.backfill_history(tables.corpus(), tables.aliases(), scratch_path(spark, "store"), tables.lexicon())
-    return saved.select("ticker", "article_id", *KEY_COLUMNS, "published_month", *SENTIMENT_TYPES)
+    month = F.trunc(parse_time("published_at").cast("date"), "month").alias("published_month")
+    return saved.select("ticker", "article_id", *KEY_COLUMNS, month, *SENTIMENT_TYPES)
 
 
 def rescore_news_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +114,9 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = dedup.deduplicate(dedup.backfill_keys(tables.store())).select(*KEY_COLUMNS)
     stored, size = measure(keys, rows=F.count("*"))
     runs = responses.run_outcomes(tables.pages())
-    merged = merge.merge_runs(stored, responses.fetched_batches(tables.pages(), runs=runs), responses.FETCH_ORDER)
+    fetched = responses.fetched_batches(tables.pages(), runs=runs)
+    batch = stage(fetched.select("run_id", *responses.FETCH_ORDER, *KEY_COLUMNS))
+    merged = merge.merge_runs(stored, batch, responses.FETCH_ORDER)
     return merge.ingest_stats(materialize(merge.run_counts(runs, merged)), size["rows"])
 
 

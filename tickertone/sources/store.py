@@ -1,14 +1,21 @@
-"""Opening the news store: one row per ticker and article, in the order given by ``ingest_seq``."""
+"""The news store: one row per ticker and article, in the order given by ``ingest_seq``.
+
+Both article keys hash the publication time, so rows that share a key were published in the same month. The
+store is saved by that month, and an update opens only the months of its batch, however long the history.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.keys import article_key, key_month, news_id
 from tickertone.functions.times import month_name, now, parse_time
 from tickertone.sources import schemas
 from tickertone.sources.csv_files import read_csv
-from tickertone.sources.versions import UNDIVIDED, VersionedTable
+from tickertone.sources.versions import UNDIVIDED, Division, VersionedTable
 
 
 class StoreNotFoundError(FileNotFoundError):
@@ -20,60 +27,86 @@ def empty_store(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.NEWS_STORE).limit(0)
 
 
-def read_store(spark: SparkSession, path: str, must_exist: bool = True) -> DataFrame:
-    """Read a store kept by the jobs, or one given as plain Parquet or CSV files.
+class NewsStore:
+    """A store that jobs write to. It need not exist yet, but plain files must be adopted first."""
 
-    A missing store is an error, unless ``must_exist`` is off, which makes it empty.
-    """
-    table = VersionedTable(spark, path)
-    if table.current:
-        return table.read()
-    if table.holds_other_files():
-        return read_csv(spark, path) if _is_csv(table) else spark.read.parquet(path)
-    if must_exist:
-        raise StoreNotFoundError(f"No news store at {path}")
-    return empty_store(spark)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = VersionedTable(spark, path)
+        if not self.exists and self.table.holds_other_files():
+            raise FileExistsError(f"{path} holds plain files; adopt them into a new store location first")
 
+    @property
+    def exists(self) -> bool:
+        return self.table.current is not None
 
-def read_month(spark: SparkSession, path: str, month: str) -> DataFrame:
-    """The stored rows published in one ``yyyy-MM`` month, or the ``undated`` ones.
+    @property
+    def is_maintained(self) -> bool:
+        """Whether both keys are known to be complete and unique, and every text to be scored."""
+        return self.table.notes.get("maintained", not self.exists)
 
-    Of a store that was saved by month, the files of the other months are not opened.
-    """
-    rows = VersionedTable(spark, path).read([month, UNDIVIDED])
-    return rows.where(month_name(parse_time("published_at")) == month)
+    def read(self, must_exist: bool = True) -> DataFrame:
+        """All rows. A missing store is an error, unless ``must_exist`` is off, which makes it empty."""
+        if must_exist and not self.exists:
+            raise StoreNotFoundError(f"No news store at {self.table.path}")
+        return self.table.read() if self.exists else empty_store(self.table.spark)
+
+    def read_around(self, months: Collection[str]) -> DataFrame:
+        """The rows of the given months, and those that are not filed by month."""
+        return self.table.read([*months, UNDIVIDED]) if self.exists else empty_store(self.table.spark)
+
+    def read_month(self, month: str) -> DataFrame:
+        """The rows published in one ``yyyy-MM`` month, or the ``undated`` ones."""
+        return self.read_around([month]).where(month_name(parse_time("published_at")) == month)
+
+    def extent(self) -> tuple[int, int]:
+        """The number of rows, and the ``ingest_seq`` that the next one gets."""
+        if "extent" in self.table.notes:
+            return tuple(self.table.notes["extent"])
+        count, last = self.read(must_exist=False).agg(F.count("*"), F.max("ingest_seq")).first()
+        return count, (last or 0) + 1
 
+    def replace(self, rows: DataFrame, maintained: bool) -> None:
+        """Publish ``rows`` in place of all current ones; by month, if they are ``maintained``."""
+        if maintained:
+            self.table.replace(rows, _by_month(), maintained=True)
+        else:
+            self.table.replace(rows)
 
-def open_store(spark: SparkSession, path: str) -> VersionedTable:
-    """Open a store for writing. It need not exist yet, but plain files must be adopted first."""
-    table = VersionedTable(spark, path)
-    if not table.current and table.holds_other_files():
-        raise FileExistsError(f"{path} holds plain files; adopt them into a new store location first")
-    return table
+    def append(self, rows: DataFrame, extent: tuple[int, int]) -> None:
+        """Add scored rows with unused keys to a maintained store, which then has the given extent."""
+        self.table.append(rows, _by_month(), maintained=True, extent=extent)
 
 
-def adopt_store(spark: SparkSession, source: str, path: str) -> VersionedTable:
+def _by_month() -> Division:
+    """File a row under its month, unless its keys, being kept from an older release, may not imply it."""
+    own_keys = (F.col("news_id") == news_id()) & (F.col("article_key") == article_key())
+    return Division(F.when(~own_keys | F.col("published_at").contains("|"), UNDIVIDED).otherwise(key_month()))
+
+
+def read_store(spark: SparkSession, path: str, must_exist: bool = True) -> DataFrame:
+    """Read a :class:`NewsStore`, or a store given as plain Parquet or CSV files."""
+    location = VersionedTable(spark, path)
+    if not location.current and location.holds_other_files():
+        return read_csv(spark, path) if _is_csv(location) else spark.read.parquet(path)
+    return NewsStore(spark, path).read(must_exist)
+
+
+def adopt_store(spark: SparkSession, source: str, path: str) -> NewsStore:
     """Start a store at ``path`` from plain Parquet or CSV files, which are never changed.
 
     Rows get their order and arrival time if the files do not record them. Parquet that does is not copied.
     """
-    table, origin = open_store(spark, path), VersionedTable(spark, source)
-    if table.current:
+    store, origin = NewsStore(spark, path), VersionedTable(spark, source)
+    if store.exists:
         raise FileExistsError(f"There is already a store at {path}")
     news = read_store(spark, source)
     stamps = {"ingest_seq": F.monotonically_increasing_id(), "stored_at": now()}
     absent = {name: stamp for name, stamp in stamps.items() if name not in news.columns}
     if absent or origin.current or _is_csv(origin):
-        table.replace(news.withColumns(absent))
+        store.replace(news.withColumns(absent), maintained=False)
     else:
-        table.adopt(source)
-    return table
-
-
-def store_extent(news: DataFrame) -> tuple[int, int]:
-    """The number of stored rows, and the ``ingest_seq`` that the next row gets."""
-    count, last = news.agg(F.count("*"), F.max("ingest_seq")).first()
-    return count, (last or 0) + 1
+        store.table.adopt(source, news.schema)
+    return store
 
 
 def _is_csv(location: VersionedTable) -> bool:

@@ -23,8 +23,9 @@ from tickertone.scratch import measure
 from tickertone.sources.files import Files
 
 _MANIFEST = "_manifest.json"
+_PART = "part_name"
 
-# The part that holds rows written without a part expression.
+# The part that holds rows written without a division.
 UNDIVIDED = "all"
 
 Parts = dict[str, list[str]]
@@ -71,6 +72,13 @@ class VersionedFolder:
         visible = [name for name in self.files.names_in(self.path) if name[0] not in "._"]
         return len(visible) > len(self._numbers())
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of earlier versions and abandoned drafts that the current version does not need."""
+        current = self.require()
+        listed = [folder for folders in current.manifest.get("parts", {}).values() for folder in folders]
+        needed = {int(found[1]) for folder in listed if (found := re.match(r"\./v(\d+)/", folder))}
+        return [self._folder(number) for number in self._numbers() if number < current.number and number not in needed]
+
     def require(self) -> Version:
         """The current version, which must exist."""
         if self.current is None:
@@ -89,11 +97,31 @@ class VersionedFolder:
         self.current = self._published(number)
 
 
+@dataclass(frozen=True)
+class Division:
+    """How rows are divided into parts, such as months or tickers. ``name`` must be fit for a folder.
+
+    Rows are shuffled into evenly sized files per part, unless they are already ``in_order``, which is kept.
+    """
+
+    name: Column
+    in_order: bool = False
+
+    def write(self, rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
+        """Write one folder ``part_name=NAME`` for each part."""
+        named = rows.withColumn(_PART, self.name)
+        if self.in_order:
+            placed = named.withColumn("_place", F.monotonically_increasing_id())
+            arranged = placed.sortWithinPartitions(_PART, "_place").drop("_place")
+        else:
+            arranged = named.hint("rebalance", _PART)
+        arranged.write.save(path, file_format, partitionBy=_PART, **options)
+
+
 class VersionedTable(VersionedFolder):
     """A Parquet table whose manifest lists its folders, so that a version writes only what changed.
 
-    Rows may be divided into named parts, such as months or tickers, by an expression that yields
-    text fit for a folder name. ``notes`` are small facts published together with the rows.
+    ``notes`` are small facts published together with the rows.
     """
 
     @property
@@ -119,63 +147,56 @@ class VersionedTable(VersionedFolder):
         number = F.regexp_extract("_metadata.file_path", r".*/v(\d+)/rows/", 1).try_cast("int")
         return rows.withColumn(version_column, number)
 
-    def adopt(self, source: str) -> None:
+    def adopt(self, source: str, schema: StructType) -> None:
         """Publish existing Parquet data as the table's content, without copying or ever changing it."""
-        schema = self.spark.read.parquet(source).schema
         with self.publishing() as draft:
             _describe(draft, schema, {UNDIVIDED: [Files(self.spark, source).absolute(source)]}, {})
 
-    def replace(self, rows: DataFrame, part: Column | None = None, **notes: Any) -> None:
+    def replace(self, rows: DataFrame, division: Division | None = None, **notes: Any) -> None:
         """Publish ``rows`` in place of all current rows."""
         with self.publishing() as draft:
-            _describe(draft, rows.schema, self._write(rows, part, draft), notes)
+            _describe(draft, rows.schema, self._write(rows, division, draft), notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, division: Division | None = None, **notes: Any) -> None:
         """Publish the current rows together with ``rows``, which may bring new columns."""
         with self.publishing() as draft:
-            folders = self._parts.get(UNDIVIDED, []) + self._write(rows, None, draft)[UNDIVIDED]
-            _describe(draft, self._widened(rows.schema), {**self._parts, UNDIVIDED: folders}, notes)
+            written = self._write(rows, division, draft)
+            grown = {name: self._parts.get(name, []) + folders for name, folders in written.items()}
+            _describe(draft, self._widened(rows.schema), self._parts | grown, notes)
 
-    def replace_parts(self, rows: DataFrame, part: Column, emptied: Collection[str] = (), **notes: Any) -> None:
+    def replace_parts(self, rows: DataFrame, division: Division, emptied: Collection[str] = (), **notes: Any) -> None:
         """Publish ``rows`` in place of their parts and of the parts ``emptied``; all others keep their files."""
         kept = {name: self._parts[name] for name in self._parts.keys() - set(emptied)}
         with self.publishing() as draft:
-            _describe(draft, self._widened(rows.schema), kept | self._write(rows, part, draft), notes)
+            _describe(draft, self._widened(rows.schema), kept | self._write(rows, division, draft), notes)
 
     def upsert(
-        self, changes: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame], **notes: Any
+        self, changes: DataFrame, division: Division, combine: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> None:
         """Rewrite the parts that ``changes`` touch as ``combine`` of their rows and the changes.
 
         The names of those parts are noted as ``touched``.
         """
-        changes, found = measure(changes, parts=F.collect_set(part))
+        changes, found = measure(changes, parts=F.collect_set(division.name))
         touched = sorted(found["parts"])
         rows = self.read(touched).select(*changes.columns).union(changes) if self.current else changes
-        self.replace_parts(combine(rows), part, touched, touched=touched, **notes)
+        self.replace_parts(combine(rows), division, touched, touched=touched, **notes)
 
     def _widened(self, schema: StructType) -> StructType:
         known = StructType.fromJson(self.current.manifest["schema"]) if self.current else StructType()
         return StructType(known.fields + [column for column in schema if column.name not in known.names])
 
-    def _write(self, rows: DataFrame, part: Column | None, draft: Version) -> Parts:
+    def _write(self, rows: DataFrame, division: Division | None, draft: Version) -> Parts:
         """Write the rows and list their folders relative to the table, so that it can be moved."""
         folder = f"{draft.path}/rows"
         relative = "." + folder.removeprefix(self.path)
-        if part is None:
+        if division is None:
             rows.write.parquet(folder)
             return {UNDIVIDED: [relative]}
-        write_in_parts(rows, part, folder)
-        names = [name for name in self.files.names_in(folder) if name.startswith("part=")]
-        return {name.removeprefix("part="): [f"{relative}/{name}"] for name in names}
+        division.write(rows, folder)
+        names = [name for name in self.files.names_in(folder) if name.startswith(f"{_PART}=")]
+        return {name.removeprefix(f"{_PART}="): [f"{relative}/{name}"] for name in names}
 
 
 def _describe(draft: Version, schema: StructType, parts: Parts, notes: dict[str, Any]) -> None:
     draft.manifest.update(schema=schema.jsonValue(), parts=dict(sorted(parts.items())), notes=notes)
-
-
-def write_in_parts(rows: DataFrame, part: Column, path: str, file_format: str = "parquet", **options: str) -> None:
-    """Write one folder ``part=NAME`` for each value of ``part``, keeping the order of the rows."""
-    placed = rows.withColumns({"part": part, "_place": F.monotonically_increasing_id()})
-    grouped = placed.sortWithinPartitions("part", "_place").drop("_place")
-    grouped.write.format(file_format).options(**options).partitionBy("part").save(path)

@@ -25,7 +25,7 @@ from tickertone.operators.summary import (
     with_tallies,
 )
 from tickertone.sources.schemas import NEWS_STORE
-from tickertone.sources.versions import VersionedTable
+from tickertone.sources.versions import Division, VersionedTable
 from tickertone.streaming.runtime import Feed, Increment
 
 
@@ -79,7 +79,8 @@ def stream_negative_news_alerts(
     def apply(increment: Increment) -> None:
         table = VersionedTable(feed.spark, table_path)
         if increment.is_new_to(table):
-            table.upsert(increment.rows, times.month_name(F.col("window_start")), standing_alerts, **increment.notes)
+            by_month = Division(times.month_name(F.col("window_start")))
+            table.upsert(increment.rows, by_month, standing_alerts, **increment.notes)
 
     return feed.start_stateful(counts, apply)
 

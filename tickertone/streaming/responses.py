@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions import times
-from tickertone.functions.keys import news_id
+from tickertone.functions.keys import key_month, news_id
 from tickertone.operators.responses import PAGE_KEY, PAGE_SIZE, describe_pages, flatten_articles
 from tickertone.sources.schemas import RESPONSE_PAGES
-from tickertone.sources.versions import VersionedTable
+from tickertone.sources.versions import Division, VersionedTable
 from tickertone.streaming.runtime import Feed, Increment
 
 
@@ -31,7 +31,7 @@ def stream_response_health(feed: Feed, table_path: str) -> StreamingQuery:
     def apply(increment: Increment) -> None:
         table = VersionedTable(feed.spark, table_path)
         if increment.is_new_to(table):
-            table.upsert(increment.rows, times.month_name(F.col("hour_start")), latest, **increment.notes)
+            table.upsert(increment.rows, Division(times.month_name(F.col("hour_start"))), latest, **increment.notes)
 
     return feed.start_stateful(hours.agg(*[figure.alias(name) for name, figure in figures.items()]), apply)
 
@@ -54,9 +54,9 @@ def stream_article_sightings(feed: Feed, table_path: str) -> StreamingQuery:
     Totals per article and run are kept in ``runs`` below the table. Both are divided by ``published_month``,
     which is part of an article's identity; searches look back only so far, so old months are left alone.
     """
-    month = F.col("published_month")
+    by_month = Division(F.col("published_month"))
     sightings = flatten_articles(feed.read(RESPONSE_PAGES).dropDuplicates(PAGE_KEY)).select(
-        times.month_name(times.parse_time("published_at")).alias("published_month"),
+        key_month().alias("published_month"),
         news_id().alias("news_id"),
         "run_id",
         F.col("fetched_at").alias("first_seen"),
@@ -67,10 +67,10 @@ def stream_article_sightings(feed: Feed, table_path: str) -> StreamingQuery:
     def apply(increment: Increment) -> None:
         runs, table = VersionedTable(feed.spark, f"{table_path}/runs"), VersionedTable(feed.spark, table_path)
         if increment.is_new_to(runs):
-            runs.upsert(_per_run(increment.rows), month, _per_run, **increment.notes)
+            runs.upsert(_per_run(increment.rows), by_month, _per_run, **increment.notes)
         if increment.is_new_to(table):
-            articles = runs.read(runs.notes["touched"]).groupBy("news_id", month)
+            articles = runs.read(runs.notes["touched"]).groupBy("news_id", "published_month")
             totals = articles.agg(*_sighting_totals(), F.count("*").alias("run_count"))
-            table.replace_parts(totals, month, **increment.notes)
+            table.replace_parts(totals, by_month, **increment.notes)
 
     return feed.start_stateful(sightings, apply)
