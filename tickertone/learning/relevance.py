@@ -43,7 +43,7 @@ def describe_matches(articles: DataFrame, aliases: DataFrame) -> DataFrame:
     places = F.collect_list(F.struct("field_no", "word_no", "word_count", "phrase")).alias("places")
     matches = mentions(articles, alias_phrases(aliases)).groupBy("ticker", "article_id").agg(places)
     first = F.array_min("places")
-    spots = F.size(F.array_distinct(F.transform("places", lambda place: F.struct(place.field_no, place.word_no))))
+    spots = F.size(F.array_distinct(F.transform("places", lambda place: _term("at", place.field_no, place.word_no))))
     in_lower_case = F.concat_ws(" ", *CORPUS_TEXT).contains(first.phrase)
     overall = F.array(
         _term("first", first.field_no, F.floor(F.log2(first.word_no + 1))),

@@ -31,15 +31,15 @@ def _distinct_terms(text: Column) -> Column:
 
 def _topical_terms(articles: DataFrame, article_count: int) -> list[str]:
     """The most often echoed topical words, up to the size of the vocabulary."""
-    term = F.col("term")
-    in_title, in_body = F.array_contains("title_terms", term), F.array_contains("body_terms", term)
-    figures = {"uses": F.lit(True), "titles": in_title, "bodies": in_body, "echoes": in_title & in_body}
+    echoed = F.array_intersect("title_terms", "body_terms")
+    sets = {"uses": "terms", "titles": "title_terms", "bodies": "body_terms", "echoes": echoed}
     terms = (
-        articles.withColumn("term", F.explode("terms"))
+        articles.select("ticker", F.posexplode(F.array(*sets.values())).alias("set_no", "members"))
+        .withColumn("term", F.explode("members"))
         .groupBy("term", "ticker")
-        .agg(*[F.count_if(test).alias(name) for name, test in figures.items()])
+        .agg(*[F.count_if(F.col("set_no") == number).alias(name) for number, name in enumerate(sets)])
         .groupBy("term")
-        .agg(*[F.sum(name).alias(name) for name in figures], F.max("uses").alias("top_ticker_uses"))
+        .agg(*[F.sum(name).alias(name) for name in sets], F.max("uses").alias("top_ticker_uses"))
     )
     by_chance = F.col("titles") * (F.col("bodies") / max(article_count, 1))
     topical = terms.where(

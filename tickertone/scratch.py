@@ -45,14 +45,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, and open it in their own session or in ``reader``.
 
     Unlike a checkpoint, the table can be read by column and tells the optimizer its true size.
     """
-    path = scratch_path(rows.sparkSession, "stage")
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def measure(

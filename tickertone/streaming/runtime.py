@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.scratch import materialize
+from tickertone.scratch import stage
 from tickertone.sources.versions import VersionedTable
 
 
@@ -72,5 +72,6 @@ class Feed:
         """Like :meth:`start`, with the rows that a stateful stream has changed.
 
         They are computed exactly once even if ``apply`` has no use for them, as Spark's state needs that.
+        They also leave the stream's own session, in which adaptive execution is off.
         """
-        return self.start(stream, lambda batch: apply(replace(batch, rows=materialize(batch.rows))), "update")
+        return self.start(stream, lambda batch: apply(replace(batch, rows=stage(batch.rows, self.spark))), "update")
