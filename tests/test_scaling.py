@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import column, frame
 from tests.comparing import assert_matches_statement, assert_same_rows
 from tickertone import scratch
-from tickertone.operators import merge, scaling
+from tickertone.operators import scaling
 from tickertone.plans.catalog import all_queries
 
 ROWS = [(n, "hot" if n % 3 == 0 else None if n % 7 == 0 else f"k{n % 500}") for n in range(6000)]
@@ -38,7 +38,6 @@ def configure(spark):
 @pytest.fixture
 def nothing_is_small(configure, monkeypatch):
     monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(merge, "BROADCAST_LIMIT_BYTES", -1)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
@@ -107,6 +106,11 @@ def test_the_summary_reads_no_article_text(spark, odd_dir, capsys):
     assert "title" not in plan_of(all_queries()["ticker_summary"](spark, odd_dir), capsys)
 
 
+def test_language_and_period_reach_the_parquet_scan(spark, odd_dir, capsys):
+    plan = plan_of(all_queries()["assign_intervals"](spark, odd_dir), capsys)
+    assert "EqualTo(lang,en)" in plan and "GreaterThanOrEqual(published_at,2025-02-28)" in plan
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch.scratch_path(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 

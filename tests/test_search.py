@@ -10,7 +10,13 @@ from tests.comparing import assert_same_rows
 from tickertone.analytics.windows import split_windows
 from tickertone.operators.aliases import search_queries
 from tickertone.operators.matching import match_aliases
-from tickertone.operators.search import SearchPeriod, assign_intervals, date_intervals, news_for_tickers
+from tickertone.operators.search import (
+    SearchPeriod,
+    assign_intervals,
+    date_intervals,
+    filter_language_dates,
+    news_for_tickers,
+)
 from tickertone.sources import schemas
 
 END = date(2025, 3, 31)
@@ -50,6 +56,13 @@ def test_articles_fall_in_the_intervals_that_enclose_them(spark, days, step):
     assert_same_rows(assign_intervals(frame(spark, "published_time timestamp_ntz", zip(moments)), period), expected)
 
 
+def test_the_period_goes_by_utc_dates_however_the_time_is_written(spark):
+    inside = ["2025-02-28T06:00:00-18:00", "2025-04-01T17:59:59+18:00", "\t2025-03-05", " 2025-03-05", "\x852025-03-05"]
+    outside = ["2025-03-01T00:00:00+00:01", "2025-03-31T23:59:00-00:01", " 2024-03-05", None]
+    corpus = frame(spark, "lang string, published_at string", [("en", text) for text in inside + outside])
+    assert column(filter_language_dates(corpus, SearchPeriod(END)), "published_at") == inside
+
+
 def test_a_period_needs_positive_lengths():
     with pytest.raises(ValueError, match="at least one day"):
         SearchPeriod(END, step_days=0)

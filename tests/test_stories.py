@@ -8,7 +8,7 @@ from random import Random
 import regex
 
 from tests.builders import frame, stored, write_tables
-from tests.comparing import assert_same_rows, stated
+from tests.comparing import assert_matches_statement, assert_same_rows, stated
 from tickertone.analytics.stories import connected_components
 from tickertone.plans import analyses
 
@@ -34,8 +34,8 @@ def test_components_of_long_chains_and_a_hub(spark):
     assert_same_rows(connected_components(frame(spark, "node bigint, other bigint", edges)), expected)
 
 
-def test_story_clusters(spark, any_dir):
-    rows, groups = stated("dated_store", any_dir), defaultdict(list)
+def story_ids(rows):
+    groups = defaultdict(list)
     for row in rows:
         url, title = (row["url"] or "").strip(), (row["title"] or "").strip().lower()
         if url:
@@ -43,12 +43,25 @@ def test_story_clusters(spark, any_dir):
         if title and row["published_time"]:
             groups[title, row["published_time"].date()].append(row["ingest_seq"])
     edges = [edge for group in groups.values() for edge in pairwise(group)]
-    stories = least_connected([row["ingest_seq"] for row in rows], edges)
+    return least_connected([row["ingest_seq"] for row in rows], edges)
+
+
+def test_story_clusters(spark, any_dir):
+    stories = story_ids(stated("dated_store", any_dir))
     sizes = Counter(stories.values())
     expected = [(seq, story, sizes[story]) for seq, story in stories.items()]
     assert_same_rows(analyses.story_clusters(spark, any_dir), expected)
 
 
+def test_story_summary(spark, any_dir, tmp_path):
+    rows, representatives = stated("dated_store", any_dir), {}
+    stories = story_ids(rows)
+    for row in sorted(rows, key=lambda row: (row["sentiment_score"] is None, row["ingest_seq"])):
+        representatives.setdefault((row["ticker"], stories[row["ingest_seq"]]), row)
+    reduced = write_tables(tmp_path, {"news_store": representatives.values()})
+    assert_matches_statement(analyses.story_summary(spark, any_dir), "ticker_summary", reduced)
+
+
 def assert_finds_every_reprint(spark, data_dir):
     by_ticker, originals = defaultdict(list), defaultdict(dict)
     for row in stated("ticker_days", data_dir):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.scores import mean_score
@@ -10,7 +10,7 @@ from tickertone.functions.text import assemble_text, non_blank
 from tickertone.operators.aliases import NAME_FIELDS, aliases_of, attach_company_names, watched_tickers
 from tickertone.operators.dating import in_window, with_anchor, with_published_time
 from tickertone.operators.matching import alias_phrases, match_aliases, mentions
-from tickertone.operators.responses import SEARCH_KEY, classify_responses
+from tickertone.operators.responses import SEARCH_KEY, classify_responses, run_outcomes, with_ticker_outcome
 from tickertone.operators.scaling import number_rows
 from tickertone.operators.search import SearchPeriod, filter_language_dates, in_language
 from tickertone.operators.sentiment import Lexicon, score_sentiment
@@ -59,8 +59,9 @@ def unwatched_companies_in_news(
     """Known companies outside the watch list, ranked by their English news in the period."""
     known = companies.select(F.col("symbol").alias("ticker"))
     aliases = aliases_of(known.join(watched_tickers(watchlist), "ticker", "left_anti"), companies)
-    matches = stage(match_aliases(filter_language_dates(corpus, period), aliases, keep=["source_name"]))
-    matched = corpus.select("article_id", *CORPUS_TEXT).join(matches, "article_id", "left_semi")
+    articles = filter_language_dates(corpus, period)
+    matches = stage(match_aliases(articles, aliases, keep=["source_name"]))
+    matched = articles.join(matches, "article_id", "left_semi")
     scores = score_sentiment(matched, lexicon, ["article_id"], CORPUS_TEXT)
     totals = (
         matches.join(scores, "article_id")
@@ -96,6 +97,33 @@ def missed_articles(corpus: DataFrame, aliases: DataFrame, news: DataFrame) -> D
     return counts.withColumn("recall", (F.col("findable_count") - F.col("missed_count")) / F.col("findable_count"))
 
 
+def fetch_priorities(watchlist: DataFrame, pages: DataFrame, max_pages: int = 1) -> DataFrame:
+    """The watched tickers in the order that the next run should take: those fetched longest ago first.
+
+    A run that always starts at the top of the list loses the same tickers to the rate limit every time.
+    ``missed_runs`` counts the runs that did not get a ticker since it was last fetched.
+    """
+    searched = pages.groupBy("run_id", "ticker_ord", F.upper("symbol").alias("ticker"))
+    entries = with_ticker_outcome(searched.agg(F.max("to_date").alias("to_date")), run_outcomes(pages, max_pages))
+    reached = F.max(F.when(F.col("outcome") == "fetched", F.col("to_date"))).alias("fetched_through")
+    # A ticker has one row per run here.
+    of_ticker = Window.partitionBy("ticker")
+    last_success = F.max(F.when(F.col("fetched_through").isNotNull(), F.col("run_id"))).over(of_ticker)
+    history = (
+        entries.groupBy("ticker", "run_id")
+        .agg(reached)
+        .withColumn("last_fetched_run", last_success)
+        .groupBy("ticker", "last_fetched_run")
+        .agg(
+            F.max("fetched_through").alias("fetched_through"),
+            (F.count("*") - F.count_if(F.col("run_id") <= F.col("last_fetched_run"))).alias("missed_runs"),
+        )
+    )
+    tickers = watched_tickers(watchlist).join(history, "ticker", "left").fillna({"missed_runs": 0})
+    order = [F.asc_nulls_first("fetched_through"), F.desc("missed_runs"), "ticker_ord"]
+    return number_rows(materialize(tickers), order, "priority")
+
+
 def truncated_intervals(pages: DataFrame) -> DataFrame:
     """The searches that reported more results than their pages delivered."""
     opening = F.struct(F.upper("symbol").alias("ticker"), "from_date", "to_date", "total_results")

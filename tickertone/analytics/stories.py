@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.scores import known_score
 from tickertone.functions.text import folded, is_blank, non_blank
 from tickertone.operators.dating import with_published_time
 from tickertone.operators.dedup import dedup_by_news_id
 from tickertone.operators.responses import FETCH_ORDER
-from tickertone.operators.scaling import salted_join, with_group_totals
+from tickertone.operators.scaling import first_per_key, salted_join, with_group_totals
+from tickertone.operators.summary import ticker_summary
 from tickertone.scratch import materialize, measure, stage
-from tickertone.sources.schemas import STORE_TEXT
+from tickertone.sources.schemas import SENTIMENT_TYPES, STORE_TEXT
 
 
 def article_revisions(keyed: DataFrame, batches: DataFrame) -> DataFrame:
@@ -105,3 +107,13 @@ def story_clusters(news: DataFrame) -> DataFrame:
         "ingest_seq", F.coalesce("component", "node").alias("story_id")
     )
     return with_group_totals(materialize(labelled), ["story_id"], "ingest_seq", story_size=(F.sum, F.lit(1)))
+
+
+def story_summary(news: DataFrame) -> DataFrame:
+    """The ticker summary with each story counted once per ticker, so that reprints do not multiply its tone.
+
+    A story is represented by its first scored row, or by its first row if none is scored.
+    """
+    clustered = news.join(story_clusters(news), "ingest_seq")
+    representatives = first_per_key(clustered, ["ticker", "story_id"], [known_score().isNull(), "ingest_seq"])
+    return ticker_summary(materialize(representatives.select("ticker", "published_at", *SENTIMENT_TYPES)))

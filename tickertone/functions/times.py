@@ -14,6 +14,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
 _ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 _READABLE = rf"\A[{WHITE_SPACE_CLASS}]*({_DATE}(?:{_CLOCK}(?:{_ZONE})?)?)[{WHITE_SPACE_CLASS}]*\z"
+_OFFSET = r"([+-]\d\d:\d\d)"
 
 
 def moment(value: datetime) -> Column:
@@ -51,11 +52,14 @@ def start_of_hour(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + seconds(F.hour(time) * 3600)
 
 
+def _captured(text: Column | str, pattern: str) -> Column:
+    """The pattern's first group, or null. The empty text that ``regexp_extract`` gives is slow to fail a cast."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
 def parse_time(text: Column | str) -> Column:
     """Read an ISO 8601 date or date and time as UTC; anything else gives null."""
-    readable = F.regexp_extract(text, _READABLE, 1)
     # The cast keeps the wall-clock time and ignores the zone, so the offset is taken off afterwards.
-    wall_clock = readable.try_cast("timestamp_ntz")
-    has_offset = (F.length(readable) > 19) & F.substring(readable, -6, 1).isin("+", "-")
-    offset = F.substring(readable, -6, 6).try_cast("interval hour to minute")
-    return wall_clock - F.when(has_offset, offset).otherwise(seconds(0))
+    wall_clock = _captured(text, _READABLE).try_cast("timestamp_ntz")
+    offset = _captured(text, _OFFSET).try_cast("interval hour to minute")
+    return wall_clock - F.coalesce(offset, seconds(0))

@@ -9,53 +9,32 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.text import words
 from tickertone.learning.classifier import TermClassifier
 from tickertone.learning.reviews import HELD_OUT, TRAIN, data_split, latest
 from tickertone.operators.matching import alias_phrases, mentions
 from tickertone.operators.search import in_language
 from tickertone.scratch import materialize, measure
-from tickertone.sources.schemas import CORPUS_TEXT
 
 logger = logging.getLogger(__name__)
 
 
-def _term(kind: str, *values: Column) -> Column:
+def _term(kind: str, *values: Column | str) -> Column:
     return F.concat_ws(":", F.lit(kind), *values)
 
 
-def _context_terms(place: Column) -> Column:
-    """What one mention looks like: its phrase, its field and the words around it."""
-    field = F.get("field_words", place.field_no)
-    after = place.word_no + place.word_count
-    return F.array(
-        _term("phrase", place.phrase),
-        _term("field", place.field_no),
-        _term("length", place.word_count),
-        *[_term(f"before{gap}", F.get(field, place.word_no - gap)) for gap in (1, 2)],
-        *[_term(f"after{gap}", F.get(field, after + gap - 1)) for gap in (1, 2)],
-    )
-
-
 def describe_matches(articles: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per ticker and matching article, with ``terms`` that say where and how it is mentioned."""
-    # A list holds the mentions in a single article.
-    places = F.collect_list(F.struct("field_no", "word_no", "word_count", "phrase")).alias("places")
-    matches = mentions(articles, alias_phrases(aliases)).groupBy("ticker", "article_id").agg(places)
-    first = F.array_min("places")
-    spots = F.size(F.array_distinct(F.transform("places", lambda place: _term("at", place.field_no, place.word_no))))
-    in_lower_case = F.concat_ws(" ", *CORPUS_TEXT).contains(first.phrase)
+    around = [_term(f"{side}{gap}", F.get(side, gap)) for side in ("before", "after") for gap in range(2)]
+    each = F.array(_term("phrase", "phrase"), _term("field", "field_no"), _term("length", "word_count"), *around)
+    first = F.min(F.struct("field_no", "word_no"))
+    # These sets hold what a single article says about a single ticker.
+    spots = F.size(F.collect_set(_term("at", "field_no", "word_no")))
     overall = F.array(
-        _term("first", first.field_no, F.floor(F.log2(first.word_no + 1))),
-        _term("mentions", F.least(spots, F.lit(4))),
-        _term("lower_case", in_lower_case),
-    )
-    terms = F.array_sort(F.array_union(overall, F.flatten(F.transform("places", _context_terms))))
-    return (
-        articles.join(matches, "article_id")
-        .withColumn("field_words", F.array(*map(words, CORPUS_TEXT)))
-        .select("ticker", "article_id", "indexed_at", terms.alias("terms"))
+        _term("first", first.field_no, F.floor(F.log2(first.word_no + 1))), _term("mentions", F.least(spots, F.lit(4)))
     )
+    terms = F.array_union(overall, F.flatten(F.collect_set(each)))
+    found = mentions(articles, alias_phrases(aliases), keep=["indexed_at"])
+    return found.groupBy("ticker", "article_id", "indexed_at").agg(terms.alias("terms"))
 
 
 def predict_relevance(described: DataFrame, model_path: str) -> DataFrame:

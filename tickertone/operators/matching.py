@@ -16,6 +16,8 @@ from tickertone.functions.text import words
 from tickertone.operators.scaling import broadcast_if_small, join_by_hash, spread
 from tickertone.sources.schemas import CORPUS_TEXT
 
+_CONTEXT = (1, 2)
+
 
 def alias_phrases(aliases: DataFrame) -> DataFrame:
     """The distinct word sequences of each ticker's aliases, as a lookup table for :func:`mentions`."""
@@ -27,7 +29,8 @@ def alias_phrases(aliases: DataFrame) -> DataFrame:
 def mentions(articles: DataFrame, phrases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per place where a ticker's phrase occurs; ``field_no`` is 0 for the title.
 
-    ``keep`` names short article columns to carry along.
+    ``before`` and ``after`` hold the two words on either side, nearest first. ``keep`` names short article
+    columns to carry along.
     """
     carried = ["article_id", *keep]
     openings = phrases.select(F.substring_index("phrase", " ", 1).alias("word"), "word_count").distinct()
@@ -38,12 +41,14 @@ def mentions(articles: DataFrame, phrases: DataFrame, keep: Sequence[str] = ())
         .select(*carried, F.posexplode(F.array(*CORPUS_TEXT)).alias("field_no", "text"))
         .withColumn("words", words("text"))
         .select(*carried, "field_no", "words", F.posexplode_outer("words").alias("word_no", "word"))
-        .withColumn("words", F.slice("words", F.col("word_no") + 1, longest))
+        .withColumn("before", F.array(*[F.get("words", F.col("word_no") - gap) for gap in _CONTEXT]))
+        .withColumn("words", F.slice("words", F.col("word_no") + 1, longest + len(_CONTEXT)))
     )
     phrase = F.concat_ws(" ", F.slice("words", 1, F.col("word_count")))
     candidates = join_by_hash(places, openings, "word", "inner").withColumn("phrase", phrase)
     found = candidates.join(phrases, ["phrase", "word_count"])
-    return found.select("ticker", *carried, "phrase", "word_count", "field_no", "word_no")
+    after = F.array(*[F.get("words", F.col("word_count") + gap - 1) for gap in _CONTEXT]).alias("after")
+    return found.select("ticker", *carried, "phrase", "word_count", "field_no", "word_no", "before", after)
 
 
 def tag_articles(articles: DataFrame, phrases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.operators.columns import union_batches
-from tickertone.operators.scaling import BROADCAST_LIMIT_BYTES, Lookup, broadcast_when, with_running_total
+from tickertone.operators.scaling import Lookup, broadcast_when, fits_broadcast, with_running_total
 from tickertone.scratch import materialize, measure
 
 # A generous bound on one 64-digit key in a broadcast table.
@@ -70,7 +70,7 @@ def merge_runs(stored: DataFrame, batch: DataFrame, order: Sequence[str]) -> Mer
     Runs apply in ``run_id`` order, and the columns ``order`` place each row within its run, without ties.
     ``batch`` is read several times, mostly by column, so it should be a staged table.
     """
-    small = batch.count() * _KEY_BYTES <= BROADCAST_LIMIT_BYTES
+    small = fits_broadcast(batch.count() * _KEY_BYTES)
     lookup = broadcast_when(small)
 
     def taken(key: str) -> DataFrame:

@@ -136,6 +136,11 @@ def _ticker_outcome() -> Column:
     )
 
 
+def with_ticker_outcome(entries: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the ``outcome`` that :func:`run_outcomes` implies for each ``run_id`` and ``ticker_ord``."""
+    return entries.join(runs, "run_id").withColumn("outcome", _ticker_outcome()).drop("run_outcome", "stop_ord")
+
+
 def _accepted(due: DataFrame, runs: DataFrame) -> DataFrame:
     return due.join(runs, "run_id").where(_ticker_outcome() == "fetched").drop("run_outcome", "stop_ord")
 
@@ -179,4 +184,4 @@ def run_ticker_outcomes(pages: DataFrame, max_pages: int = 1) -> DataFrame:
     searched = pages.withColumn("ticker", F.upper("symbol")).select(*entry, F.lit(0).alias("found"))
     retrieved = fetched_batches(pages, max_pages, runs).select(*entry, F.lit(1).alias("found"))
     counts = searched.union(retrieved).groupBy(*entry).agg(F.sum("found").alias("retrieved_count"))
-    return counts.join(runs, "run_id").select(*entry, _ticker_outcome().alias("outcome"), "retrieved_count")
+    return with_ticker_outcome(counts, runs).select(*entry, "outcome", "retrieved_count")

@@ -30,6 +30,10 @@ def _salt(rows: DataFrame, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(4 * partitions))
 
 
+def fits_broadcast(size_in_bytes: int) -> bool:
+    return size_in_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_when(small: bool) -> Lookup:
     """How to pass a table to a join: marked for broadcast if it is known to be small, else left to a shuffle."""
     return F.broadcast if small else lambda table: table
@@ -38,7 +42,7 @@ def broadcast_when(small: bool) -> Lookup:
 def measure_lookup(table: DataFrame) -> tuple[DataFrame, Lookup]:
     """Compute a table once, and decide by its measured size how tables of that size are joined."""
     kept, found = measure(table, size=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
-    return kept, broadcast_when((found["size"] or 0) <= BROADCAST_LIMIT_BYTES)
+    return kept, broadcast_when(fits_broadcast(found["size"] or 0))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -15,10 +15,13 @@ from tickertone.operators.dating import with_published_time
 from tickertone.operators.dedup import dedup_by_url
 from tickertone.operators.matching import match_aliases
 from tickertone.operators.responses import PAGE_SIZE
-from tickertone.operators.scaling import broadcast_if_small, top_per_key
-from tickertone.scratch import materialize
+from tickertone.operators.scaling import broadcast_when, fits_broadcast, top_per_key
+from tickertone.scratch import materialize, measure
 from tickertone.sources.schemas import ARTICLE_COLUMNS
 
+# A generous bound on one article id in a broadcast table.
+_ID_BYTES = 32
+
 
 @dataclass(frozen=True)
 class SearchPeriod:
@@ -67,9 +70,19 @@ def in_language(corpus: DataFrame, language: str = "en") -> DataFrame:
     return corpus.where(F.col("lang") == language)
 
 
+def _may_lie_in(period: SearchPeriod) -> Column:
+    """A generous test on the raw time that Parquet can apply to whole row groups.
+
+    An offset moves a date by one day at most. Text that starts with white space sorts before or after all dates.
+    """
+    raw = F.col("published_at")
+    first, beyond = period.start - timedelta(days=1), period.end + timedelta(days=2)
+    return raw.between(first.isoformat(), beyond.isoformat()) | (raw < "!") | (raw > "~")
+
+
 def filter_language_dates(corpus: DataFrame, period: SearchPeriod, language: str = "en") -> DataFrame:
     """The articles in one language whose UTC date lies in the period, with their ``published_time``."""
-    dated = with_published_time(in_language(corpus, language))
+    dated = with_published_time(in_language(corpus, language).where(_may_lie_in(period)))
     return dated.where(F.col("published_time").cast("date").between(period.start, period.end))
 
 
@@ -113,7 +126,10 @@ def news_for_tickers(
 
     Ranking works on ids and times; the text is fetched for the chosen articles only.
     """
-    chosen = _newest(_search_results(corpus, aliases, period), page_size * max_pages).drop("published_time")
-    articles = with_article_fields(broadcast_if_small(chosen), corpus)
+    ranked = _newest(_search_results(corpus, aliases, period), page_size * max_pages)
+    chosen, size = measure(ranked.drop("published_time"), rows=F.count("*"))
+    lookup = broadcast_when(fits_broadcast(size["rows"] * _ID_BYTES))
+    wanted = corpus.where(_may_lie_in(period)).join(lookup(chosen.select("article_id")), "article_id", "left_semi")
+    articles = with_article_fields(chosen, wanted)
     distinct = dedup_by_url(articles, ["ticker"], ["interval_idx", "newest_rank"])
     return distinct.select(*ARTICLE_COLUMNS, news_id().alias("news_id"), "article_id", "interval_idx", "newest_rank")

@@ -59,6 +59,11 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stories.story_clusters(Tables(spark, data_dir).store())
 
 
+def story_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker summary with each story counted once, however often it was reprinted or edited."""
+    return stories.story_summary(Tables(spark, data_dir).store())
+
+
 def reworded_reprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Syndicated copies whose headline was lightly reworded."""
     return reprints.reworded_reprints(Tables(spark, data_dir).store())

@@ -48,6 +48,12 @@ def run_ticker_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.run_ticker_outcomes(Tables(spark, data_dir).pages())
 
 
+def fetch_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched tickers ranked by how long ago a run last fetched them, so that none is starved."""
+    tables = Tables(spark, data_dir)
+    return coverage.fetch_priorities(tables.watchlist(), tables.pages())
+
+
 def truncated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches that lost results to the page limit."""
     return coverage.truncated_intervals(Tables(spark, data_dir).pages())
