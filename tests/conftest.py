@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
     """A local session in a zone with daylight saving time, on which no result may depend."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),

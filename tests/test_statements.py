@@ -1,4 +1,9 @@
-"""Every query that has an SQL statement gives exactly its rows, on ordinary, odd and empty tables."""
+"""Every query that has an SQL statement gives exactly its rows, on ordinary, odd and empty tables.
+
+The other queries must give no rows on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,22 +13,31 @@ from tickertone.plans import sql
 from tickertone.plans.catalog import all_queries
 
 QUERIES = all_queries()
+CASES = [
+    (name, tables)
+    for name in QUERIES
+    for tables in (("ordinary", "odd", "empty") if sql.has_statement(name) else ("empty",))
+]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name)])
-def test_query_gives_the_rows_of_its_statement(spark, any_dir, name):
-    assert_matches_statement(QUERIES[name](spark, any_dir), name, any_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if sql.has_statement(name):
-        assert_matches_statement(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+def checks(request, spark, data_dir, odd_dir, tmp_path_factory):
+    """The selected cases, run a few at a time because one small query leaves most cores idle."""
+    folders = {"ordinary": data_dir, "odd": odd_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"), {})}
+
+    def check(name, tables):
+        result = QUERIES[name](spark, folders[tables])
+        if sql.has_statement(name):
+            assert_matches_statement(result, name, folders[tables])
+        else:
+            assert result.collect() == []
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(check, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_result(checks, case):
+    checks[case].result()
