@@ -1,45 +1,72 @@
 """Planning search windows small enough that no result is lost to the page limit.
 
-Where a window is cut does not depend on the data, so each second knows every window that could come to
-hold it. One aggregation counts them all, in place of one pass over the data per level of halving. Times
-are whole seconds since the start of the period.
+Matches are first counted per ticker and second. Where a window is cut does not depend on the data, so each
+second knows the windows that could come to hold it, and one aggregation settles several levels of halving.
+Times are whole seconds since the start of the period; a window runs from ``low`` up to ``high``.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, time
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions import times
+from tickertone.operators.columns import union_batches
 from tickertone.operators.matching import match_aliases
 from tickertone.operators.responses import PAGE_SIZE
 from tickertone.operators.search import SearchPeriod, date_intervals, filter_language_dates
-from tickertone.scratch import materialize
+from tickertone.scratch import materialize, measure
 
 _DAY = 24 * 60 * 60
+_LEVELS_PER_PASS = 7
 
 
 def _middle(low: Column, high: Column) -> Column:
     return F.shiftright(low + high, 1)
 
 
-def _span(low: Column, high: Column, *more: Column) -> Column:
-    return F.struct(low.alias("low"), high.alias("high"), *more)
+def _is_full(limit: int) -> Column:
+    return (F.col("article_count") > limit) & (F.col("high") - F.col("low") > 1)
 
 
-def _enclosing_windows(levels: int) -> Column:
-    """The window ``low`` to ``high`` and, level by level, the half of it that holds ``second``."""
+def _path() -> Column:
+    """A second's window followed, level by level, by the half that holds the second.
+
+    This is a fold because the optimizer takes exponential time over a chain of such projections.
+    """
+
+    def window(depth: Column, low: Column, high: Column) -> Column:
+        return F.struct(depth, low, high).cast("struct<split_depth: int, low: bigint, high: bigint>")
 
     def descend(path: Column, _: Column) -> Column:
         last = F.element_at(path, -1)
-        middle = _middle(last.low, last.high)
-        half = F.when(F.col("second") < middle, _span(last.low, middle)).otherwise(_span(middle, last.high))
-        return F.when(last.high - last.low > 1, F.concat(path, F.array(half))).otherwise(path)
+        depth, middle = last.split_depth + 1, _middle(last.low, last.high)
+        half = F.when(F.col("second") < middle, window(depth, last.low, middle))
+        return F.array_append(path, half.otherwise(window(depth, middle, last.high)))
+
+    start = F.array(window(F.col("split_depth"), F.col("low"), F.col("high")))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_LEVELS_PER_PASS)), start, descend)
+
 
-    start = F.array(_span(F.col("low"), F.col("high"))).cast("array<struct<low: bigint, high: bigint>>")
-    return F.aggregate(F.sequence(F.lit(1), F.lit(levels)), start, descend)
+def _halves_of_full_windows(seconds: DataFrame, limit: int) -> DataFrame:
+    """Both halves, with their counts, of every full window that a ``path`` leads through."""
+    middle = _middle(F.col("low"), F.col("high"))
+    total, early = F.col("article_count"), F.col("early_count")
+    windows = (
+        seconds.select("ticker", "second", total, F.inline(F.slice("path", 1, _LEVELS_PER_PASS)))
+        .groupBy("ticker", "split_depth", "low", "high")
+        .agg(
+            F.sum(total).alias("article_count"),
+            F.sum(F.when(F.col("second") < middle, total).otherwise(0)).alias("early_count"),
+        )
+    )
+    halves = F.stack(F.lit(2), "low", middle, early, middle, "high", total - early)
+    return windows.where(_is_full(limit)).select(
+        "ticker", (F.col("split_depth") + 1).alias("split_depth"), halves.alias("low", "high", "article_count")
+    )
 
 
 def split_windows(matches: DataFrame, period: SearchPeriod, limit: int = PAGE_SIZE) -> DataFrame:
@@ -49,48 +76,34 @@ def split_windows(matches: DataFrame, period: SearchPeriod, limit: int = PAGE_SI
     """
     origin = times.moment(datetime.combine(period.start, time()))
     step, length = period.step_days * _DAY, period.days * _DAY
-    low, high, count, second = F.col("low"), F.col("high"), F.col("article_count"), F.col("second")
-    is_full = (count > limit) & (high - low > 1)
+    low, second = F.col("low"), F.col("second")
+    undivided = {"high": F.least(low + step, F.lit(length)), "split_depth": F.lit(0)}
 
     timed = matches.select("ticker", times.seconds_between(origin, F.col("published_time")).alias("second"))
-    per_second = timed.where(second.between(0, length - 1)).groupBy("ticker", "second")
-    busy = materialize(per_second.agg(F.count("*").alias("article_count"))).withColumn("low", second - second % step)
-
-    every_interval = date_intervals(busy.select("ticker").distinct(), period).select(
+    counted = timed.where(second.between(0, length - 1)).groupBy("ticker", "second").count()
+    seconds = materialize(counted).withColumnRenamed("count", "article_count").withColumn("low", second - second % step)
+    every_interval = date_intervals(seconds.select("ticker").distinct(), period).select(
         "ticker", (F.col("interval_idx").cast("bigint") * step).alias("low"), F.lit(0).alias("article_count")
     )
-    intervals = (
-        every_interval.unionByName(busy.drop("second"))
-        .groupBy("ticker", "low")
-        .agg(F.sum(count).alias("article_count"))
-        .withColumns({"high": F.least(low + step, F.lit(length)), "split_depth": F.lit(0)})
-    )
-
-    # An interval has one row per second at most.
-    crowded = (
-        busy.withColumn("in_interval", F.sum(count).over(Window.partitionBy("ticker", "low")))
-        .where(F.col("in_interval") > limit)
-        .withColumn("high", F.least(low + step, F.lit(length)))
-    )
-    enclosing = F.posexplode(_enclosing_windows(step.bit_length())).alias("depth", "window")
-    middle, early = _middle(low, high), F.col("early_count")
-    cut = (
-        crowded.select("ticker", second, count, enclosing)
-        .select("ticker", second, count, "depth", "window.*")
-        .groupBy("ticker", "depth", "low", "high")
-        .agg(
-            F.sum(count).alias("article_count"),
-            F.sum(F.when(second < middle, count).otherwise(0)).alias("early_count"),
-        )
-        .where(is_full)
-    )
-    both = F.array(
-        _span(low, middle, early.alias("article_count")), _span(middle, high, (count - early).alias("article_count"))
-    )
-    halves = cut.select("ticker", (F.col("depth") + 1).alias("split_depth"), F.inline(both))
-
-    bounds = [(origin + times.seconds(low)).alias("window_start"), (origin + times.seconds(high)).alias("window_end")]
-    return intervals.unionByName(halves).where(~is_full).select("ticker", *bounds, "split_depth", count)
+    intervals = every_interval.unionByName(seconds.drop("second")).groupBy("ticker", "low")
+    windows = intervals.agg(F.sum("article_count").alias("article_count")).withColumns(undivided)
+    seconds = seconds.withColumns(undivided)
+
+    settled = []
+    for depth in count(0, _LEVELS_PER_PASS):
+        still_full = _is_full(limit) & (F.col("split_depth") == depth)
+        windows, found = measure(windows, full=F.count_if(still_full))
+        settled.append(windows.where(~_is_full(limit)))
+        if not found["full"]:
+            break
+        crowded = seconds.join(windows.where(still_full), ["ticker", "low"], "left_semi")
+        traced = materialize(crowded.select("ticker", second, "article_count", _path().alias("path")))
+        windows = _halves_of_full_windows(traced, limit)
+        deepest = F.element_at("path", -1)
+        seconds = traced.withColumns({name: deepest[name] for name in ("split_depth", "low", "high")})
+
+    bounds = {"window_start": origin + times.seconds(low), "window_end": origin + times.seconds(F.col("high"))}
+    return union_batches(*settled).withColumns(bounds).select("ticker", *bounds, "split_depth", "article_count")
 
 
 def split_full_intervals(
