@@ -41,10 +41,12 @@ def test_from_a_csv_store_to_a_report(spark, tmp_path, run):
     assert column(exported, "sentiment_label") == ["negative", "neutral", "neutral"]
 
 
-def test_from_a_corpus_to_a_report(spark, tmp_path, run):
+def test_from_a_corpus_to_a_report(spark, tmp_path, run, capsys):
     assert run("backfill --store @store --tables @tables") == 0
     assert run("update-from-corpus --store @store --tables @tables --end 2025-03-31") == 0
     assert run("maintain --store @store --tables @tables") == 0
+    assert run("obsolete @store") == 0
+    assert f"{tmp_path}/store/v000001" in capsys.readouterr().out
     assert run("report --store @store --output @report --format csv") == 0
     listed = report.read_report(spark, str(tmp_path / "report"), report.ALL_NEWS)
     assert sorted(column(listed, "news_id")) == sorted(column(read_store(spark, str(tmp_path / "store")), "news_id"))
@@ -68,6 +70,8 @@ def test_results_are_shown_or_saved(spark, tmp_path, run, capsys):
     assert set(column(spark.read.parquet(str(tmp_path / "requests")), "interval_idx")) == {0, 1}
 
 
-def test_a_missing_store_is_reported_without_a_trace(run, capsys):
+def test_missing_locations_are_reported_without_a_trace(run, capsys):
     assert run("report --store @absent --output @report") == 1
     assert "No news store at" in capsys.readouterr().err
+    assert run("update --landing @absent --store @store --tables @tables") == 1
+    assert "No landing folder at" in capsys.readouterr().err

@@ -1,3 +1 @@
 """Ticker news collection, sentiment scoring and reporting on Apache Spark."""
-
-__version__ = "0.1.0"

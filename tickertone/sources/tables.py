@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tickertone.operators.aliases import company_aliases
 from tickertone.operators.sentiment import Lexicon
 from tickertone.sources import schemas
+from tickertone.sources.files import Files
 
 
 def read_pages(spark: SparkSession, landing: str, file_format: str = "json") -> DataFrame:
     """Read the search responses landed in a folder or its subfolders, one row per request."""
+    if not Files(spark, landing).exists(landing):
+        raise FileNotFoundError(f"No landing folder at {landing}")
     reader = spark.read.format(file_format).schema(schemas.RESPONSE_PAGES)
     return reader.options(recursiveFileLookup="true", mode="FAILFAST").load(landing)
 
