@@ -85,10 +85,12 @@ def test_running_total(skewed):
     assert column(totals.orderBy("id"), "total") == list(accumulate(range(len(ROWS))))
 
 
-def test_only_small_tables_are_broadcast(skewed, capsys, monkeypatch, nothing_is_small):
-    assert "Broadcast" not in plan_of(skewed.join(scaling.broadcast_if_small(skewed), "id"), capsys)
-    monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", 1 << 20)
+def test_the_measured_size_decides_on_a_broadcast_whatever_spark_estimates(skewed, capsys, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "BroadcastHashJoin" in plan_of(skewed.join(scaling.broadcast_if_small(skewed), "id"), capsys)
+    configure("spark.sql.autoBroadcastJoinThreshold", "1g")
+    monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", 1000)
+    assert "Broadcast" not in plan_of(skewed.join(scaling.broadcast_if_small(skewed), "id"), capsys)
 
 
 @pytest.mark.parametrize("name", ["update_news_store", "news_for_tickers", "point_in_time_summary"])

@@ -2,7 +2,7 @@
 
 Use it with :func:`~tickertone.operators.sentiment.score_sentiment` where new scores are to be compared
 with scores from that analyser. Idioms count wherever they stand, and so do lexicon entries of two or three
-words. Emoji are read by their Unicode names.
+words. Emoji are read by their Unicode names. In these three points scores can differ from the analyser's.
 """
 
 from __future__ import annotations
@@ -117,8 +117,8 @@ def _emphasis(piece: Column) -> Column:
     return F.when(F.col("_mixed_case") & is_shouted(piece), CAPITALS_GAIN).otherwise(0)
 
 
-def extended_rules(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each token's ``_contribution``, with modifiers applied one after another, nearest first."""
+def _tokens_in_context(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The tokens that may carry a valence, with what the lexicon says about them and their neighbours."""
     tokens = explode_tokens(
         texts.withColumn("_text", spell_emoji(F.col("_text"))),
         (-3, -2, -1, 1, 2),
@@ -131,27 +131,39 @@ def extended_rules(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         .withColumn("_following", lookup_form(neighbour(1)))
         .join(lexicon.valences.toDF("_following", "_following_valence"), "_following", "left")
     )
-    value, negation = F.col("_value"), float(NEGATION_FACTOR)
+    return with_preceding_modifiers(kept, lexicon)
+
+
+def _apply_modifier(tokens: DataFrame, lexicon: Lexicon, distance: int) -> DataFrame:
+    """Let the token ``distance`` places earlier strengthen, weaken or negate ``_value``."""
+    value, effect = F.col("_value"), F.col(f"_effect_{distance}")
+    shouted = F.when(effect != "negator", _emphasis(neighbour(-distance))).otherwise(0)
+    gain = (degree_of(effect, F.lit(DEGREE_GAIN)) + shouted) * DEGREE_WEIGHTS[distance]
+    # A word with a valence of its own does not modify others, and "no" has had its turn.
+    is_modifier = F.col("_own").isNull() & (_earlier(distance) != "no")
+    modified = F.when(is_modifier, strengthened(value, gain) * _negation(distance)).otherwise(value)
+    own_valences = lexicon.valences.toDF(f"_token_{distance}", "_own")
+    return tokens.join(own_valences, f"_token_{distance}", "left").withColumn("_value", modified).drop("_own")
+
+
+def _negated_if(condition: Column) -> Column:
+    return F.when(condition, float(NEGATION_FACTOR)).otherwise(1.0)
+
+
+def extended_rules(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each token's ``_contribution``, with modifiers applied one after another, nearest first."""
     after_no = (_earlier(1) == "no") | (_earlier(2) == "no") | ((_earlier(3) == "no") & _earlier(1).isin("or", "nor"))
     weighed = (
-        with_preceding_modifiers(kept, lexicon)
-        .withColumn("_value", _base_valence() * F.when(after_no, negation).otherwise(1.0))
-        .withColumn("_value", strengthened(value, _emphasis(F.col("_piece"))))
+        _tokens_in_context(texts, lexicon)
+        .withColumn("_value", _base_valence() * _negated_if(after_no))
+        .withColumn("_value", strengthened(F.col("_value"), _emphasis(F.col("_piece"))))
     )
-    for distance, weight in DEGREE_WEIGHTS.items():
-        effect = F.col(f"_effect_{distance}")
-        shouted = F.when(effect != "negator", _emphasis(neighbour(-distance))).otherwise(0)
-        modified = strengthened(value, (degree_of(effect, F.lit(DEGREE_GAIN)) + shouted) * weight) * _negation(distance)
-        # A word with a valence of its own does not modify others, and "no" has had its turn.
-        is_modifier = F.col("_own").isNull() & (_earlier(distance) != "no")
-        weighed = (
-            weighed.join(lexicon.valences.toDF(f"_token_{distance}", "_own"), f"_token_{distance}", "left")
-            .withColumn("_value", F.when(is_modifier, modified).otherwise(value))
-            .drop("_own")
-        )
+    for distance in DEGREE_WEIGHTS:
+        weighed = _apply_modifier(weighed, lexicon, distance)
+
     pairs = F.array(F.concat_ws(" ", _earlier(2), _earlier(1)), F.concat_ws(" ", _earlier(3), _earlier(2)))
     hedged = F.arrays_overlap(pairs, F.lit(list(DAMPENING_PHRASES)))
-    dampened = strengthened(value, F.when(hedged, -DEGREE_GAIN).otherwise(0))
+    dampened = strengthened(F.col("_value"), F.when(hedged, -DEGREE_GAIN).otherwise(0))
     after_least = (_earlier(1) == "least") & ~F.coalesce(_earlier(2), F.lit("")).isin("at", "very")
-    contribution = dampened * F.when(after_least, negation).otherwise(1.0) * F.col("_contrast")
+    contribution = dampened * _negated_if(after_least) * F.col("_contrast")
     return weighed.withColumn("_contribution", contribution.cast("decimal(18, 12)"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.operators.columns import union_batches
-from tickertone.operators.scaling import Lookup, broadcast_when, fits_broadcast, with_running_total
+from tickertone.operators.scaling import Lookup, broadcast_when, fits_broadcast, shuffled, with_running_total
 from tickertone.scratch import materialize, measure
 
 # A generous bound on one 64-digit key in a broadcast table.
@@ -36,7 +36,7 @@ class Merge:
 
 def new_articles_only(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The fetched rows whose ``news_id`` is not stored. The store may hold repeats."""
-    return batch.join(stored.select("news_id").distinct(), "news_id", "left_anti")
+    return batch.join(shuffled(stored.select("news_id").distinct()), "news_id", "left_anti")
 
 
 def _settle(claims: DataFrame, lookup: Lookup) -> tuple[DataFrame, int]:

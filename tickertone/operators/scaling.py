@@ -34,9 +34,14 @@ def fits_broadcast(size_in_bytes: int) -> bool:
     return size_in_bytes <= BROADCAST_LIMIT_BYTES
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Rule out a broadcast. Spark takes every string for 20 bytes, and so underrates tables of keys."""
+    return table.hint("merge")
+
+
 def broadcast_when(small: bool) -> Lookup:
-    """How to pass a table to a join: marked for broadcast if it is known to be small, else left to a shuffle."""
-    return F.broadcast if small else lambda table: table
+    """How to pass a table to a join: by broadcast if it is known to be small, otherwise by a shuffle."""
+    return F.broadcast if small else shuffled
 
 
 def measure_lookup(table: DataFrame) -> tuple[DataFrame, Lookup]:
@@ -106,7 +111,7 @@ def with_group_totals(
     group = Window.partitionBy(*[f"_of_{key}" for key in keys])
     whole = partial.withColumns({name: fold(F.col(name)).over(group) for name, (fold, _) in totals.items()})
     same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in slice_key]
-    return salted.join(whole, same_slice).select(*rows.columns, *totals)
+    return salted.join(shuffled(whole), same_slice).select(*rows.columns, *totals)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str, how: str) -> DataFrame:
@@ -115,8 +120,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: s
     A lookup row is copied only for the salts that its key uses. ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", _salt(rows, row_id))
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    copies = salted.select(*on, "_salt").distinct().join(shuffled(lookup), list(on))
+    return salted.join(shuffled(copies), [*on, "_salt"], how).drop("_salt")
 
 
 def _sorted_ranges(rows: DataFrame, order: Ordering) -> DataFrame:
