@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import TABLE_SCHEMAS, land_json, write_file, write_tables
+from tests.builders import TABLE_SCHEMAS, land_json, stored, write_file, write_tables
 from tests.comparing import assert_matches_statement
 from tests.odd_data import odd_tables
 from tickertone.plans.store import with_origin, working_store
@@ -92,6 +92,23 @@ def test_the_streaming_update_equals_the_batch_update(spark, odd_dir, tmp_path,
     assert_matches_statement(with_origin(read_store(spark, store_path), "run_id"), "update_news_store", odd_dir)
 
 
+def test_the_summary_follows_an_anchor_that_creeps_through_a_day(spark, tmp_path, feed):
+    arrivals = [
+        [("OLD", None)],
+        [("OLD", "2025-03-01T06:00:00Z"), ("OLD", "2025-03-01T18:00:00Z")],
+        [("NEW", "2025-03-31T06:00:00Z")],
+        [(None, "2025-03-31T06:00:01Z"), ("OLD", "2025-03-01T12:00:00Z")],
+    ]
+    rows, table_path = [], str(tmp_path / "table")
+    for step, arrival in enumerate(arrivals):
+        new = [stored(10 * step + n, ticker=ticker, published_at=time) for n, (ticker, time) in enumerate(arrival)]
+        rows += new
+        write_file(tmp_path / "landing" / f"{step}.parquet", TABLE_SCHEMAS["news_store"], new)
+        news.stream_ticker_summary(feed, table_path).awaitTermination()
+        so_far = write_tables(tmp_path / f"step{step}", {"news_store": rows})
+        assert_matches_statement(whole_table(spark, table_path), "ticker_summary", so_far)
+
+
 def test_a_table_refuses_increments_from_a_new_checkpoint(spark, odd_dir, tmp_path, feed):
     Tables(spark, odd_dir).store().repartition(2).write.parquet(feed.landing_path)
     table_path = str(tmp_path / "table")

@@ -8,13 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions import times
 from tickertone.functions.scores import known_score, label_of
-from tickertone.operators.dating import in_window, with_anchor, with_published_time
+from tickertone.operators.dating import latest_timestamp, with_published_time
 from tickertone.operators.summary import (
     SCORE_TALLIES,
     TALLIES,
@@ -29,25 +29,44 @@ from tickertone.sources.versions import Division, VersionedTable
 from tickertone.streaming.runtime import Feed, Increment
 
 
-def _with_saved(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    return table.read().unionByName(rows) if table.current else rows
+def _day() -> Column:
+    return F.col("published_time").cast("date")
+
+
+def _per_day(tallies: DataFrame) -> DataFrame:
+    """Add tallies up per ticker and day, dating each sum by its newest row."""
+    days = tallies.groupBy("ticker", _day().alias("day"))
+    return days.agg(F.max("published_time").alias("published_time"), *sums_of()).drop("day")
+
+
+def _opening_days(tallies: DataFrame, window_days: Sequence[int]) -> list[str]:
+    """The dates on which the windows open, earliest first; none while no row is dated."""
+    anchor_day = F.col("anchor_time").cast("date")
+    dates = [F.date_sub(anchor_day, days).cast("string") for days in sorted(window_days, reverse=True)]
+    return latest_timestamp(tallies).select(F.array_compact(F.array(*dates))).first()[0]
 
 
 def stream_ticker_summary(feed: Feed, table_path: str, window_days: Sequence[int] = WINDOW_DAYS) -> StreamingQuery:
     """Publish the ticker summary after every increment.
 
-    The state, kept in ``tallies`` below the table, has a row per ticker and time inside the longest window.
-    The anchor never moves back, so anything older is folded into one undated row per ticker.
+    A day lies wholly inside or outside a window, unless the window opens on it. The summary is therefore
+    made from daily tallies, kept in ``days`` below the table, and from tallies by exact time for the opening
+    days alone. Those are appended to ``moments`` for every day on which a window can still open.
     """
 
     def apply(increment: Increment) -> None:
-        state, summary = VersionedTable(feed.spark, f"{table_path}/tallies"), VersionedTable(feed.spark, table_path)
-        if increment.is_new_to(state):
-            recent_time = F.when(in_window(max(window_days)), F.col("published_time")).alias("published_time")
-            tallies = with_anchor(_with_saved(increment.rows, state)).groupBy("ticker", recent_time)
-            state.replace(tallies.agg(*sums_of()), **increment.notes)
+        summary = VersionedTable(feed.spark, table_path)
+        days, moments = (VersionedTable(feed.spark, f"{table_path}/{name}") for name in ("days", "moments"))
+        if increment.is_new_to(days):
+            days.upsert(_per_day(increment.rows), Division(times.month_name(_day())), _per_day, **increment.notes)
+        opening = _opening_days(days.read(), window_days)
+        if increment.is_new_to(moments):
+            recent = increment.rows.where(_day() >= opening[0] if opening else F.lit(False))
+            exact = recent.groupBy("ticker", "published_time").agg(*sums_of())
+            moments.append(exact, Division(_day().cast("string")), **increment.notes)
         if increment.is_new_to(summary):
-            summary.replace(summarize_tallies(state.read(), window_days), **increment.notes)
+            whole_days = days.read().where(_day().isNull() | ~_day().cast("string").isin(opening))
+            summary.replace(summarize_tallies(whole_days.union(moments.read(opening)), window_days), **increment.notes)
 
     return feed.start(with_tallies(feed.read(NEWS_STORE)).select("ticker", "published_time", *TALLIES), apply)
 
@@ -113,7 +132,8 @@ def stream_news_bursts(feed: Feed, table_path: str, gap_minutes: int = 60) -> St
     def apply(increment: Increment) -> None:
         table = VersionedTable(feed.spark, table_path)
         if increment.is_new_to(table):
-            spans = _with_saved(_add_up_spans(increment.rows, "slot"), table)
+            arrived = _add_up_spans(increment.rows, "slot")
+            spans = table.read().unionByName(arrived) if table.current else arrived
             table.replace(_join_spans(spans, gap), **increment.notes)
 
     return feed.start(points, apply)
