@@ -34,11 +34,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file so that readers see either all of it or nothing."""
         pending = self._path(f"{path}.{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(pending, self._path(path)):
