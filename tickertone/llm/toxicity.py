@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.arrays import SPACE, combine, letter_stream, runs_of
+from tickertone.llm.arrays import SPACE, combine, letter_stream, runs_of, window_hashes, word_hashes
 from tickertone.llm.optimize import dot, minimize
-from tickertone.llm.runtime import Batches, Columns, add_columns, as_strings, keep, map_batches
+from tickertone.llm.runtime import Batches, Columns, add_columns, as_bytes, as_strings, keep, map_batches
 from tickertone.operators.scaling import first_per_key, shuffled
 from tickertone.scratch import measure
 
@@ -40,11 +40,12 @@ IDENTITY_TERMS = (
     ("disabled", "blind", "deaf", "autistic", "elderly", "young"),
 )
 
-_STEM_LETTERS = (3, 4, 5, 6, 7)
+_STEM_LETTERS = range(3, 11)
 _FEATURE_BITS = 40
-# A feature is used if chance would bring about so strong a lean to one class less than once in 100,000.
-_LEAST_EVIDENCE = 19.5
-_FEWEST_FEATURES = 50
+# A feature is used if chance would make it lean so clearly only once in a hundred times, and if it leans this far.
+_LEAST_EVIDENCE = 6.63
+_LEAST_LOG_RATIO = 1.0
+_FAMILY_WINDOW = 8
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 Groups = Sequence[Sequence[str]]
@@ -131,6 +132,13 @@ def _counterfactuals(vocabulary: np.ndarray, groups: Groups, batches: Batches) -
                 yield [lost for lost, _ in changes], [gained for _, gained in changes]
 
 
+def _families(texts: pa.Array) -> Columns:
+    """The least hash of each text's runs of words, which its near copies mostly share."""
+    words, counts = word_hashes(as_bytes(texts))
+    each = np.split(words, counts.cumsum()[:-1])
+    return [[int(window_hashes(one, min(len(one), _FAMILY_WINDOW)).min()) >> 1 if len(one) else 0 for one in each]]
+
+
 def _class_counts(batches: Batches) -> Iterator[Columns]:
     """In how many toxic texts of a batch each feature occurs, and in how many texts in all."""
     for batch in batches:
@@ -142,6 +150,8 @@ def _class_counts(batches: Batches) -> Iterator[Columns]:
 
 def _telling_features(examples: DataFrame, toxic: int, total: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that lean most clearly to toxic texts (by the G-test), and their log ratios between the classes."""
+    if not 0 < toxic < total:
+        return np.empty(0, np.int64), np.empty(0)
     counts = map_batches(examples, _class_counts, "feature long, toxic long, texts long").groupBy("feature")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     hits, texts = F.col("toxic"), F.col("texts")
@@ -152,15 +162,21 @@ def _telling_features(examples: DataFrame, toxic: int, total: int, most: int) ->
         (total - toxic - texts + hits, (total - texts) * (total - toxic)),
     )
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen * total / margins)).otherwise(0) for seen, margins in cells)
-    ratio = F.log((hits + 0.5) / (toxic + 1)) - F.log((texts - hits + 0.5) / (total - toxic + 1))
-    leaning = counts.where(hits * total > texts * toxic).select("feature", evidence.alias("evidence"), ratio.alias("ratio"))
-    best = leaning.orderBy(F.desc("evidence"), "feature").limit(most).toArrow()
-    best = best[: max(_FEWEST_FEATURES, int((best["evidence"].to_numpy() >= _LEAST_EVIDENCE).sum()))]
+    share = toxic / total
+    ratio = F.log((hits + share) / toxic) - F.log((texts - hits + 1 - share) / (total - toxic))
+    judged = counts.select("feature", evidence.alias("evidence"), ratio.alias("ratio"))
+    telling = judged.where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("ratio") >= _LEAST_LOG_RATIO))
+    best = telling.orderBy(F.desc("evidence"), "feature").limit(most).toArrow()
     return best["feature"].to_numpy(), best["ratio"].to_numpy()
 
 
-def _fit(texts: pa.Table, swaps: pa.Table, scales: np.ndarray, fairness: float, penalty: float) -> np.ndarray:
-    """The weights, then the bias. A feature's weight is held back less the more it leans (Wang and Manning, 2012)."""
+def _fit(texts: pa.Table, swaps: pa.Table, ratios: np.ndarray, fairness: float, penalty: float) -> np.ndarray:
+    """The weights, then the bias.
+
+    A weight is held back the less, the further its feature leans (after Wang and Manning, 2012). The rise is steep,
+    or the many weak features of a long harmless text would add up to more than one insult.
+    """
+    scales = ratios**3 / 10
     held, lost, gained = _Sparse(texts["features"]), _Sparse(swaps["lost"]), _Sparse(swaps["gained"])
     labels, counts, repeats = texts["toxic"].to_numpy(), texts["count"].to_numpy(), swaps["count"].to_numpy()
 
@@ -194,22 +210,25 @@ def train_toxicity_model(
     Spark reduces each to those of the ``max_features`` most telling features that it holds, and only that is
     gathered for the fit. ``fairness`` weighs a swap against a labelled text; 0 turns the pairing off.
 
-    Null ids and labels are passed over, and a null text is empty. Repeated rows count once, and an id with both
-    labels is toxic. Without toxic examples, every text scores below one half.
+    Null ids and labels are passed over, and a null text is empty. Repeated rows and near copies with one label
+    count once, so that the harmless words of a much copied text are not learned. An id with both labels is toxic.
+    Without toxic examples, every text scores below one half.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     lot = F.xxhash64("doc_id"), "doc_id"
     drawn = known.join(shuffled(docs.select("doc_id")), "doc_id", "left_semi").orderBy(*lot).limit(max_examples)
-    examples = first_per_key(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"])
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    examples = first_per_key(add_columns(examples, ["text"], _families, "family long"), ["family", "toxic"], ["text"])
     examples, found = measure(examples, keep, toxic=F.count_if(F.col("toxic") == 1), total=F.count("*"))
-    vocabulary, scales = _telling_features(examples, found["toxic"], found["total"], max_features)
+    vocabulary, ratios = _telling_features(examples, found["toxic"], found["total"], max_features)
 
-    held = add_columns(examples, ["text"], lambda texts: [_present(vocabulary, as_strings(texts))], "features array<short>")
-    swaps = map_batches(examples, partial(_counterfactuals, vocabulary, identity_terms), "lost array<short>, gained array<short>")
+    held = add_columns(examples, ["text"], lambda text: [_present(vocabulary, as_strings(text))], "features array<int>")
+    work = partial(_counterfactuals, vocabulary, identity_terms)
+    swaps = map_batches(examples, work, "lost array<int>, gained array<int>")
     texts = held.groupBy("features", "toxic").count().orderBy("features", "toxic").limit(max_examples)
     swaps = swaps.groupBy("lost", "gained").count().orderBy(F.desc("count"), "lost", "gained").limit(max_examples)
-    fitted = _fit(texts.toArrow(), swaps.toArrow(), scales, fairness, penalty)
+    fitted = _fit(texts.toArrow(), swaps.toArrow(), ratios, fairness, penalty)
     return ToxicityModel(vocabulary, fitted[:-1], float(fitted[-1]))
 
 
