@@ -55,4 +55,4 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     chosen = keep(stars.groupBy("node").agg(F.min_by("component", F.xxhash64("component")).alias("component")))
     bridges = stars.withColumnRenamed("component", "other").join(shuffled(chosen), "node")
     bridges = bridges.where(F.col("other") != F.col("component")).select("other", "component").distinct()
-    return keep(_relabel(chosen, connected_components(bridges, links_per_task)))
+    return keep(_relabel(chosen, connected_components(bridges.toDF("node", "other"), links_per_task)))
