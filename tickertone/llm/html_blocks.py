@@ -42,6 +42,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A numeric reference far beyond Unicode, which Python would refuse to convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -88,7 +90,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if raw and not self.hiding_count:
-            self.parts.append(unescape(raw))
+            self.parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
             self.link_chars += len(self.parts[-1].strip()) * self.in_link
 
     def end_block(self) -> None:
