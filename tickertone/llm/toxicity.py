@@ -45,6 +45,8 @@ _FEATURE_BITS = 40
 # A feature is used if chance would make it lean so clearly only once in a hundred times, and if it leans this far.
 _LEAST_EVIDENCE = 6.63
 _LEAST_LOG_RATIO = 1.0
+# Among so many features, a lean is as likely real as not only with this much evidence.
+_EVEN_EVIDENCE = 14
 _FAMILY_WINDOW = 8
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -149,7 +151,12 @@ def _class_counts(batches: Batches) -> Iterator[Columns]:
 
 
 def _telling_features(examples: DataFrame, toxic: int, total: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that lean most clearly to toxic texts (by the G-test), and their log ratios between the classes."""
+    """The features that lean most clearly to toxic texts (by the G-test), and how freely each may be weighted.
+
+    The freedom grows with a feature's log ratio between the classes (after Wang and Manning, 2012) and with the
+    chance that its lean is real. It grows steeply, or the many weak features of a long harmless text would add
+    up to more than one insult.
+    """
     if not 0 < toxic < total:
         return np.empty(0, np.int64), np.empty(0)
     counts = map_batches(examples, _class_counts, "feature long, toxic long, texts long").groupBy("feature")
@@ -167,16 +174,12 @@ def _telling_features(examples: DataFrame, toxic: int, total: int, most: int) ->
     judged = counts.select("feature", evidence.alias("evidence"), ratio.alias("ratio"))
     telling = judged.where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("ratio") >= _LEAST_LOG_RATIO))
     best = telling.orderBy(F.desc("evidence"), "feature").limit(most).toArrow()
-    return best["feature"].to_numpy(), best["ratio"].to_numpy()
+    real = _chance((best["evidence"].to_numpy() - _EVEN_EVIDENCE) / 2)
+    return best["feature"].to_numpy(), best["ratio"].to_numpy() ** 3 / 10 * np.sqrt(real)
 
 
-def _fit(texts: pa.Table, swaps: pa.Table, ratios: np.ndarray, fairness: float, penalty: float) -> np.ndarray:
-    """The weights, then the bias.
-
-    A weight is held back the less, the further its feature leans (after Wang and Manning, 2012). The rise is steep,
-    or the many weak features of a long harmless text would add up to more than one insult.
-    """
-    scales = ratios**3 / 10
+def _fit(texts: pa.Table, swaps: pa.Table, scales: np.ndarray, fairness: float, penalty: float) -> np.ndarray:
+    """The weights, then the bias. Each weight is penalised in units of its scale."""
     held, lost, gained = _Sparse(texts["features"]), _Sparse(swaps["lost"]), _Sparse(swaps["gained"])
     labels, counts, repeats = texts["toxic"].to_numpy(), texts["count"].to_numpy(), swaps["count"].to_numpy()
 
@@ -221,14 +224,14 @@ def train_toxicity_model(
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = first_per_key(add_columns(examples, ["text"], _families, "family long"), ["family", "toxic"], ["text"])
     examples, found = measure(examples, keep, toxic=F.count_if(F.col("toxic") == 1), total=F.count("*"))
-    vocabulary, ratios = _telling_features(examples, found["toxic"], found["total"], max_features)
+    vocabulary, scales = _telling_features(examples, found["toxic"], found["total"], max_features)
 
     held = add_columns(examples, ["text"], lambda text: [_present(vocabulary, as_strings(text))], "features array<int>")
     work = partial(_counterfactuals, vocabulary, identity_terms)
     swaps = map_batches(examples, work, "lost array<int>, gained array<int>")
     texts = held.groupBy("features", "toxic").count().orderBy("features", "toxic").limit(max_examples)
     swaps = swaps.groupBy("lost", "gained").count().orderBy(F.desc("count"), "lost", "gained").limit(max_examples)
-    fitted = _fit(texts.toArrow(), swaps.toArrow(), ratios, fairness, penalty)
+    fitted = _fit(texts.toArrow(), swaps.toArrow(), scales, fairness, penalty)
     return ToxicityModel(vocabulary, fitted[:-1], float(fitted[-1]))
 
 
