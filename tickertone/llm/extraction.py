@@ -68,14 +68,16 @@ def _scope(blocks: Sequence[Block]) -> Element | None:
     the top heading has running text beside it; and failing that, the main element.
     """
     prose: Counter[Element] = Counter()
+    held: Counter[Element] = Counter()
     for block in blocks:
         if block.element.tag not in HEADINGS:
             prose.update(dict.fromkeys(block.element.lineage(), len(block.text) - block.link_chars))
+            held[_holder(block.element)] += len(block.text) - block.link_chars
     headlines = [block.element for block in blocks if block.element.tag == "h1" and not block.link_chars]
     titled = {outer for headline in headlines for outer in headline.lineage()}
     if articles := [element for element in prose if element.tag == "article"]:
         return max(articles, key=lambda element: (element in titled, prose[element]))
-    enough = max(prose.values(), default=0) / 4
+    enough = max(held.values(), default=0) / 2
     holders = [element for element in prose if prose[element] > enough and (element in titled or element.tag == "main")]
     return max(holders, key=lambda element: element.depth, default=None)
 
