@@ -1,15 +1,15 @@
 """The iterative analyses against dense linear algebra and planted structure."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import permutations
 from random import Random
 
 import numpy as np
 import pytest
 
-from tests.builders import store_of, stored
+from tests.builders import frame, store_of, stored
 from tests.comparing import stated
-from tickertone.analytics.communities import ticker_communities
+from tickertone.analytics.communities import find_communities, ticker_communities
 from tickertone.plans import analyses
 
 
@@ -67,6 +67,14 @@ def test_planted_sectors_become_peer_sets(spark):
     assert figures == expected | {"ALONE": ("ALONE", 1, None, None)}
 
 
+def test_a_long_chain_of_tied_links_is_cut_into_stretches(spark):
+    links = [(*ends, 1.0) for node in range(1500) for ends in ((node, node + 1), (node + 1, node))]
+    homes = dict(find_communities(frame(spark, "node int, other int, weight double", links)).collect())
+    inside = sum(homes[node] == homes[other] for node, other, _ in links) / len(links)
+    expected = sum((mass / len(links)) ** 2 for mass in Counter(homes[node] for node, *_ in links).values())
+    assert inside - expected > 0.94
+
+
 def test_peer_sets_are_as_modular_as_those_of_greedy_merging(spark, data_dir):
     homes = {row.ticker: row.community for row in analyses.ticker_communities(spark, data_dir).collect()}
     tickers, articles = sorted(homes), defaultdict(set)

@@ -1,11 +1,15 @@
 """Peer sets: groups of tickers that share more news with each other than chance would have it.
 
 Modularity is raised as in the Louvain method (Blondel et al., 2008). Nodes move to the neighbouring
-community that suits them best; communities then become the nodes of a smaller graph, and so on.
+community that suits them best; communities then become the nodes of a smaller graph, and so on until no
+move would raise the modularity.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +19,31 @@ from tickertone.operators.scaling import Lookup, broadcast_if_small, measure_loo
 from tickertone.operators.summary import SCORE_TALLIES, sums_of, tallied_mean, with_tallies
 from tickertone.scratch import materialize, measure, stage
 
+# A level ends when the moves still open promise less than this share of what they did at its start.
+# What they would have joined can still be joined at the next level.
+_LEVEL_REMAINDER = 0.05
+
+
+@dataclass(frozen=True)
+class _Standing:
+    """``nodes`` with the ``best`` community of each, their ``modularity`` and the ``promise`` of all single moves.
+
+    Both figures are in units of link weight.
+    """
+
+    nodes: DataFrame
+    modularity: float
+    promise: float
 
-def _move(nodes: DataFrame, links: DataFrame, chance: float, lookup: Lookup) -> tuple[DataFrame, int]:
-    """Move all nodes at once to the ``community`` that suits each best, and count the moves.
+
+def _assess(nodes: DataFrame, links: DataFrame, chance: float, lookup: Lookup) -> _Standing:
+    """Weigh each node's ``community`` against its neighbours' ones.
 
     ``chance`` times the strengths of two sides is the link weight to be expected between them.
     """
     candidate, stays = F.col("candidate"), F.col("candidate") == F.col("community")
     homes = nodes.select(F.col("node").alias("other"), F.col("community").alias("candidate"), "strength")
-    masses = homes.groupBy(candidate).agg(F.sum("strength").alias("mass"), F.count("*").alias("size"))
+    masses = homes.groupBy(candidate).agg(F.sum("strength").alias("mass"))
     ties = links.where(F.col("node") != F.col("other")).join(lookup(homes), "other")
     options = (
         ties.select("node", candidate, "weight")
@@ -36,38 +56,49 @@ def _move(nodes: DataFrame, links: DataFrame, chance: float, lookup: Lookup) ->
     others = F.col("mass") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - others * (F.col("strength") * chance)
     chosen = options.groupBy("node", "strength", "community").agg(
-        F.max(F.struct(gain, stays, candidate, "mass", "size")).alias("best"),
-        F.bool_or(stays & (F.col("size") == 1)).alias("alone"),
+        F.max(F.struct(gain.alias("gain"), stays, F.xxhash64(candidate), candidate)).alias("best"),
+        F.max(F.when(stays, gain)).alias("present"),
     )
-    # Of two lone nodes only the lighter may join the other, or they would swap places.
-    is_heavier = F.struct("strength", "community") > F.struct("best.mass", "best.candidate")
-    waits = F.col("alone") & (F.col("best.size") == 1) & is_heavier
-    home = F.when(waits, F.col("community")).otherwise(F.col("best.candidate"))
-    placed = chosen.select("node", "strength", home.alias("community"), (home != F.col("community")).alias("moved"))
-    placed, found = measure(placed, moves=F.count_if("moved"))
-    return placed.drop("moved"), found["moves"]
+    promise = 2 * F.sum(F.col("best.gain") - F.col("present"))
+    chosen, found = measure(chosen, modularity=F.zeroifnull(F.sum("present")), promise=F.zeroifnull(promise))
+    return _Standing(chosen, **found)
+
+
+def _some_moved(nodes: DataFrame, share: float, draw: int) -> DataFrame:
+    """Move a ``share`` of the nodes to their best community, if a fresh draw ranks it before their own.
+
+    All moves thus run one way, and no two nodes swap places.
+    """
+    picked = F.pmod(F.hash("node", F.lit(draw)), F.lit(1 << 30)) < share * (1 << 30)
+    onward = F.xxhash64("best.candidate", F.lit(draw)) < F.xxhash64("community", F.lit(draw))
+    home = F.when(picked & onward, F.col("best.candidate")).otherwise(F.col("community"))
+    return nodes.select("node", "strength", home.alias("community"))
 
 
-def find_communities(links: DataFrame, resolution: float = 1.0, most_levels: int = 8) -> DataFrame:
+def find_communities(links: DataFrame, resolution: float = 1.0, tolerance: float = 1e-4) -> DataFrame:
     """Assign a ``community`` to each ``node`` of ``links`` (``node``, ``other``, ``weight``, both ways).
 
-    A higher ``resolution`` gives smaller communities.
+    A higher ``resolution`` gives smaller communities. A pass of moves is kept only if it raises the modularity,
+    and after one that lowers it fewer nodes move at once. The search ends when joining communities promises
+    less than ``tolerance`` more.
     """
 
     def each_alone(graph: DataFrame) -> DataFrame:
         return graph.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("community", F.col("node"))
 
     links, found = measure(links, stage, weight=F.sum("weight").cast("double"))
-    chance = resolution / (found["weight"] or 1)
+    chance, negligible = resolution / (found["weight"] or 1), tolerance * (found["weight"] or 1)
     nodes, lookup = measure_lookup(each_alone(links))
-    members = nodes.select("node", "community")
-    for _ in range(most_levels):
-        nodes, moves = _move(nodes, links, chance, lookup)
-        if not moves:
-            break
-        # A second pass lets nodes follow, or leave, the groups that the first has formed.
-        homes = lookup(_move(nodes, links, chance, lookup)[0].select("node", "community"))
-        members = members.toDF("node", "earlier").join(homes.toDF("earlier", "community"), "earlier").drop("earlier")
+    members, draws = nodes.select("node", "community"), count()
+    while (standing := _assess(nodes, links, chance, lookup)).promise > negligible:
+        enough, share = max(negligible, _LEVEL_REMAINDER * standing.promise), 1.0
+        while standing.promise > enough:
+            trial = _assess(_some_moved(standing.nodes, share, next(draws)), links, chance, lookup)
+            rise = round((trial.modularity - standing.modularity) / negligible, 6)
+            standing, share = trial if rise > 0 else standing, share / 2 if rise < 0 else min(2 * share, 1)
+        homes = lookup(standing.nodes.select("node", "community"))
+        earlier = members.toDF("node", "earlier")
+        members = materialize(earlier.join(homes.toDF("earlier", "community"), "earlier").drop("earlier"))
         ends = links.join(homes.toDF("node", "start"), "node").join(homes.toDF("other", "end"), "other")
         links = stage(ends.groupBy("start", "end").agg(F.sum("weight")).toDF("node", "other", "weight"))
         nodes = each_alone(links)
