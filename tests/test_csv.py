@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import column, frame, store_of, stored
+from tests.builders import column, frame, store_of, stored, write_file
 from tests.comparing import assert_same_rows
 from tickertone.jobs import interchange
 from tickertone.operators.dedup import backfill_keys
@@ -95,3 +95,14 @@ def test_files_in_a_folder_are_numbered_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Ticker,title\nAAA,First\n")
     records = parse_csv_texts(read_csv_texts(spark, str(tmp_path)))
     assert_same_rows(records.select("file_id", "ticker", "title"), [(1, "AAA", "First"), (2, "BBB", "Second")])
+
+
+def test_a_folder_of_files_is_ordered_by_name_whatever_their_sizes(spark, tmp_path):
+    titles = {"a": ["a0", "a1"], "b": [f"b{number}" for number in range(5000)], "c": ["c0"] * 40}
+    (tmp_path / "csv").mkdir()
+    for name, records in titles.items():
+        (tmp_path / "csv" / f"{name}.csv").write_text("\n".join(["title", *records]))
+        write_file(tmp_path / "parquet" / f"{name}.parquet", "title string", zip(records))
+    for kind in ("csv", "parquet"):
+        store = adopt_store(spark, str(tmp_path / kind), str(tmp_path / f"{kind}-store"))
+        assert column(store.read().orderBy("ingest_seq"), "title") == sum(titles.values(), [])

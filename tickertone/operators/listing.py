@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.scores import highlight_of, known_score
 from tickertone.operators.columns import order_columns
 from tickertone.operators.dating import with_published_time
-from tickertone.operators.scaling import broadcast_if_small, number_rows
+from tickertone.operators.scaling import broadcast_if_small, number_rows, with_running_total
 
 # The columns that lead a report, in order. All others follow them.
 LEADING_COLUMNS = (
@@ -53,9 +53,11 @@ def ticker_extracts(news: DataFrame) -> DataFrame:
 
     Positions are derived from the overall numbering, so a busy ticker stays spread over many tasks.
     """
-    listing = all_news_listing(news.where(F.col("ticker").isNotNull()))
-    starts = broadcast_if_small(listing.groupBy("ticker").agg(F.min("list_position").alias("_start")))
-    position = F.col("list_position") - F.col("_start") + 1
+    named = news.where(F.col("ticker").isNotNull())
+    listing = all_news_listing(named)
+    sizes = with_running_total(named.groupBy("ticker").count(), ["ticker"], "count", "end")
+    starts = broadcast_if_small(sizes.select("ticker", (F.col("end") - F.col("count")).alias("_start")))
+    position = F.col("list_position") - F.col("_start")
     placed = listing.join(starts, "ticker").withColumn("extract_position", position)
     return order_columns(placed.drop("list_position", "_start"), LEADING_COLUMNS)
 

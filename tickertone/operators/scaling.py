@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.scratch import materialize, measure
+from tickertone.scratch import measure
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
@@ -124,31 +125,50 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: s
     return salted.join(shuffled(copies), [*on, "_salt"], how).drop("_salt")
 
 
-def _sorted_ranges(rows: DataFrame, order: Ordering) -> DataFrame:
-    """Sort into ranges and freeze them, because Spark draws new range bounds on every evaluation."""
+def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str, how: str) -> DataFrame:
+    """Join ``rows`` to a lookup table: by broadcast if it proves small, and otherwise as in :func:`salted_join`."""
+    kept, lookup = measure_lookup(table)
+    return rows.join(lookup(kept), list(on), how) if lookup is F.broadcast else salted_join(rows, kept, on, row_id, how)
+
+
+def _sorted_ranges(rows: DataFrame, order: Ordering) -> tuple[DataFrame, dict[int, int]]:
+    """Sort into ranges and freeze them, because Spark draws new range bounds on every evaluation.
+
+    The sizes of the ranges are gathered while they are written: a histogram with a bin for each is exact.
+    """
+    bins = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    bins += int(rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") or 0)
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    frozen = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
-    return frozen.withColumn("_range", F.shiftright("_place", _ROW_BITS).cast("int"))
+    placed = ranged.withColumns({"_place": F.monotonically_increasing_id(), "_range": F.spark_partition_id()})
+    frozen, found = measure(placed, sizes=F.to_json(F.histogram_numeric("_range", F.lit(bins))))
+    return frozen, {int(entry["x"]): int(entry["y"]) for entry in json.loads(found["sizes"] or "[]")}
 
 
-def _sum_of_earlier_ranges(ranges: DataFrame, value: Column) -> Column:
-    """For each row, the sum of ``value`` over the ranges before its own. One number per range is collected."""
-    sums = dict(ranges.groupBy("_range").agg(F.sum(value)).collect())
+def _sum_of_earlier_ranges(sums: dict[int, int]) -> Column:
+    """For each row, the total of ``sums`` over the ranges before its own."""
     offsets = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
     return F.get(F.from_json(F.lit(str(list(offsets))), "array<bigint>"), "_range")
 
 
 def number_rows(rows: DataFrame, order: Ordering, name: str, start: int = 1) -> DataFrame:
     """Sort the rows and number them without gaps, with no task seeing more than its own range."""
-    ranges = _sorted_ranges(rows, order)
+    ranges, sizes = _sorted_ranges(rows, order)
     within = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    number = _sum_of_earlier_ranges(ranges, F.lit(1)) + within + start
-    return ranges.withColumn(name, number).drop("_place", "_range")
+    return ranges.withColumn(name, _sum_of_earlier_ranges(sizes) + within + start).drop("_place", "_range")
+
+
+def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number freshly read rows from 0, by the name of their file and then by their place in it."""
+    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    return number_rows(rows.withColumn("_in_file", place), ["_in_file"], name, start=0).drop("_in_file")
 
 
 def with_running_total(rows: DataFrame, order: Ordering, count: str, name: str) -> DataFrame:
-    """Add the sum of the whole-number column ``count`` up to and including each row."""
-    ranges = _sorted_ranges(rows, order)
+    """Add the sum of the whole-number column ``count`` up to and including each row.
+
+    One number per range is collected.
+    """
+    ranges, _ = _sorted_ranges(rows, order)
     within = F.sum(count).over(Window.partitionBy("_range").orderBy("_place"))
-    total = _sum_of_earlier_ranges(ranges, F.col(count)) + within
-    return ranges.withColumn(name, total).drop("_place", "_range")
+    earlier = _sum_of_earlier_ranges(dict(ranges.groupBy("_range").agg(F.sum(count)).collect()))
+    return ranges.withColumn(name, earlier + within).drop("_place", "_range")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.scores import known_score
 from tickertone.operators.columns import quoted
-from tickertone.operators.scaling import number_rows, spread
+from tickertone.operators.scaling import number_in_file_order, number_rows, spread
 
 # Store column and its name in a CSV header, in header order.
 HEADER_NAMES = {
@@ -68,18 +68,20 @@ def _without_carriage_returns(raw: DataFrame) -> DataFrame:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that share one header, under the store's column names and types.
 
-    Files that do not record ``ingest_seq`` get one that follows the order of their records.
+    Files that do not record ``ingest_seq`` get one that follows their names and then their records.
     """
     # Told of CRLF line ends, or left to detect them, the reader would also rewrite those inside fields.
     raw = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False, lineSep="\n")
     header = spark.read.text(path, lineSep="\n").first()
     if header and header.value.endswith("\r"):
         raw = _without_carriage_returns(raw)
+    if "ingest_seq" not in raw.columns:
+        raw = number_in_file_order(raw, "ingest_seq")
     news = raw.withColumnsRenamed({header: name for name, header in HEADER_NAMES.items()})
     typed = {name: F.col(name).cast(kind) for name, kind in _TYPED_COLUMNS.items() if name in news.columns}
     if "sentiment_score" in news.columns:
         typed["sentiment_score"] = _finite_number(F.col("sentiment_score"))
-    return news.withColumns({"ingest_seq": F.monotonically_increasing_id(), **typed})
+    return news.withColumns(typed)
 
 
 def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
