@@ -4,17 +4,19 @@ import math
 import string
 from collections import Counter, defaultdict
 from datetime import datetime, time, timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import store_of, stored
+from tests.builders import frame, store_of, stored
 from tests.comparing import assert_same_rows, stated
 from tickertone.functions.scores import LABELS
 from tickertone.functions.times import moment
 from tickertone.learning import forecast, lexicon, relevance, reviews, themes, tone
+from tickertone.learning.classifier import TermClassifier
 from tickertone.plans import FORECAST_CUTOFF, TRAINING_CUTOFF, models
 from tickertone.sources.tables import Tables
 
@@ -150,13 +152,40 @@ def test_the_forecast_beats_the_week_before_using_history_alone(spark, any_dir):
     assert_same_rows(from_history.rows.drop("actual_count"), result.rows.drop("actual_count"))
 
 
-def test_planted_themes_are_found_among_stock_phrases(spark):
+def test_the_forecast_uses_old_history_and_withstands_ancient_dates(spark):
+    days = [("NEW", FORECAST_CUTOFF - timedelta(age)) for age in range(1, 15)] * 4
+    days += [("OLD", FORECAST_CUTOFF - timedelta(200)), ("NEW", "1970-01-01")]
+    early = datetime(2025, 3, 9)
+    rows = [stored(seq, ticker=name, published_at=str(day), stored_at=early) for seq, (name, day) in enumerate(days)]
+    found = forecast.forecast_news_volume(store_of(spark, *rows), FORECAST_CUTOFF).rows.collect()
+    assert [row.forecast for row in found if row.ticker == "NEW"] == pytest.approx([4] * 7, abs=0.01)
+    assert all(0 < row.forecast < 0.01 for row in found if row.ticker == "OLD")
+
+
+def test_the_hash_width_is_fixed_and_an_unfinished_fit_is_reported(spark, caplog):
+    def examples(count):
+        return frame(spark, "terms array<string>, label long", [([f"t{n % 6}"], n % 2) for n in range(count)])
+
+    small = TermClassifier.fit(examples(10), 2, 1.0)
+    assert "converged" not in caplog.text
+    assert TermClassifier.fit(examples(40_000), 2, 1.0, most_steps=1).model.numFeatures == small.model.numFeatures
+    assert "had not converged after 1 steps" in caplog.text
+
+
+def test_every_one_of_thousands_of_topical_words_counts(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklmno", repeat=3)][:3000]
+    rows = [stored(seq, title=words[seq % 3000], description=words[seq % 3000]) for seq in range(9000)]
+    assert themes.assign_themes(store_of(spark, *rows), themes=3).where(F.col("theme_id") == themes.NO_THEME).isEmpty()
+
+
+@pytest.mark.parametrize("shares", [(1, 1, 1, 1, 1), (6, 1, 1, 1, 1), (1, 1, 0, 0, 0), (1, 0, 0, 0, 0)])
+def test_planted_themes_are_found_among_stock_phrases(spark, shares):
     random = Random(4)
     subjects = ["drilling refinery tanker barrel", "lawsuit verdict appeal hearing", "firmware device launch prototype"]
     rows = [stored(-1, title=None), stored(-2, title="The company said")]
     for seq in range(300):
         words = random.sample(subjects[seq % 3].split(), 3)
-        name = random.choice(["Alpha", "Beta", "Gamma", "Delta", "Zeta"])
+        name = random.choices(["Alpha", "Beta", "Gamma", "Delta", "Zeta"], shares)[0]
         title, body = f"The {name} {words[0]} today", f"The company {name} said {' '.join(words)} today"
         rows.append(stored(seq, ticker=name, title=title, description=body))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tickertone.scratch import measure
 from tickertone.sources.versions import VersionedFolder
 
-_MOST_FEATURE_BITS = 18
+logger = logging.getLogger(__name__)
 
 
 def _hashed(rows: DataFrame, width: int) -> DataFrame:
@@ -25,17 +26,25 @@ class TermClassifier:
     model: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, classes: int, penalty: float, steps: int = 25) -> TermClassifier:
+    def fit(
+        cls, examples: DataFrame, classes: int, penalty: float, hash_width: int = 1 << 17, most_steps: int = 500
+    ) -> TermClassifier:
         """Learn from rows of ``terms`` and a ``label`` below ``classes``, under a fixed ridge ``penalty``.
 
+        Terms are hashed into ``hash_width`` features, whatever the number of rows. The fit runs until the loss
+        stops falling; a warning is logged if it has not within ``most_steps``.
+
         One example without terms is added per class. It smooths the class shares, and lets a model be
         fitted while some classes have not been seen yet.
         """
         prior = examples.sparkSession.range(classes, numPartitions=1).select(F.array().cast("array<string>"), "id")
         rows, found = measure(examples.select("terms", "label").union(prior), count=F.count("*"))
-        width = 1 << min(_MOST_FEATURE_BITS, max(14, found["count"].bit_length() + 1))
-        learner = LogisticRegression(maxIter=steps, regParam=penalty / found["count"], standardization=False, tol=1e-4)
-        return cls(learner.fit(_hashed(rows, width)))
+        ridge = penalty / found["count"]
+        learner = LogisticRegression(maxIter=most_steps, regParam=ridge, standardization=False, tol=1e-3)
+        model = learner.fit(_hashed(rows, hash_width))
+        if model.summary.totalIterations >= most_steps:
+            logger.warning("The classifier had not converged after %d steps", most_steps)
+        return cls(model)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model in place of any earlier one."""

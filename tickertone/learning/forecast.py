@@ -10,7 +10,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import moment
@@ -21,6 +21,8 @@ from tickertone.scratch import materialize, measure
 logger = logging.getLogger(__name__)
 
 _WEEK = 7
+# Weighted quantiles take whole numbers, so a day's weight is counted in these.
+_WEIGHT_UNITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -32,28 +34,39 @@ class Forecast:
     baseline_squared_error: float
 
 
-def _weekday_volumes(history: DataFrame, last_day: date) -> DataFrame:
-    """The market's median count on each weekday, days without any news counting as zero."""
-    calendar = history.agg(F.min("news_day").alias("first")).select(
+def _recency(last_day: date, half_life_days: float) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(last_day), "news_day") / half_life_days)
+
+
+def _weekday_volumes(history: DataFrame, last_day: date, half_life_days: float) -> DataFrame:
+    """The market's median count on each weekday, with recent days weighing more.
+
+    Days without any news count as zero from the day on that all but a hundredth of the weighted news follows,
+    so that a few rows with very old dates do not bring in years of silence.
+    """
+    weight = F.ceil(_recency(last_day, half_life_days) * _WEIGHT_UNITS)
+    opening = F.percentile(F.unix_date("news_day"), 0.01, F.col("known") * weight).cast("int")
+    calendar = history.agg(F.date_from_unix_date(opening).alias("first")).select(
         F.explode(F.sequence("first", F.lit(last_day))).alias("news_day"), F.lit(0).alias("known")
     )
     days = calendar.union(history.select("news_day", "known")).groupBy("news_day").agg(F.sum("known").alias("known"))
-    return days.groupBy(F.dayofweek("news_day").alias("weekday")).agg(F.median("known").alias("volume"))
+    volume = F.percentile("known", 0.5, weight).alias("volume")
+    return days.groupBy(F.dayofweek("news_day").alias("weekday")).agg(volume)
 
 
 def _ticker_shares(history: DataFrame, last_day: date, half_life_days: float) -> DataFrame:
     """Each ticker's share of the market, favouring recent days and cutting one-off spikes down to size."""
     usual = F.median("known").over(Window.partitionBy("ticker"))
     tamed = F.least("known", usual * 2 + F.sqrt(usual) * 3)
-    recency = F.pow(0.5, F.datediff(F.lit(last_day), "news_day") / half_life_days)
-    weighted = history.select("ticker", (tamed * recency).cast("decimal(24, 6)").alias("weight"))
+    weight = F.greatest(tamed * _recency(last_day, half_life_days), F.lit(1e-12))
+    weighted = history.select("ticker", weight.cast("decimal(28, 12)").alias("weight"))
     weights = weighted.groupBy("ticker").agg(F.sum("weight").alias("weight"))
     share = F.col("weight").cast("double") / weights.agg(F.sum("weight")).scalar()
     return weights.select("ticker", share.alias("share"))
 
 
-def forecast_news_volume(news: DataFrame, cutoff: date, history_days: int = 56, half_life_days: float = 28) -> Forecast:
-    """Forecast the week from ``cutoff`` on, using only rows that were published and stored before it."""
+def forecast_news_volume(news: DataFrame, cutoff: date, half_life_days: float = 28) -> Forecast:
+    """Forecast the week from ``cutoff`` on, using all rows that were published and stored before it."""
     start = moment(datetime.combine(cutoff, time()))
     last_day, day = cutoff - timedelta(days=1), F.col("news_day")
     was_known = (F.col("published_time") < start) & (F.col("stored_at") < start)
@@ -63,15 +76,15 @@ def forecast_news_volume(news: DataFrame, cutoff: date, history_days: int = 56,
         .agg(F.count("*").alias("actual_count"), F.count_if(was_known).alias("known"))
     )
     known = daily.where(F.col("known") > 0)
-    history = known.where(day >= cutoff - timedelta(days=history_days))
+    volumes = broadcast_if_small(_weekday_volumes(known, last_day, half_life_days))
 
     week = F.explode(F.sequence(F.lit(cutoff), F.lit(last_day + timedelta(days=_WEEK)))).alias("news_day")
     rows = (
         known.select("ticker")
         .distinct()
-        .join(_ticker_shares(history, last_day, half_life_days), "ticker", "left")
+        .join(_ticker_shares(known, last_day, half_life_days), "ticker", "left")
         .select("*", week)
-        .join(broadcast_if_small(_weekday_volumes(history, last_day)), F.dayofweek(day) == F.col("weekday"), "left")
+        .join(volumes, F.dayofweek(day) == F.col("weekday"), "left")
         .join(daily.drop("known"), ["ticker", "news_day"], "left")
         .join(known.select("ticker", F.date_add(day, _WEEK).alias("news_day"), "known"), ["ticker", "news_day"], "left")
         .fillna(0)

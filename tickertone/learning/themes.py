@@ -6,22 +6,25 @@ headline, which stock phrases and stop words do not, and if no single ticker own
 
 from __future__ import annotations
 
-import numpy as np
+import logging
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.scores import known_score, mean_score
-from tickertone.operators.scaling import spread
-from tickertone.scratch import measure
+from tickertone.operators.scaling import broadcast_if_small, lookup_join, spread, top_per_key
+from tickertone.scratch import materialize, measure
+
+logger = logging.getLogger(__name__)
 
 NO_THEME = -1
 
-_VOCABULARY_SIZE = 2000
 _LEAST_ECHOES = 2
 _LEAST_LIFT = 2.5
-_MOST_TICKER_SHARE = 0.45
+# A ticker owns a word if it has this much of the uses that its share of the rows would leave to other tickers.
+_OWNED_SHARE = 0.45
 _NAMING_TERMS = 6
 
 
@@ -29,30 +32,43 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0))
 
 
-def _topical_terms(articles: DataFrame, article_count: int) -> list[str]:
-    """The most often echoed topical words, up to the size of the vocabulary."""
+def _topical_terms(articles: DataFrame, article_count: int) -> DataFrame:
+    """Every ``term`` that is echoed more often than by chance and that no ticker owns."""
     echoed = F.array_intersect("title_terms", "body_terms")
     sets = {"uses": "terms", "titles": "title_terms", "bodies": "body_terms", "echoes": echoed}
+    shares = articles.groupBy("ticker").agg((F.count("*") / max(article_count, 1)).alias("share"))
     terms = (
         articles.select("ticker", F.posexplode(F.array(*sets.values())).alias("set_no", "members"))
         .withColumn("term", F.explode("members"))
         .groupBy("term", "ticker")
         .agg(*[F.count_if(F.col("set_no") == number).alias(name) for number, name in enumerate(sets)])
+        .join(broadcast_if_small(shares), "ticker", "left")
         .groupBy("term")
-        .agg(*[F.sum(name).alias(name) for name in sets], F.max("uses").alias("top_ticker_uses"))
+        .agg(*[F.sum(name).alias(name) for name in sets], F.max(F.struct("uses", "share")).alias("top"))
     )
+    share = F.coalesce("top.share", F.lit(1.0))
+    surplus, left_to_others = F.col("top.uses") - F.col("uses") * share, F.col("uses") * (1 - share)
+    owned = surplus > F.greatest(left_to_others * _OWNED_SHARE, 2 * F.sqrt(left_to_others * share))
     by_chance = F.col("titles") * (F.col("bodies") / max(article_count, 1))
-    topical = terms.where(
-        (F.col("echoes") >= F.greatest(by_chance * _LEAST_LIFT, F.lit(_LEAST_ECHOES)))
-        & (F.col("top_ticker_uses") <= F.col("uses") * _MOST_TICKER_SHARE)
-    )
-    return [row.term for row in topical.orderBy(F.desc("echoes"), "term").take(_VOCABULARY_SIZE)]
+    echoed_often = F.col("echoes") >= F.greatest(by_chance * _LEAST_LIFT, F.lit(_LEAST_ECHOES))
+    return terms.where(echoed_often & ~owned).select("term")
+
+
+def _theme_names(themed: DataFrame) -> DataFrame:
+    """The commonest terms of each theme."""
+    counts = themed.select("theme_id", F.explode("terms").alias("term")).groupBy("theme_id", "term").count()
+    leading = top_per_key(counts, ["theme_id"], [F.desc("count"), "term"], _NAMING_TERMS, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return leading.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("theme_terms"))
 
 
-def assign_themes(news: DataFrame, themes: int = 12, seed: int = 1) -> DataFrame:
+def assign_themes(
+    news: DataFrame, themes: int = 12, seed: int = 1, hash_width: int = 1 << 16, most_steps: int = 300
+) -> DataFrame:
     """Give each row's ``ingest_seq``, ``ticker`` and score a ``theme_id`` and the ``theme_terms`` that name it.
 
-    A row without topical words gets :data:`NO_THEME`.
+    All topical words count, hashed into ``hash_width`` features. A row without any gets :data:`NO_THEME`. The
+    clustering runs until its centres rest; a warning is logged if they do not within ``most_steps``.
     """
     described = spread(news, "ingest_seq").select(
         "ingest_seq",
@@ -63,23 +79,23 @@ def assign_themes(news: DataFrame, themes: int = 12, seed: int = 1) -> DataFrame
     )
     with_terms = described.withColumn("terms", F.array_union("title_terms", "body_terms"))
     articles, found = measure(with_terms, rows=F.count("*"))
-    kept = ["ingest_seq", "ticker", "sentiment_score"]
-    unthemed = [F.lit(NO_THEME).alias("theme_id"), F.lit("").alias("theme_terms")]
-    vocabulary = _topical_terms(articles, found["rows"])
-    if not vocabulary:
-        return articles.select(*kept, *unthemed)
-
-    has_topic = F.exists("terms", lambda term: term.isin(vocabulary))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    counted = counter.transform(articles.where(has_topic))
+    rows = articles.select("ingest_seq", "ticker", "sentiment_score")
+    unthemed = {"theme_id": NO_THEME, "theme_terms": ""}
+    uses = articles.select("ingest_seq", F.explode("terms").alias("term"))
+    topical = lookup_join(uses, _topical_terms(articles, found["rows"]), ["term"], "ingest_seq", "left_semi")
+    topics = topical.groupBy("ingest_seq").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    topics, found = measure(topics.sortWithinPartitions("ingest_seq"), rows=F.count("*"))
+    if not found["rows"]:
+        return rows.withColumns({name: F.lit(value) for name, value in unthemed.items()})
+
+    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=hash_width).transform(topics)
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    model = KMeans(k=themes, seed=seed, maxIter=15, predictionCol="theme_id").fit(vectors)
-    names = [
-        ", ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:_NAMING_TERMS] if centre[index])
-        for centre in model.clusterCenters()
-    ]
-    themed = model.transform(vectors).select(*kept, "theme_id", F.get(F.lit(names), "theme_id").alias("theme_terms"))
-    return themed.union(articles.where(~has_topic).select(*kept, *unthemed))
+    model = KMeans(k=themes, seed=seed, maxIter=most_steps, tol=1e-3, predictionCol="theme_id").fit(vectors)
+    if model.summary.numIter >= most_steps:
+        logger.warning("The themes had not settled after %d steps", most_steps)
+    themed = materialize(model.transform(vectors).select("ingest_seq", "terms", "theme_id"))
+    named = themed.drop("terms").join(broadcast_if_small(_theme_names(themed)), "theme_id")
+    return rows.join(named, "ingest_seq", "left").fillna(unthemed)
 
 
 def news_themes(news: DataFrame, themes: int = 12) -> DataFrame:
