@@ -29,6 +29,7 @@ TABLE_SCHEMAS = {
     "news_store": OLD_STORE,
     "csv_exports": schemas.CSV_EXPORTS,
     "article_reviews": schemas.ARTICLE_REVIEWS,
+    "opinion_pieces": schemas.OPINION_PIECES,
 }
 NOON = "2025-03-04T12:00:00Z"
 

@@ -8,7 +8,7 @@ from tests.builders import column, frame, store_of, stored
 from tests.comparing import assert_same_rows
 from tests.odd_data import MODIFIERS, VALENCES
 from tickertone.operators.columns import MissingColumnsError
-from tickertone.operators.idioms import extended_rules
+from tickertone.operators.idioms import IDIOMS, ExtendedRules
 from tickertone.operators.sentiment import Lexicon, fill_sentiment, score_sentiment, standard_rules
 from tickertone.plans import scoring
 from tickertone.sources import schemas
@@ -56,6 +56,10 @@ EXTENDED_CASES = {
     "not the bomb": 3 * -0.74,
     "a red flag": -2.1,
     "a red car": 0,
+    "well out of the woods": 1.8,
+    "out of the blue": 0,
+    "\N{WHITE MEDIUM STAR}\N{HEART HANDS}": 1.2 + 2.6,
+    "\N{HEAVY BLACK HEART}": 2.6,
     "sales\N{SMILING FACE WITH HALO}": 1.5,
     "\N{BROKEN HEART}": -2.9,
 }
@@ -72,11 +76,44 @@ def test_standard_rules(spark, lexicon):
     assert_scores(spark, lexicon, standard_rules, COMMON_CASES)
 
 
+def lexicon_with(spark, entries):
+    valences = frame(spark, schemas.SENTIMENT_LEXICON, (VALENCES | entries).items())
+    return Lexicon.of(valences, frame(spark, schemas.MODIFIER_WORDS, (MODIFIERS | {"without": "negator"}).items()))
+
+
 def test_extended_rules(spark):
-    entries = VALENCES | {"kind": 2.4, "smiling": 1.5, "red flag": -2.1}
-    valences = frame(spark, schemas.SENTIMENT_LEXICON, entries.items())
-    modifiers = frame(spark, schemas.MODIFIER_WORDS, (MODIFIERS | {"without": "negator"}).items())
-    assert_scores(spark, Lexicon.of(valences, modifiers), extended_rules, COMMON_CASES | EXTENDED_CASES)
+    words = {"kind": 2.4, "smiling": 1.5, "star": 1.2, "heart": 2.6, "heavy": -1.0}
+    lexicon = lexicon_with(spark, words | IDIOMS | {"red flag": -2.1, "out of the woods": 1.8})
+    assert_scores(spark, lexicon, ExtendedRules(), COMMON_CASES | EXTENDED_CASES)
+
+
+def test_an_idiom_replaces_the_valence_of_a_lexicon_word_in_or_after_it(spark, lexicon):
+    idioms = {"good grief": -1.0, "good grief indeed": -3.0, "too good": 0.5, "yeah right": -2.2, "cut the loss": 1.1}
+    cases = {
+        "well I say good grief": -1,
+        "well I say not GOOD grief": -1,
+        "well I say good grief indeed": -3,
+        "it is too good": 0.5,
+        "it is too good grief": -1,
+        "we cut the loss": 1.1,
+        "yeah right so great": -2.2,
+        "I say good grief": 2,
+        "weak I say good grief": -2 + 2,
+        "well I say yeah right": 0,
+    }
+    assert_scores(spark, lexicon, ExtendedRules(idioms), cases)
+
+
+def test_the_longest_described_emoji_is_read(spark, lexicon):
+    up, tone, keycap = "\N{THUMBS UP SIGN}", "\U0001f3fd", "1\ufe0f\u20e3"
+    cases = {f"a{up}{up}b": 4, f"{up}{tone}": 2.293, f"1 {keycap}": 3, f"1{tone} \N{ROCKET}": 0}
+    assert_scores(spark, lexicon, ExtendedRules(emoji={up: "good", up + tone: "very good", keycap: "great"}), cases)
+
+
+def test_the_tables_of_idioms_and_emoji_change_most_opinion_pieces(spark, data_dir):
+    rows = scoring.score_opinion_pieces(spark, data_dir).collect()
+    assert sorted(row.article_id for row in rows) == sorted(column(Tables(spark, data_dir).opinions(), "article_id"))
+    assert sum(row.sentiment_score != row.standard_score for row in rows) > len(rows) / 2
 
 
 def test_the_end_of_a_long_text_counts(spark, lexicon):

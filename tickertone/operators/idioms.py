@@ -1,15 +1,18 @@
 """The fuller rule set of the published VADER analyser: emoji, idioms and special negations.
 
-Use it with :func:`~tickertone.operators.sentiment.score_sentiment` where new scores are to be compared
-with scores from that analyser. Idioms count wherever they stand, and so do lexicon entries of two or three
-words. Emoji are read by their Unicode names. In these three points scores can differ from the analyser's.
+Give a lexicon these rules where new scores are to be compared with scores from that analyser. They differ from
+it knowingly in three points: a lexicon entry of several words counts, an emoji of several code points is read
+as one, and a phrase such as "kind of" weakens a word wherever that word stands.
 """
 
 from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,35 +49,56 @@ IDIOMS = {
 DAMPENING_PHRASES = ("just enough", "kind of", "sort of")
 NEVER_SO_FACTOR = 1.25
 
-# The Unicode blocks of pictographs and emoticons.
-_EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x1F300, 0x1F64F), (0x1F680, 0x1F6FF), (0x1F900, 0x1F9FF))
-_EMOJI = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in _EMOJI_BLOCKS)
-_LONGEST_PHRASE = 3
+# Where an idiom may lie around a lexicon word, as offsets from it, in order of precedence.
+_IDIOM_PLACES = ((0, 1, 2), (0, 1), (-1, 0), (-2, -1, 0), (-2, -1), (-3, -2, -1), (-3, -2))
+
+# The parts of Unicode that hold emoji, and the words of their formal names that only describe the drawing.
+_EMOJI_RANGES = (
+    (0xA9, 0xA9), (0xAE, 0xAE), (0x203C, 0x203C), (0x2049, 0x2049), (0x2122, 0x2122), (0x2139, 0x2139),
+    (0x2194, 0x21AA), (0x231A, 0x23FA), (0x24C2, 0x24C2), (0x25AA, 0x27BF), (0x2934, 0x2935), (0x2B05, 0x2B55),
+    (0x3030, 0x3030), (0x303D, 0x303D), (0x3297, 0x3299), (0x1F000, 0x1FAFF),
+)
+_DRAWING_WORDS = frozenset({"black", "white", "heavy", "medium", "negative", "squared", "circled"})
 
 
 @cache
-def _emoji_names() -> str:
-    symbols = (chr(code) for first, last in _EMOJI_BLOCKS for code in range(first, last + 1))
-    return json.dumps({symbol: f" {unicodedata.name(symbol, '').lower()} " for symbol in symbols})
-
-
-def spell_emoji(text: Column) -> Column:
-    """Replace every emoji by its name, set off by spaces."""
-    names = F.from_json(F.lit(_emoji_names()), "map<string, string>")
-    runs = F.regexp_extract_all(text, F.lit(f"[{_EMOJI}]|[^{_EMOJI}]++"), 0)
-    spelled = F.array_join(F.transform(runs, lambda run: F.coalesce(F.try_element_at(names, run), run)), "")
-    return F.when(text.rlike(f"[{_EMOJI}]"), spelled).otherwise(text)
-
-
-def _phrases_by_word(lexicon: Lexicon) -> DataFrame:
-    """For each word of a phrase, the phrases it belongs to and its place in them."""
-    spark = lexicon.valences.sparkSession
-    idioms = F.explode(F.from_json(F.lit(json.dumps(IDIOMS)), "map<string, double>")).alias("token", "valence")
-    own = lexicon.valences.where(F.size(F.split("token", " ")).between(2, _LONGEST_PHRASE))
-    phrases = own.union(spark.range(1).select(idioms).join(own, "token", "left_anti"))
-    worded = phrases.withColumn("words", F.split("token", " "))
-    members = worded.select("*", F.posexplode("words").alias("place", "word"))
-    memberships = F.sort_array(F.collect_list(F.struct("place", "words", "valence")), asc=False)
+def unicode_descriptions() -> Mapping[str, str]:
+    """Every emoji with the words of its Unicode name, for use without a table of descriptions."""
+    symbols = (chr(code) for first, last in _EMOJI_RANGES for code in range(first, last + 1))
+    names = {symbol: unicodedata.name(symbol, "").lower().split() for symbol in symbols}
+    return {symbol: " ".join(word for word in name if word not in _DRAWING_WORDS) for symbol, name in names.items()}
+
+
+def _map_of(entries: Mapping, value_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {value_type}>")
+
+
+def _escaped(text: str) -> str:
+    return "".join(rf"\x{{{ord(character):X}}}" for character in text)
+
+
+def _class_of(characters: Iterable[str]) -> str:
+    """The inside of a character class, with consecutive characters as ranges."""
+    numbered = enumerate(sorted(set(characters)))
+    runs = ([character for _, character in run] for _, run in groupby(numbered, lambda one: ord(one[1]) - one[0]))
+    return "".join(f"{_escaped(run[0])}-{_escaped(run[-1])}" for run in runs)
+
+
+def spell_emoji(text: Column, descriptions: Mapping[str, str]) -> Column:
+    """Replace every described emoji by its description, set off by spaces. The longest that fits is taken."""
+    if not descriptions:
+        return text
+    firsts = _class_of(emoji[0] for emoji in descriptions)
+    sequences = sorted((emoji for emoji in descriptions if len(emoji) > 1), key=len, reverse=True)
+    runs = F.regexp_extract_all(text, F.lit("|".join([f"[^{firsts}]++", *map(_escaped, sequences), f"[{firsts}]"])), 0)
+    words = _map_of({emoji: f" {description} " for emoji, description in descriptions.items()}, "string")
+    return F.array_join(F.transform(runs, lambda run: F.coalesce(F.try_element_at(words, run), run)), "")
+
+
+def _phrases_by_word(phrases: DataFrame) -> DataFrame:
+    """For each word of a phrase, the phrases it belongs to and its place in them: earliest, then longest first."""
+    members = phrases.select("*", F.posexplode("words").alias("place", "word"))
+    memberships = F.sort_array(F.collect_list(F.struct("place", F.size("words"), "words", "valence")), asc=False)
     return broadcast_if_small(members.groupBy(F.col("word").alias("_token")).agg(memberships.alias("_phrases")))
 
 
@@ -82,14 +106,16 @@ def _earlier(distance: int) -> Column:
     return F.col(f"_token_{distance}")
 
 
-def _base_valence() -> Column:
+def _token_at(offset: int) -> Column:
+    return lookup_form(neighbour(offset)) if offset else F.col("_token")
+
+
+def _base_valence(reach: int) -> Column:
     """A token's valence before modifiers. A phrase speaks through its first word; degree words are silent."""
     token, following = F.col("_token"), F.col("_following")
-    context = F.array(_earlier(2), _earlier(1), token, following, lookup_form(neighbour(2)))
-    phrase = F.get(
-        F.filter("_phrases", lambda one: F.slice(context, _LONGEST_PHRASE - one.place, F.size(one.words)) == one.words),
-        0,
-    )
+    context = F.array(*map(_token_at, range(-reach, reach + 1)))
+    fitting = F.filter("_phrases", lambda one: F.slice(context, reach + 1 - one.place, F.size(one.words)) == one.words)
+    phrase = F.get(fitting, 0)
     silent = (
         F.col("_effect").isin("booster", "dampener")
         | F.concat_ws(" ", token, following).isin(*DAMPENING_PHRASES)
@@ -97,7 +123,7 @@ def _base_valence() -> Column:
     )
     return (
         F.when(phrase.place == 0, phrase.valence)
-        .when(phrase.isNotNull() | silent, 0.0)
+        .when(phrase.isNotNull() | silent, None)
         .otherwise(F.col("_valence").cast("double"))
     )
 
@@ -118,52 +144,73 @@ def _emphasis(piece: Column) -> Column:
 
 
 def _tokens_in_context(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The tokens that may carry a valence, with what the lexicon says about them and their neighbours."""
-    tokens = explode_tokens(
-        texts.withColumn("_text", spell_emoji(F.col("_text"))),
-        (-3, -2, -1, 1, 2),
-        mixed_case=F.exists("_pieces", lambda piece: ~is_shouted(piece)),
-    )
+    """The tokens that may carry a valence, with that as ``_value`` and what the lexicon says of their neighbours."""
+    phrases = lexicon.valences.withColumn("words", F.split("token", " ")).where(F.size("words") > 1)
+    reach = max(len(DEGREE_WEIGHTS), phrases.agg(F.max(F.size("words")) - 1).first()[0] or 0)
+    offsets = [offset for offset in range(-reach, reach + 1) if offset]
+    tokens = explode_tokens(texts, offsets, mixed_case=F.exists("_pieces", lambda piece: ~is_shouted(piece)))
     kept = (
-        join_by_hash(with_valence(tokens, lexicon), _phrases_by_word(lexicon), "_token", "left")
+        join_by_hash(with_valence(tokens, lexicon), _phrases_by_word(phrases), "_token", "left")
         .where(F.col("_valence").isNotNull() | F.col("_phrases").isNotNull() | F.col("_opens"))
         .join(lexicon.modifiers.toDF("_token", "_effect"), "_token", "left")
         .withColumn("_following", lookup_form(neighbour(1)))
         .join(lexicon.valences.toDF("_following", "_following_valence"), "_following", "left")
     )
-    return with_preceding_modifiers(kept, lexicon)
+    return with_preceding_modifiers(kept, lexicon).withColumn("_value", _base_valence(reach))
 
 
 def _apply_modifier(tokens: DataFrame, lexicon: Lexicon, distance: int) -> DataFrame:
-    """Let the token ``distance`` places earlier strengthen, weaken or negate ``_value``."""
+    """Let the token ``distance`` places earlier strengthen, weaken or negate ``_value``.
+
+    ``_plain`` tells whether there is such a token and it is outside the lexicon.
+    """
     value, effect = F.col("_value"), F.col(f"_effect_{distance}")
     shouted = F.when(effect != "negator", _emphasis(neighbour(-distance))).otherwise(0)
     gain = (degree_of(effect, F.lit(DEGREE_GAIN)) + shouted) * DEGREE_WEIGHTS[distance]
     # A word with a valence of its own does not modify others, and "no" has had its turn.
-    is_modifier = F.col("_own").isNull() & (_earlier(distance) != "no")
+    plain = F.col("_own").isNull() & _earlier(distance).isNotNull()
+    is_modifier = plain & (_earlier(distance) != "no")
     modified = F.when(is_modifier, strengthened(value, gain) * _negation(distance)).otherwise(value)
     own_valences = lexicon.valences.toDF(f"_token_{distance}", "_own")
-    return tokens.join(own_valences, f"_token_{distance}", "left").withColumn("_value", modified).drop("_own")
+    joined = tokens.join(own_valences, f"_token_{distance}", "left")
+    return joined.withColumns({"_value": modified, "_plain": plain}).drop("_own")
 
 
 def _negated_if(condition: Column) -> Column:
     return F.when(condition, float(NEGATION_FACTOR)).otherwise(1.0)
 
 
-def extended_rules(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each token's ``_contribution``, with modifiers applied one after another, nearest first."""
-    after_no = (_earlier(1) == "no") | (_earlier(2) == "no") | ((_earlier(3) == "no") & _earlier(1).isin("or", "nor"))
-    weighed = (
-        _tokens_in_context(texts, lexicon)
-        .withColumn("_value", _base_valence() * _negated_if(after_no))
-        .withColumn("_value", strengthened(F.col("_value"), _emphasis(F.col("_piece"))))
-    )
-    for distance in DEGREE_WEIGHTS:
-        weighed = _apply_modifier(weighed, lexicon, distance)
-
-    pairs = F.array(F.concat_ws(" ", _earlier(2), _earlier(1)), F.concat_ws(" ", _earlier(3), _earlier(2)))
-    hedged = F.arrays_overlap(pairs, F.lit(list(DAMPENING_PHRASES)))
-    dampened = strengthened(F.col("_value"), F.when(hedged, -DEGREE_GAIN).otherwise(0))
-    after_least = (_earlier(1) == "least") & ~F.coalesce(_earlier(2), F.lit("")).isin("at", "very")
-    contribution = dampened * _negated_if(after_least) * F.col("_contrast")
-    return weighed.withColumn("_contribution", contribution.cast("decimal(18, 12)"))
+@dataclass(frozen=True)
+class ExtendedRules:
+    """Gives each token its ``_contribution``, with modifiers applied one after another, nearest first.
+
+    ``emoji`` are first replaced by their descriptions. One of the ``idioms`` that holds a lexicon word, or lies
+    within the three tokens before it, replaces that word's modified valence. As published, idioms are looked for
+    only if the word has a third token before it and that token is outside the lexicon.
+    """
+
+    idioms: Mapping[str, float] = field(default_factory=IDIOMS.copy)
+    emoji: Mapping[str, str] = field(default_factory=unicode_descriptions)
+
+    def __call__(self, texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+        is_no = {distance: _earlier(distance) == "no" for distance in DEGREE_WEIGHTS}
+        after_no = is_no[1] | is_no[2] | (is_no[3] & _earlier(1).isin("or", "nor"))
+        weighed = (
+            _tokens_in_context(texts.withColumn("_text", spell_emoji(F.col("_text"), self.emoji)), lexicon)
+            .withColumn("_value", F.col("_value") * _negated_if(after_no))
+            .withColumn("_value", strengthened(F.col("_value"), _emphasis(F.col("_piece"))))
+        )
+        for distance in DEGREE_WEIGHTS:
+            weighed = _apply_modifier(weighed, lexicon, distance)
+
+        idioms, value = _map_of(self.idioms, "double"), F.col("_value")
+        around = [F.concat(*[F.concat(F.lit(" "), _token_at(at)) for at in place]) for place in _IDIOM_PLACES]
+        idiom = F.coalesce(*[F.try_element_at(idioms, F.ltrim(phrase)) for phrase in around])
+        weighed = weighed.withColumn("_value", F.coalesce(F.when(F.col("_plain") & value.isNotNull(), idiom), value))
+
+        pairs = F.array(F.concat_ws(" ", _earlier(2), _earlier(1)), F.concat_ws(" ", _earlier(3), _earlier(2)))
+        hedged = F.arrays_overlap(pairs, F.lit(list(DAMPENING_PHRASES)))
+        dampened = strengthened(value, F.when(hedged, -DEGREE_GAIN).otherwise(0))
+        after_least = (_earlier(1) == "least") & ~F.coalesce(_earlier(2), F.lit("")).isin("at", "very")
+        contribution = dampened * _negated_if(after_least) * F.col("_contrast")
+        return weighed.withColumn("_contribution", contribution.cast("decimal(18, 12)"))

@@ -34,23 +34,26 @@ NORMALISER = 15
 
 _SHORTEST_BARE_TOKEN = 3
 
+Rules = Callable[[DataFrame, "Lexicon"], DataFrame]
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word ``valences`` (token, valence) and ``modifiers`` (token, effect); tokens are lower case and unique."""
+    """Word ``valences`` (token, valence) and ``modifiers`` (token, effect); tokens are lower case and unique.
+
+    Every job that is given the lexicon scores by its ``rules``, or by :func:`standard_rules` if it has none.
+    """
 
     valences: DataFrame
     modifiers: DataFrame
+    rules: Rules | None = None
 
     @classmethod
-    def of(cls, valences: DataFrame, modifiers: DataFrame) -> Lexicon:
+    def of(cls, valences: DataFrame, modifiers: DataFrame, rules: Rules | None = None) -> Lexicon:
         """Prepare both tables for joining, checking once whether they are small enough to broadcast."""
         exact = valences.select("token", F.col("valence").try_cast("decimal(12, 9)"))
         entries = broadcast_if_small(exact.unionByName(modifiers.select("token", "effect"), True))
-        return cls(entries.select("token", "valence").dropna(), entries.select("token", "effect").dropna())
-
-
-Rules = Callable[[DataFrame, Lexicon], DataFrame]
+        return cls(entries.select("token", "valence").dropna(), entries.select("token", "effect").dropna(), rules)
 
 
 def _bare(piece: Column) -> Column:
@@ -177,12 +180,14 @@ def score_sentiment(
     lexicon: Lexicon,
     key: Sequence[str],
     text_columns: Sequence[str] = STORE_TEXT,
-    rules: Rules = standard_rules,
+    rules: Rules | None = None,
 ) -> DataFrame:
     """Each row's ``key``, which must identify it, with ``sentiment_score`` and ``sentiment_label``.
 
     Blank text gives nulls. Tokens are added up before the shuffle, which moves one short row per text.
+    ``rules`` take the place of the lexicon's own.
     """
+    rules = rules or lexicon.rules or standard_rules
     sums = (
         rules(texts_of(rows, key, text_columns), lexicon)
         .groupBy(*key)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.analytics import explain
 from tickertone.operators import sentiment
-from tickertone.operators.idioms import extended_rules
 from tickertone.operators.search import in_language
 from tickertone.sources.schemas import CORPUS_TEXT
 from tickertone.sources.tables import Tables
@@ -18,13 +17,23 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.score_sentiment(tables.corpus(), tables.lexicon(), ["article_id"], CORPUS_TEXT)
 
 
+def _scored_both_ways(articles: DataFrame, tables: Tables) -> DataFrame:
+    lexicon = tables.lexicon()
+    extended = sentiment.score_sentiment(articles, lexicon, ["article_id"], CORPUS_TEXT, tables.extended_rules())
+    standard = sentiment.score_sentiment(articles, lexicon, ["article_id"], CORPUS_TEXT)
+    return extended.join(standard.toDF("article_id", "standard_score", "standard_label"), "article_id")
+
+
 def score_idioms_and_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article scored with idioms, emoji and special negations, beside its standard score and label."""
     tables = Tables(spark, data_dir)
-    corpus, lexicon = tables.corpus(), tables.lexicon()
-    extended = sentiment.score_sentiment(corpus, lexicon, ["article_id"], CORPUS_TEXT, extended_rules)
-    standard = sentiment.score_sentiment(corpus, lexicon, ["article_id"], CORPUS_TEXT)
-    return extended.join(standard.toDF("article_id", "standard_score", "standard_label"), "article_id")
+    return _scored_both_ways(tables.corpus(), tables)
+
+
+def score_opinion_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The informal market columns, where idioms and emoji matter most, scored with and without them."""
+    tables = Tables(spark, data_dir)
+    return _scored_both_ways(tables.opinions(), tables)
 
 
 def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,9 @@ WATCHLIST = "ticker_ord bigint, symbol string"
 COMPANIES = "symbol string, long_name string, short_name string"
 SENTIMENT_LEXICON = "token string, valence double"
 MODIFIER_WORDS = "token string, effect string"
+SENTIMENT_IDIOMS = "phrase string, valence double"
+EMOJI_DESCRIPTIONS = "emoji string, description string"
+OPINION_PIECES = "article_id bigint, title string, description string, content string"
 ARTICLE_CORPUS = (
     "article_id bigint, source_name string, author string, title string, description string, url string, "
     "published_at string, content string, lang string, indexed_at timestamp_ntz"
@@ -50,6 +53,10 @@ RESPONSE_PAGES = (
     "page_no int, http_status int, fetched_at timestamp_ntz, body string"
 )
 NEWS_STORE = ddl(STORE_TYPES)
+LEDGER = (
+    "run_id bigint, ticker_ord bigint, ticker string, outcome string, retrieved_count bigint, known_count bigint, "
+    "copy_count bigint, added_count bigint, added_avg_sentiment double"
+)
 CSV_EXPORTS = "file_id bigint, file_name string, csv_text string"
 ARTICLE_REVIEWS = (
     "review_id bigint, article_id bigint, symbol string, tone string, relevant boolean, "

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.aliases import company_aliases
-from tickertone.operators.sentiment import Lexicon
+from tickertone.operators.idioms import ExtendedRules
+from tickertone.operators.sentiment import Lexicon, Rules
 from tickertone.sources import schemas
 from tickertone.sources.files import Files
 
@@ -55,6 +56,9 @@ class Tables:
     def corpus(self) -> DataFrame:
         return self._read("article_corpus", schemas.ARTICLE_CORPUS)
 
+    def opinions(self) -> DataFrame:
+        return self._read("opinion_pieces", schemas.OPINION_PIECES)
+
     def pages(self) -> DataFrame:
         return self._read("response_pages", schemas.RESPONSE_PAGES)
 
@@ -78,6 +82,19 @@ class Tables:
     def modifiers(self) -> DataFrame:
         return self._read("modifier_words", schemas.MODIFIER_WORDS)
 
-    def lexicon(self) -> Lexicon:
+    def extended_rules(self) -> ExtendedRules:
+        """The fuller scoring rules, with the folder's idioms and emoji descriptions where it has them.
+
+        Both are word lists that do not grow with the news, and become literals of the plan.
+        """
+        lists = {
+            "idioms": ("sentiment_idioms", schemas.SENTIMENT_IDIOMS),
+            "emoji": ("emoji_descriptions", schemas.EMOJI_DESCRIPTIONS),
+        }
+        files = Files(self.spark, self.folder)
+        present = {field: table for field, table in lists.items() if files.exists(self.path(table[0]))}
+        return ExtendedRules(**{field: dict(self._read(*table).collect()) for field, table in present.items()})
+
+    def lexicon(self, rules: Rules | None = None) -> Lexicon:
         """Valences and modifiers, ready for scoring."""
-        return Lexicon.of(self.valences(), self.modifiers())
+        return Lexicon.of(self.valences(), self.modifiers(), rules)
