@@ -7,8 +7,9 @@ from random import Random
 
 import regex
 
-from tests.builders import frame, stored, write_tables
+from tests.builders import frame, store_of, stored, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows, stated
+from tickertone.analytics import reprints
 from tickertone.analytics.stories import connected_components
 from tickertone.plans import analyses
 
@@ -94,3 +95,26 @@ def test_reprints_of_every_length_near_the_threshold(spark, tmp_path):
             for delay in random.choice([[0], [0], [0, 3], [0, 0, 30]]):
                 rows.append(stored(len(rows), title=title, published_at=f"{time + timedelta(hours=delay):%FT%TZ}"))
     assert 200 < assert_finds_every_reprint(spark, write_tables(tmp_path, {"news_store": rows})) < len(rows) - 200
+
+
+def busy_day(count):
+    """One ticker's titles of one day, drawn from so few words that their rarest ones are common too."""
+    random, vocabulary = Random(6), [f"w{number}" for number in range(24)]
+    return [stored(seq, title=" ".join(random.sample(vocabulary, random.randint(9, 11)))) for seq in range(count)]
+
+
+def test_reprints_are_all_found_when_meetings_are_split(spark, tmp_path):
+    assert assert_finds_every_reprint(spark, write_tables(tmp_path, {"news_store": busy_day(1200)})) > 20
+
+
+def test_the_pairs_of_a_busy_day_grow_in_step_with_its_titles(spark, monkeypatch):
+    counts, pair_up = [], reprints._pairs_in_meetings
+
+    def counting(entries):
+        counts.append(pair_up(entries).count())
+        return pair_up(entries).limit(0)
+
+    monkeypatch.setattr(reprints, "_pairs_in_meetings", counting)
+    for size in (2000, 4000):
+        reprints.reworded_reprints(store_of(spark, *busy_day(size)))
+    assert counts[1] < 2.5 * counts[0]

@@ -10,7 +10,9 @@ yet compares few titles:
    of Sandes et al., 2020).
 4. Where many headlines share a signature, each is first compared with the earliest. That settles a whole
    family of rewordings at one comparison per member.
-5. Only the headlines still without a match are compared with all of their candidates.
+5. Only the headlines still without a match are compared with all of their candidates. Where many
+   of them would meet, the signature takes one more shared word, and so on as long as that saves
+   comparisons. A meeting that stays crowded is spread over tasks.
 """
 
 from __future__ import annotations
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tickertone.functions import times
 from tickertone.functions.text import folded, words
+from tickertone.operators.columns import union_batches
 from tickertone.operators.dating import with_published_time
-from tickertone.operators.scaling import broadcast_if_small, number_rows, salted_join
-from tickertone.scratch import materialize, stage
+from tickertone.operators.scaling import broadcast_if_small, lookup_join, number_rows, salted_join, shuffled
+from tickertone.scratch import materialize, measure, stage
 
 # Words beyond this many commonest ones count as equally rare. The order affects speed, not the result.
 _RANKED_WORDS = 500_000
@@ -33,6 +36,9 @@ _RANKED_WORDS = 500_000
 _LONGEST_FOR_TRIPLES = 30
 _SHORTEST_FOR_SINGLES = 25
 _CROWD = 4
+# A meeting is crowded if it has more pairs than this for each of its headlines.
+_PAIRS_PER_HEADLINE = 3
+_PAIRS_PER_TASK = 1_000_000
 
 _HEADLINE_KEY = ["ticker", "day", "title"]
 
@@ -87,6 +93,8 @@ def _signatures(headlines: DataFrame) -> DataFrame:
     return headlines.withColumn("places", F.explode(choices)).select(
         F.xxhash64("ticker", *[F.get("codes", F.get("places", index)) for index in range(3)]).alias("signature"),
         (skipped * 9 <= size).alias("tight"),
+        skipped.alias("skipped"),
+        F.size("places").alias("taken"),
         size.alias("size"),
         *["day", "headline", "fingerprint", "first_time", "last_time", "last_turn"],
     )
@@ -110,22 +118,77 @@ def _earliest_candidates(signatures: DataFrame) -> DataFrame:
     return led.withColumn("partner_size", F.col("size")).where(_could_be_similar())
 
 
-def _all_candidates(seeking: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pair the ``seeking`` headlines with those that share a signature and have a row early enough."""
-    # A tight signature may meet any other; a loose one looks only among the tight ones.
-    probes = seeking.withColumns(
-        {"partner_day": F.explode(F.array("day", F.date_sub("day", 1))), "among_tight": ~F.col("tight")}
-    )
-    listed = signatures.select(
-        "signature",
+def _meetings(seeking: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The ``meeting`` in which each signature ``seeks`` others of its day or the day before, or can be found."""
+    days = F.explode(F.array("day", F.date_sub("day", 1)))
+    seekers = seeking.withColumn("day", days).withColumn("seeks", F.lit(True))
+    both = seekers.unionByName(signatures.withColumn("seeks", F.lit(False)))
+    return both.withColumn("meeting", F.xxhash64("signature", "day")).drop("signature", "day")
+
+
+def _one_word_further(entries: DataFrame, headlines: DataFrame) -> DataFrame:
+    """Move entries to the meetings of each word that could be the next shared one, or of having no more."""
+    size, skipped, taken = F.col("size"), F.col("skipped"), F.col("taken")
+    coded = entries.join(shuffled(headlines.select("headline", "codes")), "headline")
+    most = F.greatest(skipped, F.least(size / 5, size - taken).cast("int"))
+    choices = coded.withColumn("skipped", F.explode(F.sequence(skipped, most)))
+    further = {
+        "meeting": F.xxhash64("meeting", F.coalesce(F.get("codes", taken + skipped), F.lit(-1))),
+        "taken": taken + 1,
+        "tight": skipped * 9 <= size,
+    }
+    return choices.withColumns(further).drop("codes")
+
+
+def _meeting_sizes(entries: DataFrame, *kept: str) -> DataFrame:
+    """The number of ``members`` and of ``pairs`` of each meeting."""
+    seeks, tight = F.col("seeks"), F.col("tight")
+    pairs = F.count_if(seeks & tight) * F.count_if(~seeks) + F.count_if(seeks & ~tight) * F.count_if(~seeks & tight)
+    return entries.groupBy("meeting", *kept).agg(F.count("*").alias("members"), pairs.alias("pairs"))
+
+
+def _uncrowded(entries: DataFrame, headlines: DataFrame) -> DataFrame:
+    """Split crowded meetings wherever that leaves less work, and give the others the ``slices`` they need.
+
+    Similar titles stay together. A crowd of titles that share nearly all their words gains nothing from it.
+    """
+    settled, columns = [], entries.columns
+    while True:
+        crowded = _meeting_sizes(entries).where(F.col("pairs") > _PAIRS_PER_HEADLINE * F.col("members"))
+        crowded, found = measure(crowded.select("meeting", F.col("pairs").alias("before")), count=F.count("*"))
+        if not found["count"]:
+            return union_batches(*settled, entries.withColumn("slices", F.lit(1)))
+        marked = lookup_join(entries, crowded, ["meeting"], "headline", "left")
+        parents = marked.where(F.col("before").isNotNull()).withColumn("parent", F.col("meeting"))
+        parts = materialize(_one_word_further(parents, headlines))
+        after = _meeting_sizes(parts, "parent", "before").groupBy("parent", "before")
+        verdicts = materialize(after.agg((F.sum("pairs") < F.col("before") * 0.75).alias("split")))
+        slices = F.ceil(F.col("before") / _PAIRS_PER_TASK).alias("slices")
+        plan = verdicts.select(F.col("parent").alias("meeting"), "split", slices)
+        judged = lookup_join(entries, plan, ["meeting"], "headline", "left").fillna({"split": False, "slices": 1})
+        settled.append(judged.where(~F.col("split")).drop("split"))
+        entries = lookup_join(parts, verdicts.where("split"), ["parent"], "headline", "left_semi").select(*columns)
+
+
+def _pairs_in_meetings(entries: DataFrame) -> DataFrame:
+    """Pair the seekers of each meeting with the others. A tight one may meet any; a loose one only the tight."""
+    probes = entries.where("seeks").withColumns({"among_tight": ~F.col("tight"), "slice": F.pmod("headline", "slices")})
+    listed = entries.where(~F.col("seeks")).select(
+        "meeting",
         F.explode(F.array_distinct(F.array(F.lit(False), "tight"))).alias("among_tight"),
+        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
         F.col("headline").alias("partner"),
-        *[F.col(name).alias(f"partner_{name}") for name in ("day", "size", "fingerprint", "last_time")],
+        *[F.col(name).alias(f"partner_{name}") for name in ("size", "fingerprint", "last_time")],
     )
+    return probes.join(listed, ["meeting", "among_tight", "slice"])
+
+
+def _all_candidates(seeking: DataFrame, signatures: DataFrame, headlines: DataFrame) -> DataFrame:
+    """Pair the ``seeking`` headlines with those that share a signature and have a row early enough."""
     early_enough = F.col("partner") < F.col("last_turn")
     recent_enough = F.col("partner_last_time") >= F.col("first_time") - times.days(1)
-    meetings = probes.join(listed, ["signature", "partner_day", "among_tight"])
-    return meetings.where(_could_be_similar() & early_enough & recent_enough)
+    pairs = _pairs_in_meetings(_uncrowded(_meetings(seeking, signatures), headlines))
+    return pairs.where(_could_be_similar() & early_enough & recent_enough)
 
 
 def _similar(candidates: DataFrame, headlines: DataFrame) -> DataFrame:
@@ -165,7 +228,7 @@ def reworded_reprints(news: DataFrame) -> DataFrame:
 
     settled = materialize(_similar(_earliest_candidates(signatures), headlines))
     seeking = _signatures(headlines.join(settled.select("headline"), "headline", "left_anti"))
-    matches = settled.union(_similar(_all_candidates(seeking, signatures), headlines))
+    matches = settled.union(_similar(_all_candidates(seeking, signatures, headlines), headlines))
     sources = matches.groupBy(*_HEADLINE_KEY).agg(F.min("today").alias("today"), F.max("yesterday").alias("yesterday"))
 
     source = F.coalesce(
