@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,35 @@ def in_window(days: int) -> Column:
     return F.col("published_time") >= F.col("anchor_time") - times.days(days)
 
 
+def raw_time_between(first: str, beyond: str = "~") -> Column:
+    """A generous test on the text of ``published_at``, which Parquet can apply to whole row groups.
+
+    Text that starts with white space sorts before or after all dates, and passes.
+    """
+    raw = F.col("published_at")
+    return raw.between(first, beyond) | (raw < "!") | (raw > "~")
+
+
+@dataclass(frozen=True)
+class Anchor:
+    """The newest publication time as text, or None if no row is dated."""
+
+    time: str | None
+
+    def first_date(self, days: int) -> str:
+        """The earliest date that a time in the window can spell. An offset moves a date by one day at most."""
+        try:
+            return (date.fromisoformat((self.time or "")[:10]) - timedelta(days=days + 1)).isoformat()
+        except (ValueError, OverflowError):
+            return "0"
+
+
+def find_anchor(dated: DataFrame) -> Anchor:
+    return Anchor(latest_timestamp(dated).select(F.col("anchor_time").cast("string")).first()[0])
+
+
 def filter_trailing(dated: DataFrame, days: int) -> DataFrame:
-    """The rows of the last ``days`` days, with their anchor."""
-    return with_anchor(dated).where(in_window(days))
+    """The rows of the last ``days`` days, with their anchor. Older row groups are read only for their times."""
+    anchor = find_anchor(dated)
+    recent = dated.where(raw_time_between(anchor.first_date(days)))
+    return recent.withColumn("anchor_time", F.lit(anchor.time).cast("timestamp_ntz")).where(in_window(days))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.keys import news_id
 from tickertone.operators.aliases import search_queries
-from tickertone.operators.dating import with_published_time
+from tickertone.operators.dating import raw_time_between, with_published_time
 from tickertone.operators.dedup import dedup_by_url
 from tickertone.operators.matching import match_aliases
 from tickertone.operators.responses import PAGE_SIZE
@@ -71,13 +71,9 @@ def in_language(corpus: DataFrame, language: str = "en") -> DataFrame:
 
 
 def _may_lie_in(period: SearchPeriod) -> Column:
-    """A generous test on the raw time that Parquet can apply to whole row groups.
-
-    An offset moves a date by one day at most. Text that starts with white space sorts before or after all dates.
-    """
-    raw = F.col("published_at")
+    """A generous test on the raw time, for the scan. An offset moves a date by one day at most."""
     first, beyond = period.start - timedelta(days=1), period.end + timedelta(days=2)
-    return raw.between(first.isoformat(), beyond.isoformat()) | (raw < "!") | (raw > "~")
+    return raw_time_between(first.isoformat(), beyond.isoformat())
 
 
 def filter_language_dates(corpus: DataFrame, period: SearchPeriod, language: str = "en") -> DataFrame:

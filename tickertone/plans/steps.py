@@ -9,7 +9,7 @@ from tickertone.jobs.report import write_extracts
 from tickertone.operators import columns, dating, dedup, listing, responses, search, sentiment, summary
 from tickertone.operators.merge import merge_runs
 from tickertone.plans import SEARCH_PERIOD
-from tickertone.scratch import scratch_path, stage
+from tickertone.scratch import materialize, scratch_path, stage
 from tickertone.sources.schemas import ARTICLE_COLUMNS, KEY_COLUMNS, STORE_TEXT
 from tickertone.sources.store import NewsStore, read_store
 from tickertone.sources.tables import Tables
@@ -110,7 +110,8 @@ def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's totals beside its figures for the last 1, 7 and 30 days."""
     news = Tables(spark, data_dir).store()
-    windows = [summary.window_stats(news, days) for days in summary.WINDOW_DAYS]
+    recent = materialize(summary.trailing_news(news).select("ticker", "published_at", "sentiment_score"))
+    windows = [summary.window_stats(recent, days) for days in summary.WINDOW_DAYS]
     return summary.round_averages(summary.join_window_stats(summary.ticker_totals(news), *windows))
 
 
