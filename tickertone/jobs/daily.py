@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.times import moment, month_name
 from tickertone.operators.summary import LABEL_TALLIES, daily_tallies, sums_of, tallied_mean
+from tickertone.scratch import materialize
 from tickertone.sources.versions import Division, VersionedTable
 
 
@@ -21,29 +22,44 @@ def _add_up(days: DataFrame) -> DataFrame:
     return days.groupBy("ticker", "news_day").agg(*sums_of(), F.max("last_stored_at").alias("last_stored_at"))
 
 
-def apply_daily_batch(news: DataFrame, through: datetime, table_path: str) -> bool:
-    """Add the rows stored up to ``through`` that the table lacks, and tell whether it had to change.
+def _reached(table: VersionedTable) -> datetime | None:
+    """The arrival time up to which the table holds the rows. It is noted in the same step as those rows."""
+    return datetime.fromisoformat(table.notes["through"]) if table.current else None
 
-    The table notes how far it has come in the same step as its rows, so no row is ever added twice.
-    """
+
+def _pending_tallies(news: DataFrame, table: VersionedTable) -> DataFrame:
+    """The daily tallies of the rows that the table lacks, apart for each ``stored_month``."""
+    if reached := _reached(table):
+        news = news.where(F.col("stored_at") > moment(reached))
+    stored_month = month_name(F.col("stored_at")).alias("stored_month")
+    return daily_tallies(news, F.max("stored_at").alias("last_stored_at"), apart_by=[stored_month])
+
+
+def _apply(changes: DataFrame, through: datetime, table: VersionedTable) -> None:
+    by_month = Division(month_name(F.col("news_day")))
+    table.upsert(changes.drop("stored_month"), by_month, _add_up, through=through.isoformat())
+
+
+def apply_daily_batch(news: DataFrame, through: datetime, table_path: str) -> bool:
+    """Add the rows stored up to ``through`` that the table lacks, and tell whether it had to change."""
     table = VersionedTable(news.sparkSession, table_path)
-    batch = news.where(F.col("stored_at") <= moment(through))
-    if table.current:
-        reached = datetime.fromisoformat(table.notes["through"])
-        if through <= reached:
-            return False
-        batch = batch.where(F.col("stored_at") > moment(reached))
-    changes = daily_tallies(batch, F.max("stored_at").alias("last_stored_at"))
-    table.upsert(changes, Division(month_name(F.col("news_day"))), _add_up, through=through.isoformat())
+    if table.current and through <= _reached(table):
+        return False
+    _apply(_pending_tallies(news.where(F.col("stored_at") <= moment(through)), table), through, table)
     return True
 
 
 def upsert_daily_sentiment(news: DataFrame, table_path: str) -> DataFrame:
-    """Catch the table up with the store, one batch per month of ``stored_at``, and return it."""
-    months = news.groupBy(month_name(F.col("stored_at"))).agg(F.max("stored_at").alias("through"))
-    # An empty store still gets its empty table.
-    for through in sorted(month.through for month in months.collect()) or [datetime.min]:
-        apply_daily_batch(news, through, table_path)
+    """Catch the table up with the store, one batch per month of ``stored_at``, and return it.
+
+    The store is read once; the batches are taken from its tallies.
+    """
+    table = VersionedTable(news.sparkSession, table_path)
+    pending = materialize(_pending_tallies(news, table))
+    for month, through in sorted(pending.groupBy("stored_month").agg(F.max("last_stored_at")).collect()):
+        _apply(pending.where(F.col("stored_month") == month), through, table)
+    if not table.current:
+        _apply(pending, datetime.min, table)
     return read_daily_sentiment(news.sparkSession, table_path)
 
 

@@ -87,10 +87,10 @@ def shortest_window(window_days: Sequence[int] = WINDOW_DAYS) -> Column:
     return F.coalesce(*[F.when(in_window(days), days) for days in sorted(window_days)])
 
 
-def daily_tallies(news: DataFrame, *extra: Column) -> DataFrame:
+def daily_tallies(news: DataFrame, *extra: Column, apart_by: Sequence[Column] = ()) -> DataFrame:
     """The tallies and ``extra`` aggregates of each ticker and UTC ``news_day``, without undated rows."""
     dated = with_tallies(news.where(F.col("ticker").isNotNull()))
-    days = dated.groupBy("ticker", F.col("published_time").cast("date").alias("news_day"))
+    days = dated.groupBy("ticker", F.col("published_time").cast("date").alias("news_day"), *apart_by)
     return days.agg(*sums_of(), *extra).where(F.col("news_day").isNotNull())
 
 
