@@ -7,14 +7,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tickertone.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_paths: ContextVar[list[str] | None] = ContextVar("staged_paths", default=None)
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -26,7 +32,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = _local_folder().name
     if not context.getCheckpointDir():
@@ -52,10 +58,26 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "stage")
+    if (staged := _staged_paths.get()) is not None:
+        Files(spark, path).claim(path)
+        staged.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_staged(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are staged inside the block when it ends. Nothing may read them afterwards."""
+    staged: list[str] = []
+    outer = _staged_paths.set(staged)
+    try:
+        yield
+    finally:
+        _staged_paths.reset(outer)
+        for path in staged:
+            Files(spark, path).release(path)
+
+
 def measure(
     rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The names of the files that Spark's writers and this library create.
+_WRITTEN_FILE = re.compile(r"part-\d{5,}-[0-9a-f-]{36}[.\w-]*|_SUCCESS|_manifest\.json(\.\w+\.pending)?")
+
+# The folders that this process has started. Nothing outside them can be removed.
+_own_folders: set[str] = set()
+
+
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
 
 class Files:
     """The file system that holds ``location``."""
@@ -26,6 +40,11 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def usage(self, folder: str) -> Usage:
+        """The number and size of all files below a folder."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return Usage(summary.getFileCount(), summary.getLength())
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -46,3 +65,29 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(pending, self._path(path)):
             raise FileExistsError(path)
+
+    def claim(self, folder: str) -> None:
+        """Note that this process is about to create a folder, which it may therefore also release."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        _own_folders.add(self.absolute(folder))
+
+    def release(self, folder: str, spared: Collection[str] = ()) -> None:
+        """Remove what was written below a folder, except the ``spared`` subfolders, if this process claimed it.
+
+        Any other folder is left as it is, and so is any file that someone else has put there.
+        """
+        if self.absolute(folder) in _own_folders and (not self.exists(folder) or self._clear(folder, spared)):
+            _own_folders.discard(self.absolute(folder))
+
+    def _clear(self, folder: str, spared: Collection[str]) -> bool:
+        """Remove a folder's written files and then its subfolders', and tell whether the folder is gone."""
+        emptied = True
+        for entry in sorted(self._system.listStatus(self._path(folder)), key=lambda entry: entry.isDirectory()):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                below = f"{folder}/{name}"
+                emptied &= below not in spared and self._clear(below, spared)
+            else:
+                emptied &= bool(_WRITTEN_FILE.fullmatch(name)) and self._system.delete(entry.getPath(), False)
+        return emptied and self._system.delete(self._path(folder), False)

@@ -2,17 +2,18 @@
 
 A job writes into a new folder ``v000007`` and creates the manifest in it last. Readers take the highest
 version that has a manifest. A job that stops half way therefore leaves the previous output readable, and a
-job may read the very table it replaces. Nothing is overwritten or deleted. A location has one writer at a
-time; a writer that was overtaken fails rather than publishing over the other.
+job may read the very table it replaces. Nothing is overwritten, and nothing is removed unasked. A location has
+one writer at a time; a writer that was overtaken fails rather than publishing over the other.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,14 @@ _PART = "part_name"
 # The part that holds rows written without a division.
 UNDIVIDED = "all"
 
+# A folder of this size gains nothing from being merged with others.
+FULL_FOLDER_BYTES = 256 << 20
+# The smaller folders that a job which keeps appending may leave in one part before it merges them.
+MOST_SMALL_FOLDERS = 8
+
 Parts = dict[str, list[str]]
+# For each side table, how its new rows follow from the rows just written; None stands for no rows.
+SideRows = Mapping[str, Callable[[DataFrame], DataFrame | None]]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -41,6 +49,12 @@ class Version:
     path: str
     manifest: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def listed_folders(self) -> list[str]:
+        """The folders of a table version's rows and side tables."""
+        sides = [side["folders"] for side in self.manifest.get("sides", {}).values()]
+        return [folder for folders in [*self.manifest.get("parts", {}).values(), *sides] for folder in folders]
+
 
 class VersionedFolder:
     """A location whose content is replaced as a whole. ``current`` is fixed when it is opened."""
@@ -72,12 +86,38 @@ class VersionedFolder:
         visible = [name for name in self.files.names_in(self.path) if name[0] not in "._"]
         return len(visible) > len(self._numbers())
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders of earlier versions and abandoned drafts that the current version does not need."""
-        current = self.require()
-        listed = [folder for folders in current.manifest.get("parts", {}).values() for folder in folders]
-        needed = {int(found[1]) for folder in listed if (found := re.match(r"\./v(\d+)/", folder))}
-        return [self._folder(number) for number in self._numbers() if number < current.number and number not in needed]
+    def _resolved(self, folders: list[str]) -> list[str]:
+        return [self.path + folder[1:] if folder.startswith("./") else folder for folder in folders]
+
+    def _replaced(self, keep_versions: int) -> dict[str, list[str]]:
+        """The folders of all but the newest versions, each with the subfolders that those newest still need."""
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept")
+        numbers = [number for number in reversed(self._numbers()) if number <= self.require().number]
+        kept = list(islice(filter(None, map(self._published, numbers)), keep_versions))
+        needed = self._resolved([folder for version in kept for folder in version.listed_folders])
+        replaced = map(self._folder, sorted({*numbers} - {version.number for version in kept}))
+        return {folder: [path for path in needed if path.startswith(f"{folder}/")] for folder in replaced}
+
+    def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders of earlier versions and abandoned drafts, or of their parts, that the newest do not need."""
+
+        def unneeded(folder: str, needed: list[str]) -> list[str]:
+            if not any(path.startswith(f"{folder}/") for path in needed):
+                return [] if folder in needed else [folder]
+            names = [name for name in self.files.names_in(folder) if name[0] not in "._"]
+            return [path for name in names for path in unneeded(f"{folder}/{name}", needed)]
+
+        return [path for folder, needed in self._replaced(keep_versions).items() for path in unneeded(folder, needed)]
+
+    def reclaim(self, keep_versions: int = 1) -> None:
+        """Remove what the newest versions do not need, as far as this process wrote it.
+
+        What earlier processes wrote stays, and :meth:`obsolete_folders` lists it. A version loses its manifest
+        first, so a stop never leaves one that seems readable but is not.
+        """
+        for folder, needed in self._replaced(keep_versions).items():
+            self.files.release(folder, needed)
 
     def require(self) -> Version:
         """The current version, which must exist."""
@@ -90,6 +130,7 @@ class VersionedFolder:
         """Yield a draft to write into; it becomes the current version if the block ends normally."""
         number = max(self._numbers(), default=0) + 1
         draft = Version(number, self._folder(number))
+        self.files.claim(draft.path)
         yield draft
         if self._latest() != self.current:
             raise ConcurrentWriteError(f"{self.path} changed while this job was running; run it again")
@@ -121,7 +162,7 @@ class Division:
 class VersionedTable(VersionedFolder):
     """A Parquet table whose manifest lists its folders, so that a version writes only what changed.
 
-    ``notes`` are small facts published together with the rows.
+    ``notes`` are small facts published together with the rows, and side tables are larger ones.
     """
 
     @property
@@ -132,11 +173,18 @@ class VersionedTable(VersionedFolder):
     def _parts(self) -> Parts:
         return self.current.manifest["parts"] if self.current else {}
 
+    @property
+    def _sides(self) -> dict[str, dict[str, Any]]:
+        return self.current.manifest.get("sides", {}) if self.current else {}
+
+    @property
+    def part_names(self) -> list[str]:
+        return list(self._parts)
+
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, or those of the named parts."""
         names = self._parts if parts is None else parts
-        listed = [folder for name in names for folder in self._parts.get(name, [])]
-        return [self.path + folder[1:] if folder.startswith("./") else folder for folder in listed]
+        return self._resolved([folder for name in names for folder in self._parts.get(name, [])])
 
     def read(self, parts: Collection[str] | None = None, version_column: str | None = None) -> DataFrame:
         """The current rows, or those of the named parts, optionally with the version that wrote each."""
@@ -147,28 +195,77 @@ class VersionedTable(VersionedFolder):
         number = F.regexp_extract("_metadata.file_path", r".*/v(\d+)/rows/", 1).try_cast("int")
         return rows.withColumn(version_column, number)
 
+    def read_side(self, name: str) -> DataFrame | None:
+        """The rows of a side table, or None if it has none."""
+        if side := self._sides.get(name):
+            return self._open(side["schema"], side["folders"])
+        return None
+
     def adopt(self, source: str, schema: StructType) -> None:
         """Publish existing Parquet data as the table's content, without copying or ever changing it."""
         with self.publishing() as draft:
-            _describe(draft, schema, {UNDIVIDED: [Files(self.spark, source).absolute(source)]}, {})
-
-    def replace(self, rows: DataFrame, division: Division | None = None, **notes: Any) -> None:
-        """Publish ``rows`` in place of all current rows."""
+            _describe(draft, schema, {UNDIVIDED: [Files(self.spark, source).absolute(source)]}, {}, {})
+
+    def replace(
+        self,
+        rows: DataFrame,
+        division: Division | None = None,
+        side_rows: SideRows | None = None,
+        kept_sides: Collection[str] = (),
+        **notes: Any,
+    ) -> None:
+        """Publish ``rows`` in place of all current rows, and of the side tables that are not to be kept."""
         with self.publishing() as draft:
-            _describe(draft, rows.schema, self._write(rows, division, draft), notes)
+            written = self._write(rows, division, draft)
+            kept = {name: side for name, side in self._sides.items() if name in kept_sides}
+            _describe(draft, rows.schema, written, self._grown(kept, side_rows, rows.schema, written, draft), notes)
 
-    def append(self, rows: DataFrame, division: Division | None = None, **notes: Any) -> None:
+    def append(
+        self, rows: DataFrame, division: Division | None = None, side_rows: SideRows | None = None, **notes: Any
+    ) -> None:
         """Publish the current rows together with ``rows``, which may bring new columns."""
         with self.publishing() as draft:
             written = self._write(rows, division, draft)
             grown = {name: self._parts.get(name, []) + folders for name, folders in written.items()}
-            _describe(draft, self._widened(rows.schema), self._parts | grown, notes)
+            sides = self._grown(self._sides, side_rows, rows.schema, written, draft)
+            _describe(draft, self._widened(rows.schema), self._parts | grown, sides, notes)
 
     def replace_parts(self, rows: DataFrame, division: Division, emptied: Collection[str] = (), **notes: Any) -> None:
         """Publish ``rows`` in place of their parts and of the parts ``emptied``; all others keep their files."""
         kept = {name: self._parts[name] for name in self._parts.keys() - set(emptied)}
         with self.publishing() as draft:
-            _describe(draft, self._widened(rows.schema), kept | self._write(rows, division, draft), notes)
+            _describe(draft, self._widened(rows.schema), kept | self._write(rows, division, draft), self._sides, notes)
+
+    def compact(self, most_small_folders: int = 1) -> list[str]:
+        """Merge the small folders of each part or side table that has more of them than allowed, and name those.
+
+        Rows and notes stay the same. Full folders and adopted files are not rewritten, and no version is
+        published if there is nothing to merge.
+        """
+
+        def fragments(folders: list[str]) -> list[str]:
+            own = [folder for folder in folders if folder.startswith("./")]
+            if len(own) > most_small_folders:
+                own = [folder for folder in own if self.files.usage(self.path + folder[1:]).bytes < FULL_FOLDER_BYTES]
+            return own if len(own) > most_small_folders else []
+
+        def merged(folders: list[str], old: list[str], new: list[str]) -> list[str]:
+            return [folder for folder in folders if folder not in old] + new
+
+        parts, sides = dict(self._parts), dict(self._sides)
+        of_parts = {name: found for name, folders in parts.items() if (found := fragments(folders))}
+        of_sides = {name: found for name, side in sides.items() if (found := fragments(side["folders"]))}
+        if not of_parts and not of_sides:
+            return []
+        with self.publishing() as draft:
+            rows = self._open(self.require().manifest["schema"], sum(of_parts.values(), []))
+            written = self._write(rows, Division(_part_of_file()), draft) if of_parts else {}
+            parts |= {name: merged(parts[name], old, written.get(name, [])) for name, old in of_parts.items()}
+            for name, old in of_sides.items():
+                new = self._write(self._open(sides[name]["schema"], old).hint("rebalance"), None, draft, name)
+                sides[name] = sides[name] | {"folders": merged(sides[name]["folders"], old, new[UNDIVIDED])}
+            _describe(draft, rows.schema, parts, sides, self.notes)
+        return [*of_parts, *of_sides]
 
     def upsert(
         self, changes: DataFrame, division: Division, combine: Callable[[DataFrame], DataFrame], **notes: Any
@@ -186,9 +283,12 @@ class VersionedTable(VersionedFolder):
         known = StructType.fromJson(self.current.manifest["schema"]) if self.current else StructType()
         return StructType(known.fields + [column for column in schema if column.name not in known.names])
 
-    def _write(self, rows: DataFrame, division: Division | None, draft: Version) -> Parts:
+    def _open(self, schema: dict[str, Any], folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*self._resolved(folders))
+
+    def _write(self, rows: DataFrame, division: Division | None, draft: Version, table: str = "rows") -> Parts:
         """Write the rows and list their folders relative to the table, so that it can be moved."""
-        folder = f"{draft.path}/rows"
+        folder = f"{draft.path}/{table}"
         relative = "." + folder.removeprefix(self.path)
         if division is None:
             rows.write.parquet(folder)
@@ -197,6 +297,22 @@ class VersionedTable(VersionedFolder):
         names = [name for name in self.files.names_in(folder) if name.startswith(f"{_PART}=")]
         return {name.removeprefix(f"{_PART}="): [f"{relative}/{name}"] for name in names}
 
+    def _grown(
+        self, sides: dict[str, Any], side_rows: SideRows | None, schema: StructType, written: Parts, draft: Version
+    ) -> dict[str, Any]:
+        """The side tables after adding what follows from the ``written`` rows, which are read back for it."""
+        grown = dict(sides)
+        for name, derive in (side_rows or {}).items():
+            if (rows := derive(self._open(schema.jsonValue(), sum(written.values(), [])))) is not None:
+                folders = sides.get(name, {}).get("folders", []) + self._write(rows, None, draft, name)[UNDIVIDED]
+                grown[name] = {"schema": rows.schema.jsonValue(), "folders": folders}
+        return grown
+
+
+def _part_of_file() -> Column:
+    name = F.regexp_extract("_metadata.file_path", rf"/{_PART}=([^/]+)/[^/]+\z", 1)
+    return F.when(name == "", UNDIVIDED).otherwise(name)
+
 
-def _describe(draft: Version, schema: StructType, parts: Parts, notes: dict[str, Any]) -> None:
-    draft.manifest.update(schema=schema.jsonValue(), parts=dict(sorted(parts.items())), notes=notes)
+def _describe(draft: Version, schema: StructType, parts: Parts, sides: dict[str, Any], notes: dict[str, Any]) -> None:
+    draft.manifest.update(schema=schema.jsonValue(), parts=dict(sorted(parts.items())), sides=sides, notes=notes)
