@@ -4,6 +4,7 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import Observation
 
 from tests.builders import RATE_LIMITED, SERVER_ERROR, frame, page, returned
 from tests.comparing import assert_same_rows
@@ -20,6 +21,9 @@ def test_outcomes(spark):
     cases = {
         (200, ' {"articles": [{}, null], "other": [1]}\n'): ("ok", None, 2),
         (200, '{"articles": "none", "totalResults": "x", "code": "rateLimited"}'): ("ok", None, 0),
+        (200, '{"articles": [], "articles": [{"url": "w", "zz": 1, "zz": {"a": 1, "a": 2}}]}'): ("ok", None, 1),
+        (429, '{"code": "a", "code": "b"}'): ("rate_limited", "b", None),
+        **{(200, f'{{"articles": [{{}}]}}{rest}'): error for rest in (',"x":1', ",{}", "]", ',{"seal":""}]', ",")},
         (429, "{}"): ("rate_limited", None, None),
         (400, '{"code": 7, "message": "you are rateLimited"}'): ("rate_limited", None, None),
         (401, '{"code": "ratelimited"}'): ("error", "ratelimited", None),
@@ -71,6 +75,12 @@ def test_a_rate_limit_keeps_earlier_tickers_and_an_error_keeps_none(spark):
     assert_same_rows(accept_pages(pages).select("run_id", "ticker_ord"), [(1, 1)])
 
 
+def test_a_scan_counts_the_unreadable_pages_once(spark):
+    landed, report = [page(1, articles(2)), page(2, **SERVER_ERROR), page(3, **RATE_LIMITED)], Observation()
+    assert len(scan_article_pages(frame(spark, RESPONSE_PAGES, landed * 2 + [page(4, body="{")]), report).collect()) == 2
+    assert report.get == {"unreadable": 2}
+
+
 def test_null_elements_and_sources_keep_their_rows(spark):
     landed = page(1, [returned("", 'A "quoted"\nline'), None, {"source": None, "title": "B"}], symbol="aaa ")
     found = scan_article_pages(frame(spark, RESPONSE_PAGES, [landed, landed]))

@@ -1,5 +1,6 @@
 """The skew-safe building blocks, and the shape of the plans made from them."""
 
+import re
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from tests.builders import column, frame
 from tests.comparing import assert_matches_statement, assert_same_rows
 from tickertone import scratch
+from tickertone.jobs import maintenance
 from tickertone.operators import scaling
 from tickertone.plans.catalog import all_queries
+from tickertone.sources.tables import Tables
 
 ROWS = [(n, "hot" if n % 3 == 0 else None if n % 7 == 0 else f"k{n % 500}") for n in range(6000)]
 
@@ -113,6 +116,30 @@ def test_language_and_period_reach_the_parquet_scan(spark, odd_dir, capsys):
     assert "EqualTo(lang,en)" in plan and "GreaterThanOrEqual(published_at,2025-02-28)" in plan
 
 
+@pytest.mark.parametrize("name", ["trailing_news", "top_headlines", "filter_trailing", "window_stats"])
+def test_the_start_of_a_trailing_window_reaches_the_parquet_scan(spark, odd_dir, capsys, name):
+    assert "GreaterThanOrEqual(published_at,2025-0" in plan_of(all_queries()[name](spark, odd_dir), capsys)
+
+
+def test_maintenance_finds_duplicates_without_moving_text(spark, odd_dir, lexicon, capsys, monkeypatch):
+    plans = []
+    monkeypatch.setattr(maintenance, "broadcast_if_small", lambda rows: plans.append(plan_of(rows, capsys)) or rows)
+    maintenance.maintained(Tables(spark, odd_dir).store(), lexicon)
+    assert "WindowGroupLimit" in plans[0] and "description" not in plans[0]
+    assert not re.search(r"Exchange\nInput .*title", plans[0])
+
+
+def test_numbering_needs_no_pass_to_count_the_rows(spark, skewed):
+    def jobs(name, action):
+        spark.sparkContext.setJobGroup(name, name)
+        action()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    freezing = jobs("freezing", lambda: scratch.materialize(skewed.repartitionByRange("id")))
+    assert jobs("numbering", lambda: scaling.number_rows(skewed, ["id"], "place")) == freezing
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch.scratch_path(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 

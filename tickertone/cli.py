@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.jobs import daily, interchange, maintenance, report, update
+from tickertone.jobs import daily, interchange, maintenance, recovery, report, update
 from tickertone.operators.columns import MissingColumnsError
 from tickertone.operators.search import SearchPeriod, plan_search_requests
 from tickertone.operators.sentiment import Lexicon
@@ -43,6 +43,7 @@ _OPTIONS = {
     "location": {"help": "a store, report or other published output"},
     "--tables": {"required": True, "help": "folder of the input tables, such as watchlist.parquet"},
     "--lexicon-file": {"help": "tab-separated valences to use in place of the sentiment_lexicon table"},
+    "--rules": {"choices": ["standard", "extended"], "default": "standard", "help": "extended: with idioms and emoji"},
     "--store": {"required": True, "help": "location of the news store"},
     "--source": {"required": True, "help": "files to read"},
     "--output": {"required": True, "help": "location to publish to"},
@@ -50,6 +51,8 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder in which new files land"},
     "--landing-format": {"choices": ["json", "parquet"], "default": "json"},
     "--max-pages": {"type": int, "default": 1, "help": "pages that count per search"},
+    "--quota": {"type": int, "default": recovery.REQUESTS_PER_SLOT, "help": "requests allowed per slot of time"},
+    "--keep-versions": {"type": int, "help": "remove what this command wrote for all but so many newest versions"},
     "--checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
     "--poll-every": {"help": "keep running at an interval such as '5 minutes' rather than stop when caught up"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet"},
@@ -58,7 +61,7 @@ _OPTIONS = {
     "--days": {"type": int, "default": 30, "help": "days to look back"},
     "--step-days": {"type": int, "default": 5, "help": "days per search interval"},
 }
-_SCORING = ("--tables", "--lexicon-file")
+_SCORING = ("--tables", "--lexicon-file", "--rules")
 _LANDING = ("--landing", "--landing-format")
 _STREAM = (*_LANDING, "--checkpoint", "--poll-every")
 _PERIOD = ("--end", "--days", "--step-days")
@@ -77,7 +80,7 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
     tables = Tables(spark, args.tables)
     valences = read_valence_file(spark, args.lexicon_file) if args.lexicon_file else tables.valences()
-    return Lexicon.of(valences, tables.modifiers())
+    return Lexicon.of(valences, tables.modifiers(), tables.extended_rules() if args.rules == "extended" else None)
 
 
 def _period(args: Namespace) -> SearchPeriod:
@@ -95,8 +98,16 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(truncate=60)
 
 
+def _print_all(rows: DataFrame) -> None:
+    """Print every row, separated by tabs, fetching one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _show_audit(done: update.Update) -> int:
-    done.audit().show(100)
+    _print_all(done.tickers.orderBy("run_id", "ticker_ord"))
+    _print_all(done.audit().orderBy("run_id"))
     return SOME_RUNS_FAILED if done.failed_runs else 0
 
 
@@ -121,12 +132,13 @@ def _update(spark: SparkSession, args: Namespace) -> int:
     return _show_audit(done)
 
 
-@_command("update-from-corpus", "--store", *_SCORING, *_PERIOD)
+@_command("update-from-corpus", "--store", *_SCORING, *_PERIOD, "--max-pages")
 def _update_from_corpus(spark: SparkSession, args: Namespace) -> int:
     """Search the corpus for the watched tickers and merge the results into the store."""
     tables = Tables(spark, args.tables)
     inputs = (tables.corpus(), tables.watchlist(), tables.companies())
-    return _show_audit(update.update_store_from_corpus(*inputs, args.store, _lexicon(spark, args), _period(args)))
+    options = (_lexicon(spark, args), _period(args), args.max_pages)
+    return _show_audit(update.update_store_from_corpus(*inputs, args.store, *options))
 
 
 @_command("report", "--store", "--output", "--format", "--no-all-news")
@@ -135,11 +147,26 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     report.export_report(spark, args.store, args.output, not args.no_all_news, args.format)
 
 
-@_command("update-and-report", *_LANDING, "--store", "--output", *_SCORING)
+@_command("update-and-report", *_LANDING, "--store", "--output", *_SCORING, "--max-pages", "--no-all-news", "--format")
 def _update_and_report(spark: SparkSession, args: Namespace) -> int:
     """Run the update and then the report."""
     locations = (args.landing, args.store, args.output)
-    return _show_audit(report.update_and_report(spark, *locations, _lexicon(spark, args), args.landing_format))
+    options = (args.landing_format, args.max_pages, not args.no_all_news, args.format)
+    return _show_audit(report.update_and_report(spark, *locations, _lexicon(spark, args), *options))
+
+
+@_command("ledger", "--store", "--save-to")
+def _ledger(spark: SparkSession, args: Namespace) -> None:
+    """Show what each applied run brought for each ticker, newest first."""
+    _deliver(update.read_ledger(spark, args.store).orderBy("run_id", "ticker_ord", ascending=[False, True]), args)
+
+
+@_command("recover", *_LANDING, "--tables", "--output", *_PERIOD, "--quota")
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Queue requests for the days that rate limits and failed runs have left unsearched."""
+    tables = Tables(spark, args.tables)
+    inputs = (tables.watchlist(), tables.companies(), args.landing)
+    recovery.queue_gap_requests(*inputs, args.output, _period(args), args.quota, args.landing_format)
 
 
 @_command("backfill", "--store", *_SCORING)
@@ -185,6 +212,12 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
     interchange.consolidate_csv_stores(read_csv_texts(spark, args.source), args.store)
 
 
+@_command("compact", "location", "--keep-versions")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a store or table, and list the folders that its newest versions do not need."""
+    print(*maintenance.compact_location(spark, args.location, args.keep_versions).obsolete, sep="\n")
+
+
 @_command("obsolete", "location")
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
     """List the version folders that a location no longer needs, for you to archive or delete."""
@@ -192,10 +225,11 @@ def _obsolete(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-@_command("stream-update", *_STREAM, "--store", *_SCORING, "--max-pages")
+@_command("stream-update", *_STREAM, "--store", *_SCORING, "--max-pages", "--keep-versions")
 def _stream_update(spark: SparkSession, args: Namespace) -> None:
     """Merge each newly landed search run into the store."""
-    ingest.stream_update_store(_feed(spark, args), args.store, _lexicon(spark, args), args.max_pages).awaitTermination()
+    options = (_lexicon(spark, args), args.max_pages, args.keep_versions)
+    ingest.stream_update_store(_feed(spark, args), args.store, *options).awaitTermination()
 
 
 @_command("stream-tag", *_STREAM, "--output", *_SCORING)

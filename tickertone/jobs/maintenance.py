@@ -1,7 +1,8 @@
-"""Jobs that look after an existing store: maintain, rescore and validate it."""
+"""Jobs that look after an existing store: maintain, compact, rescore and validate it."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,26 @@ from pyspark.sql import functions as F
 from tickertone.functions.scores import known_score
 from tickertone.operators.columns import with_absent_columns
 from tickertone.operators.dedup import backfill_keys, deduplicate
+from tickertone.operators.scaling import broadcast_if_small, shuffled
 from tickertone.operators.sentiment import Lexicon, fill_sentiment, with_sentiment
 from tickertone.operators.validation import with_problems
-from tickertone.sources.schemas import SENTIMENT_TYPES
+from tickertone.sources.files import Usage
+from tickertone.sources.schemas import KEY_COLUMNS, SENTIMENT_TYPES
 from tickertone.sources.store import NewsStore
-from tickertone.sources.versions import VersionedFolder
+from tickertone.sources.versions import VersionedFolder, VersionedTable
+
+logger = logging.getLogger(__name__)
 
 
 def maintained(news: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The store with both keys, without duplicates, and with every missing score filled."""
-    # Scoring a row does not depend on other rows, and doing it first keeps the shuffles in one chain.
-    return deduplicate(fill_sentiment(backfill_keys(news), lexicon))
+    """The store with both keys, without duplicates, and with every missing score filled.
+
+    Duplicates are found on the keys alone, and only the rows that stay are scored.
+    """
+    keyed = backfill_keys(news)
+    survivors = shuffled(deduplicate(keyed.select("ingest_seq", *KEY_COLUMNS)).select("ingest_seq"))
+    losers = broadcast_if_small(news.select("ingest_seq").join(survivors, "ingest_seq", "left_anti").toDF("_loser"))
+    return fill_sentiment(keyed.join(losers, F.col("ingest_seq") == F.col("_loser"), "left_anti"), lexicon)
 
 
 def maintain_store(spark: SparkSession, store_path: str, lexicon: Lexicon) -> NewsStore:
@@ -30,6 +40,32 @@ def maintain_store(spark: SparkSession, store_path: str, lexicon: Lexicon) -> Ne
     return store
 
 
+@dataclass(frozen=True)
+class Housekeeping:
+    """The files of a location ``before`` and ``after``, the parts ``rewritten``, and the ``obsolete`` folders left."""
+
+    before: Usage
+    after: Usage
+    rewritten: list[str]
+    obsolete: list[str]
+
+
+def compact_location(spark: SparkSession, location: str, keep_versions: int | None = None) -> Housekeeping:
+    """Merge the small files of a store or other table, without changing any row.
+
+    With ``keep_versions``, also reclaim what that many newest versions do not need; this goes for reports and CSV
+    exports too. Only what this process wrote is removed. The rest is listed as obsolete, for its owner to delete.
+    """
+    table = VersionedTable(spark, location)
+    is_table, before = "parts" in table.require().manifest, table.files.usage(table.path)
+    rewritten = table.compact() if is_table else []
+    if keep_versions is not None:
+        table.reclaim(keep_versions)
+    done = Housekeeping(before, table.files.usage(table.path), rewritten, table.obsolete_folders(keep_versions or 1))
+    logger.info("%s: %d files of %d bytes before, %d files of %d bytes after", location, *done.before, *done.after)
+    return done
+
+
 def rescore_store(spark: SparkSession, store_path: str, lexicon: Lexicon) -> DataFrame:
     """Score every row again as a new version of the store, and return the rows whose label changed."""
     store = NewsStore(spark, store_path)

@@ -105,10 +105,13 @@ def update_and_report(
     report_path: str,
     lexicon: Lexicon,
     landing_format: str = "json",
+    max_pages: int = 1,
+    include_all: bool = True,
+    file_format: str = "parquet",
 ) -> Update:
     """Run the update, then report on the saved store, if there is one."""
-    update = update_store(spark, landing_path, store_path, lexicon, landing_format)
-    write_report(read_store(spark, store_path, must_exist=False), report_path)
+    update = update_store(spark, landing_path, store_path, lexicon, landing_format, max_pages)
+    write_report(read_store(spark, store_path, must_exist=False), report_path, include_all, file_format)
     return update
 
 

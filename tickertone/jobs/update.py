@@ -1,45 +1,49 @@
 """The update job: merge fetched articles into the store, score them and save.
 
 A store is rewritten only the first time, to bring it into maintained form. After that an update reads the
-keys of the months that it fetched and appends the new rows. The append is published in one step and the
-merge is insert-only, so a stopped job can simply be run again.
+runs that the store's ledger does not list yet and the keys of the months that they fetched, and appends the new
+rows. Rows and ledger are published in one step, so a stopped job can simply be run again. A run is applied
+once, so it must have landed whole by then.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.keys import key_month
 from tickertone.functions.times import now
 from tickertone.jobs.maintenance import maintain_store
 from tickertone.operators.aliases import company_aliases, watched_tickers
-from tickertone.operators.columns import order_columns
+from tickertone.operators.columns import order_columns, with_absent_columns
 from tickertone.operators.dedup import dedup_by_url, deduplicate, with_keys
 from tickertone.operators.matching import match_aliases
-from tickertone.operators.merge import ingest_stats, merge_runs, run_counts
-from tickertone.operators.responses import FETCH_ORDER, fetched_batches, run_outcomes
-from tickertone.operators.scaling import number_rows
+from tickertone.operators.merge import Merge, ingest_stats, ledger_rows, merge_runs, run_counts
+from tickertone.operators.responses import FETCH_ORDER, ParsedRuns
+from tickertone.operators.scaling import broadcast_if_small, broadcast_when, fits_broadcast, number_rows
 from tickertone.operators.search import SearchPeriod, in_language, news_for_tickers, with_article_fields
-from tickertone.operators.sentiment import Lexicon, with_sentiment
-from tickertone.scratch import materialize, measure, stage
-from tickertone.sources.schemas import KEY_COLUMNS, STORE_TYPES
-from tickertone.sources.store import NewsStore
+from tickertone.operators.sentiment import Lexicon, score_sentiment
+from tickertone.scratch import materialize, measure, releasing_staged, stage
+from tickertone.sources.schemas import KEY_COLUMNS, LEDGER, STORE_TYPES
+from tickertone.sources.store import NewsStore, empty_store
 from tickertone.sources.tables import read_pages
 
 logger = logging.getLogger(__name__)
 
+# A generous bound on one run id in a broadcast table.
+_RUN_ID_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Update:
-    """What an update did: the saved ``store``, its ``runs`` with their counts, and the totals."""
+    """What an update did: the saved ``store``, the ledger rows of its runs' ``tickers``, and the totals."""
 
     store: DataFrame
-    runs: DataFrame
+    tickers: DataFrame
     existing_count: int
     final_count: int
     fetched_count: int
@@ -50,7 +54,7 @@ class Update:
 
     def audit(self) -> DataFrame:
         """Each run's outcome and the size of the store before and after it."""
-        return ingest_stats(self.runs, self.existing_count)
+        return ingest_stats(run_counts(self.tickers), self.existing_count)
 
 
 def update_store(
@@ -65,10 +69,33 @@ def update_store(
     return apply_runs(read_pages(spark, landing_path, landing_format), store_path, lexicon, max_pages)
 
 
+def read_ledger(spark: SparkSession, store_path: str) -> DataFrame:
+    """Per applied run and ticker: its outcome, what it retrieved, and how much was known, a copy or added."""
+    ledger = NewsStore(spark, store_path).ledger()
+    return spark.createDataFrame([], LEDGER).limit(0) if ledger is None else ledger
+
+
+def _unapplied(pages: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """The pages of the runs that the ledger does not list. The lowest of their ids bounds the scan."""
+    if ledger is None:
+        return pages
+    waiting = pages.select("run_id").distinct().join(ledger.select("run_id").distinct(), "run_id", "left_anti")
+    waiting, found = measure(waiting, first=F.min("run_id"), runs=F.count("*"))
+    lookup = broadcast_when(fits_broadcast(found["runs"] * _RUN_ID_BYTES))
+    return pages.where(F.col("run_id") >= found["first"]).join(lookup(waiting), "run_id", "left_semi")
+
+
 def apply_runs(pages: DataFrame, store_path: str, lexicon: Lexicon, max_pages: int = 1) -> Update:
-    """Merge the whole runs in ``pages`` into the store. Each added row records its ``run_id``."""
-    runs = run_outcomes(pages, max_pages)
-    return _merge_and_save(runs, fetched_batches(pages, max_pages, runs), FETCH_ORDER, store_path, lexicon)
+    """Merge the whole runs in ``pages`` that the store has not had yet. Each added row records its ``run_id``."""
+    with releasing_staged(pages.sparkSession):
+        parsed = ParsedRuns.of(_unapplied(pages, NewsStore(pages.sparkSession, store_path).ledger()), max_pages)
+        keys = parsed.batch.select("run_id", *FETCH_ORDER, "row_id", "ticker", "published_at", *KEY_COLUMNS)
+
+        def whole_rows(merge: Merge) -> DataFrame:
+            winners = merge.lookup(merge.added.select("row_id"))
+            return with_keys(parsed.articles.join(winners, "row_id", "left_semi")).drop("row_id")
+
+        return _merge_and_save(parsed.entries, keys, FETCH_ORDER, whole_rows, store_path, lexicon, in_ledger=True)
 
 
 def update_store_from_corpus(
@@ -78,20 +105,30 @@ def update_store_from_corpus(
     store_path: str,
     lexicon: Lexicon,
     period: SearchPeriod,
+    max_pages: int = 1,
 ) -> Update:
     """Search the corpus for every watched ticker and merge the results into the store.
 
-    This is one run, numbered by the period's end date. Each added row records its ``article_id``.
+    This is one run, numbered by the period's end date. Each added row records its ``article_id``. The run is
+    not entered in the ledger, so that it can be repeated when the corpus has grown.
     """
     run_id = F.lit(int(f"{period.end:%Y%m%d}")).cast("bigint")
-    runs = corpus.sparkSession.range(1).select(run_id.alias("run_id"), F.lit("complete").alias("run_outcome"))
-    found = news_for_tickers(corpus, company_aliases(watchlist, companies), period)
-    batch = with_keys(found.join(watched_tickers(watchlist), "ticker")).withColumn("run_id", run_id)
-    return _merge_and_save(runs, batch, ["ticker_ord", "interval_idx", "newest_rank"], store_path, lexicon)
+    entries = watched_tickers(watchlist).withColumns({"run_id": run_id, "outcome": F.lit("fetched")})
+    found = news_for_tickers(corpus, company_aliases(watchlist, companies), period, max_pages=max_pages)
+    batch = with_keys(found.join(entries.drop("outcome"), "ticker"))
+    order = ["ticker_ord", "interval_idx", "newest_rank"]
+    with releasing_staged(corpus.sparkSession):
+        return _merge_and_save(entries, batch, order, lambda merge: merge.added, store_path, lexicon, in_ledger=False)
 
 
 def _merge_and_save(
-    runs: DataFrame, batch: DataFrame, order: Sequence[str], store_path: str, lexicon: Lexicon
+    entries: DataFrame,
+    batch: DataFrame,
+    order: Sequence[str],
+    whole_rows: Callable[[Merge], DataFrame],
+    store_path: str,
+    lexicon: Lexicon,
+    in_ledger: bool,
 ) -> Update:
     spark = batch.sparkSession
     store = NewsStore(spark, store_path)
@@ -99,28 +136,40 @@ def _merge_and_save(
         store = maintain_store(spark, store_path, lexicon)
     existing_count, next_seq = store.extent()
 
-    batch, found = measure(batch, stage, months=F.collect_set(key_month()))
-    merge = merge_runs(store.read_around(found["months"]), batch, order)
+    batch, found = measure(batch, stage, months=F.collect_set(key_month()), rows=F.count("*"))
+    merge = merge_runs(store.keys_around(found["months"]), batch, order, found["rows"])
     final_count = existing_count + merge.added_count
+    rows = with_absent_columns(empty_store(spark), {"run_id": "bigint", "ticker_ord": "bigint"})
     if merge.added_count:
-        numbered = number_rows(merge.added, ["run_id", *order], "ingest_seq", next_seq).drop(*order)
-        scored = with_sentiment(numbered, lexicon, ["ingest_seq"]).withColumn("stored_at", now())
-        store.append(order_columns(scored, list(STORE_TYPES)), (final_count, next_seq + merge.added_count))
-
-    failed = F.col("run_outcome") == "failed"
-    counted, totals = measure(
-        run_counts(runs, merge),
-        fetched_count=F.zeroifnull(F.sum("fetched_count")),
-        new_count=F.zeroifnull(F.sum("new_count")),
-        failed_runs=F.count_if(failed),
-        first_failed_run=F.min(F.when(failed, F.col("run_id"))),
-        rate_limited_runs=F.count_if(F.col("run_outcome") == "rate_limited"),
-    )
-    update = Update(store.read(must_exist=False), counted, existing_count, final_count, **totals)
+        numbered = number_rows(whole_rows(merge), ["run_id", *order], "ingest_seq", next_seq)
+        scores = materialize(score_sentiment(numbered, lexicon, ["ingest_seq"]))
+        rows = numbered.join(merge.lookup(scores), "ingest_seq").withColumn("stored_at", now())
+
+    tickers, totals = measure(ledger_rows(entries, merge, rows), entries=F.count("*"), **_totals())
+    if totals.pop("entries") and (merge.added_count or (in_ledger and store.exists)):
+        saved = order_columns(rows.drop(*order), list(STORE_TYPES))
+        extent = (final_count, next_seq + merge.added_count)
+        store.append_merged(saved, extent, tickers if in_ledger else None)
+    update = Update(store.read(must_exist=False), tickers, existing_count, final_count, **totals)
     _log(update, store_path)
     return update
 
 
+def _totals() -> dict[str, Column]:
+    """The figures of an :class:`Update`, as aggregates of its ledger rows."""
+
+    def runs_with(outcome: str) -> Column:
+        return F.collect_set(F.when(F.col("outcome") == outcome, F.col("run_id")))
+
+    return {
+        "fetched_count": F.zeroifnull(F.sum("retrieved_count")),
+        "new_count": F.zeroifnull(F.sum(F.col("copy_count") + F.col("added_count"))),
+        "failed_runs": F.size(runs_with("failed")),
+        "first_failed_run": F.array_min(runs_with("failed")),
+        "rate_limited_runs": F.size(runs_with("rate_limited")),
+    }
+
+
 def _log(update: Update, store_path: str) -> None:
     counts = (update.existing_count, update.fetched_count, update.new_count, update.final_count)
     logger.info("%s: %d existing, %d fetched, %d new, %d final rows", store_path, *counts)
@@ -133,8 +182,8 @@ def _log(update: Update, store_path: str) -> None:
 def backfill_history(corpus: DataFrame, aliases: DataFrame, store_path: str, lexicon: Lexicon) -> DataFrame:
     """Build a store from all English articles, whatever their age or number, saved by publication month.
 
-    Duplicates are settled on the identifying fields before the text is attached, and an article is scored
-    once however many tickers it mentions. The result replaces any store at ``store_path``.
+    Duplicates are settled on the identifying fields before the text is attached, and only the articles
+    that stay are scored, each once. The result replaces any store at ``store_path``.
     """
     order = ["article_id", "ticker"]
     english = in_language(corpus)
@@ -142,8 +191,10 @@ def backfill_history(corpus: DataFrame, aliases: DataFrame, store_path: str, lex
     distinct = deduplicate(with_keys(dedup_by_url(tagged, ["ticker"], order)), order)
     identities = number_rows(materialize(distinct.select(*order, *KEY_COLUMNS)), order, "ingest_seq")
 
-    articles = with_sentiment(english.withColumnRenamed("content", "content_snippet"), lexicon, ["article_id"])
-    rows = articles.join(identities, "article_id").withColumn("stored_at", now())
+    kept = english.join(broadcast_if_small(identities.select("article_id").distinct()), "article_id", "left_semi")
+    articles = kept.withColumnRenamed("content", "content_snippet")
+    described = identities.join(score_sentiment(articles, lexicon, ["article_id"]), "article_id")
+    rows = articles.join(described, "article_id").withColumn("stored_at", now())
     store = NewsStore(corpus.sparkSession, store_path)
-    store.replace(rows.select(*STORE_TYPES, "article_id"), maintained=True)
+    store.replace(rows.select(*STORE_TYPES, "article_id"), maintained=True, keep_ledger=False)
     return store.read()

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertone.functions.scores import known_score, mean_score
 from tickertone.operators.columns import union_batches
 from tickertone.operators.scaling import Lookup, broadcast_when, fits_broadcast, shuffled, with_running_total
 from tickertone.scratch import materialize, measure
@@ -25,13 +26,14 @@ _KEY_BYTES = 128
 class Merge:
     """``added`` holds the batch rows that enter the store.
 
-    ``counts`` has, for each run with articles, its ``fetched_count``, its ``new_count`` of rows whose
-    ``news_id`` was unknown before the run, and its ``added_count``.
+    ``fates`` has every batch row with its ``fate``: ``known`` if its ``news_id`` was stored before its run,
+    ``added`` if this very row enters, and otherwise ``copy``. ``lookup`` joins tables of the batch's keys.
     """
 
     added: DataFrame
     added_count: int
-    counts: DataFrame
+    fates: DataFrame
+    lookup: Lookup
 
 
 def new_articles_only(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -64,51 +66,67 @@ def _settle(claims: DataFrame, lookup: Lookup) -> tuple[DataFrame, int]:
         undecided = waiting.join(lookup(union_batches(*granted)), "news_id", "left_anti")
 
 
-def merge_runs(stored: DataFrame, batch: DataFrame, order: Sequence[str]) -> Merge:
-    """Decide which rows of ``batch`` enter a store in which both keys are unique.
+def merge_runs(stored: DataFrame, batch: DataFrame, order: Sequence[str], batch_rows: int | None = None) -> Merge:
+    """Decide which rows of ``batch`` enter a store that holds the keys ``stored``.
 
     Runs apply in ``run_id`` order, and the columns ``order`` place each row within its run, without ties.
-    ``batch`` is read several times, mostly by column, so it should be a staged table.
+    ``batch`` is read several times, mostly by column, so it should be a staged table. Pass its number of rows if known.
     """
-    small = fits_broadcast(batch.count() * _KEY_BYTES)
+    small = fits_broadcast((batch.count() if batch_rows is None else batch_rows) * _KEY_BYTES)
     lookup = broadcast_when(small)
 
     def taken(key: str) -> DataFrame:
         """The stored values of a key. A small batch filters them in place, sparing the store a shuffle."""
         values = stored.join(lookup(batch.select(key)), key, "left_semi") if small else stored
-        return lookup(values.select(key, F.lit(True).alias(f"{key}_taken")))
+        return lookup(values.select(key).distinct().withColumn(f"{key}_taken", F.lit(True)))
 
     first = F.min(F.struct(F.struct("run_id", *order).alias("turn"), "article_key")).alias("first")
     offers = materialize(
         batch.groupBy("run_id", "news_id")
-        .agg(first, F.count("*").alias("copies"))
-        .select("run_id", "news_id", "first.*", "copies")
+        .agg(first)
+        .select("run_id", "news_id", "first.*")
         .join(taken("news_id"), "news_id", "left")
         .join(taken("article_key"), "article_key", "left")
     )
     unseen = F.col("news_id_taken").isNull()
     granted, granted_count = _settle(offers.where(unseen & F.col("article_key_taken").isNull()), lookup)
 
-    entries = granted.select("news_id", F.col("turn.run_id").alias("entry_run"))
-    is_new = unseen & (F.col("run_id") <= F.coalesce("entry_run", "run_id"))
-    counts = (
-        offers.join(lookup(entries), "news_id", "left")
-        .groupBy("run_id")
-        .agg(
-            F.sum("copies").alias("fetched_count"),
-            F.sum(F.when(is_new, F.col("copies")).otherwise(0)).alias("new_count"),
-            F.count_if(F.col("run_id") == F.col("entry_run")).alias("added_count"),
-        )
+    entries = offers.join(lookup(granted.toDF("news_id", "entry")), "news_id", "left")
+    decided = entries.select("run_id", "news_id", "entry", "news_id_taken")
+    fate = (
+        F.when(~unseen | (F.col("entry.run_id") < F.col("run_id")), "known")
+        .when(F.col("entry") == F.struct("run_id", *order), "added")
+        .otherwise("copy")
     )
+    fates = batch.join(lookup(decided), ["run_id", "news_id"]).select(*batch.columns, fate.alias("fate"))
     added = batch.join(lookup(granted.select("turn.*")), ["run_id", *order], "left_semi")
-    return Merge(added, granted_count, counts)
+    return Merge(added, granted_count, fates, lookup)
+
 
+def ledger_rows(entries: DataFrame, merge: Merge, scored: DataFrame | None = None) -> DataFrame:
+    """Each run's tickers with their ``outcome``, how many articles each retrieved and what became of them.
 
-def run_counts(runs: DataFrame, merge: Merge) -> DataFrame:
-    """The counts of a merge for every run, with its ``run_outcome``; zero for runs without articles."""
-    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in merge.counts.columns[1:]]
-    every_run = union_batches(runs.select("run_id", "run_outcome"), merge.counts)
-    return every_run.groupBy("run_id").agg(F.max("run_outcome").alias("run_outcome"), *counts)
+    With the ``scored`` added rows, each also gets their mean score.
+    """
+    entry = ["run_id", "ticker_ord", "ticker"]
+    parts = [entries.select(*entry, "outcome"), merge.fates.select(*entry, "fate")]
+    figures = [F.max("outcome").alias("outcome"), F.count("fate").alias("retrieved_count")]
+    figures += [F.count_if(F.col("fate") == fate).alias(f"{fate}_count") for fate in ("known", "copy", "added")]
+    if scored is not None:
+        parts.append(scored.select(*entry, "sentiment_score"))
+        figures.append(mean_score(known_score()).alias("added_avg_sentiment"))
+    return union_batches(*parts).groupBy(*entry).agg(*figures)
+
+
+def run_counts(tickers: DataFrame) -> DataFrame:
+    """:func:`ledger_rows` added up by run. A row is new if its ``news_id`` was unknown before the run."""
+    stop = F.max(F.when(F.col("outcome").isin("failed", "rate_limited"), F.col("outcome")))
+    return tickers.groupBy("run_id").agg(
+        F.coalesce(stop, F.lit("complete")).alias("run_outcome"),
+        F.sum("retrieved_count").alias("fetched_count"),
+        F.sum(F.col("copy_count") + F.col("added_count")).alias("new_count"),
+        F.sum("added_count").alias("added_count"),
+    )
 
 
 def ingest_stats(counted_runs: DataFrame, stored_count: int) -> DataFrame:

@@ -6,12 +6,15 @@ A run searches the watch list in order, interval by interval and page by page. R
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickertone.operators.dedup import dedup_by_url, with_keys
-from tickertone.operators.scaling import broadcast_if_small, spread
-from tickertone.scratch import materialize
+from tickertone.operators.scaling import broadcast_if_small, first_per_key, spread
+from tickertone.scratch import materialize, stage
 
 PAGE_SIZE = 100
 SEARCH_KEY = ["run_id", "ticker_ord", "interval_idx"]
@@ -37,20 +40,26 @@ _FULL_REPLY = (
     "description: string, url: string, publishedAt: string, content: string>>"
 )
 # Enough to classify a page and count its articles.
-_BRIEF_REPLY = "code: variant, message: variant, totalResults: variant, articles: array<struct<>>"
+_VERDICT_FIELDS = "code: variant, message: variant, totalResults: variant"
+_BRIEF_REPLY = f"{_VERDICT_FIELDS}, articles: array<struct<>>"
+
+# Closes the envelope around a body. No body can know it.
+_SEAL = uuid.uuid4().hex
 
 
 def _with_reply(pages: DataFrame, fields: str) -> DataFrame:
     """Replace ``body`` by ``reply``, which is null unless the body is one complete JSON object.
 
-    ``from_json`` would recover from some syntax errors, so the body is parsed strictly as a variant and
-    then cast to the declared fields. It sits in an envelope whose last field is reached only if nothing
-    trails it. Going through a generator keeps Spark from parsing again for every filter.
+    ``from_json`` would recover from some syntax errors, so the body is parsed strictly as a variant and then
+    cast to the declared fields. The parser ignores what trails a value, so the body is put in a list whose
+    second element is the seal only if nothing does. A key may repeat, and then its last value counts; the
+    session is set to allow that. Going through a generator keeps Spark from parsing again for every filter.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"reply":'), "body", F.lit(',"complete":true}')))
-    parsed = F.try_variant_get(envelope, "$", f"struct<reply: struct<{fields}>, complete: boolean>")
-    opened = pages.select("*", F.inline(F.array(parsed)))
-    return opened.withColumn("reply", F.when(F.col("complete"), F.col("reply"))).drop("body", "complete")
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    envelope = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',{{"seal":"{_SEAL}"}}]')))
+    parsed = F.try_variant_get(envelope, "$", f"array<struct<{fields}, seal: string>>")
+    opened = pages.select("*", F.explode(F.array(parsed)).alias("reply"))
+    return opened.withColumn("reply", F.when(F.get("reply", 1)["seal"] == _SEAL, F.get("reply", 0))).drop("body")
 
 
 def _reply_field(name: str, kind: str) -> Column:
@@ -59,23 +68,27 @@ def _reply_field(name: str, kind: str) -> Column:
     return F.when(F.schema_of_variant(field) == kind, field.cast(kind))
 
 
-def describe_pages(pages: DataFrame) -> DataFrame:
-    """Replace each row's body by ``outcome``, ``error_code``, ``article_count`` and ``total_results``.
-
-    Works row by row, so also on a stream. ``readable`` tells whether the body is a complete JSON object.
-    """
+def _findings() -> dict[str, Column]:
+    """What a page's status and ``reply`` say about it."""
     status, readable = F.col("http_status"), F.col("reply").isNotNull()
     code, message = _reply_field("code", "STRING"), _reply_field("message", "STRING")
     ok = readable & status.eqNullSafe(200)
     limited = (status == _RATE_LIMIT_STATUS) | code.contains(_RATE_LIMIT_CODE) | message.contains(_RATE_LIMIT_CODE)
-    findings = {
+    return {
         "readable": readable,
         "outcome": F.when(ok, "ok").when(readable & status.isNotNull() & limited, "rate_limited").otherwise("error"),
         "error_code": F.when(~ok, code),
         "article_count": F.when(ok, F.coalesce(F.array_size("reply.articles"), F.lit(0))),
         "total_results": F.when(ok, _reply_field("totalResults", "BIGINT")),
     }
-    return _with_reply(pages, _BRIEF_REPLY).withColumns(findings).drop("reply")
+
+
+def describe_pages(pages: DataFrame) -> DataFrame:
+    """Replace each row's body by ``outcome``, ``error_code``, ``article_count`` and ``total_results``.
+
+    Works row by row, so also on a stream. ``readable`` tells whether the body is a complete JSON object.
+    """
+    return _with_reply(pages, _BRIEF_REPLY).withColumns(_findings()).drop("reply")
 
 
 def classify_responses(pages: DataFrame) -> DataFrame:
@@ -152,17 +165,74 @@ def accept_pages(pages: DataFrame, max_pages: int = 1) -> DataFrame:
     return accepted.select(*PAGE_KEY, F.upper("symbol").alias("ticker"), "article_count")
 
 
+def accepted_first_pages(pages: DataFrame) -> DataFrame:
+    """The landed rows, copies included, of the pages that count when each search takes one."""
+    return _accepted(pages.where(F.col("page_no") == 1), run_outcomes(pages))
+
+
+def _article_columns() -> list[Column]:
+    fields = [F.col(f"article.{field}").alias(name) for name, field in _ARTICLE_FIELDS.items()]
+    return [F.upper("symbol").alias("ticker"), *fields]
+
+
+def _articles_of(replies: DataFrame) -> DataFrame:
+    answered = replies.where(F.col("http_status") == 200)
+    nested = answered.select("*", F.posexplode("reply.articles").alias("pos", "article"))
+    return nested.select(*PAGE_KEY, "pos", *_article_columns(), "fetched_at")
+
+
 def flatten_articles(pages: DataFrame) -> DataFrame:
     """One flat row per article in each ok row of ``pages``, with its place ``pos``. Works on a stream."""
-    replies = _with_reply(pages.where(F.col("http_status") == 200), _FULL_REPLY)
-    nested = replies.select(*PAGE_KEY, "symbol", "fetched_at", F.posexplode("reply.articles").alias("pos", "article"))
-    fields = [F.col(f"article.{field}").alias(name) for name, field in _ARTICLE_FIELDS.items()]
-    return nested.select(*PAGE_KEY, "pos", F.upper("symbol").alias("ticker"), *fields, "fetched_at")
+    return _articles_of(_with_reply(pages, _FULL_REPLY))
+
+
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each page once. Repeats are found on the keys, so that only their bodies need to meet."""
+    repeated = broadcast_if_small(pages.groupBy(*PAGE_KEY).count().where(F.col("count") > 1).drop("count"))
+    firsts = first_per_key(pages.join(repeated, PAGE_KEY, "left_semi"), PAGE_KEY, ["fetched_at"])
+    return pages.join(repeated, PAGE_KEY, "left_anti").unionByName(firsts)
 
 
-def scan_article_pages(pages: DataFrame) -> DataFrame:
-    """The articles of every ok page, whatever became of its run; copies of a page count once."""
-    return flatten_articles(pages.where(F.col("http_status") == 200).dropDuplicates(PAGE_KEY))
+def scan_article_pages(pages: DataFrame, report: Observation | None = None) -> DataFrame:
+    """The articles of every ok page, whatever became of its run; copies of a page count once.
+
+    Once the articles have been read, ``report`` holds the number of ``unreadable`` pages.
+    """
+    replies = _with_reply(distinct_pages(pages), _FULL_REPLY)
+    if report is not None:
+        replies = replies.observe(report, F.count_if(F.col("reply").isNull()).alias("unreadable"))
+    return _articles_of(replies)
+
+
+@dataclass(frozen=True)
+class ParsedRuns:
+    """Search runs whose bodies have been parsed, each once.
+
+    ``entries`` gives each page's ticker with its ``outcome``.
+    ``batch`` is as in :func:`fetched_batches`; only the columns selected from it are read, and ``row_id`` leads
+    back to the rest of a row in ``articles``.
+    """
+
+    entries: DataFrame
+    batch: DataFrame
+    articles: DataFrame
+
+    @classmethod
+    def of(cls, pages: DataFrame, max_pages: int = 1) -> ParsedRuns:
+        body = F.when(F.col("page_no").between(1, max_pages), F.col("body"))
+        replies = _with_reply(spread(pages.withColumn("body", body), *SEARCH_KEY), f"{_VERDICT_FIELDS}, {_FULL_REPLY}")
+        listed = F.posexplode_outer(F.when(F.col("outcome") == "ok", F.col("reply.articles"))).alias("pos", "article")
+        nested = replies.withColumns(_findings()).select("*", listed)
+        flat = nested.select(*PAGE_KEY, "outcome", "article_count", "pos", *_article_columns())
+        rows = stage(flat.withColumn("row_id", F.monotonically_increasing_id()))
+
+        heads = rows.where(F.zeroifnull("pos") == 0).select(*PAGE_KEY, "ticker", "outcome", "article_count")
+        classified = heads if max_pages == 1 else heads.dropDuplicates(PAGE_KEY)
+        runs = _outcomes(heads, classified, max_pages)
+        entries = with_ticker_outcome(heads.select("run_id", "ticker_ord", "ticker"), runs)
+        articles = rows.where(F.col("pos").isNotNull()).drop("outcome", "article_count")
+        accepted = _accepted(_due(articles, classified, max_pages), runs)
+        return cls(entries, with_keys(dedup_by_url(accepted, ["run_id", "ticker_ord"], FETCH_ORDER)), articles)
 
 
 def fetched_batches(pages: DataFrame, max_pages: int = 1, runs: DataFrame | None = None) -> DataFrame:

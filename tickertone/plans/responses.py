@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tickertone.analytics import coverage, stories
+from tickertone.jobs import recovery
 from tickertone.operators import responses
 from tickertone.operators.dedup import backfill_keys
+from tickertone.plans import SEARCH_PERIOD
+from tickertone.scratch import scratch_path, stage
 from tickertone.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -32,10 +35,11 @@ def accept_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_article_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per returned article. Pages that cannot be read are reported in the log."""
-    pages = Tables(spark, data_dir).pages()
-    if unreadable := responses.unreadable_pages(pages).count():
+    report = Observation()
+    articles = stage(responses.scan_article_pages(Tables(spark, data_dir).pages(), report).drop("fetched_at"))
+    if unreadable := report.get["unreadable"]:
         logger.warning("%d pages have an unreadable body; the query unreadable_pages lists them", unreadable)
-    return responses.scan_article_pages(pages).drop("fetched_at")
+    return articles
 
 
 def fetched_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +58,13 @@ def fetch_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.fetch_priorities(tables.watchlist(), tables.pages())
 
 
+def recover_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved queue of requests for the days that no accepted page has covered, in slots of the request quota."""
+    tables, queue_path = Tables(spark, data_dir), scratch_path(spark, "queue")
+    inputs = (tables.watchlist(), tables.companies(), tables.path("response_pages"))
+    return recovery.queue_gap_requests(*inputs, queue_path, SEARCH_PERIOD, landing_format="parquet")
+
+
 def truncated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches that lost results to the page limit."""
     return coverage.truncated_intervals(Tables(spark, data_dir).pages())

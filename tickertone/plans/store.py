@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,14 @@ from tickertone.operators import dedup, merge, responses, sentiment
 from tickertone.operators.columns import with_absent_columns
 from tickertone.plans import SEARCH_PERIOD
 from tickertone.scratch import materialize, measure, scratch_path, stage
-from tickertone.sources.schemas import ARTICLE_COLUMNS, KEY_COLUMNS, SENTIMENT_TYPES
-from tickertone.sources.store import adopt_store
+from tickertone.sources.schemas import ARTICLE_COLUMNS, KEY_COLUMNS, SENTIMENT_TYPES, STORE_TYPES
+from tickertone.sources.store import NewsStore, adopt_store, read_store
 from tickertone.sources.tables import Tables
 
 STORED_COLUMNS = (*ARTICLE_COLUMNS, *KEY_COLUMNS, *SENTIMENT_TYPES)
 
+_APPENDS = 20
+
 
 def working_store(tables: Tables) -> str:
     """The location of a new store that starts out as the given ``news_store`` table."""
@@ -113,11 +117,31 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     keys = dedup.deduplicate(dedup.backfill_keys(tables.store())).select(*KEY_COLUMNS)
     stored, size = measure(keys, rows=F.count("*"))
-    runs = responses.run_outcomes(tables.pages())
-    fetched = responses.fetched_batches(tables.pages(), runs=runs)
-    batch = stage(fetched.select("run_id", *responses.FETCH_ORDER, *KEY_COLUMNS))
-    merged = merge.merge_runs(stored, batch, responses.FETCH_ORDER)
-    return merge.ingest_stats(materialize(merge.run_counts(runs, merged)), size["rows"])
+    parsed = responses.ParsedRuns.of(tables.pages())
+    batch = stage(parsed.batch.select("run_id", *responses.FETCH_ORDER, "ticker", *KEY_COLUMNS))
+    tickers = merge.ledger_rows(parsed.entries, merge.merge_runs(stored, batch, responses.FETCH_ORDER))
+    return merge.ingest_stats(materialize(merge.run_counts(tickers)), size["rows"])
+
+
+def audit_update_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger that the update saves: per run and ticker, what was retrieved, known, a copy or added."""
+    tables = Tables(spark, data_dir)
+    store_path = working_store(tables)
+    update.update_store(spark, tables.path("response_pages"), store_path, tables.lexicon(), "parquet")
+    return update.read_ledger(spark, store_path)
+
+
+def compact_news_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed store after growing by twenty appends, being compacted and losing its replaced versions."""
+    news = dedup.backfill_keys(Tables(spark, data_dir).store()).withColumn("sentiment_score", known_score())
+    store, seq = NewsStore(spark, scratch_path(spark, "store")), F.col("ingest_seq")
+    shares = [batch / _APPENDS for batch in range(1, _APPENDS)]
+    cuts = news.agg(F.percentile_approx(seq, shares)).first()[0] or []
+    for low, high in pairwise([None, *cuts, None]):
+        in_batch = F.coalesce(seq > low, F.lit(True)) & F.coalesce(seq <= high, F.lit(True))
+        store.append(news.where(in_batch).select(*STORE_TYPES))
+    maintenance.compact_location(spark, store.table.path, keep_versions=1)
+    return read_store(spark, store.table.path)
 
 
 def import_csv_stores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,26 @@
 
 Both article keys hash the publication time, so rows that share a key were published in the same month. The
 store is saved by that month, and an update opens only the months of its batch, however long the history.
+Keys kept from an older release need not imply a month, so they are also listed in a narrow side table. Another
+side table, the ledger, records every applied search run and is published in one step with that run's rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.keys import article_key, key_month, news_id
 from tickertone.functions.times import month_name, now, parse_time
+from tickertone.operators.dating import find_anchor, with_published_time
+from tickertone.operators.scaling import number_in_file_order
 from tickertone.sources import schemas
 from tickertone.sources.csv_files import read_csv
-from tickertone.sources.versions import UNDIVIDED, Division, VersionedTable
+from tickertone.sources.versions import MOST_SMALL_FOLDERS, UNDIVIDED, Division, VersionedTable
+
+_LEDGER, _OLD_KEYS = "ledger", "old_keys"
 
 
 class StoreNotFoundError(FileNotFoundError):
@@ -54,10 +60,25 @@ class NewsStore:
         """The rows of the given months, and those that are not filed by month."""
         return self.table.read([*months, UNDIVIDED]) if self.exists else empty_store(self.table.spark)
 
+    def keys_around(self, months: Collection[str]) -> DataFrame:
+        """All stored keys that an article of the given months could have. A row's keys may be listed twice."""
+        keys, old_keys = self.read_around(months).select(*schemas.KEY_COLUMNS), self.table.read_side(_OLD_KEYS)
+        return keys if old_keys is None else keys.union(old_keys)
+
+    def read_recent(self, days: int) -> DataFrame:
+        """The rows of the months that the last ``days`` days before the newest article reach into."""
+        months = sorted(name for name in self.table.part_names if name[0].isdigit())
+        anchor = find_anchor(with_published_time(self.read_around(months[-1:])))
+        return self.read_around([month for month in months if month >= anchor.first_date(days)[:7]])
+
     def read_month(self, month: str) -> DataFrame:
         """The rows published in one ``yyyy-MM`` month, or the ``undated`` ones."""
         return self.read_around([month]).where(month_name(parse_time("published_at")) == month)
 
+    def ledger(self) -> DataFrame | None:
+        """What each applied search run brought for each ticker, or None before the first."""
+        return self.table.read_side(_LEDGER)
+
     def extent(self) -> tuple[int, int]:
         """The number of rows, and the ``ingest_seq`` that the next one gets."""
         if "extent" in self.table.notes:
@@ -65,22 +86,32 @@ class NewsStore:
         count, last = self.read(must_exist=False).agg(F.count("*"), F.max("ingest_seq")).first()
         return count, (last or 0) + 1
 
-    def replace(self, rows: DataFrame, maintained: bool) -> None:
+    def replace(self, rows: DataFrame, maintained: bool, keep_ledger: bool = True) -> None:
         """Publish ``rows`` in place of all current ones; by month, if they are ``maintained``."""
-        if maintained:
-            self.table.replace(rows, _by_month(), maintained=True)
-        else:
-            self.table.replace(rows)
+        kept = [_LEDGER] if keep_ledger else []
+        if not maintained:
+            self.table.replace(rows, kept_sides=kept)
+            return
+
+        def old_keys(written: DataFrame) -> DataFrame:
+            is_old = (F.col("news_id") != news_id()) | (F.col("article_key") != article_key())
+            return written.where(is_old).select(*schemas.KEY_COLUMNS)
+
+        self.table.replace(rows, _by_month(), {_OLD_KEYS: old_keys}, kept, maintained=True)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add keyed rows as they are. The next update maintains the store first."""
+        self.table.append(rows, _by_month())
 
-    def append(self, rows: DataFrame, extent: tuple[int, int]) -> None:
-        """Add scored rows with unused keys to a maintained store, which then has the given extent."""
-        self.table.append(rows, _by_month(), maintained=True, extent=extent)
+    def append_merged(self, rows: DataFrame, extent: tuple[int, int], ledger: DataFrame | None) -> None:
+        """Add scored rows with unused keys, and their ``ledger``, to a maintained store, which then has ``extent``."""
+        self.table.append(rows, _by_month(), {_LEDGER: lambda _: ledger}, maintained=True, extent=extent)
+        self.table.compact(MOST_SMALL_FOLDERS)
 
 
 def _by_month() -> Division:
-    """File a row under its month, unless its keys, being kept from an older release, may not imply it."""
-    own_keys = (F.col("news_id") == news_id()) & (F.col("article_key") == article_key())
-    return Division(F.when(~own_keys | F.col("published_at").contains("|"), UNDIVIDED).otherwise(key_month()))
+    """File a row under its month. A bar in the time would let its keys imply another month than the time does."""
+    return Division(F.when(F.col("published_at").contains("|"), UNDIVIDED).otherwise(key_month()))
 
 
 def read_store(spark: SparkSession, path: str, must_exist: bool = True) -> DataFrame:
@@ -100,10 +131,10 @@ def adopt_store(spark: SparkSession, source: str, path: str) -> NewsStore:
     if store.exists:
         raise FileExistsError(f"There is already a store at {path}")
     news = read_store(spark, source)
-    stamps = {"ingest_seq": F.monotonically_increasing_id(), "stored_at": now()}
-    absent = {name: stamp for name, stamp in stamps.items() if name not in news.columns}
-    if absent or origin.current or _is_csv(origin):
-        store.replace(news.withColumns(absent), maintained=False)
+    stamped = news if "ingest_seq" in news.columns else number_in_file_order(news, "ingest_seq")
+    stamped = stamped if "stored_at" in news.columns else stamped.withColumn("stored_at", now())
+    if stamped is not news or origin.current or _is_csv(origin):
+        store.replace(stamped, maintained=False)
     else:
         store.table.adopt(source, news.schema)
     return store

@@ -9,30 +9,37 @@ from tickertone.functions.keys import news_id
 from tickertone.jobs.update import apply_runs
 from tickertone.operators.dating import with_published_time
 from tickertone.operators.matching import alias_phrases, tag_articles
+from tickertone.operators.scaling import measure_lookup
 from tickertone.operators.search import in_language
-from tickertone.operators.sentiment import Lexicon, with_sentiment
+from tickertone.operators.sentiment import Lexicon, score_sentiment
 from tickertone.sources import schemas
-from tickertone.sources.versions import VersionedTable
+from tickertone.sources.versions import MOST_SMALL_FOLDERS, VersionedTable
 from tickertone.streaming.runtime import Feed, Increment
 
 
-def stream_update_store(feed: Feed, store_path: str, lexicon: Lexicon, max_pages: int = 1) -> StreamingQuery:
+def stream_update_store(
+    feed: Feed, store_path: str, lexicon: Lexicon, max_pages: int = 1, keep_versions: int | None = None
+) -> StreamingQuery:
     """Run the update job on every increment of landed responses. Runs must land whole and in order.
 
-    The store is the only state. A replayed increment adds nothing, as each of its articles is stored or
-    is turned away by the same key as before.
+    The store is the only state. A replayed increment adds nothing, as the ledger lists its runs. With
+    ``keep_versions``, the stream removes the older store versions that it has itself written.
     """
 
     def apply(increment: Increment) -> None:
         apply_runs(increment.rows, store_path, lexicon, max_pages)
+        if keep_versions is not None and (table := VersionedTable(feed.spark, store_path)).current:
+            table.reclaim(keep_versions)
 
     return feed.start(feed.read(schemas.RESPONSE_PAGES), apply)
 
 
 def tag_and_score(articles: DataFrame, phrases: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per ticker and article that mentions it. An article is scored once for all its tickers."""
-    scored = with_sentiment(articles, lexicon, ["article_id"], schemas.CORPUS_TEXT)
-    tagged = with_published_time(scored).join(tag_articles(articles, phrases), "article_id")
+    """One row per ticker and article that mentions it. Only such articles are scored, each once."""
+    tags, lookup = measure_lookup(tag_articles(articles, phrases))
+    mentioning = articles.join(lookup(tags.select("article_id")), "article_id", "left_semi")
+    scores = score_sentiment(mentioning, lexicon, ["article_id"], schemas.CORPUS_TEXT)
+    tagged = with_published_time(articles).join(lookup(tags), "article_id").join(scores, "article_id")
     return tagged.select("ticker", "article_id", news_id().alias("news_id"), "published_time", *schemas.SENTIMENT_TYPES)
 
 
@@ -44,5 +51,6 @@ def stream_tag_and_score(feed: Feed, aliases: DataFrame, lexicon: Lexicon, table
         table = VersionedTable(feed.spark, table_path)
         if increment.is_new_to(table):
             table.append(tag_and_score(increment.rows, phrases, lexicon), **increment.notes)
+            table.compact(MOST_SMALL_FOLDERS)
 
     return feed.start(in_language(feed.read(schemas.ARTICLE_CORPUS)), apply)
