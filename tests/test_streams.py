@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import TABLE_SCHEMAS, land_json, stored, write_file, write_tables
+from tests.builders import TABLE_SCHEMAS, column, land_json, page, returned, stored, write_file, write_tables
 from tests.comparing import assert_matches_statement
 from tests.odd_data import odd_tables
 from tickertone.plans.store import with_origin, working_store
@@ -19,7 +19,7 @@ from tickertone.streaming.runtime import Feed
 
 
 def whole_table(spark, path):
-    return VersionedTable(spark, path).read().drop("published_month")
+    return VersionedTable(spark, path).read().drop("published_day")
 
 
 def run_twice_from_one_checkpoint(feed, start):
@@ -116,3 +116,18 @@ def test_a_table_refuses_increments_from_a_new_checkpoint(spark, odd_dir, tmp_pa
     assert VersionedTable(spark, table_path).notes["increment"] == 1
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         news.stream_news_bursts(replace(feed, checkpoint_path=str(tmp_path / "other")), table_path).awaitTermination()
+
+
+@pytest.mark.parametrize(
+    ("stream", "source", "row"),
+    [
+        (news.stream_news_bursts, "news_store", lambda number, time: stored(number, published_at=time)),
+        (responses.stream_article_sightings, "response_pages", lambda run, time: page(run, [returned("u", "t", time)])),
+    ],
+)
+def test_an_increment_leaves_the_files_of_other_days_alone(spark, tmp_path, feed, stream, source, row):
+    table_path = str(tmp_path / "table")
+    for day in (1, 2):
+        write_file(tmp_path / "landing" / f"{day}.parquet", TABLE_SCHEMAS[source], [row(day, f"2025-03-0{day}")])
+        stream(feed, table_path).awaitTermination()
+    assert sorted(column(VersionedTable(spark, table_path).read(version_column="version"), "version")) == [1, 2]

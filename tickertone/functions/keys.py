@@ -26,6 +26,16 @@ def article_key() -> Column:
     return _digest(strip(F.upper("ticker")), F.lower(strip("title")), strip("published_at"))
 
 
+def _key_time() -> Column:
+    """The time in which the hashed texts end. Rows that share a key share it."""
+    return parse_time(F.substring_index("published_at", "|", -1))
+
+
 def key_month() -> Column:
-    """The month of the time in which the hashed texts end. Rows that share a key share this month."""
-    return month_name(parse_time(F.substring_index("published_at", "|", -1)))
+    """The month that a row's keys imply, or ``undated``."""
+    return month_name(_key_time())
+
+
+def key_day() -> Column:
+    """The day that a row's keys imply, or ``undated``."""
+    return F.coalesce(_key_time().cast("date").cast("string"), F.lit("undated"))

@@ -78,4 +78,4 @@ def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_article_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how often each article was returned by a search."""
     table = _replayed_into(Tables(spark, data_dir).pages(), "fetched_at", responses.stream_article_sightings)
-    return table.read().drop("published_month")
+    return table.read().drop("published_day")

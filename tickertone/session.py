@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state never expires, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Reading per-ticker extracts would otherwise start one listing task for each folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The iterative jobs run many small plans, whose generated code is worth keeping.

@@ -25,7 +25,7 @@ from tickertone.operators.summary import (
     with_tallies,
 )
 from tickertone.sources.schemas import NEWS_STORE
-from tickertone.sources.versions import Division, VersionedTable
+from tickertone.sources.versions import MOST_SMALL_FOLDERS, Division, VersionedTable
 from tickertone.streaming.runtime import Feed, Increment
 
 
@@ -64,6 +64,7 @@ def stream_ticker_summary(feed: Feed, table_path: str, window_days: Sequence[int
             recent = increment.rows.where(_day() >= opening[0] if opening else F.lit(False))
             exact = recent.groupBy("ticker", "published_time").agg(*sums_of())
             moments.append(exact, Division(_day().cast("string")), **increment.notes)
+            moments.compact(MOST_SMALL_FOLDERS)
         if increment.is_new_to(summary):
             whole_days = days.read().where(_day().isNull() | ~_day().cast("string").isin(opening))
             summary.replace(summarize_tallies(whole_days.union(moments.read(opening)), window_days), **increment.notes)
@@ -104,42 +105,48 @@ def stream_negative_news_alerts(
     return feed.start_stateful(counts, apply)
 
 
-def _add_up_spans(spans: DataFrame, group: str) -> DataFrame:
+def _add_up_spans(spans: DataFrame, *groups: str) -> DataFrame:
     extent = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
-    return spans.groupBy("ticker", group).agg(*extent, *sums_of(SCORE_TALLIES)).drop(group)
+    return spans.groupBy("ticker", *groups).agg(*extent, *sums_of(SCORE_TALLIES)).drop(*groups)
 
 
-def _join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
+def _join_spans(spans: DataFrame, gap_seconds: int, *apart_by: str) -> DataFrame:
     """Merge each ticker's spans that overlap or lie at most the gap apart."""
-    in_order = Window.partitionBy("ticker").orderBy("first_time", "last_time")
+    in_order = Window.partitionBy("ticker", *apart_by).orderBy("first_time", "last_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("opens", F.col("first_time") > reached + times.seconds(gap_seconds))
-    return _add_up_spans(marked.withColumn("burst", F.count_if("opens").over(in_order)), "burst")
+    return _add_up_spans(marked.withColumn("burst", F.count_if("opens").over(in_order)), *apart_by, "burst")
 
 
 def stream_news_bursts(feed: Feed, table_path: str, gap_minutes: int = 60) -> StreamingQuery:
     """Keep a table of each ticker's bursts: articles that follow each other within ``gap_minutes``.
 
     Rows in one slot of that length always share a burst, so they are added up per slot first. Both the
-    merging and the table are thus bounded by the calendar, not by the number of articles.
+    merging and the table are thus bounded by the calendar, not by the number of articles. The table is divided
+    by day and cuts bursts at midnight, so an increment rewrites only its own days; :func:`read_news_bursts`
+    joins the pieces.
     """
     gap = gap_minutes * 60
     time = F.col("published_time")
     slot = F.floor(times.seconds_between(times.moment(datetime(1970, 1, 1)), time) / gap).alias("slot")
     rows = with_tallies(feed.read(NEWS_STORE)).dropna(subset=["ticker", "published_time"])
     points = rows.select("ticker", slot, time.alias("first_time"), time.alias("last_time"), *SCORE_TALLIES)
+    day = F.col("first_time").cast("date").cast("string")
+
+    def join_within_days(spans: DataFrame) -> DataFrame:
+        return _join_spans(spans.withColumn("day", day), gap, "day")
 
     def apply(increment: Increment) -> None:
         table = VersionedTable(feed.spark, table_path)
         if increment.is_new_to(table):
-            arrived = _add_up_spans(increment.rows, "slot")
-            spans = table.read().unionByName(arrived) if table.current else arrived
-            table.replace(_join_spans(spans, gap), **increment.notes)
+            arrived = _add_up_spans(increment.rows.withColumn("day", day), "day", "slot")
+            table.upsert(arrived, Division(day), join_within_days, gap_seconds=gap, **increment.notes)
 
     return feed.start(points, apply)
 
 
 def read_news_bursts(spark: SparkSession, table_path: str, least_articles: int = 3) -> DataFrame:
     """The bursts of at least ``least_articles``. The table keeps smaller ones too, since they may grow."""
-    bursts = VersionedTable(spark, table_path).read().where(F.col("article_count") >= least_articles)
+    table = VersionedTable(spark, table_path)
+    bursts = _join_spans(table.read(), table.notes["gap_seconds"]).where(F.col("article_count") >= least_articles)
     return bursts.select("ticker", "first_time", "last_time", "article_count", tallied_mean().alias("avg_sentiment"))

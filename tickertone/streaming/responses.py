@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions import times
-from tickertone.functions.keys import key_month, news_id
+from tickertone.functions.keys import key_day, news_id
 from tickertone.operators.responses import PAGE_KEY, PAGE_SIZE, describe_pages, flatten_articles
+from tickertone.operators.scaling import shuffled
+from tickertone.scratch import measure
 from tickertone.sources.schemas import RESPONSE_PAGES
-from tickertone.sources.versions import Division, VersionedTable
+from tickertone.sources.versions import MOST_SMALL_FOLDERS, Division, VersionedTable
 from tickertone.streaming.runtime import Feed, Increment
 
 
@@ -36,41 +38,42 @@ def stream_response_health(feed: Feed, table_path: str) -> StreamingQuery:
     return feed.start_stateful(hours.agg(*[figure.alias(name) for name, figure in figures.items()]), apply)
 
 
-def _sighting_totals() -> list[Column]:
-    return [
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("sighting_count").alias("sighting_count"),
-    ]
-
-
-def _per_run(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("published_month", "news_id", "run_id").agg(*_sighting_totals())
+def _add_up_sightings(sightings: DataFrame, *apart_by: str) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("sighting_count", "run_count") if name in sightings.columns]
+    seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    return sightings.groupBy("news_id", "published_day", *apart_by).agg(*seen, *counts)
 
 
 def stream_article_sightings(feed: Feed, table_path: str) -> StreamingQuery:
     """Keep a table of when, how often and in how many runs each article was returned by a search.
 
-    Totals per article and run are kept in ``runs`` below the table. Both are divided by ``published_month``,
-    which is part of an article's identity; searches look back only so far, so old months are left alone.
+    The table is divided by ``published_day``, which is part of an article's identity, and an increment rewrites
+    only the days of its articles. Which runs have returned an article is appended to ``runs`` below the table,
+    and looked up only for the runs of the increment.
     """
-    by_month = Division(F.col("published_month"))
     sightings = flatten_articles(feed.read(RESPONSE_PAGES).dropDuplicates(PAGE_KEY)).select(
-        key_month().alias("published_month"),
+        key_day().alias("published_day"),
         news_id().alias("news_id"),
         "run_id",
         F.col("fetched_at").alias("first_seen"),
         F.col("fetched_at").alias("last_seen"),
         F.lit(1).alias("sighting_count"),
     )
+    pair = ["run_id", "news_id"]
 
     def apply(increment: Increment) -> None:
         runs, table = VersionedTable(feed.spark, f"{table_path}/runs"), VersionedTable(feed.spark, table_path)
-        if increment.is_new_to(runs):
-            runs.upsert(_per_run(increment.rows), by_month, _per_run, **increment.notes)
+        # The runs are saved last, so until then they show the state before this increment.
+        if not increment.is_new_to(runs):
+            return
+        changes, ids = measure(_add_up_sightings(increment.rows, "run_id"), low=F.min("run_id"), high=F.max("run_id"))
+        known = runs.read() if runs.current else changes.select(*pair).limit(0)
+        known = known.where(F.col("run_id").between(ids["low"], ids["high"])).withColumn("run_count", F.lit(0))
+        counted = changes.join(shuffled(known), pair, "left").fillna(1, "run_count")
         if increment.is_new_to(table):
-            articles = runs.read(runs.notes["touched"]).groupBy("news_id", "published_month")
-            totals = articles.agg(*_sighting_totals(), F.count("*").alias("run_count"))
-            table.replace_parts(totals, by_month, **increment.notes)
+            by_day = Division(F.col("published_day"))
+            table.upsert(_add_up_sightings(counted), by_day, _add_up_sightings, **increment.notes)
+        runs.append(counted.where(F.col("run_count") == 1).select(*pair), **increment.notes)
+        runs.compact(MOST_SMALL_FOLDERS)
 
     return feed.start_stateful(sightings, apply)

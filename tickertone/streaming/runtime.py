@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.scratch import stage
+from tickertone.scratch import releasing_staged, stage
 from tickertone.sources.versions import VersionedTable
 
 
@@ -74,4 +74,9 @@ class Feed:
         They are computed exactly once even if ``apply`` has no use for them, as Spark's state needs that.
         They also leave the stream's own session, in which adaptive execution is off.
         """
-        return self.start(stream, lambda batch: apply(replace(batch, rows=stage(batch.rows, self.spark))), "update")
+
+        def staged(increment: Increment) -> None:
+            with releasing_staged(self.spark):
+                apply(replace(increment, rows=stage(increment.rows, self.spark)))
+
+        return self.start(stream, staged, "update")
