@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ _LEAST_LIFT = 2.5
 # A ticker owns a word if it has this much of the uses that its share of the rows would leave to other tickers.
 _OWNED_SHARE = 0.45
 _NAMING_TERMS = 6
+_TRIAL_STARTS = 5
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -62,6 +63,23 @@ def _theme_names(themed: DataFrame) -> DataFrame:
     return leading.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias("theme_terms"))
 
 
+def _clustered(vectors: DataFrame, themes: int, seed: int, most_steps: int) -> DataFrame:
+    """Add a ``theme_id`` by k-means, run to its end from the best of a few briefly tried starts."""
+    identity = F.xxhash64(F.unwrap_udt("features"))
+    vectors, found = measure(vectors, differ=F.min(identity) != F.max(identity))
+    if not found["differ"]:
+        return vectors.withColumn("theme_id", F.lit(0))
+
+    def fit(start: int, steps: int) -> KMeansModel:
+        return KMeans(k=themes, seed=start, maxIter=steps, tol=1e-3, predictionCol="theme_id").fit(vectors)
+
+    best = min(range(seed, seed + _TRIAL_STARTS), key=lambda start: fit(start, 2).summary.trainingCost)
+    model = fit(best, most_steps)
+    if model.summary.numIter >= most_steps:
+        logger.warning("The themes had not settled after %d steps", most_steps)
+    return model.transform(vectors)
+
+
 def assign_themes(
     news: DataFrame, themes: int = 12, seed: int = 1, hash_width: int = 1 << 16, most_steps: int = 300
 ) -> DataFrame:
@@ -80,22 +98,15 @@ def assign_themes(
     with_terms = described.withColumn("terms", F.array_union("title_terms", "body_terms"))
     articles, found = measure(with_terms, rows=F.count("*"))
     rows = articles.select("ingest_seq", "ticker", "sentiment_score")
-    unthemed = {"theme_id": NO_THEME, "theme_terms": ""}
     uses = articles.select("ingest_seq", F.explode("terms").alias("term"))
     topical = lookup_join(uses, _topical_terms(articles, found["rows"]), ["term"], "ingest_seq", "left_semi")
     topics = topical.groupBy("ingest_seq").agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    topics, found = measure(topics.sortWithinPartitions("ingest_seq"), rows=F.count("*"))
-    if not found["rows"]:
-        return rows.withColumns({name: F.lit(value) for name, value in unthemed.items()})
-
     counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=hash_width).transform(topics)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    model = KMeans(k=themes, seed=seed, maxIter=most_steps, tol=1e-3, predictionCol="theme_id").fit(vectors)
-    if model.summary.numIter >= most_steps:
-        logger.warning("The themes had not settled after %d steps", most_steps)
-    themed = materialize(model.transform(vectors).select("ingest_seq", "terms", "theme_id"))
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted).drop("counts")
+    clustered = _clustered(vectors.sortWithinPartitions("ingest_seq"), themes, seed, most_steps)
+    themed = materialize(clustered.drop("features"))
     named = themed.drop("terms").join(broadcast_if_small(_theme_names(themed)), "theme_id")
-    return rows.join(named, "ingest_seq", "left").fillna(unthemed)
+    return rows.join(named, "ingest_seq", "left").fillna({"theme_id": NO_THEME, "theme_terms": ""})
 
 
 def news_themes(news: DataFrame, themes: int = 12) -> DataFrame:
