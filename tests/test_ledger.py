@@ -65,7 +65,8 @@ def test_the_ledger_grows_with_the_store_and_by_new_runs_alone(spark, path, appl
 
 def test_a_repeated_key_does_not_discard_its_run(spark, path, apply):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
-    done = apply(page(1, body='{"articles": [{"url": "w", "zz": 1, "zz": 2}]}'), page(1, [returned("x", "y")], ticker_ord=2))
+    repeating = page(1, body='{"articles": [{"url": "w", "zz": 1, "zz": 2}]}')
+    done = apply(repeating, page(1, [returned("x", "y")], ticker_ord=2))
     assert (done.failed_runs, done.final_count) == (0, 3)
 
 
@@ -155,5 +156,6 @@ def test_only_uncovered_days_are_requested_again(spark, tmp_path):
     inputs = (watchlist, frame(spark, schemas.COMPANIES, []), landing, str(tmp_path / "queue"))
     recovery.queue_gap_requests(*inputs, SearchPeriod(date(2025, 3, 31)))
     queue = recovery.queue_gap_requests(*inputs, SearchPeriod(date(2025, 3, 10), days=9, step_days=2), quota=2)
-    found = [(row.ticker, row.from_date.day, row.to_date.day, row.slot_no) for row in queue.orderBy("request_no").collect()]
+    rows = queue.orderBy("request_no").collect()
+    found = [(row.ticker, row.from_date.day, row.to_date.day, row.slot_no) for row in rows]
     assert found == [("AAA", 1, 2, 1), ("AAA", 5, 7, 1), ("AAA", 8, 8, 2), ("BBB", 9, 10, 2), ("AAA", 10, 10, 3)]

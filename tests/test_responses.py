@@ -77,7 +77,8 @@ def test_a_rate_limit_keeps_earlier_tickers_and_an_error_keeps_none(spark):
 
 def test_a_scan_counts_the_unreadable_pages_once(spark):
     landed, report = [page(1, articles(2)), page(2, **SERVER_ERROR), page(3, **RATE_LIMITED)], Observation()
-    assert len(scan_article_pages(frame(spark, RESPONSE_PAGES, landed * 2 + [page(4, body="{")]), report).collect()) == 2
+    pages = frame(spark, RESPONSE_PAGES, landed * 2 + [page(4, body="{")])
+    assert len(scan_article_pages(pages, report).collect()) == 2
     assert report.get == {"unreadable": 2}
 
 

@@ -57,7 +57,8 @@ def test_a_late_row_changes_no_earlier_summary(check):
         at("03-12", ticker=None, stored_at=datetime(2025, 3, 13)),
     )
     expected = [(march(10), 1, 1, 0.4), (march(12), 2, 2, 0.1), (march(13), None, 2, 0.1)]
-    check("point_in_time_summary", "as_of article_count_1d article_count_7d avg_sentiment_total", expected, news_store=rows)
+    columns = "as_of article_count_1d article_count_7d avg_sentiment_total"
+    check("point_in_time_summary", columns, expected, news_store=rows)
 
 
 def test_movers_split_at_exactly_seven_days(check):
@@ -91,7 +92,8 @@ def test_trailing_windows_include_their_start_under_any_offset_or_padding(check)
 
 
 def test_top_headlines_are_distinct_and_ties_go_to_the_newest(check):
-    good = [at("03-30", 0.9, title="Up"), at("03-31", 0.8, title=" UP"), at("03-24", 0.7), at("03-25", 0.7), at("03-31")]
+    good = [at("03-30", 0.9, title="Up"), at("03-31", 0.8, title=" UP")]
+    good += [at("03-24", 0.7), at("03-25", 0.7), at("03-31")]
     rows = store(*good, at("03-31", -0.05), at("03-31", -0.04), at("03-23", -0.9), at("03-31", -0.9, title=" "))
     expected = [("positive", 1, 0), ("positive", 2, 3), ("positive", 3, 2), ("negative", 1, 5)]
     check("top_headlines", "side headline_rank ingest_seq", expected, news_store=rows)
@@ -146,14 +148,14 @@ def test_only_the_latest_fetch_is_a_revision(check):
 
 
 def test_co_mentions_count_each_article_once(check):
-    postings = [("A", "u"), ("A", "u"), ("B", " u"), ("C", "u"), ("A", "v"), ("B", "v"), ("B", "V"), ("A", ""), ("C", "")]
+    postings = zip("AABCABBAC", ["u", "u", " u", "u", "v", "v", "V", "", ""], strict=True)
     rows = store(*[{"ticker": ticker, "url": url} for ticker, url in postings])
     expected = [("A", "B", 2, 2 / 3), ("A", "C", 1, 1 / 2), ("B", "C", 1, 1 / 3)]
     check("ticker_co_mentions", "ticker_a ticker_b shared_count overlap", expected, news_store=rows)
 
 
 def test_an_alias_that_contains_another_finds_nothing_alone(check):
-    rows = corpus({"title": "Alpha Inc. gains"}, {"title": "alpha", "lang": "es"}, {"title": "$AAA", "content": "Alphas"})
+    rows = corpus({"title": "Alpha Inc. up"}, {"title": "alpha", "lang": "es"}, {"title": "$AAA", "content": "Alphas"})
     expected = [("AAA", "aaa", 1, 1), ("AAA", "alpha", 2, 1), ("AAA", "alpha inc", 1, 0), ("BBB", "bbb", 0, 0)]
     check("alias_yield", "ticker phrase article_count sole_count", expected, article_corpus=rows, **WATCHED)
 
@@ -162,7 +164,8 @@ def test_a_ticker_falls_silent_after_exactly_seven_days(check):
     rows = store(at("03-24"), at("03-23T23:59:59Z", ticker="BBB"), at("03-31", ticker="ZZZ"))
     expected = [("AAA", True, 1, "active"), ("BBB", False, 1, "silent"), ("ZZZ", True, 1, "unwatched")]
     tables = WATCHED | {"watchlist": [*WATCHED["watchlist"], (3, "ccc")], "news_store": rows}
-    check("watchlist_coverage", "ticker has_name article_count coverage", [*expected, ("CCC", False, 0, "no_news")], **tables)
+    expected.append(("CCC", False, 0, "no_news"))
+    check("watchlist_coverage", "ticker has_name article_count coverage", expected, **tables)
 
 
 def test_unwatched_companies_are_sought_in_the_period_s_english_news(check):
@@ -186,7 +189,8 @@ def test_an_article_indexed_after_the_last_update_is_not_missed(check):
 def test_a_search_is_truncated_if_its_pages_hold_less_than_its_total(check):
     first = page(1, body='{"totalResults": 5, "articles": [{}, {}]}')
     pages = [first, first, page(1, [{}], page_no=2), page(1, page_no=3, **SERVER_ERROR), page(2, [{}])]
-    check("truncated_intervals", "run_id total_results landed_count missing_count", [(1, 5, 3, 2)], response_pages=pages)
+    columns = "run_id total_results landed_count missing_count"
+    check("truncated_intervals", columns, [(1, 5, 3, 2)], response_pages=pages)
 
 
 def test_outcomes_and_priorities_after_a_rate_limit(check):
@@ -201,7 +205,8 @@ def test_outcomes_and_priorities_after_a_rate_limit(check):
 
 
 def reviews(*judgements):
-    return [(number, article, "AAA", tone, True, datetime(2025, 4, 1)) for number, (article, tone) in enumerate(judgements)]
+    day = datetime(2025, 4, 1)
+    return [(number, article, "AAA", tone, True, day) for number, (article, tone) in enumerate(judgements)]
 
 
 def test_the_latest_valid_review_is_compared_with_the_score(check):
@@ -249,8 +254,9 @@ def test_a_late_row_joins_bursts_at_exactly_sixty_minutes(check):
 def test_health_and_sightings_count_a_page_once(check):
     nine, ten = datetime(2025, 3, 25, 9, 59, 59), datetime(2025, 3, 25, 10)
     full = page(1, [returned("u", "x")] * 100, fetched_at=nine)
-    pages = [full, full, page(1, ticker_ord=2, fetched_at=nine, **RATE_LIMITED), page(3, fetched_at=nine, **SERVER_ERROR)]
-    pages += [page(1, [returned(" u", "y")], interval_idx=1, fetched_at=ten), page(2, [returned("u", "x")], fetched_at=ten)]
+    pages = [full, full, page(1, ticker_ord=2, fetched_at=nine, **RATE_LIMITED)]
+    pages += [page(3, fetched_at=nine, **SERVER_ERROR), page(2, [returned("u", "x")], fetched_at=ten)]
+    pages += [page(1, [returned(" u", "y")], interval_idx=1, fetched_at=ten)]
     hours = [(datetime(2025, 3, 25, 9), 1, 1, 1, 100, 1), (ten, 2, 0, 0, 2, 0)]
     columns = "hour_start ok_count rate_limited_count error_count article_count full_count"
     check("stream_response_health", columns, hours, response_pages=pages)

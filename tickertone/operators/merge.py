@@ -35,6 +35,15 @@ class Merge:
     fates: DataFrame
     lookup: Lookup
 
+    @property
+    def counts(self) -> DataFrame:
+        """For each run with articles, how many it fetched, how many of those were not known, and how many it added."""
+        return self.fates.groupBy("run_id").agg(
+            F.count("*").alias("fetched_count"),
+            F.count_if(F.col("fate") != "known").alias("new_count"),
+            F.count_if(F.col("fate") == "added").alias("added_count"),
+        )
+
 
 def new_articles_only(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The fetched rows whose ``news_id`` is not stored. The store may hold repeats."""

@@ -51,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, and open it in their own session or in ``reader``.
 
     Unlike a checkpoint, the table can be read by column and tells the optimizer its true size.
@@ -61,7 +61,7 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     if (staged := _staged_paths.get()) is not None:
         Files(spark, path).claim(path)
         staged.append(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

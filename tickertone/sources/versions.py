@@ -100,15 +100,8 @@ class VersionedFolder:
         return {folder: [path for path in needed if path.startswith(f"{folder}/")] for folder in replaced}
 
     def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders of earlier versions and abandoned drafts, or of their parts, that the newest do not need."""
-
-        def unneeded(folder: str, needed: list[str]) -> list[str]:
-            if not any(path.startswith(f"{folder}/") for path in needed):
-                return [] if folder in needed else [folder]
-            names = [name for name in self.files.names_in(folder) if name[0] not in "._"]
-            return [path for name in names for path in unneeded(f"{folder}/{name}", needed)]
-
-        return [path for folder, needed in self._replaced(keep_versions).items() for path in unneeded(folder, needed)]
+        """The folders of earlier versions and abandoned drafts of which the newest versions need nothing."""
+        return [folder for folder, needed in self._replaced(keep_versions).items() if not needed]
 
     def reclaim(self, keep_versions: int = 1) -> None:
         """Remove what the newest versions do not need, as far as this process wrote it.
