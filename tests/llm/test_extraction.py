@@ -50,16 +50,37 @@ def test_the_ratios_alone_find_an_article_without_heading_or_names():
     assert main_text(f'<div>{MENU}</div><div class="w">{body}{MENU}</div>{comments}<p>{prose(random, 9)}') == texts
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="w"><div>{0}</div><h2>{1}</h2><div>{2}</div></div><div class="x">{noise}</div>',
+        '<div class="w">{0}<br><br>{1}<br>\n<br/>{2}</div><div class="x">{noise}</div>',
+        "<table><tr><td>{noise}<td><p>{0}<h2>{1}</h2><p>{2}</table>",
+        '<article><div class="lead"><p>{0}</div><h2>{1}</h2><div class="rest"><p>{2}<div>{noise}</div></div></article>',
+        "<article><p>{0}<p>{1}<p>{2}</article><div><article><p>{2}{2}{2}</article><article><p>{noise}</article></div>",
+    ],
+    ids=["div paragraphs", "line breaks", "columns", "lead", "comments as articles"],
+)
+def test_articles_without_a_top_heading(page):
+    random = Random(2)
+    texts = [prose(random, 20), "Part two", prose(random, 120).replace("\n", " ")]
+    assert main_text(page.format(*texts, noise=prose(random, 12))) == texts
+
+
 def test_markup_is_read_as_a_browser_reads_it():
     html = (
         '<title>T</title><style>p{}</style><script>var a = "</p><p>no";</script><!-- <p>no -->'
         '<P title="a>b">A&amp;B &lt;i&gt;&#233;&nbsp;&amp un<b>bro</b>ken<br>\n line 1 < 2<span hidden>no</span>'
-        '<p>open <a href=x>link</a><svg><text>no</text></svg><div style="display: none"><div>no</div>no</div>end<p class="cut'
+        "<p>open <a href=x>link</a><svg><text>no</text></svg>"
+        '<div style="display: none"><div>no</div>no</div>end<p class="cut'
     )
     assert [block.text for block in read_blocks(html)] == ["A&B <i>é & unbroken line 1 < 2", "open link", "end"]
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<p>", "<div", "</div>", "<li hidden>", "<a href>", "<!--", '="', "x. ", "&#"])))
+SCRAPS = ["<", ">", "</", "<p>", "<div", "</div>", "<li hidden>", "<a href>", "<!--", '="', "x. ", "&#"]
+
+
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None)
 def test_no_broken_markup_raises(parts):
     assert all(text == text.strip() != "" for text in main_text("".join(parts)))

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from math import sqrt
 
@@ -47,25 +48,30 @@ _OUTSIDE_FACTOR = 0.02
 
 
 def _furniture(chars: Counter[Element]) -> set[Element]:
-    """The elements marked as furniture, except an article's own header and wrappers of the whole page."""
+    """The elements marked as furniture, except an article's own header and the wrappers of an article."""
     marked = {element for element in chars if element.tag in FURNITURE_TAGS or element.names & FURNITURE_NAMES}
     page_chars = max(chars.values(), default=0)
     for element in chars:
         if element.tag in ("body", "main"):
             marked.difference_update(element.lineage())
         elif element.tag == "h1":
-            marked -= {outer for outer in element.lineage() if 2 * chars[outer] > page_chars}
+            marked -= {outer for outer in element.lineage() if outer.tag == "article" or 2 * chars[outer] > page_chars}
         if element.tag == "header" or element.names & FURNITURE_NAMES == {"header"}:
             if any(outer.tag in ("article", "main") or outer.names & ARTICLE_NAMES for outer in element.lineage()):
                 marked.discard(element)
     return marked
 
 
+def _holder(leaf: Element) -> Element:
+    """The innermost element around a block that is more than a part of an article."""
+    return next((outer for outer in leaf.lineage() if outer is not leaf and outer.tag not in ARTICLE_PARTS), leaf)
+
+
 def _scope(blocks: Sequence[Block]) -> Element | None:
     """The element that the page itself presents as its article, if there is one.
 
-    That is the article with the top heading or else the most text; failing that, the innermost element in which
-    the top heading has running text beside it; and failing that, the main element.
+    That is the article with the top heading, or else one that is not part of a series, or else the longest.
+    Without articles it is the innermost element in which the top heading has running text beside it, or the main one.
     """
     prose: Counter[Element] = Counter()
     held: Counter[Element] = Counter()
@@ -76,31 +82,68 @@ def _scope(blocks: Sequence[Block]) -> Element | None:
     headlines = [block.element for block in blocks if block.element.tag == "h1" and not block.link_chars]
     titled = {outer for headline in headlines for outer in headline.lineage()}
     if articles := [element for element in prose if element.tag == "article"]:
-        return max(articles, key=lambda element: (element in titled, prose[element]))
+        series = Counter(article.path for article in articles)
+        return max(articles, key=lambda article: (article in titled, series[article.path] == 1, prose[article]))
     enough = max(held.values(), default=0) / 2
     holders = [element for element in prose if prose[element] > enough and (element in titled or element.tag == "main")]
     return max(holders, key=lambda element: element.depth, default=None)
 
 
-def _reach(leaf: Element) -> Iterator[tuple[int, float]]:
-    """The paths from a leaf up to the root, each with the share of a ratio that passes between it and the leaf."""
-    share = 1.0
-    for element in leaf.lineage():
-        yield element.path, share
-        share *= 1 if element.tag in ARTICLE_PARTS else _BORDER_FACTOR
+@dataclass(frozen=True)
+class _TagPath:
+    """The blocks of one path: one of their elements, what their links and place say, and their two ratios."""
+
+    leaf: Element
+    repeats: bool
+    holders: int
+    prior: float
+    length_ratio: float
+    punctuation_ratio: float
+
+    @classmethod
+    def of(cls, blocks: Sequence[Block], in_scope: bool) -> _TagPath:
+        elements, length = {block.element for block in blocks}, sum(len(block.text) for block in blocks)
+        unlinked = 1 - sum(block.link_chars for block in blocks) / length
+        prior = min(1, 2 * unlinked) * (1 if in_scope else _OUTSIDE_FACTOR)
+        holders = len(set(map(_holder, elements)))
+        weight = prior / holders
+        marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
+        return cls(blocks[0].element, len(elements) > 1, holders, prior, weight * length, weight * marks)
+
+    def _reach(self, is_open: Callable[[Element], bool]) -> Iterator[tuple[int, float]]:
+        """The paths from the leaf up to the root, each with the share of a ratio that passes the borders between."""
+        share = 1.0
+        for element in self.leaf.lineage():
+            yield element.path, share
+            share *= 1 if is_open(element) else _BORDER_FACTOR
+
+    def lends(self) -> Iterator[tuple[int, float]]:
+        """Leaves that repeat are paragraphs, whatever their tag. A cell that holds paragraphs is a page's column."""
+
+        def is_open(element: Element) -> bool:
+            return element.tag != "td" and (element.tag in ARTICLE_PARTS or (element is self.leaf and self.repeats))
 
+        return self._reach(is_open)
 
-def _smooth(ratios: dict[Element, float]) -> dict[Element, float]:
+    def borrows(self) -> Iterator[tuple[int, float]]:
+        return self._reach(lambda element: element.tag in ARTICLE_PARTS)
+
+    def may_stand_apart(self, declared_article: bool) -> bool:
+        """The top heading often has a wrapper of its own, and so has the lead or a box of a declared article."""
+        return self.leaf.tag == "h1" or (declared_article and self.leaf.tag in ARTICLE_PARTS and self.holders == 1)
+
+
+def _smooth(paths: Sequence[_TagPath], ratios: Sequence[float]) -> list[float]:
     """Raise each path's ratio to the most that reaches it from any other through their common part."""
     arriving: dict[int, float] = defaultdict(float)
-    for leaf, ratio in ratios.items():
-        for path, share in _reach(leaf):
-            arriving[path] = max(arriving[path], ratio * share)
-    return {leaf: max(arriving[path] * share for path, share in _reach(leaf)) for leaf in ratios}
+    for path, ratio in zip(paths, ratios):
+        for above, share in path.lends():
+            arriving[above] = max(arriving[above], ratio * share)
+    return [max(arriving[above] * share for above, share in path.borrows()) for path in paths]
 
 
 def select_content(blocks: Sequence[Block], threshold: float) -> list[Block]:
-    """The blocks whose tag path scores at least ``threshold`` times the best."""
+    """The blocks whose tag path scores at least ``threshold`` times the best. Some are forgiven two borders."""
     chars: Counter[Element] = Counter()
     for block in blocks:
         chars.update(dict.fromkeys(block.element.lineage(), len(block.text)))
@@ -108,35 +151,21 @@ def select_content(blocks: Sequence[Block], threshold: float) -> list[Block]:
     blocks = [block for block in blocks if furniture.isdisjoint(block.element.lineage())]
     scope = _scope(blocks)
     keys = [(block.element.path, scope is None or scope in block.element.lineage()) for block in blocks]
-    paths: dict[tuple[int, bool], list[Block]] = defaultdict(list)
+    members: dict[tuple[int, bool], list[Block]] = defaultdict(list)
     for key, block in zip(keys, blocks):
-        paths[key].append(block)
-
-    lengths, marks, priors = {}, {}, {}
-    for (_, inside), members in paths.items():
-        leaf, length = members[0].element, sum(len(block.text) for block in members)
-        unlinked = 1 - sum(block.link_chars for block in members) / length
-        priors[leaf] = min(1, 2 * unlinked) * (1 if inside else _OUTSIDE_FACTOR)
-        weight = priors[leaf] / len({_holder(block.element) for block in members})
-        lengths[leaf] = weight * length
-        marks[leaf] = weight * (1 + sum(len(_PUNCTUATION.findall(block.text)) for block in members))
-    lengths, marks = _smooth(lengths), _smooth(marks)
-    scores = {leaf: sqrt(lengths[leaf] * marks[leaf]) * priors[leaf] for leaf in priors}
-    bar = threshold * max(scores.values(), default=0)
-    chosen = {key for key, (first, *_) in paths.items() if _boosted(first.element, scores) >= bar > 0}
+        members[key].append(block)
+
+    paths = [_TagPath.of(own, in_scope) for (_, in_scope), own in members.items()]
+    lengths = _smooth(paths, [path.length_ratio for path in paths])
+    marks = _smooth(paths, [path.punctuation_ratio for path in paths])
+    scores = [sqrt(length * mark) * path.prior for path, length, mark in zip(paths, lengths, marks)]
+    bar = threshold * max(scores, default=0)
+    declared = scope is not None and scope.tag == "article"
+    bars = [bar * _BORDER_FACTOR**2 if path.may_stand_apart(declared) else bar for path in paths]
+    chosen = {key for key, score, least in zip(members, scores, bars) if score >= least > 0}
     return [block for key, block in zip(keys, blocks) if key in chosen]
 
 
-def _holder(leaf: Element) -> Element:
-    """The innermost element around a block that is more than a part of an article."""
-    return next((outer for outer in leaf.lineage() if outer is not leaf and outer.tag not in ARTICLE_PARTS), leaf)
-
-
-def _boosted(leaf: Element, scores: dict[Element, float]) -> float:
-    """A path's score. The top heading often stands some borders away from its text, and is forgiven two."""
-    return scores[leaf] / (_BORDER_FACTOR**2 if leaf.tag == "h1" else 1)
-
-
 def _main_texts(threshold: float, pages: pa.Array) -> Columns:
     content = (select_content(read_blocks(html), threshold) for html in as_strings(pages))
     texts = ["\n\n".join(block.text for block in blocks) for blocks in content]

@@ -36,7 +36,9 @@ ENDED_BY = {
 _MAX_DEPTH = 256
 
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<[!?/][^>]*+>?""",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
+    r"|<[!?/][^>]*+>?",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -49,13 +51,17 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False)
 class Element:
-    """A block element. ``names`` are the words of its class, id and role, and ``path`` numbers its tag path."""
+    """A block element. ``names`` are the words of its class, id and role, and ``path`` numbers its tag path.
+
+    The cells of a row have different paths, as they often serve a page as its columns.
+    """
 
     tag: str
     names: frozenset[str] = frozenset()
     parent: Element | None = None
     path: int = 0
     depth: int = 0
+    cells: int = 0
 
     def lineage(self) -> Iterator[Element]:
         """This element and those around it, from the inside out."""
@@ -83,6 +89,7 @@ class _Reader:
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     in_link: bool = False
+    line_is_empty: bool = True
     # The tag that hides what follows, how many of that tag are open, and how many blocks enclose the hiding.
     hiding_tag: str = ""
     hiding_count: int = 0
@@ -92,12 +99,20 @@ class _Reader:
         if raw and not self.hiding_count:
             self.parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
             self.link_chars += len(self.parts[-1].strip()) * self.in_link
+            self.line_is_empty &= raw.isspace()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             self.blocks.append(Block(self.open[-1], text, min(self.link_chars, len(text))))
         self.parts, self.link_chars = [], 0
 
+    def _break_line(self) -> None:
+        """One line break is a space, and an empty line ends the block."""
+        if self.line_is_empty:
+            self.end_block()
+        self.text(" ")
+        self.line_is_empty = True
+
     def _close_innermost(self) -> str:
         self.end_block()
         tag = self.open.pop().tag
@@ -115,7 +130,8 @@ class _Reader:
             labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             names = frozenset(word.lower() for word in _NAME_WORD.findall(labels))
             parent = self.open[min(len(self.open), _MAX_DEPTH) - 1]
-            path = self.paths.setdefault((parent.path, tag, names), len(self.paths) + 1)
+            parent.cells += tag == "td"
+            path = self.paths.setdefault((parent.path, tag, names, parent.cells), len(self.paths) + 1)
             self.open.append(Element(tag, names, parent, path, parent.depth + 1))
             self.open_tags[tag] += 1
 
@@ -124,7 +140,7 @@ class _Reader:
         if tag in BLOCK_TAGS:
             self._open_block(tag, attributes)
         elif tag == "br":
-            self.text(" ")
+            self._break_line()
         elif tag == "a":
             self.in_link = "href" in attributes
         if tag in VOID_TAGS or (raw.endswith("/") and tag not in BLOCK_TAGS):
