@@ -20,6 +20,7 @@ from tickertone.llm.quality import with_quality_verdict, words_of
 from tickertone.llm.secret_scan import PATTERNS, TAGGED, train_secret_tagger, with_secrets
 from tickertone.llm.substrings import remove_repeated_passages
 from tickertone.llm.toxicity import train_toxicity_model, with_toxicity
+from tickertone.operators.scaling import spread
 from tickertone.sources.tables import Tables
 
 SEQUENCE_TOKENS = 1024
@@ -30,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(Tables(spark, data_dir).path(name))
 
 
+def _documents(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """Ids, texts and further columns of the documents, for work that is done row by row."""
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *columns), "doc_id")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The location of a vocabulary in ``folder``, by default TOKENIZER_DIR. A plain path is one on this machine."""
     folder = folder or os.environ["TOKENIZER_DIR"]
@@ -43,7 +49,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets each pattern finds, a digest of those, and all spans with the tagger's."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, data_dir)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -69,20 +75,18 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the quarter marked ``held_out``."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", _in_fold(2, 4).alias("held_out"), "text", "lang")
+    docs = _documents(spark, data_dir, _in_fold(2, 4).alias("held_out"), "lang")
     return with_language(docs.drop("lang"), train_language_model(docs.where(~F.col("held_out")))).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each document, what line-first cleaning takes from it, and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_quality_verdict(docs).drop("text", "clean_text", "failed_rules")
+    return with_quality_verdict(_documents(spark, data_dir)).drop("text", "clean_text", "failed_rules")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of the bytes that they decode to."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), decode=True).select(
+    return encode_texts(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"), decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
@@ -103,7 +107,7 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in the training sequences, with a checksum of its ids."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     pieces = cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return assign_slots(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

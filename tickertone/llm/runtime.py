@@ -5,20 +5,18 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tickertone.scratch import scratch_path
+from tickertone.scratch import scratch_path, stage
 from tickertone.sources.files import Files
 
 # Array code needs some tens of bytes for each byte of text, so it is given this much text at a time.
@@ -29,11 +27,14 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Any]
 
+_supplied_applications: set[str] = set()
 
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Make this library importable on executors that do not have it installed."""
-    spark, package = SparkSession.builder.getOrCreate(), Path(__file__).resolve().parents[1]
+
+def _ship_library(spark: SparkSession) -> None:
+    """Make this library importable on executors that do not have it installed, once per application."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    if context.applicationId in _supplied_applications:
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
@@ -42,6 +43,7 @@ def _ship_library(context: SparkContext) -> None:
     files = Files(spark, path)
     files.create_bytes(path, content.getvalue())
     context.addPyFile(files.absolute(path))
+    _supplied_applications.add(context.applicationId)
 
 
 def _bounded(batches: Batches) -> Batches:
@@ -58,7 +60,7 @@ def _bounded(batches: Batches) -> Batches:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: StructType | str) -> DataFrame:
     """Run ``work`` on the batches of each partition. It yields columns, as lists or arrays, in schema order."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -112,14 +114,13 @@ def set_aside(docs: DataFrame) -> tuple[DataFrame, Callable[..., DataFrame]]:
 
 def keep(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a compressed table in the shared folder, and free the shuffle files that led to it."""
-    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "corpus")
+    spark = rows.sparkSession
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        return stage(rows, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def as_strings(texts: pa.Array) -> list[str]:
