@@ -18,7 +18,8 @@ ENGLISH, MULTILINGUAL = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"
 
 
 def with_library(vocabulary):
-    return vocabulary, tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return vocabulary, library
 
 
 @cache

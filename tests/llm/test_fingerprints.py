@@ -47,7 +47,8 @@ def test_containment_survives_shifts_and_weighs_by_length(spark):
 
 def test_a_fingerprint_depends_on_the_whole_text_alone(spark):
     texts = [*ODD_TEXTS, ODD_TEXTS[-1] + "y"]
-    rows = with_fingerprints(with_clashes(rows_of(spark, [(None, text) for text in texts * 3]), "fingerprint")).collect()
+    docs = with_clashes(rows_of(spark, [(None, text) for text in texts * 3]), "fingerprint")
+    rows = with_fingerprints(docs).collect()
     assert len(rows) == 3 * len(texts)
     assert len({(row.text or "", row.fingerprint) for row in rows}) == len({row.fingerprint for row in rows}) == 7
     assert with_fingerprints(documents(spark, [])).collect() == []

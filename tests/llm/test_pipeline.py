@@ -43,7 +43,8 @@ def test_every_stage_s_decision_reaches_the_sequences(spark, tmp_path):
 def test_a_stage_takes_nulls_repeats_a_long_text_and_clashing_columns(spark, name, survivors):
     random = Random(2)
     twice = (1, prose(random, 70), "north", "web", 1)
-    rows = [twice, twice, (2, prose(random, 60_000), None, None, None), (3, None, "north", "web", 0), (4, "", None, "", 0)]
+    rows = [twice, twice, (2, prose(random, 60_000), None, None, None)]
+    rows += [(3, None, "north", "web", 0), (4, "", None, "", 0)]
     rows.append((None, prose(random, 3000), "north", None, None))
     docs = with_clashes(frame(spark, DOCUMENTS, rows), "rejected", "score", "rest", "node", "n_words", "length")
     result = keep(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))

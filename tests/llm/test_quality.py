@@ -25,7 +25,8 @@ def test_measures_equal_those_of_plain_python(spark):
     parts = ["a ", "a ", "b ", "\n", " \n", "é#|\t", "\U0001f600\r\n", "one two three four five six seven "]
     texts = ["".join(random.choices(parts, k=random.randrange(80))) for _ in range(300)]
     texts += [*ODD_TEXTS, "a " * 8, "a " * 9, prose(random, 60_000) + " so" * 9]
-    assert in_order(with_quality_verdict(documents(spark, texts)), *MEASURES) == [measured(text or "") for text in texts]
+    found = in_order(with_quality_verdict(documents(spark, texts)), *MEASURES)
+    assert found == [measured(text or "") for text in texts]
 
 
 def test_each_rule_removes_its_lines_and_no_others(spark):

@@ -1,7 +1,7 @@
 """The ready-made queries on the sample tables: against their SQL, a library or held-out labels."""
 
-import hashlib
 import zlib
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,17 +33,19 @@ def test_the_result_is_that_of_the_statement(spark, data_dir, query, statement):
 
 
 def test_encoding_and_packing_give_the_library_s_ids(spark, data_dir, docs):
-    tokenizer, texts = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json"))), dict(docs["doc_id", "text"].collect())
+    tokenizer = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json")))
+    texts = dict(docs.select("doc_id", "text").collect())
     ids = {doc_id: tokenizer.encode(text).ids for doc_id, text in texts.items()}
     expected = [
-        (doc_id, len(ids[doc_id]), hashlib.sha256(pack_ids(ids[doc_id])).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        (doc_id, len(ids[doc_id]), sha256(pack_ids(ids[doc_id])).hexdigest(), sha256(text.encode()).hexdigest())
         for doc_id, text in texts.items()
     ]
     assert_same_rows(queries.bpe_round_trip(spark, data_dir), expected)
 
     pieces, total = queries.packed_pieces(spark, data_dir).collect(), sum(len(one) + 1 for one in ids.values())
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(pack_ids([*ids[piece.doc_id], 2][piece.start : piece.start + piece.length]))
+        own = [*ids[piece.doc_id], 2][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(pack_ids(own))
     assert sum(piece.length for piece in pieces) == total > 0.99 * 1024 * len({piece.sequence_id for piece in pieces})
 
 
@@ -68,7 +70,7 @@ def test_spans_point_at_the_secrets_and_few_texts_have_any(spark, data_dir, docs
     flagged = [row for row in rows if row.spans]
     assert 0 < len(flagged) < len(rows) / 20
     for row in flagged:
-        assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+        assert row.base_sha256 == sha256(row.spans.encode()).hexdigest()
         assert all(row.text[: int(span.split(":")[1])].endswith(' = "') for span in row.spans.split(","))
 
 

@@ -51,7 +51,8 @@ def test_the_patterns(text, expected):
 
 def test_the_tagger_finds_held_out_secrets_that_the_patterns_miss(tagger):
     random, texts, spans = Random(-1), [], []
-    for setting, prefix, length in [("", "ghs_", 36), ("Bearer ", "", 30), ("pwd=", "", 14), ("signing_key: ", "", 32)] * 50:
+    forms = [("", "ghs_", 36), ("Bearer ", "", 30), ("pwd=", "", 14), ("signing_key: ", "", 32)]
+    for setting, prefix, length in forms * 50:
         value = prefix + "".join(random.choices(ascii_letters + digits, k=length))
         before = f"{prose(random, 25)} {setting}"
         texts.append(f"{before}{value} {prose(random, 25)}")

@@ -55,7 +55,7 @@ def test_the_end_of_a_very_long_text_is_searched(spark):
 def test_ids_that_repeat_or_are_null_and_columns_that_clash(spark):
     rows = [(1, " a b c  d\n"), (1, " a b c  d\n"), (2, "x\na b c y\nz"), (2, "b c d k"), (None, "c y z"), (3, None)]
     cut = remove_repeated_passages(with_clashes(rows_of(spark, rows), "n_words", "spans", "rank"), min_words=3)
-    expected = [(1, " a b c  d\n", 4), (1, " a b c  d\n", 4), (2, "x\ny\nz", 6), (2, "k", 4), (None, "", 3), (3, None, 0)]
+    expected = [(1, " a b c  d\n", 4)] * 2 + [(2, "x\ny\nz", 6), (2, "k", 4), (None, "", 3), (3, None, 0)]
     assert_same_rows(cut.select("doc_id", "text", "n_words", "spans"), [(*row, "mine") for row in expected])
     assert cut.columns == ["doc_id", "text", "n_words", "spans", "rank", "odd.name", "n_removed"]
 

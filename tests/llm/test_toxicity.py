@@ -39,7 +39,8 @@ def model(spark, training_rows):
 def test_held_out_insults_are_found_and_clean_texts_left_alone(spark, model):
     texts = [text for text, _ in examples(Random(2), 400)]
     predicted = in_order(with_toxicity(documents(spark, texts), model), "predicted")
-    assert np.mean([flag == any(insult in text for insult in INSULTS) for (flag,), text in zip(predicted, texts)]) > 0.98
+    insulting = [any(insult in text for insult in INSULTS) for text in texts]
+    assert np.mean([flag == truth for (flag,), truth in zip(predicted, insulting)]) > 0.98
 
 
 def test_the_pairing_keeps_a_neutral_mention_from_being_flagged(spark, model, training_rows):

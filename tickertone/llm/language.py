@@ -150,7 +150,8 @@ def _kneser_ney_weights(counts: DataFrame, order: int) -> DataFrame:
     weight = (adjusted - _DISCOUNT) / F.sum(adjusted).over(Window.partitionBy(*language, F.left("gram", size - 1)))
     totals = counts.groupBy("model", "lang").agg(F.sum("count").alias("total"))
     weighted = grams.withColumn("weight", weight).join(broadcast_if_small(totals), ["model", "lang"])
-    return weighted.select(*language, "gram", "weight", F.floor(F.log2(F.col("total") / F.col("count"))).alias("rarity"))
+    rarity = F.floor(F.log2(F.col("total") / F.col("count")))
+    return weighted.select(*language, "gram", "weight", rarity.alias("rarity"))
 
 
 def _gather(weights: DataFrame, order: int, max_entries: int) -> LanguageModel:

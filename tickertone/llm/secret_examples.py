@@ -89,7 +89,8 @@ class ExampleMaker:
     def _fill(self, *formats: str) -> str:
         def field(match: re.Match) -> str:
             if match[1] in ALPHABETS:
-                return "".join(self.random.choices(ALPHABETS[match[1]], k=self.random.randint(*map(int, match.group(2, 3)))))
+                length = self.random.randint(int(match[2]), int(match[3]))
+                return "".join(self.random.choices(ALPHABETS[match[1]], k=length))
             word = self.random.choice(self._words)
             return {"word": word.lower(), "Word": word.capitalize(), "WORD": word.upper()}[match[1]]
 

@@ -55,8 +55,9 @@ def _tagged_spans(tagger: Tagger, texts: Sequence[str]) -> Iterator[tuple[int, i
     tags, owners = tagger.tag(tokens.features, tokens.counts), np.repeat(np.arange(len(texts)), tokens.counts)
     secret = tags != OUTSIDE
     continued = secret[:-1] & (tags[1:] == INSIDE) & (owners[1:] == owners[:-1])
-    for first, last in zip(np.flatnonzero(secret & ~np.r_[False, continued]), np.flatnonzero(secret & ~np.r_[continued, False])):
-        yield int(owners[first]), int(tokens.starts[first]), _PADDING.match(texts[owners[first]], tokens.ends[last]).end()
+    firsts, lasts = secret & ~np.r_[False, continued], secret & ~np.r_[continued, False]
+    for row, start, end in zip(owners[firsts].tolist(), tokens.starts[firsts].tolist(), tokens.ends[lasts].tolist()):
+        yield row, start, _PADDING.match(texts[row], end).end()
 
 
 def find_secrets(tagger: Tagger, texts: Sequence[str]) -> list[list[Secret]]:

@@ -33,7 +33,7 @@ _CLASSES = _character_classes()
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of several texts in turn: their place in their own text, their features, and how many each text has."""
+    """The tokens of several texts in turn: their places in their own text, their features, and each text's count."""
 
     starts: np.ndarray
     ends: np.ndarray
