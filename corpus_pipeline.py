@@ -14,9 +14,10 @@ from tickertone.llm.jaccard import drop_near_duplicates
 from tickertone.llm.language import train_language_model, with_language
 from tickertone.llm.packing import assign_slots, cut_into_pieces
 from tickertone.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_table, tokenizer_file
-from tickertone.llm.runtime import keep, set_aside
+from tickertone.llm.runtime import set_aside
 from tickertone.llm.secret_scan import mask_secrets, train_secret_tagger
 from tickertone.llm.substrings import remove_repeated_passages
+from tickertone.scratch import releasing_staged, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +70,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet to the shared folder and reread."""
+    """Apply the stages to the table ``documents``.
+
+    Each result is written as Parquet to the shared folder and reread, and the stage's working tables are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with releasing_staged(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
