@@ -124,7 +124,8 @@ def _count_grams(order: int, batches: Batches) -> Iterator[Columns]:
     """Count the n-grams of a task's texts by language and calibration fold."""
     pending, size = {}, 0
     for batch in batches:
-        for label, texts in batch.to_pandas().groupby(["lang", "calibrates"])["text"]:
+        rows = batch.drop_columns("text").to_pandas().assign(text=as_strings(batch.column("text")))
+        for label, texts in rows.groupby(["lang", "calibrates"])["text"]:
             grams, which, _ = _grams(texts.tolist(), order)
             pending.setdefault(label, []).append((grams, np.bincount(which)))
             size += len(grams)

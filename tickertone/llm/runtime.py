@@ -124,8 +124,8 @@ def keep(rows: DataFrame) -> DataFrame:
 
 
 def as_strings(texts: pa.Array) -> list[str]:
-    """The texts of a batch, with null as empty."""
-    return texts.cast(pa.large_string()).fill_null("").to_pylist()
+    """The texts of a batch, with null as empty and U+FFFD for bytes that are not UTF-8."""
+    return [text.decode(errors="replace") for text in as_bytes(texts)]
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

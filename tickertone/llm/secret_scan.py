@@ -102,7 +102,7 @@ def train_secret_tagger(docs: DataFrame, max_excerpts: int = 3000, seed: int = 0
         F.xxhash64("text", F.lit(seed)).alias("lot"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")
     )
     sample = drawn.distinct().orderBy("lot", "excerpt").limit(max_excerpts).toArrow()
-    examples = list(_examples(sample["excerpt"].to_pylist(), seed))
+    examples = list(_examples(as_strings(sample["excerpt"]), seed))
     tokens = read_tokens([example.text for example in examples])
     tags = np.full(len(tokens.starts), OUTSIDE)
     for example, first, count in zip(examples, starts_of(tokens.counts), tokens.counts):
@@ -129,13 +129,13 @@ def mask_secrets(docs: DataFrame, tagger: Tagger, mask: str = "[REDACTED]") -> D
     """Replace each stretch of secrets in ``text`` by ``mask``. Null stays null, and all else is unchanged."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
-    def masked(text: str | None, secrets: Sequence[Secret]) -> str | None:
-        if not secrets:
-            return text
-        starts, ends = runs_of(_covered(text, secrets))
+    def masked(text: str, secrets: Sequence[Secret]) -> str:
+        starts, ends = runs_of(_covered(text, secrets)) if secrets else ((), ())
         return mask.join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
 
-    def compute(texts: pa.Array) -> Columns:
-        return [list(map(masked, texts.to_pylist(), find_secrets(shared.value, as_strings(texts))))]
+    def compute(column: pa.Array) -> Columns:
+        texts = as_strings(column)
+        cleaned = list(map(masked, texts, find_secrets(shared.value, texts)))
+        return [pa.array(cleaned, pa.string(), mask=np.asarray(column.is_null()))]
 
     return add_columns(docs, ["text"], compute, "text string")

@@ -126,7 +126,7 @@ def _counterfactuals(vocabulary: np.ndarray, groups: Groups, batches: Batches) -
     mention = rf"(?i)\b(?:{'|'.join(sorted(terms))})\b"
     for batch in batches:
         texts = batch.column("text")
-        for text in texts.filter(pc.match_substring_regex(texts, mention)).to_pylist() if terms else []:
+        for text in as_strings(texts.filter(pc.match_substring_regex(texts, mention))) if terms else []:
             pairs = [(one, other) for one in set(_SENTENCE.findall(text)) for other in swap_identities(one, groups)]
             if pairs:
                 before, after = (map(set, _present(vocabulary, side).to_pylist()) for side in zip(*pairs))
