@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import SERVER_ERROR, column, land_json, page, returned
+from tests.builders import RATE_LIMITED, SERVER_ERROR, column, land_json, page, returned
 from tickertone.cli import SOME_RUNS_FAILED, main
 from tickertone.jobs import daily, interchange, report
 from tickertone.sources.store import read_store
@@ -41,6 +41,23 @@ def test_from_a_csv_store_to_a_report(spark, tmp_path, run):
     assert column(exported, "sentiment_label") == ["negative", "neutral", "neutral"]
 
 
+def test_an_update_reports_every_run_and_ticker(spark, tmp_path, run, capsys):
+    pages = [page(number, [returned(f"u{number}", f"t{number}")]) for number in range(120)]
+    land_json(tmp_path / "landing", "runs", *pages, page(119, ticker_ord=2, symbol="bb.b", **RATE_LIMITED))
+    assert run("update --landing @landing --store @store --tables @tables --rules extended") == 0
+    lines = capsys.readouterr().out.replace("\t", " ").splitlines()
+    assert {"119 1 AAA fetched 1 0 0 1 0.0", "119 2 BB.B rate_limited 0 0 0 0 None"} < set(lines)
+    assert lines[-1] == "119 rate_limited 119 1 1 120"
+
+    assert run("compact @store --keep-versions 1") == 0
+    for command in ("ledger", "recent"):
+        assert run(f"{command} --store @store --save-to @{command}") == 0
+        assert spark.read.parquet(str(tmp_path / command)).count() == 120 + (command == "ledger")
+    assert run("recover --landing @landing --tables @tables --output @queue --end 2025-03-06 --days 5") == 0
+    waiting = column(VersionedTable(spark, str(tmp_path / "queue")).read(), "ticker")
+    assert "BB.B" in waiting and "AAA" not in waiting
+
+
 def test_from_a_corpus_to_a_report(spark, tmp_path, run, capsys):
     assert run("backfill --store @store --tables @tables") == 0
     assert run("update-from-corpus --store @store --tables @tables --end 2025-03-31") == 0

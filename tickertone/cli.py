@@ -16,10 +16,11 @@ from tickertone.jobs import daily, interchange, maintenance, recovery, report, u
 from tickertone.operators.columns import MissingColumnsError
 from tickertone.operators.search import SearchPeriod, plan_search_requests
 from tickertone.operators.sentiment import Lexicon
+from tickertone.operators.summary import trailing_news
 from tickertone.plans.catalog import all_queries
 from tickertone.session import build_session
 from tickertone.sources.csv_files import read_csv_texts
-from tickertone.sources.store import adopt_store, read_store
+from tickertone.sources.store import NewsStore, adopt_store, read_store
 from tickertone.sources.tables import Tables, read_valence_file
 from tickertone.sources.versions import ConcurrentWriteError, VersionedFolder
 from tickertone.streaming import ingest, news, responses
@@ -147,6 +148,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     report.export_report(spark, args.store, args.output, not args.no_all_news, args.format)
 
 
+@_command("recent", "--store", "--days", "--save-to")
+def _recent(spark: SparkSession, args: Namespace) -> None:
+    """List the news of the last days before the newest article, opening only their months."""
+    _deliver(trailing_news(NewsStore(spark, args.store).read_recent(args.days), [args.days]), args)
+
+
 @_command("update-and-report", *_LANDING, "--store", "--output", *_SCORING, "--max-pages", "--no-all-news", "--format")
 def _update_and_report(spark: SparkSession, args: Namespace) -> int:
     """Run the update and then the report."""

@@ -67,6 +67,7 @@ class NewsStore:
 
     def read_recent(self, days: int) -> DataFrame:
         """The rows of the months that the last ``days`` days before the newest article reach into."""
+        self.table.require()
         months = sorted(name for name in self.table.part_names if name[0].isdigit())
         anchor = find_anchor(with_published_time(self.read_around(months[-1:])))
         return self.read_around([month for month in months if month >= anchor.first_date(days)[:7]])
@@ -105,7 +106,8 @@ class NewsStore:
 
     def append_merged(self, rows: DataFrame, extent: tuple[int, int], ledger: DataFrame | None) -> None:
         """Add scored rows with unused keys, and their ``ledger``, to a maintained store, which then has ``extent``."""
-        self.table.append(rows, _by_month(), {_LEDGER: lambda _: ledger}, maintained=True, extent=extent)
+        side_rows = {} if ledger is None else {_LEDGER: ledger}
+        self.table.append(rows, _by_month(), side_rows, maintained=True, extent=extent)
         self.table.compact(MOST_SMALL_FOLDERS)
 
 

@@ -35,8 +35,6 @@ FULL_FOLDER_BYTES = 256 << 20
 MOST_SMALL_FOLDERS = 8
 
 Parts = dict[str, list[str]]
-# For each side table, how its new rows follow from the rows just written; None stands for no rows.
-SideRows = Mapping[str, Callable[[DataFrame], DataFrame | None]]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -203,24 +201,33 @@ class VersionedTable(VersionedFolder):
         self,
         rows: DataFrame,
         division: Division | None = None,
-        side_rows: SideRows | None = None,
+        derived_sides: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
         kept_sides: Collection[str] = (),
         **notes: Any,
     ) -> None:
-        """Publish ``rows`` in place of all current rows, and of the side tables that are not to be kept."""
+        """Publish ``rows`` in place of all current rows, and of the side tables that are not to be kept.
+
+        Each of the ``derived_sides`` is made from the rows as they are read back.
+        """
         with self.publishing() as draft:
             written = self._write(rows, division, draft)
             kept = {name: side for name, side in self._sides.items() if name in kept_sides}
-            _describe(draft, rows.schema, written, self._grown(kept, side_rows, rows.schema, written, draft), notes)
+            schema, folders = rows.schema.jsonValue(), sum(written.values(), [])
+            derived = {name: derive(self._open(schema, folders)) for name, derive in (derived_sides or {}).items()}
+            _describe(draft, rows.schema, written, self._grown(kept, derived, draft), notes)
 
     def append(
-        self, rows: DataFrame, division: Division | None = None, side_rows: SideRows | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        division: Division | None = None,
+        side_rows: Mapping[str, DataFrame] | None = None,
+        **notes: Any,
     ) -> None:
-        """Publish the current rows together with ``rows``, which may bring new columns."""
+        """Publish the current rows together with ``rows``, which may bring new columns, and with ``side_rows``."""
         with self.publishing() as draft:
             written = self._write(rows, division, draft)
             grown = {name: self._parts.get(name, []) + folders for name, folders in written.items()}
-            sides = self._grown(self._sides, side_rows, rows.schema, written, draft)
+            sides = self._grown(self._sides, side_rows or {}, draft)
             _describe(draft, self._widened(rows.schema), self._parts | grown, sides, notes)
 
     def replace_parts(self, rows: DataFrame, division: Division, emptied: Collection[str] = (), **notes: Any) -> None:
@@ -290,15 +297,12 @@ class VersionedTable(VersionedFolder):
         names = [name for name in self.files.names_in(folder) if name.startswith(f"{_PART}=")]
         return {name.removeprefix(f"{_PART}="): [f"{relative}/{name}"] for name in names}
 
-    def _grown(
-        self, sides: dict[str, Any], side_rows: SideRows | None, schema: StructType, written: Parts, draft: Version
-    ) -> dict[str, Any]:
-        """The side tables after adding what follows from the ``written`` rows, which are read back for it."""
+    def _grown(self, sides: dict[str, Any], side_rows: Mapping[str, DataFrame], draft: Version) -> dict[str, Any]:
+        """The side tables after writing their new rows."""
         grown = dict(sides)
-        for name, derive in (side_rows or {}).items():
-            if (rows := derive(self._open(schema.jsonValue(), sum(written.values(), [])))) is not None:
-                folders = sides.get(name, {}).get("folders", []) + self._write(rows, None, draft, name)[UNDIVIDED]
-                grown[name] = {"schema": rows.schema.jsonValue(), "folders": folders}
+        for name, rows in side_rows.items():
+            folders = sides.get(name, {}).get("folders", []) + self._write(rows, None, draft, name)[UNDIVIDED]
+            grown[name] = {"schema": rows.schema.jsonValue(), "folders": folders}
         return grown
 
 
