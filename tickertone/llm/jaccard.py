@@ -61,7 +61,11 @@ def _blocks(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
 
 
 def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The buckets in which each node may meet a similar one. Blocks with the same first node share a bucket."""
+    """The buckets in which each node may meet a similar one. Blocks with the same first node share a bucket.
+
+    Blocks are counted in each task before the shuffle. The counts are saved before they are joined back, which
+    leaves adaptive execution free to split the partitions of very common blocks.
+    """
     schema = "key long, node long, band int, spare int"
     blocks = map_batches(texts.select("node", "text"), partial(_blocks, similarity), schema)
     counted = blocks.groupBy("key").agg(F.count("*").alias("uses"), F.min("node").alias("bucket"))
