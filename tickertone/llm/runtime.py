@@ -123,6 +123,16 @@ def keep(rows: DataFrame) -> DataFrame:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def sample_by_hash(rows: DataFrame, size: int, key: Column, *columns: Column | str) -> DataFrame:
+    """The ``columns`` of at most ``size`` rows, those whose ``key`` has the least hash. Repeats count once.
+
+    A threshold on the hash comes first, so that what is sorted follows the sample's size and not the table's.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
+    likely = rows.where(lot * rows.count() < 4 * size).select(lot.alias("lot"), *columns).distinct()
+    return likely.orderBy(*likely.columns).limit(size).drop("lot")
+
+
 def as_strings(texts: pa.Array) -> list[str]:
     """The texts of a batch, with null as empty and U+FFFD for bytes that are not UTF-8."""
     return [text.decode(errors="replace") for text in as_bytes(texts)]

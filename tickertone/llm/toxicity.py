@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import SPACE, combine, letter_stream, runs_of, window_hashes, word_hashes
 from tickertone.llm.optimize import dot, minimize
-from tickertone.llm.runtime import Batches, Columns, add_columns, as_bytes, as_strings, keep, map_batches
+from tickertone.llm.runtime import (
+    Batches,
+    Columns,
+    add_columns,
+    as_bytes,
+    as_strings,
+    keep,
+    map_batches,
+    sample_by_hash,
+)
 from tickertone.operators.scaling import first_per_key, shuffled
 from tickertone.scratch import measure
 
@@ -219,8 +228,8 @@ def train_toxicity_model(
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    lot = F.xxhash64("doc_id"), "doc_id"
-    drawn = known.join(shuffled(docs.select("doc_id")), "doc_id", "left_semi").orderBy(*lot).limit(max_examples)
+    known = known.join(shuffled(docs.select("doc_id")), "doc_id", "left_semi")
+    drawn = sample_by_hash(known, max_examples, F.col("doc_id"), "doc_id", "toxic")
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = first_per_key(add_columns(examples, ["text"], _families, "family long"), ["family", "toxic"], ["text"])
     examples, found = measure(examples, keep, toxic=F.count_if(F.col("toxic") == 1), total=F.count("*"))
