@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, all_strings, documents, prose, vocabulary_file, with_clashes
 from tickertone.llm.bpe import pack_ids
-from tickertone.llm.packing import assign_slots, build_sequences, cut_into_pieces, plan_best_fit
+from tickertone.llm.packing import _open_encoder, assign_slots, build_sequences, cut_into_pieces, plan_best_fit
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -79,6 +79,15 @@ def test_the_sequences_hold_every_document_s_ids(spark):
     assert max(map(len, sequences.values())) == 4 * 64
 
 
+@pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
+def test_ids_are_those_of_the_tokenizers_library(name):
+    random, tokenizer = Random(3), Tokenizer.from_file(str(vocabulary_file(name)))
+    texts = [tokenizer.decode(random.choices(range(49_000), k=4)).replace(" ", "") for _ in range(20_000)]
+    encode = _open_encoder(vocabulary_file(name).read_text())
+    for text in [*texts, "".join(map(chr, range(0x3000))), f"a{' ' * 1_100_000}b"]:
+        assert encode(text) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     pieces = cut_into_pieces(documents(spark, []), str(vocabulary_file(TOKENIZER)), 64, 2)
     assert assign_slots(pieces, 64).collect() == []

@@ -7,23 +7,27 @@ of a sequence and not on the corpus. Pieces are then ranked within their length
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from tickertone.llm.bpe import pack_ids
-from tickertone.llm.runtime import Batches, Columns, Memo, as_strings, keep, map_batches
+from tickertone.llm.bpe import SPLIT_PATTERN, pack_ids
+from tickertone.llm.runtime import Batches, Columns, as_strings, keep, map_batches
 from tickertone.operators.scaling import shuffled
 from tickertone.sources.files import Files
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+# A run of white space this long could overflow the stack of the faster encoder.
+_ENDLESS_GAP = 100_000
 
 
 class Slots(NamedTuple):
@@ -37,30 +41,42 @@ class Slots(NamedTuple):
     first_offset: int
 
 
+def _as_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The tokens of a plain byte-level BPE tokenizer whose ids follow its merges; None for any other tokenizer."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
+    rewrites = definition["normalizer"] or any(not token["special"] for token in definition["added_tokens"])
+    if model["type"] != "BPE" or model["dropout"] or rewrites or not plain:
+        return None
+    # Such tokenizers spell a visible byte as itself, and the others as the characters from U+0100 on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = dict(zip(visible, visible)) | dict(enumerate(sorted({*range(256)} - {*visible}), 0x100))
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = {token: model["vocab"].get(token) for token in [*map(chr, byte_of), *merged]}
+    if None in ids.values() or any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): rank for token, rank in ids.items()}
+
+
 @lru_cache(1)
 def _open_encoder(definition: str) -> Callable[[str], bytes]:
     """A function from a text to its packed ids. Special tokens that a text spells out are ordinary text.
 
-    A plain byte-level tokenizer never joins a word to what precedes its space, so each word is encoded once.
+    Where the tokenizer amounts to a table of ranks, tiktoken gives the same ids several times faster.
     """
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, ranks = Tokenizer.from_str(definition), _as_ranks(json.loads(definition))
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    fast = ranks and tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    endless_gap = re.compile(rf"(?<!\s)\s{{{_ENDLESS_GAP}}}")
 
-    def whole(text: str) -> bytes:
+    def encode(text: str) -> bytes:
+        if fast and (len(text) < _ENDLESS_GAP or not endless_gap.search(text)):
+            return pack_ids(fast.encode_ordinary(text))
         return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    known = Memo(lambda word: whole(f" {word}"))
-
-    def by_word(text: str) -> bytes:
-        first, *words = _SPACE_BEFORE_WORD.split(text)
-        return whole(first) + b"".join(map(known.__getitem__, words))
-
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    rewrites = tokenizer.normalizer or any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
-    return by_word if plain and not rewrites else whole
+    return encode
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
