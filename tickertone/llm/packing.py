@@ -12,7 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from tickertone.llm.bpe import SPLIT_PATTERN, pack_ids
 from tickertone.llm.runtime import Batches, Columns, as_strings, keep, map_batches
-from tickertone.operators.scaling import shuffled
+from tickertone.operators.scaling import shuffled, with_running_total
 from tickertone.sources.files import Files
 
 # A run of white space this long could overflow the stack of the faster encoder.
@@ -152,14 +152,18 @@ def assign_slots(pieces: DataFrame, capacity: int) -> DataFrame:
     salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(4 * slices)).alias("slice")
     rows = keep(rows.select("length", salt, F.struct("*").alias("row")))
     counts = keep(rows.groupBy("length", "slice").count())
-    plan = plan_best_fit(dict(counts.groupBy("length").sum("count").collect()), capacity)
-    table = pa.Table.from_pylist([slots._asdict() for slots in plan], pa.schema(dict.fromkeys(Slots._fields, "int64")))
-
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    ranked = rows.join(shuffled(counts.select("length", "slice", earlier.alias("earlier"))), ["length", "slice"])
+    histogram = dict(sorted(counts.groupBy("length").sum("count").collect()))
+    shorter = dict(zip(histogram, accumulate(histogram.values(), initial=0)))
+    plan = [slots._asdict() | {"shorter": shorter[slots.length]} for slots in plan_best_fit(histogram, capacity)]
+    table = pa.Table.from_pylist(plan, pa.schema(dict.fromkeys([*Slots._fields, "shorter"], "int64")))
+
+    ends = with_running_total(counts, ["length", "slice"], "count", "end")
+    starts = ends.select("length", "slice", (F.col("end") - F.col("count")).alias("earlier"))
+    ranked = rows.join(shuffled(starts), ["length", "slice"])
     order = Window.partitionBy("length", "slice").orderBy("row.doc_id", "row.piece", F.xxhash64("row"))
-    ranked = ranked.withColumn("rank", F.col("earlier") + F.row_number().over(order) - 1)
-    turn = F.col("rank") - F.col("first_rank")
+    ranked = ranked.withColumn("position", F.col("earlier") + F.row_number().over(order) - 1)
+    rank = F.col("position") - F.col("shorter")
+    turn = rank - F.col("first_rank")
     placed = ranked.join(F.broadcast(spark.createDataFrame(table)), "length").where(turn.between(0, F.col("count") - 1))
     return placed.select(
         "row.*",
@@ -169,7 +173,7 @@ def assign_slots(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
-    """Put placed pieces together: per ``sequence_id`` its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Put placed pieces together: per ``sequence_id`` its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more)).alias("ids")
     sequences = placed.groupBy("sequence_id").agg(parts)
