@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.arrays import expand_ranges, runs_of, starts_of, window_hashes, word_hashes
+from tickertone.llm.arrays import combine, expand_ranges, runs_of, starts_of, window_hashes, word_hashes
 from tickertone.llm.runtime import Batches, Columns, add_columns, as_bytes, map_batches, set_aside
 from tickertone.operators.scaling import shuffled
 
@@ -37,7 +37,7 @@ _WORD_AND_GAP = re.compile(rb"\S+\s*")
 _ALONE, _FIRST, _LATER = 0, 1, 2
 
 _OCCURRENCE = np.dtype([("hash", "i8"), ("check", "i4"), ("rank", "i8"), ("variant", "i8"), ("start", "i4")])
-_OCCURRENCES = "hash long, check int, rank long, variant long, start int, count int, seen byte"
+_OCCURRENCES = "hash long, check int, rank long, variant long, start int, count int, echoes array<int>, seen byte"
 
 
 def level_lengths(min_words: int, levels: int) -> list[int]:
@@ -83,24 +83,37 @@ def _level_windows(batch: pa.RecordBatch, lengths: Sequence[int], level: int) ->
     return found
 
 
-def _settle(found: np.ndarray) -> Columns:
-    """Compare windows among themselves. Those that an earlier document has need no further comparison.
+def _differs(found: np.ndarray, *names: str) -> np.ndarray:
+    """Whether each window differs from the one before it in any of the named fields."""
+    return np.r_[True, np.any([found[name][1:] != found[name][:-1] for name in names], axis=0)][: len(found)]
 
-    They are merged into spans and travel under their document's hash instead of their own.
-    """
+
+def _open_rows(found: np.ndarray, seen: np.ndarray) -> Columns:
+    """One row per window and document, with its further starts there as ``echoes``. Equal windows lie together."""
+    heads = _differs(found, "hash", "check", *_DOCUMENT)
+    offsets = np.append(np.flatnonzero(heads), len(found)) - np.arange(heads.sum() + 1)
+    echoes = pa.ListArray.from_arrays(offsets, found["start"][~heads], mask=pa.array(np.diff(offsets) == 0))
+    return [*(found[name][heads] for name in _OCCURRENCE.names), np.ones(heads.sum(), np.int32), echoes, seen[heads]]
+
+
+def _settled_rows(found: np.ndarray) -> Columns:
+    """One row per run of consecutive windows. It needs no comparison, so it gets a hash of its own place."""
+    heads = np.flatnonzero(_differs(found, *_DOCUMENT) | (np.diff(found["start"], prepend=0) != 1))
+    runs, counts = found[heads], np.diff(heads, append=len(found))
+    runs["hash"] = combine(combine(runs["variant"], runs["rank"]), runs["start"])
+    return [*(runs[name] for name in _OCCURRENCE.names), counts, [None] * len(runs), np.full(len(runs), _LATER)]
+
+
+def _settle(found: np.ndarray) -> Iterator[Columns]:
+    """Compare a task's windows among themselves. Only those of the earliest document to have them stay open."""
     order = np.argsort(found["hash"] ^ found["check"])
-    hashes, checks, ranks = (found[name][order] for name in ("hash", "check", "rank"))
-    groups = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])])
+    by_hash = found[order]
+    ranks, groups = by_hash["rank"], np.flatnonzero(_differs(by_hash, "hash", "check"))
     sizes = np.diff(groups, append=len(found))
     earliest, latest = (np.repeat(fold.reduceat(ranks, groups), sizes) for fold in (np.minimum, np.maximum))
-    seen = np.empty(len(found), np.int8)
-    seen[order] = np.select([ranks > earliest, ranks < latest], [_LATER, _FIRST], _ALONE)
-
-    later = seen == _LATER
-    same_document = (np.diff(found["rank"]) == 0) & (np.diff(found["variant"]) == 0)
-    heads = np.flatnonzero(np.r_[True, ~(later[1:] & later[:-1] & same_document & (np.diff(found["start"]) == 1))])
-    found["hash"][later], found["check"][later] = (found["variant"] ^ found["rank"])[later], 0
-    return [*(found[name][heads] for name in _OCCURRENCE.names), np.diff(heads, append=len(found)), seen[heads]]
+    first = ranks == earliest
+    yield _open_rows(by_hash[first], np.where(ranks < latest, _FIRST, _ALONE)[first])
+    yield _settled_rows(found[np.sort(order[~first])])
 
 
 def _occurrences(lengths: Sequence[int], level: int, batches: Batches) -> Iterator[Columns]:
@@ -109,10 +122,10 @@ def _occurrences(lengths: Sequence[int], level: int, batches: Batches) -> Iterat
         pending.append(_level_windows(batch, lengths, level))
         size += len(pending[-1])
         if size >= _WINDOWS_AT_ONCE:
-            yield _settle(np.concatenate(pending))
+            yield from _settle(np.concatenate(pending))
             pending, size = [], 0
     if size:
-        yield _settle(np.concatenate(pending))
+        yield from _settle(np.concatenate(pending))
 
 
 def _surviving_spans(rows: DataFrame, lengths: Sequence[int], level: int) -> DataFrame:
@@ -123,7 +136,9 @@ def _surviving_spans(rows: DataFrame, lengths: Sequence[int], level: int) -> Dat
     overall = overall.when(F.col("rank") < F.max("rank").over(equal), _FIRST)
     needed = _LATER if level == len(lengths) - 1 else _FIRST
     survivors = found.withColumn("seen", F.greatest("seen", overall)).where(F.col("seen") >= needed)
-    return shuffled(survivors.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "count")).alias("spans")))
+    starts = F.coalesce(F.array_append("echoes", F.col("start")), F.array("start"))
+    spans = survivors.withColumn("start", F.explode(starts)).groupBy(*_DOCUMENT)
+    return shuffled(spans.agg(F.collect_set(F.struct("start", "count")).alias("spans")))
 
 
 def _cut_text(text: bytes, starts: np.ndarray, min_words: int) -> tuple[bytes, int]:
@@ -143,7 +158,7 @@ def _cut(min_words: int, texts: pa.Array, spans: pa.ListArray) -> Columns:
     starts = _marked(spans, origins, counts.sum())
     for row in np.flatnonzero(spans.is_valid()):
         kept[row], removed[row] = _cut_text(kept[row], starts[origins[row] : origins[row] + counts[row]], min_words)
-    return pa.array(kept, pa.string(), mask=np.asarray(texts.is_null())), counts, removed
+    return pa.array(kept, pa.binary(), mask=np.asarray(texts.is_null())).view(pa.string()), counts, removed
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, levels: int = 3) -> DataFrame:
