@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import runs_of, starts_of
 from tickertone.llm.crf import BEGIN, INSIDE, OUTSIDE, Tagger, fit_tagger
-from tickertone.llm.runtime import Columns, add_columns, as_strings
+from tickertone.llm.runtime import Columns, add_columns, as_strings, sample_by_hash
 from tickertone.llm.secret_examples import Example, ExampleMaker, join_examples
 from tickertone.llm.secret_tokens import read_tokens
 
@@ -98,10 +98,8 @@ def train_secret_tagger(docs: DataFrame, max_excerpts: int = 3000, seed: int = 0
     are passed over, and an empty table gives a tagger that has learned from random statements alone.
     """
     start = F.greatest(F.regexp_instr("text", F.lit("[0-9]")) - _EXCERPT_CHARS // 3, F.lit(1))
-    drawn = docs.where(F.col("text").isNotNull()).select(
-        F.xxhash64("text", F.lit(seed)).alias("lot"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")
-    )
-    sample = drawn.distinct().orderBy("lot", "excerpt").limit(max_excerpts).toArrow()
+    excerpt = F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")
+    sample = sample_by_hash(docs.where(F.col("text").isNotNull()), max_excerpts, F.col("text"), excerpt).toArrow()
     examples = list(_examples(as_strings(sample["excerpt"]), seed))
     tokens = read_tokens([example.text for example in examples])
     tags = np.full(len(tokens.starts), OUTSIDE)
