@@ -12,7 +12,15 @@ from hypothesis import strategies as st
 
 from tests.builders import column, frame
 from tests.llm.corpus import ODD_TEXTS, all_strings, documents, prose, rows_of, vocabulary_file, with_clashes
-from tickertone.llm.bpe import SPLIT_PATTERN, PrefixTable, Vocabulary, decode_ids, encode_texts, pack_ids
+from tickertone.llm.bpe import (
+    SPLIT_PATTERN,
+    PrefixTable,
+    Vocabulary,
+    decode_ids,
+    encode_texts,
+    pack_ids,
+    reencode_texts,
+)
 
 ENGLISH, MULTILINGUAL = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"
 
@@ -59,6 +67,53 @@ def test_appends_and_edits_give_the_encoding_of_the_whole():
         assert table.ids() == library.encode_ordinary(content)
 
 
+@pytest.mark.parametrize("units", [["in", "g", "ter", "a", "tion"], ["="], ["-", "=", "--------"]])
+def test_an_edit_anywhere_in_a_long_piece_gives_the_encoding_of_the_whole(units):
+    (own, library), random = encoders(ENGLISH), Random(3)
+    content = "".join(random.choices(units, k=700))
+    table = PrefixTable(own, content.encode())
+    for _ in range(100):
+        place, more = random.randint(0, len(content)), "".join(random.choices(units, k=random.randint(0, 3)))
+        content = content[:place] + more + content[place + random.randint(0, 4) :]
+        table.edit(content.encode())
+        assert table.ids() == library.encode_ordinary(content)
+
+
+def test_an_edit_is_worked_out_only_nearby(monkeypatch):
+    (own, _), text = encoders(ENGLISH), prose(Random(4), 5000)
+    piece, ids, worked_on = "".join(filter(str.isalpha, text)).encode(), own.encode(text), []
+    table = PrefixTable(own, piece)
+
+    def recording(work):
+        return lambda content: worked_on.append(len(content)) or work(content)
+
+    monkeypatch.setattr(table, "append", recording(table.append))
+    monkeypatch.setattr(own, "encode", recording(own.encode))
+    table.edit(piece[:100] + b"new" + piece[100:])
+    own.reencode(ids, f"{text[:100]}new{text[100:]}")
+    assert sum(worked_on) < 3 * own.longest < len(piece) / 50
+
+
+def test_reencoding_equals_encoding_afresh():
+    (own, library), random = encoders(ENGLISH), Random(5)
+    units = ["the", "re", "'", "s", "'ll", " ", " ", "  ", "\n", "\t", "\u00a0", "12", "!", "é", "è", "語", "\U0001f600"]
+    for _ in range(5000):
+        head, old, new, tail = ("".join(random.choices(units, k=random.randint(0, 7))) for _ in range(4))
+        ids = own.reencode(own.encode(head + old + tail), head + new + tail)
+        assert ids == pack_ids(library.encode_ordinary(head + new + tail))
+
+
+def test_odd_rows_are_reencoded_whatever_their_earlier_ids(spark):
+    path, own = str(vocabulary_file(ENGLISH)), encoders(ENGLISH)[0]
+    earlier = [None, b"", b"\0", pack_ids([60_000]), own.encode("one two"), own.encode("one two")]
+    rows = frame(spark, "ids binary, text string", [(ids, text) for ids in earlier for text in ODD_TEXTS]).coalesce(1)
+    found = reencode_texts(with_clashes(rows, "n_tokens"), path).collect()
+    assert [(row.ids, 4 * row.n_tokens) for row in found] == [
+        (ids := own.encode(text or ""), len(ids)) for text in ODD_TEXTS * len(earlier)
+    ]
+    assert reencode_texts(rows.limit(0), path).collect() == []
+
+
 def test_a_token_that_no_merge_leads_to_is_used_only_for_a_whole_piece():
     tokens = [*(bytes([value]) for value in range(256)), b"bc", b"ab", b"cd", b"abcd", b"aaa"]
     lines = [f"{base64.b64encode(token).decode()} {rank}" for rank, token in enumerate(tokens)]

@@ -4,7 +4,8 @@ A sequence of tokens is the BPE encoding of its bytes exactly if each two neighb
 theirs (Berglund and van der Merwe, 2023). Every prefix of a text thus has one valid last token: the one that
 ends there and may follow the last token of the prefix before it. The encoding is read backwards from a table
 of those tokens. No entry depends on later bytes, so the table stays right when text is appended and, after
-an edit, up to the first changed byte.
+an edit, up to the first changed byte. No entry looks back further than the longest token either, so behind an
+edit the old entries hold again as soon as that many in a row agree with the new ones.
 
 Token ids are kept as binary, in little-endian unsigned 32-bit integers, as training jobs read them.
 """
@@ -12,7 +13,6 @@ Token ids are kept as binary, in little-endian unsigned 32-bit integers, as trai
 from __future__ import annotations
 
 import base64
-import os
 import struct
 from collections.abc import Callable, Sequence
 from functools import lru_cache
@@ -32,11 +32,27 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _SHARED_PREFIX_BYTES = 48
 
+# A seam is white space after a visible ASCII character. SPLIT_PATTERN cuts there, whatever lies on either side.
+_SEAM = rb"[!-~][ \n]"
+_FIRST_SEAM, _LAST_SEAM = regex.compile(_SEAM), regex.compile(_SEAM, regex.REVERSE)
+
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _unchanged_ends(old: bytes, new: bytes) -> tuple[int, int]:
+    """How many bytes two texts share at their start, and how many of the others at their end."""
+
+    def agreement(one: np.ndarray, other: np.ndarray) -> int:
+        shorter = min(len(one), len(other))
+        return int(np.argmax(np.append(one[:shorter] != other[:shorter], True)))
+
+    before, after = np.frombuffer(old, np.uint8), np.frombuffer(new, np.uint8)
+    head = agreement(before, after)
+    return head, agreement(before[head:][::-1], after[head:][::-1])
+
+
 class Vocabulary:
     """The tokens of a rank file: per line a token in Base64 and its rank, which is also its id."""
 
@@ -48,6 +64,7 @@ class Vocabulary:
         by_rank = {rank: token for token, rank in self.ranks.items()}
         self.tokens = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
         self._token_table = pa.array(self.tokens, pa.binary())
+        self._lengths = pc.binary_length(self._token_table).fill_null(0).to_numpy()
         self._parts: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
         self._unmerged: dict[bytes, bytes] = {}
@@ -111,6 +128,21 @@ class Vocabulary:
             return b"".join(self._unmerged.get(piece) or self._encoded[piece] for piece in pieces)
         return b"".join(map(self._encoded.__getitem__, pieces))
 
+    def reencode(self, ids: bytes, text: str) -> bytes:
+        """The packed ids of a text, given those of an earlier version of it, both split by ``SPLIT_PATTERN``.
+
+        Only the stretch between the seams around the changes is encoded. Ids that cannot be decoded are ignored.
+        """
+        old, new = self.decode([ids])[0].as_py(), text.encode()
+        if not old:
+            return self.encode(text)
+        head, tail = _unchanged_ends(old, new)
+        before, after = _LAST_SEAM.search(new, 0, head), _FIRST_SEAM.search(new, len(new) - tail)
+        start, end = before.start() + 1 if before else 0, after.start() + 1 if after else len(new)
+        token_ends = self._lengths[np.frombuffer(ids, "<u4")].cumsum()
+        first, last = 4 * np.searchsorted(token_ends, [start, end + len(old) - len(new)], "right")
+        return ids[:first] + self.encode(new[start:end].decode()) + ids[last:]
+
     def decode(self, packed: Sequence[bytes]) -> pa.Array:
         """The bytes of each packed sequence of ids, or null if it holds an unknown id or ends inside one."""
         whole = [ids if len(ids) % 4 == 0 else b"\xff" * 4 for ids in packed]
@@ -137,11 +169,15 @@ class PrefixTable:
                 last.append(token)
 
     def edit(self, content: bytes) -> None:
-        """Replace the piece by an edited one, keeping the entries before the first change."""
-        same = len(os.path.commonprefix([self._content, content]))
-        self._content = content[:same]
-        del self._last[same:]
-        self.append(content[same:])
+        """Replace the piece by an edited one. Entries are worked out from the first change until they agree again."""
+        (head, tail), old, reach = _unchanged_ends(self._content, content), self._last, self._vocabulary.longest
+        self._content, self._last = content[:head], old[:head]
+        self.append(content[head : len(content) - tail])
+        for rest in range(tail, 0, -reach):
+            self.append(content[len(content) - rest : len(content) - rest + reach])
+            if rest > reach and self._last[-reach:] == old[-rest : reach - rest]:
+                self._content, self._last = content, self._last + old[reach - rest :]
+                return
 
     def ids(self) -> list[int]:
         """The encoding of the piece. A piece that is itself a token is that token."""
@@ -182,6 +218,22 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
     return add_columns(docs, ["text"], compute, "ids binary, n_tokens long" + (", decoded binary" if decode else ""))
 
 
+def reencode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Bring ``ids`` and ``n_tokens`` up to date with a ``text`` that was extended or edited after it was encoded.
+
+    The ids must come from :func:`encode_texts` with the same ranks and the default pattern. The result equals a
+    fresh encoding, but the ids before and behind the changes are reused. A row whose ids are null or cannot be
+    decoded is encoded afresh, and null and empty texts have no ids. Each row is handled on its own, repeated or not.
+    """
+    vocabulary = _on_executors(docs.sparkSession, ranks_path, SPLIT_PATTERN)
+
+    def compute(earlier: pa.Array, texts: pa.Array) -> Columns:
+        ids = list(map(vocabulary().reencode, as_bytes(earlier), as_strings(texts)))
+        return ids, [len(packed) // 4 for packed in ids]
+
+    return add_columns(docs, ["ids", "text"], compute, "ids binary, n_tokens long")
+
+
 def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
     """Add the bytes ``decoded`` of each row's ``ids``: empty for null, and null for ids that are not valid."""
     vocabulary = _on_executors(rows.sparkSession, ranks_path, SPLIT_PATTERN)
