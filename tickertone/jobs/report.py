@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.concurrency import together
 from tickertone.jobs.update import Update, update_store
 from tickertone.operators.columns import union_batches, with_absent_columns
 from tickertone.operators.listing import all_news_listing, extract_name, ticker_extracts
@@ -53,23 +55,27 @@ def write_report(
         logger.warning("The store is empty; no report was written to %s", report_path)
         return None
 
-    listing = all_news_listing(news)
-    datasets = {}
-    if {"ticker", "published_at", "sentiment_score"} <= set(news.columns):
-        datasets[SUMMARY] = ticker_summary(news)
-    if include_all:
-        datasets[ALL_NEWS] = listing
-    if "ticker" in news.columns:
-        datasets[BY_TICKER] = listing.where(F.col("ticker").isNotNull())
-
-    with VersionedFolder(news.sparkSession, report_path).publishing() as draft:
-        for name, rows in datasets.items():
-            if name == BY_TICKER:
-                _by_ticker().write(rows, f"{draft.path}/{name}", file_format, **options)
-            else:
-                rows.write.save(f"{draft.path}/{name}", file_format, **options)
-        schemas = {name: rows.schema.jsonValue() for name, rows in datasets.items()}
-        draft.manifest.update(format=file_format, datasets=schemas)
+    spark, schemas = news.sparkSession, {}
+
+    def write(name: str, rows: DataFrame) -> None:
+        if name == BY_TICKER:
+            _by_ticker().write(rows.where(F.col("ticker").isNotNull()), f"{draft.path}/{name}", file_format, **options)
+        else:
+            rows.write.save(f"{draft.path}/{name}", file_format, **options)
+        schemas[name] = rows.schema.jsonValue()
+
+    def write_summary() -> None:
+        if {"ticker", "published_at", "sentiment_score"} <= set(news.columns):
+            write(SUMMARY, ticker_summary(news))
+
+    def write_lists() -> None:
+        listing, wanted = all_news_listing(news), {BY_TICKER: "ticker" in news.columns, ALL_NEWS: include_all}
+        together(spark, *[partial(write, name, listing) for name in wanted if wanted[name]])
+
+    with VersionedFolder(spark, report_path).publishing() as draft:
+        together(spark, write_summary, write_lists)
+        datasets = {name: schemas[name] for name in (SUMMARY, ALL_NEWS, BY_TICKER) if name in schemas}
+        draft.manifest.update(format=file_format, datasets=datasets)
     logger.info("Wrote %s to %s", ", ".join(datasets), draft.path)
     return draft.path
 

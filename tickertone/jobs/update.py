@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.concurrency import together
 from tickertone.functions.keys import key_month
 from tickertone.functions.times import now
 from tickertone.jobs.maintenance import maintain_store
@@ -57,6 +58,19 @@ class Update:
         return ingest_stats(run_counts(self.tickers), self.existing_count)
 
 
+@dataclass(frozen=True)
+class _Fetch:
+    """What runs have brought: their watch-list ``entries``, and a keyed ``batch`` that ``order`` sorts within a run.
+
+    The batch may lack the articles' text; ``whole_rows`` has it for the rows that a merge adds.
+    """
+
+    entries: DataFrame
+    batch: DataFrame
+    order: Sequence[str]
+    whole_rows: Callable[[Merge], DataFrame]
+
+
 def update_store(
     spark: SparkSession,
     landing_path: str,
@@ -87,15 +101,21 @@ def _unapplied(pages: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
 def apply_runs(pages: DataFrame, store_path: str, lexicon: Lexicon, max_pages: int = 1) -> Update:
     """Merge the whole runs in ``pages`` that the store has not had yet. Each added row records its ``run_id``."""
-    with releasing_staged(pages.sparkSession):
-        parsed = ParsedRuns.of(_unapplied(pages, NewsStore(pages.sparkSession, store_path).ledger()), max_pages)
+    spark = pages.sparkSession
+    ledger = NewsStore(spark, store_path).ledger()
+
+    def fetch() -> _Fetch:
+        parsed = ParsedRuns.of(_unapplied(pages, ledger), max_pages)
         keys = parsed.batch.select("run_id", *FETCH_ORDER, "row_id", "ticker", "published_at", *KEY_COLUMNS)
 
         def whole_rows(merge: Merge) -> DataFrame:
             winners = merge.lookup(merge.added.select("row_id"))
             return with_keys(parsed.articles.join(winners, "row_id", "left_semi")).drop("row_id")
 
-        return _merge_and_save(parsed.entries, keys, FETCH_ORDER, whole_rows, store_path, lexicon, in_ledger=True)
+        return _Fetch(parsed.entries, keys, FETCH_ORDER, whole_rows)
+
+    with releasing_staged(spark):
+        return _merge_and_save(spark, fetch, store_path, lexicon, in_ledger=True)
 
 
 def update_store_from_corpus(
@@ -112,42 +132,44 @@ def update_store_from_corpus(
     This is one run, numbered by the period's end date. Each added row records its ``article_id``. The run is
     not entered in the ledger, so that it can be repeated when the corpus has grown.
     """
-    run_id = F.lit(int(f"{period.end:%Y%m%d}")).cast("bigint")
-    entries = watched_tickers(watchlist).withColumns({"run_id": run_id, "outcome": F.lit("fetched")})
-    found = news_for_tickers(corpus, company_aliases(watchlist, companies), period, max_pages=max_pages)
-    batch = with_keys(found.join(entries.drop("outcome"), "ticker"))
-    order = ["ticker_ord", "interval_idx", "newest_rank"]
+
+    def fetch() -> _Fetch:
+        run_id = F.lit(int(f"{period.end:%Y%m%d}")).cast("bigint")
+        entries = watched_tickers(watchlist).withColumns({"run_id": run_id, "outcome": F.lit("fetched")})
+        found = news_for_tickers(corpus, company_aliases(watchlist, companies), period, max_pages=max_pages)
+        batch = with_keys(found.join(entries.drop("outcome"), "ticker"))
+        return _Fetch(entries, batch, ["ticker_ord", "interval_idx", "newest_rank"], lambda merge: merge.added)
+
     with releasing_staged(corpus.sparkSession):
-        return _merge_and_save(entries, batch, order, lambda merge: merge.added, store_path, lexicon, in_ledger=False)
+        return _merge_and_save(corpus.sparkSession, fetch, store_path, lexicon, in_ledger=False)
 
 
 def _merge_and_save(
-    entries: DataFrame,
-    batch: DataFrame,
-    order: Sequence[str],
-    whole_rows: Callable[[Merge], DataFrame],
-    store_path: str,
-    lexicon: Lexicon,
-    in_ledger: bool,
+    spark: SparkSession, fetch: Callable[[], _Fetch], store_path: str, lexicon: Lexicon, in_ledger: bool
 ) -> Update:
-    spark = batch.sparkSession
-    store = NewsStore(spark, store_path)
-    if not store.is_maintained:
-        store = maintain_store(spark, store_path, lexicon)
-    existing_count, next_seq = store.extent()
+    """Stage the fetched batch while the store is brought into maintained form, and then append what is new."""
+
+    def stage_batch() -> tuple[_Fetch, DataFrame, dict]:
+        fetched = fetch()
+        return fetched, *measure(fetched.batch, stage, months=F.collect_set(key_month()), rows=F.count("*"))
 
-    batch, found = measure(batch, stage, months=F.collect_set(key_month()), rows=F.count("*"))
-    merge = merge_runs(store.keys_around(found["months"]), batch, order, found["rows"])
+    def open_store() -> NewsStore:
+        store = NewsStore(spark, store_path)
+        return store if store.is_maintained else maintain_store(spark, store_path, lexicon)
+
+    (fetched, batch, found), store = together(spark, stage_batch, open_store)
+    existing_count, next_seq = store.extent()
+    merge = merge_runs(store.keys_around(found["months"]), batch, fetched.order, found["rows"])
     final_count = existing_count + merge.added_count
     rows = with_absent_columns(empty_store(spark), {"run_id": "bigint", "ticker_ord": "bigint"})
     if merge.added_count:
-        numbered = number_rows(whole_rows(merge), ["run_id", *order], "ingest_seq", next_seq)
+        numbered = number_rows(fetched.whole_rows(merge), ["run_id", *fetched.order], "ingest_seq", next_seq)
         scores = materialize(score_sentiment(numbered, lexicon, ["ingest_seq"]))
         rows = numbered.join(merge.lookup(scores), "ingest_seq").withColumn("stored_at", now())
 
-    tickers, totals = measure(ledger_rows(entries, merge, rows), entries=F.count("*"), **_totals())
+    tickers, totals = measure(ledger_rows(fetched.entries, merge, rows), entries=F.count("*"), **_totals())
     if totals.pop("entries") and (merge.added_count or (in_ledger and store.exists)):
-        saved = order_columns(rows.drop(*order), list(STORE_TYPES))
+        saved = order_columns(rows.drop(*fetched.order), list(STORE_TYPES))
         extent = (final_count, next_seq + merge.added_count)
         store.append_merged(saved, extent, tickers if in_ledger else None)
     update = Update(store.read(must_exist=False), tickers, existing_count, final_count, **totals)
