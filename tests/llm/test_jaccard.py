@@ -1,7 +1,7 @@
 """The sketch join and its components, against comparing every pair."""
 
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -101,6 +101,32 @@ def test_a_large_group_costs_few_comparisons_and_shared_boilerplate_none(spark,
     assert verified[0][1] < 1250
 
 
+def test_slack_rules_out_exactly_the_pairs_whose_own_shingles_are_too_many():
+    similarity = Similarity(4, Fraction(17, 20))
+    for shared, one, other in product(range(1, 70), range(12), range(12)):
+        possible = similarity.slack(shared + one, one) + similarity.slack(shared + other, other) >= 0
+        assert possible == (Fraction(shared, shared + one + other) >= similarity.threshold)
+
+
+def test_texts_filled_into_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    template, placed, cut = words(Random(5), 200), [], jaccard._SketchJoin._tiles
+    fillings = [[f"own{number}x{place}" for place in range(24 + number % 30)] for number in range(1500)]
+    texts = [template, *(template[len(filling) :] + filling for filling in fillings)]
+    # Too much of this text is its own for any partner but the bare template.
+    texts.append(template + [f"tail{place}" for place in range(45)])
+
+    def counting(join, members, exhaustive):
+        tiles = cut(join, members, exhaustive)
+        placed.append(tiles.selectExpr("sum(size(tile))").first()[0])
+        return tiles
+
+    monkeypatch.setattr(jaccard._SketchJoin, "_tiles", counting)
+    found = jaccard.with_duplicate_groups(documents(spark, map(" ".join, texts)), tile_size=16)
+    assert in_order(found, "component_id") == [(place,) for place in [*range(1501), 0]]
+    first_round, exhaustive_round = placed
+    assert exhaustive_round < first_round
+
+
 def test_ties_repeats_nulls_and_clashing_columns(spark):
     rows = [(5, "a b c d"), (5, "a b c d"), (None, "a b c d e"), (2, "a b c x"), (7, None), (8, ""), (None, "z")]
     docs = with_clashes(rows_of(spark, rows), "component_id", "node", "digest")

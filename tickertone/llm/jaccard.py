@@ -11,6 +11,10 @@ For grouping, pairs already connected need no comparison. Each text first tries
 slice of its bucket, which connects a group of near copies of any size in linear time. Only what is then still
 apart is compared exhaustively, so no link that changes a group is lost.
 
+Texts filled into one template share buckets without being similar. Where a bucket stays crowded, the shingles
+that only one text has are therefore counted. Each is a difference from every other text there, so two texts
+whose own shingles exceed what they may differ in are never brought together.
+
 Words lie between ASCII white space, and A to Z count as lower case. A text with fewer words than a shingle has
 one shingle; a null text or one without words has none and is linked to nothing. Texts are taken whole.
 """
@@ -18,7 +22,7 @@ one shingle; a null text or one without words has none and is linked to nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 
@@ -36,6 +40,8 @@ from tickertone.scratch import measure
 # Partners that a text may propose in the first round, and the factor by which each further round allows more.
 _FIRST_QUOTA = 2
 _QUOTA_GROWTH = 16
+# The slack of a text whose own shingles have not been counted. It makes up for any partner's.
+_AMPLE_SLACK = 1 << 61
 
 
 def _has_words() -> Column:
@@ -76,13 +82,46 @@ def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list(rarest))).alias("buckets"))
 
 
+def _shingle_uses(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
+    """Each shingle of a batch, how many of its texts have it, and the first of those."""
+    for batch in batches:
+        hashes, sizes = similarity.hashed_sets(as_bytes(batch.column("text")))
+        shingles, first, uses = np.unique(hashes.view(np.int64), return_index=True, return_counts=True)
+        yield shingles, uses, np.repeat(batch.column("node").to_numpy(), sizes)[first]
+
+
+def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each node that has any, the number of its ``own`` shingles: those that no other of ``texts`` has."""
+    shingles = map_batches(texts, partial(_shingle_uses, similarity), "shingle long, uses long, node long")
+    counted = shingles.groupBy("shingle").agg(F.sum("uses").alias("uses"), F.min("node").alias("node"))
+    return counted.where(F.col("uses") == 1).groupBy("node").agg(F.count("*").alias("own"))
+
+
+def _is_remote() -> Column:
+    """Whether a text needs a partner with slack to spare, which is called central."""
+    return F.col("slack") < 0
+
+
+def _slices(axis: str) -> tuple[Column, Column]:
+    """A member's slice among the rows or the columns of its bucket, and the slices there that it must meet.
+
+    The slices of central members come first, and remote members meet only those.
+    """
+    central, remote = F.col(f"central_{axis}"), F.col(f"remote_{axis}")
+    first, count = F.when(_is_remote(), central).otherwise(0), F.when(_is_remote(), remote).otherwise(central)
+    met = F.when(_is_remote(), central).otherwise(central + remote)
+    own = first + F.pmod(F.xxhash64("bucket", "node"), F.greatest(count, F.lit(1)))
+    return own, F.array_remove(F.sequence(F.lit(0), met), met)
+
+
 def _close_pairs(similarity: Similarity, quota: int | None, tile: list[dict]) -> Iterator[tuple[int, int, int]]:
-    """For each probe of a tile, the targets in other components that its sketch does not rule out.
+    """For each probe of a tile, the targets in other components that neither sketch nor slack rules out.
 
     At most ``quota`` are given: earlier nodes first, so that proposals form trees, and then the closest.
     """
     targets = [place for place, member in enumerate(tile) if member["target"]]
-    nodes, components, sizes = (np.array([tile[i][name] for i in targets]) for name in ("node", "component", "size"))
+    facts = ("node", "component", "size", "slack")
+    nodes, components, sizes, slacks = (np.array([tile[place][name] for place in targets]) for name in facts)
     sketches = folded([member["sketch"] for member in tile], min(len(member["sketch"]) for member in tile))
     target_sketches = sketches[targets]
     for probe, sketch in zip(tile, sketches):
@@ -90,7 +129,7 @@ def _close_pairs(similarity: Similarity, quota: int | None, tile: list[dict]) ->
             hamming = np.bitwise_count(target_sketches ^ sketch).sum(axis=1, dtype=np.int64)
             distances = np.maximum(hamming, abs(sizes - probe["size"]))
             possible = distances <= similarity.allowed_difference(sizes + probe["size"])
-            found = np.flatnonzero(possible & (components != probe["component"]))
+            found = np.flatnonzero(possible & (slacks + probe["slack"] >= 0) & (components != probe["component"]))
             for place in found[np.lexsort((nodes[found], distances[found], nodes[found] > probe["node"]))][:quota]:
                 yield probe["node"], nodes[place], distances[place]
 
@@ -119,12 +158,16 @@ def _compare_shingles(similarity: Similarity, batches: Batches) -> Iterator[Colu
 
 @dataclass(frozen=True)
 class _SketchJoin:
-    """``texts`` holds the first document of each distinct text; ``suspects`` those that may have a similar one."""
+    """``texts`` holds the first document of each distinct text; ``suspects`` those that may have a similar one.
+
+    ``sketches`` has each suspect's ``size``, ``sketch``, ``slack`` and the ``buckets`` in which it is still sought.
+    """
 
     similarity: Similarity
     tile_size: int
     texts: DataFrame
     suspects: DataFrame
+    sketches: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, shingle_words: int, threshold: float, tile_size: int) -> _SketchJoin:
@@ -134,15 +177,51 @@ class _SketchJoin:
         texts = keep(sketched.withColumn("node", F.monotonically_increasing_id()))
         members = shuffled(keep(_bucket_members(texts, similarity)))
         suspects = keep(texts.select("node", "text", "size", "sketch").join(members, "node"))
-        return cls(similarity, tile_size, texts, suspects)
+        sketches = suspects.drop("text").withColumn("slack", F.lit(_AMPLE_SLACK))
+        return cls(similarity, tile_size, texts, suspects, sketches)
 
     def _members(self, components: DataFrame | None) -> DataFrame:
         """One row per bucket and node. A node that ``components`` does not label is a component of its own."""
-        nodes = self.suspects.withColumn("component", F.col("node"))
+        nodes = self.sketches.withColumn("component", F.col("node"))
         if components is not None:
-            labelled = self.suspects.join(shuffled(components), "node", "left")
+            labelled = self.sketches.join(shuffled(components), "node", "left")
             nodes = labelled.withColumn("component", F.coalesce("component", "node"))
-        return nodes.select(F.explode("buckets").alias("bucket"), "node", "component", "size", "sketch")
+        return nodes.select(F.explode("buckets").alias("bucket"), "node", "component", "size", "sketch", "slack")
+
+    def _open_buckets(self, members: DataFrame) -> DataFrame:
+        """The buckets with several components: the ``largest``, and the slices of central and of remote members.
+
+        The members outside the largest component fill the rows of a bucket's grid, and all members its columns.
+        """
+        kinds = {"central": ~_is_remote(), "remote": _is_remote()}
+        parts = members.groupBy("bucket", "component").agg(*[F.count_if(kinds[kind]).alias(kind) for kind in kinds])
+        largest = F.max(F.struct(F.col("central") + F.col("remote"), "component", *kinds))
+        buckets = parts.groupBy("bucket").agg(
+            largest["component"].alias("largest"),
+            *[F.ceil((F.sum(kind) - largest[kind]) / self.tile_size).alias(f"{kind}_rows") for kind in kinds],
+            *[F.ceil(F.sum(kind) / self.tile_size).alias(f"{kind}_columns") for kind in kinds],
+        )
+        return buckets.where(F.col("central_rows") + F.col("remote_rows") > 0)
+
+    def thinned(self, components: DataFrame | None) -> _SketchJoin:
+        """Work out the slack of the texts in buckets of several rows, and drop each where no member makes up for it."""
+        members = self._members(components)
+        crowded = self._open_buckets(members).where(F.col("central_rows") > 1).select("bucket")
+        crowd = salted_join(members, crowded, ["bucket"], "node", "left_semi").select("node", "size").distinct()
+        crowd, found = measure(crowd, keep, count=F.count("*"))
+        if not found["count"]:
+            return self
+        texts = self.suspects.select("node", "text").join(shuffled(crowd), "node", "left_semi")
+        counted = crowd.join(shuffled(_own_shingles(texts, self.similarity)), "node", "left")
+        slacks = counted.select("node", self.similarity.slack(F.col("size"), F.zeroifnull("own")).alias("slack"))
+        sketches = self.sketches.drop("slack").join(shuffled(slacks), "node", "left")
+        sketches = keep(sketches.withColumn("slack", F.coalesce("slack", F.lit(_AMPLE_SLACK))))
+
+        places = sketches.select(F.explode("buckets").alias("bucket"), "node", "slack")
+        most = places.groupBy("bucket").agg(F.max("slack").alias("most"))
+        hopeful = salted_join(places, most, ["bucket"], "node", "inner").where(F.col("slack") + F.col("most") >= 0)
+        buckets = hopeful.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+        return replace(self, sketches=keep(sketches.drop("buckets").join(shuffled(buckets), "node")))
 
     def _tiles(self, members: DataFrame, exhaustive: bool) -> DataFrame:
         """Cut buckets into tiles: one slice of the probes with one slice of all members as targets.
@@ -150,23 +229,17 @@ class _SketchJoin:
         The probes are the members outside a bucket's largest component. Unless ``exhaustive``, they meet only
         the first slice of targets.
         """
-        parts = members.groupBy("bucket", "component").agg(F.count("*").alias("members"))
-        plan = parts.groupBy("bucket").agg(
-            F.max_by("component", F.struct("members", -F.col("component"))).alias("largest"),
-            F.ceil((F.sum("members") - F.max("members")) / self.tile_size).alias("rows"),
-            F.ceil(F.sum("members") / self.tile_size).alias("columns"),
-        )
-        placed = salted_join(members, plan.where(F.col("rows") > 0), ["bucket"], "node", "inner")
-        is_probe, spot = F.col("component") != F.col("largest"), F.xxhash64("bucket", "node")
-        row, column = F.pmod(spot, "rows"), F.pmod(spot, "columns")
-        columns = F.col("columns") if exhaustive else F.lit(1).cast("long")
-        as_probe = F.transform(F.sequence(F.lit(0), columns - 1), lambda other: F.array(row, other))
-        as_target = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda other: F.array(other, column))
+        placed = salted_join(members, self._open_buckets(members), ["bucket"], "node", "inner")
+        is_probe = F.col("component") != F.col("largest")
+        (row, rows), (column, columns) = _slices("rows"), _slices("columns")
+        is_target = F.lit(True) if exhaustive else column == 0
+        as_probe = F.transform(columns if exhaustive else F.slice(columns, 1, 1), lambda other: F.array(row, other))
+        as_target = F.transform(rows, lambda other: F.array(other, column))
         places = F.array_union(
-            F.when(is_probe, as_probe).otherwise(F.array()), F.when(column < columns, as_target).otherwise(F.array())
+            F.when(is_probe, as_probe).otherwise(F.array()), F.when(is_target, as_target).otherwise(F.array())
         )
         roles = (is_probe & (F.col("place")[0] == row)).alias("probe"), (F.col("place")[1] == column).alias("target")
-        member = F.struct("node", "component", "size", "sketch", *roles)
+        member = F.struct("node", "component", "size", "sketch", "slack", *roles)
         tiles = placed.withColumn("place", F.explode(places)).groupBy("bucket", "place")
         return tiles.agg(F.collect_list(member).alias("tile")).select("tile")
 
@@ -192,9 +265,10 @@ class _SketchJoin:
         """Label the linked nodes. Rounds go on until one in which no node had more to propose than its quota."""
         quota = _FIRST_QUOTA
         components = connected_components(self.verified(keep(self.candidates(None, quota, exhaustive=False))))
+        rest = self.thinned(components)
         while True:
             quota *= _QUOTA_GROWTH
-            pairs, found = measure(self.candidates(components, quota, exhaustive=True), keep, most=F.max("choice"))
+            pairs, found = measure(rest.candidates(components, quota, exhaustive=True), keep, most=F.max("choice"))
             if found["most"]:
                 components = connected_components(self.verified(pairs).select("node", "other").union(components))
             if (found["most"] or 0) < quota:
@@ -222,7 +296,7 @@ def similar_pairs(
     rows = docs.select("doc_id", "text")
     join = _SketchJoin.of(rows, shingle_words, threshold, tile_size)
     ids = join.texts.select("node", "doc_id")
-    links = join.verified(keep(join.candidates(None, None, exhaustive=True)))
+    links = join.verified(keep(join.thinned(None).candidates(None, None, exhaustive=True)))
     links = links.join(shuffled(ids), "node").join(shuffled(ids.toDF("other", "other_id")), "other")
     ends = F.sort_array(F.array("doc_id", "other_id"))
     representatives = join.texts.select("digest", F.col("doc_id").alias("representative_id"))

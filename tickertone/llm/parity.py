@@ -14,6 +14,7 @@ from fractions import Fraction
 from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
 from tickertone.llm.arrays import combine, starts_of, window_hashes, word_hashes
@@ -23,7 +24,7 @@ _LEAST_BLOCKS = 32
 # Blocks per possible difference. The surplus lets a text leave out its most common blocks.
 _SURPLUS = 1.25
 
-Sizes = TypeVar("Sizes", int, np.ndarray)
+Sizes = TypeVar("Sizes", int, np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,14 @@ class Similarity:
         numerator, denominator = self.threshold.as_integer_ratio()
         return total_size * (denominator - numerator) // (denominator + numerator)
 
+    def slack(self, size: Sizes, own: Sizes) -> Sizes:
+        """What its ``own`` shingles leave of a set's share of the allowed difference, scaled to a whole number.
+
+        Two sets that lack each other's own shingles can be similar only if their slacks add up to 0 or more.
+        """
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return size * (denominator - numerator) - own * (denominator + numerator)
+
     def band(self, sizes: np.ndarray) -> np.ndarray:
         """The number of blocks in the band of each size."""
         needed = np.maximum(_SURPLUS * (self.most_differences(sizes) + 1), _LEAST_BLOCKS)
