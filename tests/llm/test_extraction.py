@@ -67,6 +67,43 @@ def test_articles_without_a_top_heading(page):
     assert main_text(page.format(*texts, noise=prose(random, 12))) == texts
 
 
+MISLEADING_LAYOUTS = {
+    "comments in a list": "<div><div class=w><h1>T</h1>{body}</div><div class=z><ol>{items}</ol></div></div>",
+    "comments under a heading": "<article><h1>T</h1>{body}<h3>Comments (12)</h3><ul>{items}</ul></article>",
+    "comments in a section": "<article><h1>T</h1>{body}<section><div><h3>2 responses</h3></div><p>{noise}</article>",
+    "comments as inner articles": "<article><h1>T</h1>{body}<section><article><p>{noise}</article></section></article>",
+    "one long comment": "<div><div class=w><h1>T</h1>{body}</div><div class=z><p>{essay}</div></div>",
+    "class of a feature": '<div><h1>T</h1><div class="entry-content has-comments">{body}</div></div>',
+    "class of a topic": '<article class="post category-social tag-ads"><h2>T</h2>{body}</article>',
+    "class of a layout": '<div class="layout with-sidebar"><div><h2>T</h2>{body}</div><div id=sidebar>{noise}</div>',
+    "wrapper named for a sidebar": "<div class=content-sidebar><article><h1>T</h1>{body}</div><ol id=comments>{items}",
+    "form around the page": "<form><div>{menu}</div><div class=c><h2>T</h2>{body}</div></form>",
+    "header left open": "<header>{menu}<article><h2>T</h2>{body}</article><footer>{noise}</footer>",
+    "adverts within a block": "<article><h1>T<span class=ad>{noise}</span></h1><ins class=adsbygoogle>Buy</ins>{body}",
+    "heading of a list of links": "<article><h1>T</h1>{body}<h3>More</h3>{menu}</article>",
+    "teaser as an article": "<div><h1>T</h1>{body}</div><div class=z><article><h3>Next</h3><p>{noise}</article></div>",
+    "title before the article": "<main><h1>T</h1><article>{body}</article><p>{noise}</main>",
+    "alerts": '<article><h1>T</h1>{body}<div aria-hidden="true"><p>{noise}</div><p role=alert>{noise}</article>',
+    "a site's own tags": "<site-nav>{noise}</site-nav><cookie-bar><p>{noise}</cookie-bar><h1><my-b>T</my-b></h1>{body}",
+    "heading with an anchor": '<article><h1 id="social-media-ads">T</h1>{body}</article>',
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+def test_misleading_markup_neither_loses_the_article_nor_adds_to_it(layout):
+    random = Random(3)
+    texts = [prose(random, 28) for _ in range(4)]
+    items = "".join(f"<li><b>Reader</b><p>{prose(random, 25)}</p><a href=#r>Answer</a></li>" for _ in range(12))
+    parts = {"menu": MENU, "items": items, "noise": prose(random, 25), "essay": prose(random, 400)}
+    page = MISLEADING_LAYOUTS[layout].format(body="".join(f"<p>{text}</p>" for text in texts), **parts)
+    assert main_text(page) == ["T", *texts]
+
+
+def test_a_count_of_comments_above_the_text_does_not_take_the_text_with_it():
+    text = prose(Random(4), 28)
+    assert main_text(f"<div class=notice>{text}</div><article><h1>T</h1><h4>3 comments</h4><p>{text}")[-1] == text
+
+
 def test_markup_is_read_as_a_browser_reads_it():
     html = (
         '<title>T</title><style>p{}</style><script>var a = "</p><p>no";</script><!-- <p>no -->'

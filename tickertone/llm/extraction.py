@@ -13,7 +13,7 @@ that holds them. Menus, teasers and comments have little, or spread it over many
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,73 +22,16 @@ from math import sqrt
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickertone.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from tickertone.llm.html_blocks import Block, Element, read_blocks
+from tickertone.llm.page_parts import ARTICLE_PARTS, article_scope, holder_of, without_furniture, without_idle_headings
 from tickertone.llm.runtime import Columns, add_columns, as_strings
 
-# Tags, and words of classes, ids and roles, that mark the parts of a page around its article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
-)
-# Words of classes and ids that tell an article's header from the site's.
-ARTICLE_NAMES = frozenset("article entry post story".split())
-# Elements that structure an article, through which a ratio spreads undiminished.
-ARTICLE_PARTS = HEADINGS | frozenset(
-    "blockquote caption dd details dl dt figcaption figure header hgroup li ol p pre section summary table tbody "
-    "td tfoot th thead tr ul".split()
-)
-
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 # What a ratio keeps on passing the border of another element, and what a path keeps outside the article's scope.
 _BORDER_FACTOR = 0.4
 _OUTSIDE_FACTOR = 0.02
 
 
-def _furniture(chars: Counter[Element]) -> set[Element]:
-    """The elements marked as furniture, except an article's own header and the wrappers of an article."""
-    marked = {element for element in chars if element.tag in FURNITURE_TAGS or element.names & FURNITURE_NAMES}
-    page_chars = max(chars.values(), default=0)
-    for element in chars:
-        if element.tag in ("body", "main"):
-            marked.difference_update(element.lineage())
-        elif element.tag == "h1":
-            marked -= {outer for outer in element.lineage() if outer.tag == "article" or 2 * chars[outer] > page_chars}
-        if element.tag == "header" or element.names & FURNITURE_NAMES == {"header"}:
-            if any(outer.tag in ("article", "main") or outer.names & ARTICLE_NAMES for outer in element.lineage()):
-                marked.discard(element)
-    return marked
-
-
-def _holder(leaf: Element) -> Element:
-    """The innermost element around a block that is more than a part of an article."""
-    return next((outer for outer in leaf.lineage() if outer is not leaf and outer.tag not in ARTICLE_PARTS), leaf)
-
-
-def _scope(blocks: Sequence[Block]) -> Element | None:
-    """The element that the page itself presents as its article, if there is one.
-
-    That is the article with the top heading, or else one that is not part of a series, or else the longest.
-    Without articles it is the innermost element in which the top heading has running text beside it, or the main one.
-    """
-    prose: Counter[Element] = Counter()
-    held: Counter[Element] = Counter()
-    for block in blocks:
-        if block.element.tag not in HEADINGS:
-            prose.update(dict.fromkeys(block.element.lineage(), len(block.text) - block.link_chars))
-            held[_holder(block.element)] += len(block.text) - block.link_chars
-    headlines = [block.element for block in blocks if block.element.tag == "h1" and not block.link_chars]
-    titled = {outer for headline in headlines for outer in headline.lineage()}
-    if articles := [element for element in prose if element.tag == "article"]:
-        series = Counter(article.path for article in articles)
-        return max(articles, key=lambda article: (article in titled, series[article.path] == 1, prose[article]))
-    enough = max(held.values(), default=0) / 2
-    holders = [element for element in prose if prose[element] > enough and (element in titled or element.tag == "main")]
-    return max(holders, key=lambda element: element.depth, default=None)
-
-
 @dataclass(frozen=True)
 class _TagPath:
     """The blocks of one path: one of their elements, what their links and place say, and their two ratios."""
@@ -105,7 +48,7 @@ class _TagPath:
         elements, length = {block.element for block in blocks}, sum(len(block.text) for block in blocks)
         unlinked = 1 - sum(block.link_chars for block in blocks) / length
         prior = min(1, 2 * unlinked) * (1 if in_scope else _OUTSIDE_FACTOR)
-        holders = len(set(map(_holder, elements)))
+        holders = len(set(map(holder_of, elements)))
         weight = prior / holders
         marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
         return cls(blocks[0].element, len(elements) > 1, holders, prior, weight * length, weight * marks)
@@ -142,15 +85,11 @@ def _smooth(paths: Sequence[_TagPath], ratios: Sequence[float]) -> list[float]:
     return [max(arriving[above] * share for above, share in path.borrows()) for path in paths]
 
 
-def select_content(blocks: Sequence[Block], threshold: float) -> list[Block]:
+def select_content(page: Sequence[Block], threshold: float) -> list[Block]:
     """The blocks whose tag path scores at least ``threshold`` times the best. Some are forgiven two borders."""
-    chars: Counter[Element] = Counter()
-    for block in blocks:
-        chars.update(dict.fromkeys(block.element.lineage(), len(block.text)))
-    furniture = _furniture(chars)
-    blocks = [block for block in blocks if furniture.isdisjoint(block.element.lineage())]
-    scope = _scope(blocks)
-    keys = [(block.element.path, scope is None or scope in block.element.lineage()) for block in blocks]
+    blocks = without_furniture(page)
+    scope = set(article_scope(blocks))
+    keys = [(block.element.path, not (scope and scope.isdisjoint(block.element.lineage()))) for block in blocks]
     members: dict[tuple[int, bool], list[Block]] = defaultdict(list)
     for key, block in zip(keys, blocks):
         members[key].append(block)
@@ -160,10 +99,10 @@ def select_content(blocks: Sequence[Block], threshold: float) -> list[Block]:
     marks = _smooth(paths, [path.punctuation_ratio for path in paths])
     scores = [sqrt(length * mark) * path.prior for path, length, mark in zip(paths, lengths, marks)]
     bar = threshold * max(scores, default=0)
-    declared = scope is not None and scope.tag == "article"
+    declared = any(element.tag == "article" for element in scope)
     bars = [bar * _BORDER_FACTOR**2 if path.may_stand_apart(declared) else bar for path in paths]
     chosen = {key for key, score, least in zip(members, scores, bars) if score >= least > 0}
-    return [block for key, block in zip(keys, blocks) if key in chosen]
+    return without_idle_headings([block for key, block in zip(keys, blocks) if key in chosen], page)
 
 
 def _main_texts(threshold: float, pages: pa.Array) -> Columns:

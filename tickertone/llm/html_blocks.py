@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 
 # Elements that begin a new block of text; all others run on inside a block.
 BLOCK_TAGS = frozenset(
@@ -32,6 +33,13 @@ ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
+# Elements of running text, in which a site's own tags run on too. Elsewhere those begin a block.
+TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+# Words of classes and ids that mark an advert, even in the middle of a paragraph.
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising sponsor sponsored".split())
+# Words after which a class tells what an element has or is about, and no longer what it is.
+QUALIFIERS = frozenset("category has no tag topic with without".split())
+
 # Browsers, too, stop nesting at some depth. Deeper elements become siblings and keep their text.
 _MAX_DEPTH = 256
 
@@ -71,12 +79,26 @@ class Element:
             element = element.parent
 
 
-@dataclass
+@dataclass(eq=False)
 class Block:
     element: Element
     text: str
     link_chars: int
 
+    @property
+    def plain_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
+
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words that say what an element is. A heading's id only repeats its text."""
+    labels = " ".join(attributes.get(name, "") for name in ("class", "role")).split()
+    labels += [tag if "-" in tag else "", "" if tag in HEADINGS else attributes.get("id", "")]
+    names = {"aria-hidden"} if attributes.get("aria-hidden") == "true" else set()
+    for label in filter(None, labels):
+        names.update(takewhile(lambda word: word not in QUALIFIERS, map(str.lower, _NAME_WORD.findall(label))))
+    return frozenset(names)
+
 
 @dataclass
 class _Reader:
@@ -122,13 +144,11 @@ class _Reader:
             self.hiding_count = 0
         return tag
 
-    def _open_block(self, tag: str, attributes: dict[str, str]) -> None:
+    def _open_block(self, tag: str, names: frozenset[str]) -> None:
         self.end_block()
         while self.open[-1].tag == "p" or self.open[-1].tag in ENDED_BY.get(tag, ()):
             self._close_innermost()
         if tag not in VOID_TAGS:
-            labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            names = frozenset(word.lower() for word in _NAME_WORD.findall(labels))
             parent = self.open[min(len(self.open), _MAX_DEPTH) - 1]
             parent.cells += tag == "td"
             path = self.paths.setdefault((parent.path, tag, names, parent.cells), len(self.paths) + 1)
@@ -137,17 +157,20 @@ class _Reader:
 
     def start_tag(self, tag: str, raw: str) -> None:
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(raw)}
-        if tag in BLOCK_TAGS:
-            self._open_block(tag, attributes)
+        names = _names(tag, attributes)
+        is_block = tag in BLOCK_TAGS or ("-" in tag and self.open[-1].tag not in TEXT_TAGS and not raw.endswith("/"))
+        if is_block:
+            self._open_block(tag, names)
         elif tag == "br":
             self._break_line()
         elif tag == "a":
             self.in_link = "href" in attributes
-        if tag in VOID_TAGS or (raw.endswith("/") and tag not in BLOCK_TAGS):
+        if tag in VOID_TAGS or (raw.endswith("/") and not is_block):
             return
+        invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
         if self.hiding_count:
             self.hiding_count += tag == self.hiding_tag
-        elif tag in UNREAD_TAGS or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
+        elif tag in UNREAD_TAGS or invisible or (not is_block and names & ADVERT_NAMES):
             self.hiding_tag, self.hiding_count, self.hiding_depth = tag, int(tag != "body"), len(self.open)
 
     def end_tag(self, tag: str) -> None:
