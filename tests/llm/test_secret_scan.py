@@ -71,6 +71,12 @@ def test_clean_texts_are_left_alone(tagger):
     assert [(text, found) for text, found in zip(texts, find_secrets(tagger, texts)) if found] == []
 
 
+def test_long_names_with_digits_are_not_secrets(tagger):
+    names = ["getUserAccountSettings2", "ConvertBase64ToString", "AbstractRequestHandlerV2", "Annual_Report_2024"]
+    texts = [f"{prose(Random(seed), 25)} {name} {prose(Random(-seed), 25)}" for seed in range(20) for name in names]
+    assert [(text, found) for text, found in zip(texts, find_secrets(tagger, texts)) if found] == []
+
+
 def test_masking_reaches_the_end_of_a_long_text_and_changes_nothing_else(spark, tagger):
     long = prose(Random(1), 100_000)
     texts = [f'{long} token = "{"0af3" * 10}" é', *ODD_TEXTS]

@@ -45,6 +45,8 @@ LOOK_ALIKES = (
     "<word>.<word><digits 0-2>@<word><digits 0-1>.org", "https://<word>.org/<word>/<digits 2-6>/<word>-<word>",
     "/<word>/<Word>/<word>_<digits 1-4>.txt", "<word><Word><Word><Word>", "<word>_<word>_<word>", "<WORD>_<WORD>",
     "<WORD><WORD><WORD>", "<word><word><word><word>", "<word>-<word>", "<word><digits 1-3>", "<word>", "<Word>",
+    "<word><Word><Word><Word><digits 1-2>", "<Word><Word><digits 1-3><Word>", "<Word><Word><Word>V<digits 1-1>",
+    "<word>_<word><digits 1-3>_<word>", "<Word>_<Word>_<digits 4-4>", "<word><digits 1-4>@<word>.com",
 )
 
 SECRET_NAMES = (
@@ -62,6 +64,7 @@ ASSIGNMENTS = (
 MENTIONS = ("{value}", "{value}", "{value}.", "{value},", '"{value}"', "({value})")
 SECRET_SETTINGS = (
     "Authorization: Bearer {value}", "Authorization: Basic {value}", "postgres://<word>:{value}@<word>.org/<word>",
+    "<{name}>{value}</{name}>",
 )
 # Sentences that speak of secrets without giving one away.
 PLAIN_SETTINGS = (
@@ -107,12 +110,12 @@ class ExampleMaker:
 # Whether a statement gives a secret away, its settings, names and values; and how often it is drawn.
 _KINDS = (
     ((True, ASSIGNMENTS, SECRET_NAMES, CREDENTIALS), 10),
-    ((True, ASSIGNMENTS, SECRET_NAMES, PASSWORDS), 16),
+    ((True, ASSIGNMENTS, SECRET_NAMES, PASSWORDS), 26),
     ((True, MENTIONS, SECRET_NAMES, CREDENTIALS), 16),
     ((True, SECRET_SETTINGS, SECRET_NAMES, CREDENTIALS + 3 * PASSWORDS), 6),
     ((True, (KEY_FILE,), SECRET_NAMES, (KEY_BODY,)), 2),
     ((False, ASSIGNMENTS, PLAIN_NAMES, LOOK_ALIKES), 20),
-    ((False, MENTIONS, PLAIN_NAMES, LOOK_ALIKES), 24),
+    ((False, MENTIONS, PLAIN_NAMES, LOOK_ALIKES), 30),
     ((False, PLAIN_SETTINGS, SECRET_NAMES, ("",)), 6),
 )
 

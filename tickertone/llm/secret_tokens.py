@@ -17,6 +17,9 @@ _LOWER, _UPPER, _DIGIT, _SIGN, _FOREIGN, _NOT_HEX = (1 << bit for bit in range(6
 _LENGTH_STEPS = [1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 17, 20, 24, 32, 36, 37, 40, 41, 64]
 _EDGE_BYTES = 8
 
+# How the names of secrets end.
+SECRET_ENDINGS = ("password", "passwd", "pwd", "pass", "phrase", "secret", "token", "key", "auth", "bearer")
+
 
 def _character_classes() -> np.ndarray:
     """The class bits of each byte. Bytes without any lie between tokens."""
@@ -59,6 +62,25 @@ def _shapes(classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tup
     return mixture, np.searchsorted(_LENGTH_STEPS, lengths, "right"), restlessness
 
 
+def _scraps(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per token, up to four: the capitals that begin no word, and the digits that run into a letter.
+
+    A random string has many of them, and a name made of words next to none.
+    """
+    lower = classes & _LOWER > 0
+    stray = (classes[:-2] & _UPPER > 0) & ~(lower[1:-1] & lower[2:])
+    stray |= (classes[:-2] & _DIGIT > 0) & lower[1:-1]
+    return np.bincount(np.searchsorted(starts, np.flatnonzero(stray), "right") - 1, minlength=len(starts)).clip(max=4)
+
+
+def _names_a_secret(lower: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each token ends as the name of a secret does."""
+    lengths = np.minimum(ends - starts, _EDGE_BYTES)
+    tails = _spelling(lower, ends - lengths, lengths) << (8 * (_EDGE_BYTES - lengths)).astype(np.uint64)
+    endings = {int.from_bytes(ending.encode(), "little"): 8 * (_EDGE_BYTES - len(ending)) for ending in SECRET_ENDINGS}
+    return np.any([tails >> shift == spelled for spelled, shift in endings.items()], axis=0)
+
+
 def read_tokens(texts: Sequence[str]) -> Tokens:
     """Split texts into runs of letters, digits and ``+/_-``, and describe each.
 
@@ -92,11 +114,14 @@ def read_tokens(texts: Sequence[str]) -> Tokens:
     after = _spelling(lower, ends, np.minimum(following(starts, (origins + sizes - 1)[owners]) - ends, 2))
     assigned = np.isin(before.view(np.uint8).reshape(-1, _EDGE_BYTES), list(b":=")).view(np.uint64).ravel() > 0
     file_kind = 3 * share_of_file(assigned) + share_of_file(mixture & _DIGIT > 0)
+    naming = _names_a_secret(lower, starts, ends)
+    cue = earlier(naming) + 2 * earlier(naming, 2)
     columns = [
         shape,
         mixture + (size << 8),
         mixture + (restlessness << 8),
-        mixture,
+        mixture + (_scraps(classes, starts) << 8),
+        mixture + (cue << 8),
         word,
         _spelling(content.tobytes(), starts, np.minimum(lengths, 4)) * (lengths >= 12),
         before,
