@@ -82,6 +82,20 @@ def test_many_updates_leave_few_folders_and_no_staged_tables(spark, path, apply)
     assert set(scratch.glob("stage-*")) == staged
 
 
+def test_an_update_does_not_list_the_whole_store_until_its_rows_are_asked_for(apply, monkeypatch):
+    asked, folders = [], VersionedTable.folders
+
+    def noting(table, parts=None):
+        asked.append(parts)
+        return folders(table, parts)
+
+    apply(*FIRST_RUN)
+    monkeypatch.setattr(VersionedTable, "folders", noting)
+    done = apply(page(2, [returned("g", "fresh")]))
+    assert asked and None not in asked
+    assert done.store.count() == done.final_count == 5
+
+
 def test_a_store_with_outdated_ids_is_filed_by_month(spark, path, apply, lexicon):
     taken = hashlib.sha256(f"AAA|z|{NOON}".encode()).hexdigest()
     rows = [stored(1, news_id=taken, published_at="2020-01-05"), stored(2, news_id="other", published_at="2025-02-27")]

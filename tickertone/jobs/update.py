@@ -41,9 +41,9 @@ _RUN_ID_BYTES = 32
 
 @dataclass(frozen=True)
 class Update:
-    """What an update did: the saved ``store``, the ledger rows of its runs' ``tickers``, and the totals."""
+    """What an update did: the store as it was ``saved``, the ledger rows of its runs' ``tickers``, and totals."""
 
-    store: DataFrame
+    saved: NewsStore
     tickers: DataFrame
     existing_count: int
     final_count: int
@@ -53,6 +53,11 @@ class Update:
     first_failed_run: int | None
     rate_limited_runs: int
 
+    @property
+    def store(self) -> DataFrame:
+        """All saved rows. Opening them lists the files of every month, which an update itself has no need to do."""
+        return self.saved.read(must_exist=False)
+
     def audit(self) -> DataFrame:
         """Each run's outcome and the size of the store before and after it."""
         return ingest_stats(run_counts(self.tickers), self.existing_count)
@@ -172,7 +177,7 @@ def _merge_and_save(
         saved = order_columns(rows.drop(*fetched.order), list(STORE_TYPES))
         extent = (final_count, next_seq + merge.added_count)
         store.append_merged(saved, extent, tickers if in_ledger else None)
-    update = Update(store.read(must_exist=False), tickers, existing_count, final_count, **totals)
+    update = Update(store, tickers, existing_count, final_count, **totals)
     _log(update, store_path)
     return update
 
