@@ -101,6 +101,22 @@ def test_a_large_group_costs_few_comparisons_and_shared_boilerplate_none(spark,
     assert verified[0][1] < 1250
 
 
+def test_unrelated_texts_share_no_key_whatever_their_size():
+    similarity = Similarity(5, Fraction(4, 5))
+    texts = [" ".join(f"own{size}x{place}" for place in range(size)).encode() for size in range(1, 1100)]
+    keys = np.concatenate([keys for keys, _ in similarity.block_keys(*similarity.hashed_sets(texts))])
+    assert len(np.unique(keys)) == len(keys)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
+def test_the_band_of_the_smaller_set_allows_for_all_differences_of_a_pair(threshold):
+    similarity = Similarity(5, threshold)
+    smaller, larger = np.array([(a, b) for a in range(1, 700) for b in range(a, int(a / threshold) + 1)]).T
+    for sizes in (smaller, larger):
+        allowed = similarity.differences_in_band(sizes, similarity.band(smaller))
+        assert (allowed >= similarity.allowed_difference(smaller + larger)).all()
+
+
 def test_slack_rules_out_exactly_the_pairs_whose_own_shingles_are_too_many():
     similarity = Similarity(4, Fraction(17, 20))
     for shared, one, other in product(range(1, 70), range(12), range(12)):

@@ -1,5 +1,6 @@
 """The ready-made queries on the sample tables: against their SQL, a library or held-out labels."""
 
+import re
 import zlib
 from hashlib import sha256
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows, connect
-from tests.llm.corpus import vocabulary_file
+from tests.llm.corpus import documents, in_order, vocabulary_file
 from tickertone.llm import queries, statements
 from tickertone.llm.bpe import pack_ids
 
@@ -71,7 +72,24 @@ def test_spans_point_at_the_secrets_and_few_texts_have_any(spark, data_dir, docs
     assert 0 < len(flagged) < len(rows) / 20
     for row in flagged:
         assert row.base_sha256 == sha256(row.spans.encode()).hexdigest()
-        assert all(row.text[: int(span.split(":")[1])].endswith(' = "') for span in row.spans.split(","))
+        for kind, start, end in (span.split(":") for span in row.spans.split(",")):
+            if kind == "assign":
+                assert re.match(r'(?i)(password|passwd|secret|token|api_?key) = "', row.text[int(start) : int(end)])
+            else:
+                assert row.text[: int(start)].endswith(' = "')
+
+
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("\U0001f600 API_KEY': 'abc.12'", (1, 0, 0), "assign:2:19"),
+        (f"passwd={'0' * 24} token: AKIA{'Z' * 16}", (2, 1, 1), "assign:0:31,hex:7:31,assign:32:59,access:39:59"),
+        ("password = abcde", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    documents(spark, [text for text, _, _ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = in_order(queries.secret_findings(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "base_sha256")
+    assert found == [(*counts, sha256(spans.encode()).hexdigest()) for _, counts, spans in cases]
 
 
 def test_pages_lose_their_footers_and_keep_their_headings(spark, data_dir):

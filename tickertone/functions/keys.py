@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import strip
 from tickertone.functions.times import month_name, parse_time
 
+_DIGEST_BYTES = 32
+
 
 def _digest(*parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", *[F.coalesce(part, F.lit("")) for part in parts]), 256)
@@ -26,6 +28,17 @@ def article_key() -> Column:
     return _digest(strip(F.upper("ticker")), F.lower(strip("title")), strip("published_at"))
 
 
+def packed_key(name: str) -> Column:
+    """A key column in half the bytes, for shuffles. Packed keys are equal exactly if the keys are.
+
+    A key that is no digest keeps its text, behind a prefix that makes it longer than any packed digest.
+    """
+    key = F.col(name).cast("string")
+    is_digest = (F.octet_length(key) == 2 * _DIGEST_BYTES) & (F.lower(key) == key)
+    spelled = F.concat(F.lit(bytes(_DIGEST_BYTES + 1)), key.cast("binary"))
+    return F.coalesce(F.when(is_digest, F.unhex(key)), spelled).alias(name)
+
+
 def _key_time() -> Column:
     """The time in which the hashed texts end. Rows that share a key share it."""
     return parse_time(F.substring_index("published_at", "|", -1))

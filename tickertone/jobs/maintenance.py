@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.keys import packed_key
 from tickertone.functions.scores import known_score
 from tickertone.operators.columns import with_absent_columns
 from tickertone.operators.dedup import backfill_keys, deduplicate
@@ -28,7 +29,7 @@ def maintained(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     Duplicates are found on the keys alone, and only the rows that stay are scored.
     """
     keyed = backfill_keys(news)
-    survivors = shuffled(deduplicate(keyed.select("ingest_seq", *KEY_COLUMNS)).select("ingest_seq"))
+    survivors = shuffled(deduplicate(keyed.select("ingest_seq", *map(packed_key, KEY_COLUMNS))).select("ingest_seq"))
     losers = broadcast_if_small(news.select("ingest_seq").join(survivors, "ingest_seq", "left_anti").toDF("_loser"))
     return fill_sentiment(keyed.join(losers, F.col("ingest_seq") == F.col("_loser"), "left_anti"), lexicon)
 

@@ -17,6 +17,7 @@ from tickertone.operators.scaling import broadcast_if_small
 from tickertone.operators.sentiment import Lexicon
 from tickertone.operators.summary import ticker_summary
 from tickertone.sources import csv_files
+from tickertone.sources.files import PARQUET_CODEC
 from tickertone.sources.store import read_store
 from tickertone.sources.versions import Division, VersionedFolder, VersionedTable
 
@@ -24,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 SUMMARY, ALL_NEWS, BY_TICKER = "Summary", "All_News", "By_Ticker"
 
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {**csv_files.WRITE_OPTIONS, "multiLine": "true"}}
+_FORMAT_OPTIONS = {"parquet": {"compression": PARQUET_CODEC}, "csv": {**csv_files.WRITE_OPTIONS, "multiLine": "true"}}
 _INVENTORY = (
     "dataset string, ticker string, row_count bigint, oldest timestamp_ntz, newest timestamp_ntz, "
     "green_count bigint, red_count bigint"

@@ -29,14 +29,15 @@ from tickertone.operators.scaling import broadcast_if_small, broadcast_when, fit
 from tickertone.operators.search import SearchPeriod, in_language, news_for_tickers, with_article_fields
 from tickertone.operators.sentiment import Lexicon, score_sentiment
 from tickertone.scratch import materialize, measure, releasing_staged, stage
-from tickertone.sources.schemas import KEY_COLUMNS, LEDGER, STORE_TYPES
+from tickertone.sources.schemas import KEY_COLUMNS, LEDGER, SENTIMENT_TYPES, STORE_TYPES
 from tickertone.sources.store import NewsStore, empty_store
 from tickertone.sources.tables import read_pages
 
 logger = logging.getLogger(__name__)
 
-# A generous bound on one run id in a broadcast table.
-_RUN_ID_BYTES = 32
+# Generous bounds on the id of a run or row, and on a row's number and score, in a broadcast table.
+_ID_BYTES = 32
+_SCORE_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def _unapplied(pages: DataFrame, ledger: DataFrame | None) -> DataFrame:
         return pages
     waiting = pages.select("run_id").distinct().join(ledger.select("run_id").distinct(), "run_id", "left_anti")
     waiting, found = measure(waiting, first=F.min("run_id"), runs=F.count("*"))
-    lookup = broadcast_when(fits_broadcast(found["runs"] * _RUN_ID_BYTES))
+    lookup = broadcast_when(fits_broadcast(found["runs"] * _ID_BYTES))
     return pages.where(F.col("run_id") >= found["first"]).join(lookup(waiting), "run_id", "left_semi")
 
 
@@ -114,8 +115,8 @@ def apply_runs(pages: DataFrame, store_path: str, lexicon: Lexicon, max_pages: i
         keys = parsed.batch.select("run_id", *FETCH_ORDER, "row_id", "ticker", "published_at", *KEY_COLUMNS)
 
         def whole_rows(merge: Merge) -> DataFrame:
-            winners = merge.lookup(merge.added.select("row_id"))
-            return with_keys(parsed.articles.join(winners, "row_id", "left_semi")).drop("row_id")
+            lookup = broadcast_when(fits_broadcast(merge.added_count * _ID_BYTES))
+            return parsed.articles.join(lookup(merge.added.select("row_id")), "row_id", "left_semi").drop("row_id")
 
         return _Fetch(parsed.entries, keys, FETCH_ORDER, whole_rows)
 
@@ -168,9 +169,7 @@ def _merge_and_save(
     final_count = existing_count + merge.added_count
     rows = with_absent_columns(empty_store(spark), {"run_id": "bigint", "ticker_ord": "bigint"})
     if merge.added_count:
-        numbered = number_rows(fetched.whole_rows(merge), ["run_id", *fetched.order], "ingest_seq", next_seq)
-        scores = materialize(score_sentiment(numbered, lexicon, ["ingest_seq"]))
-        rows = numbered.join(merge.lookup(scores), "ingest_seq").withColumn("stored_at", now())
+        rows = _new_rows(fetched, merge, lexicon, next_seq)
 
     tickers, totals = measure(ledger_rows(fetched.entries, merge, rows), entries=F.count("*"), **_totals())
     if totals.pop("entries") and (merge.added_count or (in_ledger and store.exists)):
@@ -182,6 +181,16 @@ def _merge_and_save(
     return update
 
 
+def _new_rows(fetched: _Fetch, merge: Merge, lexicon: Lexicon, next_seq: int) -> DataFrame:
+    """The added rows as they are stored. Numbering sorts only their scores, and the keys are attached last."""
+    turn = ["run_id", *fetched.order]
+    added = stage(fetched.whole_rows(merge).drop(*KEY_COLUMNS))
+    scores = number_rows(score_sentiment(added, lexicon, turn), turn, "ingest_seq", next_seq)
+    lookup = broadcast_when(fits_broadcast(merge.added_count * _SCORE_BYTES))
+    scored = added.join(lookup(scores), turn).select(*added.columns, "ingest_seq", *SENTIMENT_TYPES)
+    return with_keys(scored).withColumn("stored_at", now())
+
+
 def _totals() -> dict[str, Column]:
     """The figures of an :class:`Update`, as aggregates of its ledger rows."""
 

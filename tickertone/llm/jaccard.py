@@ -34,7 +34,16 @@ from pyspark.sql import functions as F
 from tickertone.llm.components import connected_components
 from tickertone.llm.parity import Similarity, folded
 from tickertone.llm.runtime import Batches, Columns, add_columns, as_bytes, keep, map_batches, set_aside
-from tickertone.operators.scaling import first_per_key, salted_join, shuffled, top_per_key, with_group_totals
+from tickertone.llm.shared_keys import OwnedKeys, shared_keys
+from tickertone.operators.scaling import (
+    broadcast_when,
+    first_per_key,
+    fits_broadcast,
+    salted_join,
+    shuffled,
+    top_per_key,
+    with_group_totals,
+)
 from tickertone.scratch import measure
 
 # Partners that a text may propose in the first round, and the factor by which each further round allows more.
@@ -42,6 +51,10 @@ _FIRST_QUOTA = 2
 _QUOTA_GROWTH = 16
 # The slack of a text whose own shingles have not been counted. It makes up for any partner's.
 _AMPLE_SLACK = 1 << 61
+# Enough to number the bands that a text joins at the lowest threshold, one in 10,000.
+_BAND_BITS = 4
+# A generous bound on one node in a broadcast table.
+_NODE_BYTES = 64
 
 
 def _has_words() -> Column:
@@ -52,32 +65,42 @@ def _with_digest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
+def _node_list(nodes: DataFrame) -> DataFrame:
+    """The column ``node``, to pick texts by. It is broadcast if it is short, which spares the texts a shuffle."""
+    kept, found = measure(nodes.select("node"), keep, count=F.count("*"))
+    return broadcast_when(fits_broadcast(found["count"] * _NODE_BYTES))(kept)
+
+
 def _sketch(similarity: Similarity, texts: pa.Array) -> Columns:
+    """Each text's size, sketch and number of blocks, and band by band the number of blocks that it may leave out."""
     hashes, sizes = similarity.hashed_sets(as_bytes(texts))
-    return sizes, similarity.sketches(hashes, sizes)
+    filled = np.array([np.bincount(owners, minlength=len(sizes)) for _, owners in similarity.block_keys(hashes, sizes)])
+    blocks = similarity.band(sizes) >> np.arange(len(filled))[:, None]
+    spares = filled - similarity.differences_in_band(sizes, blocks) - 1
+    return sizes, similarity.sketches(hashes, sizes), filled.sum(axis=0), spares.T.tolist()
 
 
-def _blocks(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
-    """Each block of each text, with the number of blocks in its band that the text may leave out."""
+def _blocks(similarity: Similarity, batches: Batches) -> Iterator[OwnedKeys]:
+    """The key of each block of each text. Its owner is the node and the band in one number."""
     for batch in batches:
         hashes, sizes = similarity.hashed_sets(as_bytes(batch.column("text")))
         for band, (keys, owners) in enumerate(similarity.block_keys(hashes, sizes)):
-            spare = np.bincount(owners, minlength=len(sizes)) - similarity.most_differences(sizes) - 1
-            yield keys, batch.column("node").to_numpy()[owners], np.full(len(keys), band), spare[owners]
+            yield keys, (batch.column("node").to_numpy()[owners] << _BAND_BITS) + band
 
 
-def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _bucket_members(texts: DataFrame, similarity: Similarity, block_count: int) -> DataFrame:
     """The buckets in which each node may meet a similar one. Blocks with the same first node share a bucket.
 
-    Blocks are counted in each task before the shuffle. The counts are saved before they are joined back, which
-    leaves adaptive execution free to split the partitions of very common blocks.
+    Only blocks that occur twice become rows. Their counts are saved before they are joined back, which leaves
+    adaptive execution free to split the partitions of very common blocks.
     """
-    schema = "key long, node long, band int, spare int"
-    blocks = map_batches(texts.select("node", "text"), partial(_blocks, similarity), schema)
-    counted = blocks.groupBy("key").agg(F.count("*").alias("uses"), F.min("node").alias("bucket"))
-    shared = blocks.join(shuffled(keep(counted.where(F.col("uses") > 1))), "key")
+    blocks = keep(shared_keys(texts.select("node", "text"), partial(_blocks, similarity), block_count))
+    node, band = F.shiftright("owner", _BAND_BITS), (F.col("owner") % (1 << _BAND_BITS)).cast("int")
+    counted = keep(blocks.groupBy("key").agg(F.count("*").alias("uses"), F.min(node).alias("bucket")))
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "key", "bucket"))).alias("blocks")
-    ranked = shared.groupBy("node", "band", "spare").agg(by_rarity).where(F.size("blocks") > F.col("spare"))
+    shared = blocks.join(shuffled(counted), "key").withColumn("node", node)
+    shared = shared.join(shuffled(texts.select("node", "spares")), "node").withColumn("spare", F.get("spares", band))
+    ranked = shared.groupBy("node", "owner", "spare").agg(by_rarity).where(F.size("blocks") > F.col("spare"))
     rarest = F.slice("blocks.bucket", 1, F.size("blocks") - F.col("spare"))
     return ranked.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list(rarest))).alias("buckets"))
 
@@ -173,10 +196,13 @@ class _SketchJoin:
     def of(cls, rows: DataFrame, shingle_words: int, threshold: float, tile_size: int) -> _SketchJoin:
         similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10_000))
         distinct = first_per_key(_with_digest(rows.where(_has_words())), ["digest"], [F.asc_nulls_last("doc_id")])
-        sketched = add_columns(distinct, ["text"], partial(_sketch, similarity), "size long, sketch binary")
-        texts = keep(sketched.withColumn("node", F.monotonically_increasing_id()))
-        members = shuffled(keep(_bucket_members(texts, similarity)))
-        suspects = keep(texts.select("node", "text", "size", "sketch").join(members, "node"))
+        schema = "size long, sketch binary, block_count long, spares array<int>"
+        sketched = add_columns(distinct, ["text"], partial(_sketch, similarity), schema)
+        numbered = sketched.withColumn("node", F.monotonically_increasing_id())
+        texts, found = measure(numbered, keep, blocks=F.sum("block_count"))
+        members = keep(_bucket_members(texts, similarity, found["blocks"] or 0))
+        suspects = texts.select("node", "text", "size", "sketch").join(_node_list(members), "node", "left_semi")
+        suspects = keep(suspects.join(shuffled(members), "node"))
         sketches = suspects.drop("text").withColumn("slack", F.lit(_AMPLE_SLACK))
         return cls(similarity, tile_size, texts, suspects, sketches)
 
@@ -256,7 +282,8 @@ class _SketchJoin:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The similar ones among ``pairs``, each once, with their ``similarity``."""
         pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-        texts = self.suspects.select("node", "text")
+        ends = _node_list(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
+        texts = self.suspects.select("node", "text").join(ends, "node", "left_semi")
         halves = salted_join(pairs.distinct(), texts.toDF("other", "other_text"), ["other"], "node", "inner")
         work = partial(_compare_shingles, self.similarity)
         return map_batches(halves.join(shuffled(texts), "node"), work, "node long, other long, similarity double")
@@ -331,5 +358,5 @@ def drop_near_duplicates(
     """
     rows, restore = set_aside(docs)
     join = _SketchJoin.of(rows, shingle_words, threshold, tile_size)
-    leaders = join.texts.join(shuffled(join.groups().where("leads")), "node", "left_semi")
+    leaders = join.texts.join(_node_list(join.groups().where(~F.col("leads"))), "node", "left_anti")
     return restore(leaders.select(*rows.columns).union(rows.where(~_has_words())))

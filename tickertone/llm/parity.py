@@ -77,6 +77,13 @@ class Similarity:
         needed = np.maximum(_SURPLUS * (self.most_differences(sizes) + 1), _LEAST_BLOCKS)
         return 1 << np.ceil(np.log2(needed)).astype(np.int64)
 
+    def differences_in_band(self, sizes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The largest symmetric difference between each set and a similar one that it must meet among ``blocks``.
+
+        A pair meets in the band of its smaller set, which has a surplus of blocks over their differences.
+        """
+        return np.minimum(self.most_differences(sizes), (blocks / _SURPLUS).astype(np.int64) - 1)
+
     def sketches(self, hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
         """The bit sketch of each set."""
         widths = _BITS_PER_BLOCK * self.band(sizes)
@@ -96,7 +103,7 @@ class Similarity:
             parities = np.zeros(blocks.sum(), np.uint64)
             np.bitwise_xor.at(parities, _cells(hashes, sizes, blocks), hashes)
             sets = np.repeat(np.arange(len(owners)), blocks)[parities != 0]
-            sparse = np.bincount(sets, minlength=len(owners)) <= self.most_differences(sizes)
+            sparse = np.bincount(sets, minlength=len(owners)) <= self.differences_in_band(sizes, blocks)
             keys = combine(parities[parities != 0], blocks[sets]).view(np.int64)
             yield np.concatenate((keys, blocks[sparse])), np.concatenate((owners[sets], owners[sparse]))
             going_on = blocks > lowest[owners]

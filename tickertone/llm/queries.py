@@ -48,7 +48,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each pattern finds, a digest of those, and all spans with the tagger's."""
+    """Per document: each pattern's number of matches, a digest of the whole matches, and all spans with the tagger's."""
     docs = _documents(spark, data_dir)
 
     def count(kind: str) -> Column:
@@ -58,7 +58,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
         return F.array_join(spans, ",")
 
-    return with_secrets(docs, train_secret_tagger(docs)).select(
+    return with_secrets(docs, train_secret_tagger(docs), whole_matches=True).select(
         "doc_id",
         *map(count, PATTERNS),
         F.sha2(listed(F.filter("secrets", lambda secret: secret["kind"] != TAGGED)), 256).alias("base_sha256"),

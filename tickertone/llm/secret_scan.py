@@ -43,10 +43,17 @@ class Secret(NamedTuple):
     end: int
 
 
-def match_patterns(text: str) -> list[Secret]:
-    """The leftmost matches of each pattern that do not overlap, without those too short to be a secret."""
-    found = (Secret(kind, *match.span(1)) for kind, pattern in PATTERNS.items() for match in pattern.finditer(text))
-    return [secret for secret in found if secret.end - secret.start >= _SHORTEST_SECRET]
+def match_patterns(text: str, whole_matches: bool = False) -> list[Secret]:
+    """The leftmost matches of each pattern that do not overlap, without those too short to be a secret.
+
+    An assignment spans its value, or with ``whole_matches`` everything from its name to the end of its value.
+    """
+    return [
+        Secret(kind, *match.span(0 if whole_matches else 1))
+        for kind, pattern in PATTERNS.items()
+        for match in pattern.finditer(text)
+        if len(match[1]) >= _SHORTEST_SECRET
+    ]
 
 
 def _tagged_spans(tagger: Tagger, texts: Sequence[str]) -> Iterator[tuple[int, int, int]]:
@@ -60,9 +67,9 @@ def _tagged_spans(tagger: Tagger, texts: Sequence[str]) -> Iterator[tuple[int, i
         yield row, start, _PADDING.match(texts[row], end).end()
 
 
-def find_secrets(tagger: Tagger, texts: Sequence[str]) -> list[list[Secret]]:
+def find_secrets(tagger: Tagger, texts: Sequence[str], whole_matches: bool = False) -> list[list[Secret]]:
     """The findings in each text by start, then kind. The tagger's are left out where the patterns' cover them."""
-    found = [match_patterns(text) for text in texts]
+    found = [match_patterns(text, whole_matches) for text in texts]
     covered = [_covered(text, secrets) for text, secrets in zip(texts, found)]
     for row, start, end in _tagged_spans(tagger, texts):
         if end - start >= _SHORTEST_SECRET and not covered[row][start:end].all():
@@ -111,16 +118,21 @@ def train_secret_tagger(docs: DataFrame, max_excerpts: int = 3000, seed: int = 0
     return fit_tagger(tokens.features, tags, tokens.counts)
 
 
-def with_secrets(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def with_secrets(docs: DataFrame, tagger: Tagger, whole_matches: bool = False) -> DataFrame:
     """Add the ``secrets`` of each whole ``text``: their ``kind``, ``start`` and exclusive ``end`` in code points.
 
     The kinds are ``assign`` (the value, without its name), ``access``, ``hex`` and ``tagged``, and that is also
     their order at equal starts. Different kinds may overlap. Null and empty texts have an empty list. Each row is
     scanned on its own, repeated or not, and nothing is shuffled. The result replaces a column of its name.
+    With ``whole_matches``, an ``assign`` span starts at the name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     schema = "secrets array<struct<kind: string, start: int, end: int>>"
-    return add_columns(docs, ["text"], lambda texts: [find_secrets(shared.value, as_strings(texts))], schema)
+
+    def compute(column: pa.Array) -> Columns:
+        return [find_secrets(shared.value, as_strings(column), whole_matches)]
+
+    return add_columns(docs, ["text"], compute, schema)
 
 
 def mask_secrets(docs: DataFrame, tagger: Tagger, mask: str = "[REDACTED]") -> DataFrame:

@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertone.functions.keys import packed_key
 from tickertone.functions.scores import known_score, mean_score
 from tickertone.operators.columns import union_batches
 from tickertone.operators.scaling import Lookup, broadcast_when, fits_broadcast, shuffled, with_running_total
 from tickertone.scratch import materialize, measure
+from tickertone.sources.schemas import KEY_COLUMNS
 
 # A generous bound on one 64-digit key in a broadcast table.
 _KEY_BYTES = 128
@@ -71,7 +73,8 @@ def _settle(claims: DataFrame, lookup: Lookup) -> tuple[DataFrame, int]:
         granted_count += found["won"]
         if not found["waiting"]:
             return union_batches(*granted), granted_count
-        waiting = claims.join(lookup(leaders.where(~F.col("wins"))), "article_key", "left_semi")
+        contested = broadcast_when(fits_broadcast(found["waiting"] * _KEY_BYTES))(leaders.where(~F.col("wins")))
+        waiting = claims.join(contested, "article_key", "left_semi")
         undecided = waiting.join(lookup(union_batches(*granted)), "news_id", "left_anti")
 
 
@@ -83,31 +86,28 @@ def merge_runs(stored: DataFrame, batch: DataFrame, order: Sequence[str], batch_
     """
     small = fits_broadcast((batch.count() if batch_rows is None else batch_rows) * _KEY_BYTES)
     lookup = broadcast_when(small)
+    keys = batch.select("run_id", *order, *map(packed_key, KEY_COLUMNS))
 
     def taken(key: str) -> DataFrame:
         """The stored values of a key. A small batch filters them in place, sparing the store a shuffle."""
         values = stored.join(lookup(batch.select(key)), key, "left_semi") if small else stored
-        return lookup(values.select(key).distinct().withColumn(f"{key}_taken", F.lit(True)))
+        return lookup(values.select(packed_key(key)).distinct().withColumn("taken", F.lit(True)))
 
     first = F.min(F.struct(F.struct("run_id", *order).alias("turn"), "article_key")).alias("first")
-    offers = materialize(
-        batch.groupBy("run_id", "news_id")
-        .agg(first)
-        .select("run_id", "news_id", "first.*")
-        .join(taken("news_id"), "news_id", "left")
-        .join(taken("article_key"), "article_key", "left")
-    )
-    unseen = F.col("news_id_taken").isNull()
-    granted, granted_count = _settle(offers.where(unseen & F.col("article_key_taken").isNull()), lookup)
+    offers = keys.groupBy("run_id", "news_id").agg(first).select("news_id", "first.*")
+    offers = materialize(offers.join(taken("news_id"), "news_id", "left"))
+    unseen = offers.where(F.col("taken").isNull()).drop("taken")
+    granted, granted_count = _settle(materialize(unseen.join(taken("article_key"), "article_key", "left_anti")), lookup)
 
-    entries = offers.join(lookup(granted.toDF("news_id", "entry")), "news_id", "left")
-    decided = entries.select("run_id", "news_id", "entry", "news_id_taken")
+    known = offers.where("taken").select("news_id", "taken").distinct()
+    holders = union_batches(known.toDF("_id", "_taken"), granted.toDF("_id", "_entry"))
     fate = (
-        F.when(~unseen | (F.col("entry.run_id") < F.col("run_id")), "known")
-        .when(F.col("entry") == F.struct("run_id", *order), "added")
+        F.when(F.col("_taken") | (F.col("_entry.run_id") < F.col("run_id")), "known")
+        .when(F.col("_entry") == F.struct("run_id", *order), "added")
         .otherwise("copy")
     )
-    fates = batch.join(lookup(decided), ["run_id", "news_id"]).select(*batch.columns, fate.alias("fate"))
+    held = batch.withColumn("_id", packed_key("news_id")).join(lookup(holders), "_id", "left")
+    fates = held.select(*batch.columns, fate.alias("fate"))
     added = batch.join(lookup(granted.select("turn.*")), ["run_id", *order], "left_semi")
     return Merge(added, granted_count, fates, lookup)
 

@@ -16,6 +16,9 @@ from tickertone.sources.versions import VersionedTable
 from tickertone.streaming import ingest, news, responses
 from tickertone.streaming.runtime import Feed
 
+# A compressed JSON file is read by a single task, so the files are kept short.
+_LANDING_OPTIONS = {"json": {"compression": "gzip", "maxRecordsPerFile": "10000"}}
+
 
 def replay(
     rows: DataFrame, arrival: str, start: Callable[[Feed], StreamingQuery], file_format: str = "parquet"
@@ -25,7 +28,7 @@ def replay(
     feed = Feed(rows.sparkSession, f"{folder}/landing", f"{folder}/checkpoint", file_format)
     is_early = F.col(arrival) <= materialize(rows.agg(F.percentile_approx(arrival, 0.5, 100))).scalar()
     for name, belongs in {"early": is_early, "late": ~is_early}.items():
-        rows.where(belongs).write.save(f"{feed.landing_path}/{name}", file_format)
+        rows.where(belongs).write.save(f"{feed.landing_path}/{name}", file_format, **_LANDING_OPTIONS.get(file_format, {}))
         start(feed).awaitTermination()
 
 

@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tickertone.sources.files import Files
+from tickertone.sources.files import PARQUET_CODEC, Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None, compression: str | None = PARQUET_CODEC) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, and open it in their own session or in ``reader``.
 
     Unlike a checkpoint, the table can be read by column and tells the optimizer its true size.

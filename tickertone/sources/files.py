@@ -9,6 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Spark's default codec leaves hexadecimal keys at full length, and does less for prose.
+PARQUET_CODEC = "zstd"
+
 # The names of the files that Spark's writers and this library create.
 _WRITTEN_FILE = re.compile(r"part-\d{5,}-[0-9a-f-]{36}[.\w-]*|_SUCCESS|_manifest\.json(\.\w+\.pending)?")
 

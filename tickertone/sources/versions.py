@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.scratch import measure
-from tickertone.sources.files import Files
+from tickertone.sources.files import PARQUET_CODEC, Files
 
 _MANIFEST = "_manifest.json"
 _PART = "part_name"
@@ -291,9 +291,9 @@ class VersionedTable(VersionedFolder):
         folder = f"{draft.path}/{table}"
         relative = "." + folder.removeprefix(self.path)
         if division is None:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=PARQUET_CODEC)
             return {UNDIVIDED: [relative]}
-        division.write(rows, folder)
+        division.write(rows, folder, compression=PARQUET_CODEC)
         names = [name for name in self.files.names_in(folder) if name.startswith(f"{_PART}=")]
         return {name.removeprefix(f"{_PART}="): [f"{relative}/{name}"] for name in names}
 
