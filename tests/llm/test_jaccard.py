@@ -101,6 +101,52 @@ def test_a_large_group_costs_few_comparisons_and_shared_boilerplate_none(spark,
     assert verified[0][1] < 1250
 
 
+def test_two_groups_just_under_the_threshold_are_not_verified_pair_by_pair(spark, monkeypatch):
+    verified, verify = [], jaccard._SketchJoin.verified
+
+    def copy(number, places):
+        return " ".join(f"own{number}x{place}" if place in places else f"word{place}" for place in range(400))
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    # Across the groups, texts differ in 90 shingles where 88 are allowed, which sketches mostly cannot tell.
+    texts = [copy(number, [10 + number]) for number in range(150)]
+    texts += [copy(number, range(200, 360, 20)) for number in range(150, 210)]
+    monkeypatch.setattr(jaccard._SketchJoin, "verified", counting)
+    assert sorted(row.doc_id for row in jaccard.drop_near_duplicates(documents(spark, texts)).collect()) == [0, 150]
+    assert sum(verified) < 4 * len(texts)
+
+
+def test_screening_keeps_exactly_the_similar_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_SHINGLES_PER_SIDE", 10_000)
+    texts = [text for text in families(Random(6)) if shingle_set(text, 4)]
+    sets = [shingle_set(text, 4) for text in texts]
+    nodes = frame(spark, "node long, text string, size long", list(zip(range(len(texts)), texts, map(len, sets))))
+    join = jaccard._SketchJoin(Similarity(4, Fraction(17, 20)), 256, nodes, nodes, nodes)
+    screened = join._screened(frame(spark, "node long, other long", list(combinations(range(len(texts)), 2))))
+    assert_same_rows(screened, [link[:2] for link in all_links(sets, 0.85)])
+
+
+def test_a_further_round_gives_pending_texts_all_their_partners_and_others_none(spark):
+    buckets = "node long, size long, sketch binary, slack long, buckets array<long>"
+    nodes = frame(spark, buckets, [(node, 50, bytes(64), 5 if node % 3 else -1, [0]) for node in range(12)])
+    join = jaccard._SketchJoin(Similarity(4, Fraction(17, 20)), 2, nodes, nodes, nodes)
+    components = frame(spark, "node long, component long", [(node, 0) for node in range(8)])
+    pairs = join._narrowed(frame(spark, "node long", [(1,), (9,)])).candidates(components, None, exhaustive=True)
+    expected = [(1, other) for other in range(8, 12)] + [(9, other) for other in range(12) if other % 3]
+    assert_same_rows(pairs.select("node", "other"), expected)
+
+
+def test_words_of_any_length_get_equal_hashes_exactly_if_they_are_equal():
+    spelled = [b"a" * place + sign + b"a" * rest for place in range(40) for rest in range(9) for sign in (b"b", b"\0")]
+    texts = [b"", b" \t\n\x0b\x0c\r", *(word + b"\x0b" + word.upper() for word in spelled), b"\x08 \x0e\r\xc2\xa0"]
+    hashes, sizes = Similarity(1, Fraction(1)).hashed_sets(texts)
+    assert sizes.tolist() == [0, 0, *[1] * len(spelled), 3]
+    assert len(np.unique(hashes)) == len(hashes)
+
+
 def test_unrelated_texts_share_no_key_whatever_their_size():
     similarity = Similarity(5, Fraction(4, 5))
     texts = [" ".join(f"own{size}x{place}" for place in range(size)).encode() for size in range(1, 1100)]

@@ -11,6 +11,10 @@ For grouping, pairs already connected need no comparison. Each text first tries
 slice of its bucket, which connects a group of near copies of any size in linear time. Only what is then still
 apart is compared exhaustively, so no link that changes a group is lost.
 
+A text just under the threshold of a large group passes the sketch test with many of its members. Only texts with
+partners left untried therefore take part in further rounds, and their pairs are first screened on shingle hashes,
+in cells that receive and read each text once for all its pairs there.
+
 Texts filled into one template share buckets without being similar. Where a bucket stays crowded, the shingles
 that only one text has are therefore counted. Each is a difference from every other text there, so two texts
 whose own shingles exceed what they may differ in are never brought together.
@@ -28,9 +32,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.llm.arrays import expand_ranges, starts_of
 from tickertone.llm.components import connected_components
 from tickertone.llm.parity import Similarity, folded
 from tickertone.llm.runtime import Batches, Columns, add_columns, as_bytes, keep, map_batches, set_aside
@@ -55,6 +61,8 @@ _AMPLE_SLACK = 1 << 61
 _BAND_BITS = 4
 # A generous bound on one node in a broadcast table.
 _NODE_BYTES = 64
+# The shingles of the texts along one side of a cell in which pairs are screened.
+_SHINGLES_PER_SIDE = 1 << 18
 
 
 def _has_words() -> Column:
@@ -137,36 +145,61 @@ def _slices(axis: str) -> tuple[Column, Column]:
     return own, F.array_remove(F.sequence(F.lit(0), met), met)
 
 
-def _close_pairs(similarity: Similarity, quota: int | None, tile: list[dict]) -> Iterator[tuple[int, int, int]]:
-    """For each probe of a tile, the targets in other components that neither sketch nor slack rules out.
+def _close_pairs(similarity: Similarity, quota: int | None, tile: dict[str, np.ndarray]) -> np.ndarray:
+    """The probes of a tile, their targets in other components that neither sketch nor slack rules out, and distances.
 
-    At most ``quota`` are given: earlier nodes first, so that proposals form trees, and then the closest.
+    A probe gets at most ``quota``: earlier nodes first, so that proposals form trees, and then the closest.
     """
-    targets = [place for place, member in enumerate(tile) if member["target"]]
-    facts = ("node", "component", "size", "slack")
-    nodes, components, sizes, slacks = (np.array([tile[place][name] for place in targets]) for name in facts)
-    sketches = folded([member["sketch"] for member in tile], min(len(member["sketch"]) for member in tile))
-    target_sketches = sketches[targets]
-    for probe, sketch in zip(tile, sketches):
-        if probe["probe"]:
-            hamming = np.bitwise_count(target_sketches ^ sketch).sum(axis=1, dtype=np.int64)
-            distances = np.maximum(hamming, abs(sizes - probe["size"]))
-            possible = distances <= similarity.allowed_difference(sizes + probe["size"])
-            found = np.flatnonzero(possible & (slacks + probe["slack"] >= 0) & (components != probe["component"]))
-            for place in found[np.lexsort((nodes[found], distances[found], nodes[found] > probe["node"]))][:quota]:
-                yield probe["node"], nodes[place], distances[place]
+    nodes, components, sizes, slacks = (tile[name] for name in ("node", "component", "size", "slack"))
+    probes, targets = np.flatnonzero(tile["probe"]), np.flatnonzero(tile["target"])
+    sketches = folded(tile["sketch"], min(map(len, tile["sketch"])))
+    target_sketches, hamming = sketches[targets], np.empty((len(probes), len(targets)), np.int64)
+    for row, sketch in zip(hamming, sketches[probes]):
+        np.bitwise_count(target_sketches ^ sketch).sum(axis=1, dtype=np.int64, out=row)
+    distances = np.maximum(hamming, abs(sizes[probes, None] - sizes[targets]))
+    possible = distances <= similarity.allowed_difference(sizes[probes, None] + sizes[targets])
+    possible &= (slacks[probes, None] + slacks[targets] >= 0) & (components[probes, None] != components[targets])
+    rows, columns = np.nonzero(possible)
+    ones, others, distances = pairs = np.stack((nodes[probes[rows]], nodes[targets[columns]], distances[possible]))
+    if quota is None or len(rows) <= quota:
+        return pairs
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return pairs[:, np.lexsort((others, distances, others > ones, rows))[ranks < quota]]
 
 
 def _compare_sketches(similarity: Similarity, quota: int | None, batches: Batches) -> Iterator[Columns]:
+    pairs, count = [], 0
     for batch in batches:
-        pairs = []
-        for tile in batch.column("tile"):
-            pairs += _close_pairs(similarity, quota, tile.as_py())
-            if len(pairs) > 100_000:
-                yield list(zip(*pairs))
-                pairs = []
-        if pairs:
-            yield list(zip(*pairs))
+        members, lengths = batch.column("tile").flatten(), batch.column("tile").value_lengths().to_numpy()
+        facts = {field.name: members.field(field.name).to_numpy(zero_copy_only=False) for field in members.type}
+        for start, end in zip(starts_of(lengths), lengths.cumsum()):
+            found = _close_pairs(similarity, quota, {name: values[start:end] for name, values in facts.items()})
+            if found.size:
+                pairs.append(found)
+                count += found.shape[1]
+            if count > 100_000:
+                yield np.concatenate(pairs, axis=1)
+                pairs, count = [], 0
+    if pairs:
+        yield np.concatenate(pairs, axis=1)
+
+
+def _screen_cell(similarity: Similarity, cell: pa.Table) -> pa.Table:
+    """Pair each node of a cell with those of its ``others`` that have enough of its shingle hashes."""
+    cell = cell.sort_by("node")
+    nodes, counts = cell["node"].to_numpy(), pc.list_value_length(cell["others"]).to_numpy()
+    ones, others = np.repeat(np.arange(len(nodes)), counts), nodes.searchsorted(pc.list_flatten(cell["others"]))
+    hashes, sizes = similarity.hashed_sets(as_bytes(cell["text"]))
+    shingles, starts, firsts = np.unique(hashes, return_inverse=True)[1], starts_of(sizes), starts_of(counts)
+    holders, shared = np.full(len(shingles), -1, np.int32), np.zeros(len(ones), np.int64)
+    for one in np.flatnonzero(counts):
+        holders[shingles[starts[one] : starts[one] + sizes[one]]] = one
+        own = slice(firsts[one], firsts[one] + counts[one])
+        held = holders[shingles[expand_ranges(starts[others[own]], sizes[others[own]])]] == one
+        shared[own] = np.add.reduceat(held, starts_of(sizes[others[own]]), dtype=np.int64)
+    total = sizes[ones] + sizes[others]
+    close = total - 2 * shared <= similarity.allowed_difference(total)
+    return pa.table({"node": nodes[ones[close]], "other": nodes[others[close]]})
 
 
 def _compare_shingles(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
@@ -184,6 +217,7 @@ class _SketchJoin:
     """``texts`` holds the first document of each distinct text; ``suspects`` those that may have a similar one.
 
     ``sketches`` has each suspect's ``size``, ``sketch``, ``slack`` and the ``buckets`` in which it is still sought.
+    Its ``pending`` is null until an exhaustive round has shown whether it may have partners left untried.
     """
 
     similarity: Similarity
@@ -204,7 +238,7 @@ class _SketchJoin:
         suspects = texts.select("node", "text", "size", "sketch").join(_node_list(members), "node", "left_semi")
         suspects = keep(suspects.join(shuffled(members), "node"))
         sketches = suspects.drop("text").withColumn("slack", F.lit(_AMPLE_SLACK))
-        return cls(similarity, tile_size, texts, suspects, sketches)
+        return cls(similarity, tile_size, texts, suspects, sketches.withColumn("pending", F.lit(None).cast("boolean")))
 
     def _members(self, components: DataFrame | None) -> DataFrame:
         """One row per bucket and node. A node that ``components`` does not label is a component of its own."""
@@ -212,22 +246,27 @@ class _SketchJoin:
         if components is not None:
             labelled = self.sketches.join(shuffled(components), "node", "left")
             nodes = labelled.withColumn("component", F.coalesce("component", "node"))
-        return nodes.select(F.explode("buckets").alias("bucket"), "node", "component", "size", "sketch", "slack")
+        return nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
     def _open_buckets(self, members: DataFrame) -> DataFrame:
         """The buckets with several components: the ``largest``, and the slices of central and of remote members.
 
-        The members outside the largest component fill the rows of a bucket's grid, and all members its columns.
+        The probes fill the rows of a bucket's grid, and all members its columns.
         """
         kinds = {"central": ~_is_remote(), "remote": _is_remote()}
-        parts = members.groupBy("bucket", "component").agg(*[F.count_if(kinds[kind]).alias(kind) for kind in kinds])
+        parts = members.groupBy("bucket", "component").agg(
+            *[F.count_if(kinds[kind]).alias(kind) for kind in kinds],
+            *[F.sum(F.col("pending").cast("int") * kinds[kind].cast("int")).alias(f"{kind}_pending") for kind in kinds],
+        )
         largest = F.max(F.struct(F.col("central") + F.col("remote"), "component", *kinds))
+        probes = {kind: F.coalesce(F.sum(f"{kind}_pending"), F.sum(kind) - largest[kind]) for kind in kinds}
         buckets = parts.groupBy("bucket").agg(
+            F.count("*").alias("parts"),
             largest["component"].alias("largest"),
-            *[F.ceil((F.sum(kind) - largest[kind]) / self.tile_size).alias(f"{kind}_rows") for kind in kinds],
+            *[F.ceil(probes[kind] / self.tile_size).alias(f"{kind}_rows") for kind in kinds],
             *[F.ceil(F.sum(kind) / self.tile_size).alias(f"{kind}_columns") for kind in kinds],
         )
-        return buckets.where(F.col("central_rows") + F.col("remote_rows") > 0)
+        return buckets.where((F.col("parts") > 1) & (F.col("central_rows") + F.col("remote_rows") > 0)).drop("parts")
 
     def thinned(self, components: DataFrame | None) -> _SketchJoin:
         """Work out the slack of the texts in buckets of several rows, and drop each where no member makes up for it."""
@@ -249,14 +288,19 @@ class _SketchJoin:
         buckets = hopeful.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
         return replace(self, sketches=keep(sketches.drop("buckets").join(shuffled(buckets), "node")))
 
+    def _narrowed(self, nodes: DataFrame) -> _SketchJoin:
+        """Let only ``nodes`` probe. All others stay targets."""
+        pending = shuffled(nodes.select("node", F.lit(True).alias("pending")))
+        return replace(self, sketches=self.sketches.drop("pending").join(pending, "node", "left").fillna(False))
+
     def _tiles(self, members: DataFrame, exhaustive: bool) -> DataFrame:
         """Cut buckets into tiles: one slice of the probes with one slice of all members as targets.
 
-        The probes are the members outside a bucket's largest component. Unless ``exhaustive``, they meet only
-        the first slice of targets.
+        The probes are the pending members, or at first those outside a bucket's largest component. Unless
+        ``exhaustive``, they meet only the first slice of targets.
         """
         placed = salted_join(members, self._open_buckets(members), ["bucket"], "node", "inner")
-        is_probe = F.col("component") != F.col("largest")
+        is_probe = F.coalesce("pending", F.col("component") != F.col("largest"))
         (row, rows), (column, columns) = _slices("rows"), _slices("columns")
         is_target = F.lit(True) if exhaustive else column == 0
         as_probe = F.transform(columns if exhaustive else F.slice(columns, 1, 1), lambda other: F.array(row, other))
@@ -279,6 +323,19 @@ class _SketchJoin:
         pairs = pairs.groupBy("node", "other").agg(F.max("distance").alias("distance"))
         return top_per_key(pairs, ["node"], [F.col("other") > F.col("node"), "distance", "other"], quota, "choice")
 
+    def _screened(self, pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` whose shingle hashes are similar. They are laid out in a grid by the hashes of their ends."""
+        ends = _node_list(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
+        texts = self.suspects.select("node", "text", "size").join(ends, "node", "left_semi")
+        texts, found = measure(texts, keep, shingles=F.sum("size"))
+        sides = F.lit((found["shingles"] or 0) // _SHINGLES_PER_SIDE + 1)
+        cell = F.pmod(F.xxhash64("node"), sides) * sides + F.pmod(F.xxhash64("other"), sides)
+        placed = pairs.select(cell.alias("cell"), "node", "other")
+        members = placed.union(placed.select("cell", "other", F.lit(None))).groupBy("cell", "node")
+        cells = members.agg(F.collect_list("other").alias("others")).join(shuffled(texts), "node").groupBy("cell")
+        similarity = self.similarity
+        return cells.applyInArrow(lambda cell: _screen_cell(similarity, cell), "node long, other long")
+
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The similar ones among ``pairs``, each once, with their ``similarity``."""
         pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
@@ -292,14 +349,20 @@ class _SketchJoin:
         """Label the linked nodes. Rounds go on until one in which no node had more to propose than its quota."""
         quota = _FIRST_QUOTA
         components = connected_components(self.verified(keep(self.candidates(None, quota, exhaustive=False))))
-        rest = self.thinned(components)
+        probing = rest = self.thinned(components)
         while True:
             quota *= _QUOTA_GROWTH
-            pairs, found = measure(rest.candidates(components, quota, exhaustive=True), keep, most=F.max("choice"))
-            if found["most"]:
-                components = connected_components(self.verified(pairs).select("node", "other").union(components))
-            if (found["most"] or 0) < quota:
+            pairs, found = measure(probing.candidates(components, quota, exhaustive=True), keep, most=F.max("choice"))
+            most, likely = found["most"] or 0, pairs.select("node", "other")
+            if most >= _FIRST_QUOTA * _QUOTA_GROWTH:
+                is_early = F.col("choice") <= _FIRST_QUOTA
+                early = pairs.where(is_early).select("node", "other")
+                likely = keep(early.union(self._screened(pairs.where(~is_early))))
+            if most:
+                components = connected_components(self.verified(likely).select("node", "other").union(components))
+            if most < quota:
                 return components
+            probing = rest._narrowed(pairs.where(F.col("choice") == quota))
 
     def groups(self) -> DataFrame:
         """For each node, the ``component_id`` of its group and whether it ``leads`` the group."""

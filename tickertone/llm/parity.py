@@ -17,12 +17,16 @@ import numpy as np
 from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
-from tickertone.llm.arrays import combine, starts_of, window_hashes, word_hashes
+from tickertone.llm.arrays import SPACE, combine, runs_of, starts_of, window_hashes
 
 _BITS_PER_BLOCK = 16
 _LEAST_BLOCKS = 32
 # Blocks per possible difference. The surplus lets a text leave out its most common blocks.
 _SURPLUS = 1.25
+# Words are hashed in chunks of eight bytes, except for the rare ones that would need more than four.
+_CHUNK_BYTES = 8
+_LONG_WORD_BYTES = 32
+_CHUNK_MASKS = np.array([(1 << 8 * length) - 1 for length in range(_CHUNK_BYTES + 1)], np.uint64)
 
 Sizes = TypeVar("Sizes", int, np.ndarray, Column)
 
@@ -45,7 +49,7 @@ class Similarity:
 
     def hashed_sets(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingle hashes of all texts in turn, and each text's number of them."""
-        words, counts = word_hashes([text.lower() for text in texts])
+        words, counts = _lower_case_words(texts)
         windows, sets = window_hashes(words, self.shingle_words), []
         for text, origin, count in zip(texts, starts_of(counts).tolist(), counts.tolist()):
             if count < self.shingle_words:
@@ -111,6 +115,24 @@ class Similarity:
             owners, sizes, blocks = owners[going_on], sizes[going_on], blocks[going_on] // 2
 
 
+def _lower_case_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts in turn, and each text's number of them, without an object per word."""
+    content = b" ".join([*texts, b" " * _CHUNK_BYTES]).lower()
+    codes = np.frombuffer(content, np.uint8)
+    starts, ends = runs_of((codes != SPACE) & ((codes < ord("\t")) | (codes > ord("\r"))))
+    chunks = np.ndarray(len(content) - _CHUNK_BYTES + 1, "<u8", content, strides=(1,))
+    lengths = ends - starts
+    hashes = combine(lengths, chunks[starts] & _CHUNK_MASKS.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > _CHUNK_BYTES)
+    for offset in range(_CHUNK_BYTES, _LONG_WORD_BYTES, _CHUNK_BYTES):
+        left = lengths[longer] - offset
+        hashes[longer] = combine(hashes[longer], chunks[starts[longer] + offset] & _CHUNK_MASKS.take(left, mode="clip"))
+        longer = longer[left > _CHUNK_BYTES]
+    hashes[longer] = [xxh3_64_intdigest(content[start:end]) for start, end in zip(starts[longer], ends[longer])]
+    origins = starts_of(np.array([len(text) + 1 for text in texts]))
+    return hashes, np.diff(np.searchsorted(starts, origins), append=len(starts))
+
+
 def _cells(hashes: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """Where each hash falls when every set has its own stretch of cells, as many as a power of two."""
     return np.repeat(starts_of(widths), sizes) + (hashes.view(np.int64) & np.repeat(widths - 1, sizes))
@@ -118,5 +140,7 @@ def _cells(hashes: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.ndar
 
 def folded(sketches: Sequence[bytes], width: int) -> np.ndarray:
     """Sketches as rows of ``width`` bytes. XORing the parts of a wider sketch gives the narrower one."""
-    parts = (np.frombuffer(sketch, np.uint64).reshape(-1, width // 8) for sketch in sketches)
-    return np.stack([np.bitwise_xor.reduce(part) for part in parts])
+    parts = np.frombuffer(b"".join(sketches), np.uint64).reshape(-1, width // 8)
+    if len(parts) == len(sketches):
+        return parts
+    return np.bitwise_xor.reduceat(parts, starts_of(np.array([len(sketch) // width for sketch in sketches])))
