@@ -3,6 +3,7 @@
 import re
 import zlib
 from hashlib import sha256
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,26 @@ def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark,
     assert found == [(*counts, sha256(spans.encode()).hexdigest()) for _, counts, spans in cases]
 
 
+def test_counts_and_digests_equal_plain_matching_on_odd_texts(spark, tmp_path):
+    # These fragments of credentials are made up for the test.
+    fragments = ["PassWd", "secret", "TOKEN", "api_key", "\u017fecret", "AKIA", "ABCD1234" * 2, "0af3bc" * 3, "0af3bc"]
+    random, signs = Random(1), "\"' :==\n\t\0é\U0001f600."
+    texts = ["".join(random.choices([*fragments, *signs], k=length)) for length in [*range(600), 200_000]]
+    assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = {"assign": (assignment, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
+
+    def expected(text):
+        kept = [[hit for hit in re.finditer(rule, text) if len(hit[1]) >= least] for rule, least in rules.values()]
+        spans = [(kind, *hit.span()) for kind, hits in zip(rules, kept) for hit in hits]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
+        return (*map(len, kept), sha256(listed.encode()).hexdigest())
+
+    texts[1::50] = [None] * len(texts[1::50])
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = in_order(queries.secret_findings(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "base_sha256")
+    assert found == [expected(text or "") for text in texts]
+
+
 def test_pages_lose_their_footers_and_keep_their_headings(spark, data_dir):
     pages = queries.page_main_text(spark, data_dir).join(queries.read_table(spark, data_dir, "pages"), "page_id")
     first_word = F.regexp_extract("html", r"<h1>(\w*)", 1)
