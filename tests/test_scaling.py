@@ -148,3 +148,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+@pytest.mark.parametrize(("limit", "join"), [(8000, "BroadcastHashJoin"), (-1, "SortMergeJoin")])
+def test_picking_rows_needs_no_shuffle_while_a_few_bits_per_row_fit(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(scaling, "BROADCAST_LIMIT_BYTES", limit)
+    wanted = [number for number in range(-3000, 3000) if number % 3]
+    chosen = frame(spark, "id bigint", list(zip([*wanted, *wanted[:9], None, 1 << 40])))
+    picked = scaling.pick_rows(spark.range(-3000, 3200), chosen, "id")
+    assert join in picked._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(picked, list(zip(wanted)))

@@ -2,15 +2,17 @@
 
 import shutil
 from dataclasses import replace
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import TABLE_SCHEMAS, column, land_json, page, returned, stored, write_file, write_tables
+from tests.builders import TABLE_SCHEMAS, column, frame, land_json, page, returned, stored, write_file, write_tables
 from tests.comparing import assert_matches_statement
 from tests.odd_data import odd_tables
 from tickertone.plans.store import with_origin, working_store
+from tickertone.plans.streams import replay
 from tickertone.sources.store import read_store
 from tickertone.sources.tables import Tables
 from tickertone.sources.versions import VersionedTable
@@ -131,3 +133,16 @@ def test_an_increment_leaves_the_files_of_other_days_alone(spark, tmp_path, feed
         write_file(tmp_path / "landing" / f"{day}.parquet", TABLE_SCHEMAS[source], [row(day, f"2025-03-0{day}")])
         stream(feed, table_path).awaitTermination()
     assert sorted(column(VersionedTable(spark, table_path).read(version_column="version"), "version")) == [1, 2]
+
+
+def test_replayed_pages_land_compressed_and_arrive_whole(spark):
+    schema, arrived, landings = TABLE_SCHEMAS["response_pages"], [], []
+    pages = [page(run, [returned(f"url{number}", "A made-up title") for number in range(100)]) for run in range(4)]
+
+    def start(feed):
+        landings.append(Path(feed.landing_path))
+        return feed.start(feed.read(schema), lambda increment: arrived.extend(column(increment.rows, "body")))
+
+    replay(frame(spark, schema, pages), "run_id", start, "json")
+    assert arrived == [one["body"] for one in pages]
+    assert 0 < sum(file.stat().st_size for file in landings[0].glob("*/part-*")) < sum(map(len, arrived)) / 4

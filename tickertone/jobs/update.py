@@ -25,7 +25,7 @@ from tickertone.operators.dedup import dedup_by_url, deduplicate, with_keys
 from tickertone.operators.matching import match_aliases
 from tickertone.operators.merge import Merge, ingest_stats, ledger_rows, merge_runs, run_counts
 from tickertone.operators.responses import FETCH_ORDER, ParsedRuns
-from tickertone.operators.scaling import broadcast_if_small, broadcast_when, fits_broadcast, number_rows
+from tickertone.operators.scaling import broadcast_if_small, broadcast_when, fits_broadcast, number_rows, pick_rows
 from tickertone.operators.search import SearchPeriod, in_language, news_for_tickers, with_article_fields
 from tickertone.operators.sentiment import Lexicon, score_sentiment
 from tickertone.scratch import materialize, measure, releasing_staged, stage
@@ -35,7 +35,7 @@ from tickertone.sources.tables import read_pages
 
 logger = logging.getLogger(__name__)
 
-# Generous bounds on the id of a run or row, and on a row's number and score, in a broadcast table.
+# Generous bounds on the id of a run, and on a row's number and score, in a broadcast table.
 _ID_BYTES = 32
 _SCORE_BYTES = 128
 
@@ -115,8 +115,7 @@ def apply_runs(pages: DataFrame, store_path: str, lexicon: Lexicon, max_pages: i
         keys = parsed.batch.select("run_id", *FETCH_ORDER, "row_id", "ticker", "published_at", *KEY_COLUMNS)
 
         def whole_rows(merge: Merge) -> DataFrame:
-            lookup = broadcast_when(fits_broadcast(merge.added_count * _ID_BYTES))
-            return parsed.articles.join(lookup(merge.added.select("row_id")), "row_id", "left_semi").drop("row_id")
+            return pick_rows(parsed.articles, merge.added, "row_id").drop("row_id")
 
         return _Fetch(parsed.entries, keys, FETCH_ORDER, whole_rows)
 

@@ -20,6 +20,9 @@ _LEAST_TASK_BYTES = 64 << 10
 
 # monotonically_increasing_id holds the partition above this many bits and the row's place below.
 _ROW_BITS = 33
+# The low bits of a row id that give its place in a 64-bit mask, and a bound on one mask in a broadcast table.
+_MASK_BITS = 6
+_MASK_BYTES = 64
 
 Ordering = Sequence[Column | str]
 Lookup = Callable[[DataFrame], DataFrame]
@@ -131,6 +134,19 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: st
     return rows.join(lookup(kept), list(on), how) if lookup is F.broadcast else salted_join(rows, kept, on, row_id, how)
 
 
+def pick_rows(rows: DataFrame, chosen: DataFrame, row_id: str) -> DataFrame:
+    """The ``rows`` whose whole number ``row_id`` is among those of ``chosen``.
+
+    Neighbouring ids share a bit mask. The masks can be broadcast long after a list of the ids could not,
+    which spares wide rows a shuffle.
+    """
+    word, place = F.shiftright(row_id, _MASK_BITS), F.col(row_id).bitwiseAND((1 << _MASK_BITS) - 1).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_mask")
+    masks, found = measure(chosen.groupBy(word.alias("_word")).agg(mask), count=F.count("*"))
+    lookup = broadcast_when(fits_broadcast(found["count"] * _MASK_BYTES))
+    return rows.join(lookup(masks), (word == F.col("_word")) & (F.getbit("_mask", place) == 1), "left_semi")
+
+
 def _sorted_ranges(rows: DataFrame, order: Ordering) -> tuple[DataFrame, dict[int, int]]:
     """Sort into ranges and freeze them, because Spark draws new range bounds on every evaluation.
 

@@ -27,8 +27,9 @@ def replay(
     folder = scratch_path(rows.sparkSession, "stream")
     feed = Feed(rows.sparkSession, f"{folder}/landing", f"{folder}/checkpoint", file_format)
     is_early = F.col(arrival) <= materialize(rows.agg(F.percentile_approx(arrival, 0.5, 100))).scalar()
+    options = _LANDING_OPTIONS.get(file_format, {})
     for name, belongs in {"early": is_early, "late": ~is_early}.items():
-        rows.where(belongs).write.save(f"{feed.landing_path}/{name}", file_format, **_LANDING_OPTIONS.get(file_format, {}))
+        rows.where(belongs).write.save(f"{feed.landing_path}/{name}", file_format, **options)
         start(feed).awaitTermination()
 
 
