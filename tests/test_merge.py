@@ -5,8 +5,9 @@ from random import Random
 
 import pytest
 
-from tests.builders import column, frame, store_of, stored
+from tests.builders import column, evaluate, frame, store_of, stored
 from tests.comparing import assert_same_rows
+from tickertone.functions.keys import packed_key
 from tickertone.operators.dedup import backfill_keys, dedup_verdicts, deduplicate
 from tickertone.operators.merge import merge_runs
 
@@ -70,3 +71,10 @@ def test_merging_all_runs_at_once_equals_merging_them_in_turn(spark, batch):
     assert_same_rows(merge.added, added)
     assert_same_rows(merge.counts, counts)
     assert merge.added_count == len(added)
+
+
+def test_packing_halves_a_digest_and_keeps_different_keys_apart(spark):
+    keys = ["ab" * 32, "AB" * 32, "61" * 32, "a" * 32, "0" + "1" * 63, "1" * 63, "g" * 64, "é" * 32, "", None]
+    packed = [key and bytes(key) for key in evaluate(spark, packed_key("x"), keys)]
+    assert (packed[0], packed[-1]) == (b"\xab" * 32, None)
+    assert len(set(packed)) == len(keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import RATE_LIMITED, column, land_json, page, returned, store_of, stored
 from tests.comparing import assert_same_rows, stated
-from tickertone.jobs import report
+from tickertone.jobs import report, update
 from tickertone.operators.listing import LEADING_COLUMNS
 from tickertone.operators.summary import ticker_summary
 from tickertone.sources.store import StoreNotFoundError
@@ -104,3 +104,19 @@ def test_a_refresh_rewrites_only_the_updated_tickers(spark, news, tmp_path):
     assert in_file_order(*after.folders(["AAA"]), "ingest_seq") == [0, 1, 10, 2, 3]
     assert len(after.folders()) == 3
     assert_same_rows(report.refresh_extracts(news.union(added), added, str(tmp_path)).read(), after.read())
+
+
+def test_added_rows_are_numbered_without_their_texts_and_saved_compressed(spark, lexicon, tmp_path, monkeypatch):
+    sorted_columns, number_rows = set(), update.number_rows
+
+    def noting(rows, *arguments):
+        sorted_columns.update(rows.columns)
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(update, "number_rows", noting)
+    landing = land_json(tmp_path / "landing", "run", page(1, [returned("b", "good"), returned("a", "weak")]))
+    done = report.update_and_report(spark, landing, str(tmp_path / "store"), str(tmp_path / "report"), lexicon)
+    assert_same_rows(done.store.select("ingest_seq", "url"), [(1, "b"), (2, "a")])
+    assert sorted_columns and not sorted_columns & {"title", "description", "content_snippet", "url", "news_id"}
+    files = [pq.ParquetFile(file).metadata for file in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
