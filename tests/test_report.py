@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.builders import RATE_LIMITED, column, land_json, page, returned, store_of, stored
 from tests.comparing import assert_same_rows, stated
 from tickertone.jobs import report, update
-from tickertone.operators.listing import LEADING_COLUMNS
+from tickertone.operators import scaling
+from tickertone.operators.dedup import with_keys
+from tickertone.operators.listing import LEADING_COLUMNS, all_news_listing
 from tickertone.operators.summary import ticker_summary
 from tickertone.sources.store import StoreNotFoundError
 from tickertone.sources.tables import Tables
@@ -120,3 +122,20 @@ def test_added_rows_are_numbered_without_their_texts_and_saved_compressed(spark,
     assert sorted_columns and not sorted_columns & {"title", "description", "content_snippet", "url", "news_id"}
     files = [pq.ParquetFile(file).metadata for file in tmp_path.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_the_listing_is_sorted_without_computable_keys_and_returns_every_key(news, monkeypatch):
+    moved = []
+
+    def noting(rows, *arguments):
+        moved.extend(rows.collect())
+        return scaling.number_rows(rows, *arguments)
+
+    monkeypatch.setattr("tickertone.operators.listing.number_rows", noting)
+    seq, columns = F.col("ingest_seq"), ["ingest_seq", "news_id", "article_key"]
+    odd = F.when(seq == 0, "old-1").when(seq == 1, None).when(seq == 2, "").when(seq == 3, F.upper("news_id"))
+    keyed = with_keys(news).withColumn("news_id", odd.otherwise(F.col("news_id")))
+    assert_same_rows(all_news_listing(keyed).select(*columns), keyed.select(*columns))
+    digests = [key for row in with_keys(news).collect() for key in (row.news_id, row.article_key)]
+    assert len(moved) == news.count() and not [key for key in digests if key in str(moved)]
+    assert_same_rows(all_news_listing(keyed.drop("url")).select(*columns), keyed.select(*columns))

@@ -12,7 +12,7 @@ from tests.builders import column, frame
 from tests.comparing import assert_matches_statement, assert_same_rows
 from tickertone import scratch
 from tickertone.jobs import maintenance
-from tickertone.operators import scaling
+from tickertone.operators import merge, scaling
 from tickertone.plans.catalog import all_queries
 from tickertone.sources.tables import Tables
 
@@ -158,3 +158,12 @@ def test_picking_rows_needs_no_shuffle_while_a_few_bits_per_row_fit(spark, monke
     picked = scaling.pick_rows(spark.range(-3000, 3200), chosen, "id")
     assert join in picked._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(picked, list(zip(wanted)))
+
+
+def test_a_large_batch_is_shuffled_once_to_find_known_and_repeated_ids(spark, nothing_is_small, capsys, monkeypatch):
+    plans, keys = [], "news_id string, article_key string"
+    monkeypatch.setattr(merge, "materialize", lambda rows: plans.append(plan_of(rows, capsys)) or rows)
+    batch = frame(spark, f"run_id bigint, pos int, {keys}", [(1, 0, "a", "x"), (1, 1, "b", "y")])
+    merged = merge.merge_runs(frame(spark, keys, [("a", "z")]), batch, ["pos"])
+    assert len(re.findall(r"Exchange\nInput .*(?:run_id|turn)", plans[0])) == 1
+    assert column(merged.added, "news_id") == ["b"]

@@ -146,3 +146,25 @@ def test_the_daily_table_resumes_and_ignores_a_repeated_batch(spark, odd_dir, tm
     with stop_before_publishing(path):
         daily.upsert_daily_sentiment(news, path)
     assert_matches_statement(daily.upsert_daily_sentiment(news, path), "upsert_daily_sentiment", odd_dir)
+
+
+def test_an_update_shuffles_only_the_rows_of_thin_months_to_file_them(spark, tmp_path, lexicon, monkeypatch):
+    many, path = 25_000, str(tmp_path / "store")
+    thin = [stored(1, published_at="2020-01-05", sentiment_score=None), stored(2, published_at=None)]
+    news = store_of(spark, *thin, *[stored(seq) for seq in range(3, many + 3)])
+    NewsStore(spark, path).replace(news.coalesce(1), maintained=False)
+    fetched = [returned(f"u{number}", f"t{number}") for number in range(many)]
+    landing = land_json(tmp_path / "landing", "run", page(1, [returned("late", "late", "2020-01-06"), *fetched]))
+    rebalanced, hint = [], type(news).hint
+
+    def noting(rows, name, *arguments):
+        if name == "rebalance":
+            rebalanced.append(rows.count())
+        return hint(rows, name, *arguments)
+
+    monkeypatch.setattr(type(news), "hint", noting)
+    table = update.update_store(spark, landing, path, lexicon).saved.table
+    assert rebalanced == [2, 1]
+    filed = {month: sorted(column(table.read([month]), "ingest_seq")) for month in table.part_names}
+    march = [*range(3, many + 3), *range(many + 4, 2 * many + 4)]
+    assert filed == {"2020-01": [1, many + 3], "2025-03": march, "undated": [2]}

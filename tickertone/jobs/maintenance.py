@@ -37,7 +37,7 @@ def maintained(news: DataFrame, lexicon: Lexicon) -> DataFrame:
 def maintain_store(spark: SparkSession, store_path: str, lexicon: Lexicon) -> NewsStore:
     """Publish the :func:`maintained` store as a new version, which also compacts its files."""
     store = NewsStore(spark, store_path)
-    store.replace(maintained(store.read(), lexicon), maintained=True)
+    store.replace(maintained(store.read(), lexicon), maintained=True, fitted=True)
     return store
 
 

@@ -32,6 +32,7 @@ from tickertone.scratch import materialize, measure, releasing_staged, stage
 from tickertone.sources.schemas import KEY_COLUMNS, LEDGER, SENTIMENT_TYPES, STORE_TYPES
 from tickertone.sources.store import NewsStore, empty_store
 from tickertone.sources.tables import read_pages
+from tickertone.sources.versions import LEAST_FILE_ROWS
 
 logger = logging.getLogger(__name__)
 
@@ -174,7 +175,7 @@ def _merge_and_save(
     if totals.pop("entries") and (merge.added_count or (in_ledger and store.exists)):
         saved = order_columns(rows.drop(*fetched.order), list(STORE_TYPES))
         extent = (final_count, next_seq + merge.added_count)
-        store.append_merged(saved, extent, tickers if in_ledger else None)
+        store.append_merged(saved, extent, tickers if in_ledger else None, fitted=merge.added_count >= LEAST_FILE_ROWS)
     update = Update(store, tickers, existing_count, final_count, **totals)
     _log(update, store_path)
     return update

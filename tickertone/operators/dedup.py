@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tickertone.scratch import materialize
 from tickertone.sources.schemas import ARTICLE_TYPES, KEY_COLUMNS
 
 _RECIPES = {"news_id": news_id, "article_key": article_key}
+_HASHED_COLUMNS = {"ticker", "url", "title", "published_at"}
 STORED_ORDER = ("ingest_seq",)
 
 
@@ -34,6 +35,19 @@ def backfill_keys(news: DataFrame) -> DataFrame:
     return with_absent_columns(news, ARTICLE_TYPES).withColumns(recomputed)
 
 
+def move_without_keys(news: DataFrame, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``move``, which may shuffle rows and add columns, without carrying keys that can be computed again.
+
+    Digests do not compress, so they are much of what a shuffle writes. A key that is null or follows another
+    recipe travels with its row, and every key comes back as it was.
+    """
+    texts = {name for name, kind in news.dtypes if kind == "string"}
+    computed = {name: recipe() for name, recipe in _RECIPES.items() if {name, *_HASHED_COLUMNS} <= texts}
+    carried = {name: F.when(~key.eqNullSafe(F.col(name)), F.array(name)) for name, key in computed.items()}
+    restored = {name: F.when(F.col(name).isNull(), key).otherwise(F.get(name, 0)) for name, key in computed.items()}
+    return move(news.withColumns(carried)).withColumns(restored) if computed else move(news)
+
+
 def dedup_by_url(news: DataFrame, within: Sequence[str], order: Ordering) -> DataFrame:
     """The first row per raw URL in each group ``within``; null URLs equal each other."""
     return first_per_key(news, [*within, "url"], order)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.scores import highlight_of, known_score
 from tickertone.operators.columns import order_columns
 from tickertone.operators.dating import with_published_time
+from tickertone.operators.dedup import move_without_keys
 from tickertone.operators.scaling import broadcast_if_small, number_rows, with_running_total
 
 # The columns that lead a report, in order. All others follow them.
@@ -41,11 +42,12 @@ def with_highlight(news: DataFrame) -> DataFrame:
 
 def all_news_listing(news: DataFrame) -> DataFrame:
     """Every row in the order of :func:`sort_news`, with parsed time, colour and ``list_position``."""
-    if "published_at" in news.columns:
-        news = with_published_time(news).drop("published_at")
+    if dated := "published_at" in news.columns:
+        news = with_published_time(news)
     if "sentiment_score" in news.columns:
         news = with_highlight(news)
-    return order_columns(number_rows(news, _report_order(news), "list_position"), LEADING_COLUMNS)
+    numbered = move_without_keys(news, lambda rows: number_rows(rows, _report_order(rows), "list_position"))
+    return order_columns(numbered.drop("published_at") if dated else numbered, LEADING_COLUMNS)
 
 
 def ticker_extracts(news: DataFrame) -> DataFrame:

@@ -94,8 +94,9 @@ def merge_runs(stored: DataFrame, batch: DataFrame, order: Sequence[str], batch_
         return lookup(values.select(packed_key(key)).distinct().withColumn("taken", F.lit(True)))
 
     first = F.min(F.struct(F.struct("run_id", *order).alias("turn"), "article_key")).alias("first")
-    offers = keys.groupBy("run_id", "news_id").agg(first).select("news_id", "first.*")
-    offers = materialize(offers.join(taken("news_id"), "news_id", "left"))
+    # Joining first lets the grouping share the join's shuffle.
+    marked = keys.join(taken("news_id"), "news_id", "left")
+    offers = materialize(marked.groupBy("run_id", "news_id", "taken").agg(first).select("news_id", "first.*", "taken"))
     unseen = offers.where(F.col("taken").isNull()).drop("taken")
     granted, granted_count = _settle(materialize(unseen.join(taken("article_key"), "article_key", "left_anti")), lookup)
 

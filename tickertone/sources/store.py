@@ -87,8 +87,11 @@ class NewsStore:
         count, last = self.read(must_exist=False).agg(F.count("*"), F.max("ingest_seq")).first()
         return count, (last or 0) + 1
 
-    def replace(self, rows: DataFrame, maintained: bool, keep_ledger: bool = True) -> None:
-        """Publish ``rows`` in place of all current ones; by month, if they are ``maintained``."""
+    def replace(self, rows: DataFrame, maintained: bool, keep_ledger: bool = True, fitted: bool = False) -> None:
+        """Publish ``rows`` in place of all current ones; by month, if they are ``maintained``.
+
+        Rows that are cheap to read again may be ``fitted``, to spare them a shuffle: see :meth:`Division.fitted_to`.
+        """
         kept = [_LEDGER] if keep_ledger else []
         if not maintained:
             self.table.replace(rows, kept_sides=kept)
@@ -98,16 +101,20 @@ class NewsStore:
             is_old = (F.col("news_id") != news_id()) | (F.col("article_key") != article_key())
             return written.where(is_old).select(*schemas.KEY_COLUMNS)
 
-        self.table.replace(rows, _by_month(), {_OLD_KEYS: old_keys}, kept, maintained=True)
+        division = _by_month().fitted_to(rows) if fitted else _by_month()
+        self.table.replace(rows, division, {_OLD_KEYS: old_keys}, kept, maintained=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add keyed rows as they are. The next update maintains the store first."""
         self.table.append(rows, _by_month())
 
-    def append_merged(self, rows: DataFrame, extent: tuple[int, int], ledger: DataFrame | None) -> None:
+    def append_merged(
+        self, rows: DataFrame, extent: tuple[int, int], ledger: DataFrame | None, fitted: bool = False
+    ) -> None:
         """Add scored rows with unused keys, and their ``ledger``, to a maintained store, which then has ``extent``."""
         side_rows = {} if ledger is None else {_LEDGER: ledger}
-        self.table.append(rows, _by_month(), side_rows, maintained=True, extent=extent)
+        division = _by_month().fitted_to(rows) if fitted else _by_month()
+        self.table.append(rows, division, side_rows, maintained=True, extent=extent)
         self.table.compact(MOST_SMALL_FOLDERS)
 
 

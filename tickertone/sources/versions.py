@@ -12,7 +12,7 @@ import json
 import re
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import islice
 from typing import Any
 
@@ -33,6 +33,8 @@ UNDIVIDED = "all"
 FULL_FOLDER_BYTES = 256 << 20
 # The smaller folders that a job which keeps appending may leave in one part before it merges them.
 MOST_SMALL_FOLDERS = 8
+# Files of this many rows are large enough that a shuffle to merge them costs more than it saves.
+LEAST_FILE_ROWS = 20_000
 
 Parts = dict[str, list[str]]
 
@@ -134,10 +136,22 @@ class Division:
     """How rows are divided into parts, such as months or tickers. ``name`` must be fit for a folder.
 
     Rows are shuffled into evenly sized files per part, unless they are already ``in_order``, which is kept.
+    The parts named ``in_place`` are written by the tasks that hold their rows, without a shuffle.
     """
 
     name: Column
     in_order: bool = False
+    in_place: Collection[str] = ()
+
+    def fitted_to(self, rows: DataFrame) -> Division:
+        """Leave those parts in place whose ``rows`` lie together closely enough to fill files as they are.
+
+        ``rows`` is read once here and twice when written, and must be the same each time. One name per such
+        part is collected.
+        """
+        files = rows.select(self.name.alias(_PART), F.spark_partition_id().alias("task")).groupBy(_PART, "task").count()
+        filled = files.groupBy(_PART).agg(F.avg("count").alias("rows")).where(F.col("rows") >= LEAST_FILE_ROWS)
+        return replace(self, in_place=[row[_PART] for row in filled.collect()])
 
     def write(self, rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
         """Write one folder ``part_name=NAME`` for each part."""
@@ -145,6 +159,9 @@ class Division:
         if self.in_order:
             placed = named.withColumn("_place", F.monotonically_increasing_id())
             arranged = placed.sortWithinPartitions(_PART, "_place").drop("_place")
+        elif self.in_place:
+            stays = F.col(_PART).isin(*self.in_place).eqNullSafe(True)
+            arranged = named.where(stays).union(named.where(~stays).hint("rebalance", _PART))
         else:
             arranged = named.hint("rebalance", _PART)
         arranged.write.save(path, file_format, partitionBy=_PART, **options)
